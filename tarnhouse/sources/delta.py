@@ -1,0 +1,79 @@
+"""Reading a Delta Lake table on a cluster without the Delta connector.
+
+Reading such a folder as plain Parquet would bring back every row that an overwrite retired. The table's log says which
+files are live; it is itself JSON and Parquet, so Spark can query it. Only file names are collected, which Spark needs
+in order to plan any scan.
+"""
+
+import json
+import posixpath
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tarnhouse.sources import files
+from tarnhouse.sources.literals import literal_table
+
+_ACTIONS = """add struct<path: string>, remove struct<path: string>, metaData struct<schemaString: string>,
+    protocol struct<minReaderVersion: int, readerFeatures: array<string>>"""
+
+# Table features that do not change how data files are read.
+_HARMLESS_FEATURES = {"timestampNtz", "vacuumProtocolCheck"}
+
+
+def is_delta_table(spark: SparkSession, path: str) -> bool:
+    """Whether the folder has a transaction log."""
+    return files.exists(spark, f"{path}/_delta_log")
+
+
+def read_delta(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The rows of the table's latest snapshot, or of an earlier `version`."""
+    actions = _log_actions(spark, f"{path}/_delta_log", version)
+    newest = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("version"))) for name in ("metaData", "protocol")]
+    metadata, protocol = actions.agg(*newest).first()
+    _check_protocol(protocol)
+    schema = StructType.fromJson(json.loads(metadata.schemaString))
+
+    fates = actions.groupBy(F.coalesce("add.path", "remove.path").alias("file")).agg(
+        F.max(F.struct("version", F.col("add").isNotNull().alias("is_live"))).alias("last")
+    )
+    live = [unquote(row.file) for row in fates.where("last.is_live").select("file").collect()]
+    if not live:
+        return literal_table(spark, [], schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*[f"{path}/{file}" for file in live]).select(schema.names)
+
+
+def _version_of(log_file: str) -> int:
+    return int(posixpath.basename(log_file).partition(".")[0])
+
+
+def _log_actions(spark: SparkSession, log_dir: str, version: int | None) -> DataFrame:
+    """The actions of the last checkpoint up to `version` and of the commits since, each with its `version`."""
+
+    def listed(suffix: str) -> list[str]:
+        found = files.matches(spark, f"{log_dir}/{'[0-9]' * 20}{suffix}")
+        return [file for file in found if version is None or _version_of(file) <= version]
+
+    checkpoint = listed(".checkpoint.parquet")[-1:]
+    first = _version_of(checkpoint[0]) + 1 if checkpoint else 0
+    commits = [file for file in listed(".json") if _version_of(file) >= first]
+    last = max(first + len(commits) - 1, 0) if version is None else version
+    if [_version_of(file) for file in commits] != list(range(first, last + 1)):
+        raise FileNotFoundError(f"{log_dir} lacks some of the commits {first} to {last}")
+
+    file_version = F.substring("_metadata.file_name", 1, 20).cast("bigint")
+    actions = literal_table(spark, [], f"{_ACTIONS}, version bigint")
+    for file_format, paths in (("parquet", checkpoint), ("json", commits)):
+        if paths:
+            logged = spark.read.schema(_ACTIONS).load(paths, file_format)
+            actions = actions.unionByName(logged.withColumn("version", file_version))
+    return actions
+
+
+def _check_protocol(protocol: Row) -> None:
+    needed = {"columnMapping"} if protocol.minReaderVersion == 2 else set(protocol.readerFeatures or ())
+    if unsupported := needed - _HARMLESS_FEATURES:
+        raise OSError(f"reading a table with {', '.join(sorted(unsupported))} needs the Delta connector")
