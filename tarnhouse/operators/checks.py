@@ -62,6 +62,16 @@ _AGGREGATE_TESTS: dict[str, Callable[[Check], Column]] = {
 TESTS = (*_AGGREGATE_TESTS, "unique", "relationships")
 
 
+def tested_columns(checks: Sequence[Check]) -> dict[str, set[str]]:
+    """The columns that the tests read, by model."""
+    columns: dict[str, set[str]] = {}
+    for check in checks:
+        columns.setdefault(check.model, set()).update(check.columns)
+        if check.parent:
+            columns.setdefault(check.parent[0], set()).add(check.parent[1])
+    return columns
+
+
 def run_checks(checks: Sequence[Check], models: dict[str, DataFrame]) -> list[CheckResult]:
     """Run tests on the named DataFrames and log those that do not pass. No outcome stops the other tests."""
     if not checks:

@@ -2,8 +2,8 @@
 
 A name that makes up most of a longer one can only start near that one's beginning. Each name is indexed by an
 *anchor*, its first 2^k characters for the largest k that fits. The longer name offers a window of that width at each
-possible start. An anchor that fits a window only tells which lengths are worth cutting out there; the match itself is an
-equi-join of the piece with whole names. So no match is missed, and names that share an anchor are never paired up.
+possible start. An anchor that fits a window only tells which lengths are worth cutting out there; the match itself is
+an equi-join of the piece with whole names. So no match is missed, and names that share an anchor are never paired up.
 """
 
 from fractions import Fraction

@@ -1,7 +1,6 @@
 """Following links to any depth, in a number of passes that grows with the logarithm of the depth."""
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -12,8 +11,8 @@ from tarnhouse.operators.combining import look_up
 from tarnhouse.sources.scratch import materialise
 from tarnhouse.sources.tally import Tally
 
-# About a million links at Spark's default batch size, which bounds the memory of a task.
-_BATCHES_PER_CHUNK = 100
+# How many links one task holds in memory: about 50 MB if nodes are named by hashes.
+LINKS_PER_TASK = 250_000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -37,19 +36,22 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         covered *= 2
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """(`node`, `root`) for every node that edges (`source`, `target`) join to a smaller one; `root` is the smallest.
 
     Links are rewired until each component is a star around its smallest node, by the alternating large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Between passes each task
     collapses what it can see on its own, which saves most of them.
     """
-    links = edges.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root"))
+    ends = F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root")
+    links = materialise(edges.where("source <> target").select(*ends).distinct())
     while True:
-        links = materialise(_collapse_within_tasks(links).distinct())
-        if _are_stars(links):
+        # The more links a task sees, the more it can collapse, so tasks are filled up to their limit.
+        tasks = links.count() // links_per_task + 1
+        rewired = _small_star(_large_star(links)) if tasks > 1 else links
+        links = materialise(_collapse_within_tasks(rewired.repartition(tasks, "node", "root")).distinct())
+        if tasks == 1 or _are_stars(links):
             return links
-        links = _small_star(_large_star(links))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -73,23 +75,24 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Every node keeps its lowest root only, and hands its other roots to that one."""
     attached = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     with_lowest = look_up(links, _lowest_roots(links, "node"), "node", "inner")
-    return with_lowest.select(attached.alias("node"), F.col("lowest").alias("root"))
+    return with_lowest.select(attached.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _collapse_within_tasks(links: DataFrame) -> DataFrame:
-    """Replace the links of each chunk of a partition by stars that join the same nodes."""
+    """Replace the links of each partition by stars that join the same nodes."""
 
     def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-            codes, names = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
-            ends = codes.reshape(-1, 2)
-            roots = np.arange(len(names))
-            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-                np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
-                while not np.array_equal(roots, roots[roots]):
-                    roots = roots[roots]
-                ends = roots[ends]
-            attached = roots != np.arange(len(names))
-            yield pd.DataFrame({"node": names[attached], "root": names[roots[attached]]})
+        if not (frames := list(batches)):
+            return
+        codes, names = pd.factorize(pd.concat(frames).to_numpy().ravel(), sort=True)
+        ends = codes.reshape(-1, 2)
+        roots = np.arange(len(names))
+        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+            np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+            while not np.array_equal(roots, roots[roots]):
+                roots = roots[roots]
+            ends = roots[ends]
+        attached = roots != np.arange(len(names))
+        yield pd.DataFrame({"node": names[attached], "root": names[roots[attached]]})
 
     return links.mapInPandas(collapse, links.schema)

@@ -41,7 +41,7 @@ def roll_up_hierarchy(leaves: DataFrame, levels: Sequence[str], measures: Sequen
 
 
 def mean_direction(degrees: Column | str, digits: int = 1) -> Column:
-    """The circular mean of a group's directions, from 0 to below 360, so that 350 and 10 give 0; null if they cancel."""
+    """The circular mean of a group's directions, from 0 to below 360: 350 and 10 give 0. Null if they cancel."""
     east, north = F.sum(F.sin(F.radians(degrees))), F.sum(F.cos(F.radians(degrees)))
     direction = F.round((F.degrees(F.atan2(east, north)) + 360) % 360, digits) % 360
     return F.when(F.hypot(east, north) >= _SHORTEST_RESULTANT, direction)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import OPEN_END, date_literal
+from tarnhouse.operators.combining import union_all
 from tarnhouse.operators.numbering import number_rows
 from tarnhouse.operators.ranking import latest
 from tarnhouse.sources.scratch import materialise
@@ -46,33 +47,28 @@ def validity_periods(states: DataFrame, key: Sequence[str], tracked: Sequence[st
     )
 
 
-def merge_overwriting(
-    stored: DataFrame | None, states: DataFrame, key: Sequence[str], load_date: str, surrogate_key: str
-) -> DataFrame:
+def merge_overwriting(stored: DataFrame | None, states: DataFrame, key: Sequence[str], load_date: str) -> DataFrame:
     """Type 1: one row per key, replaced whole by its newest state. Keys that a load leaves out stay."""
-    candidates = states.withColumnRenamed(load_date, "last_loaded").withColumn("_is_incoming", F.lit(True))
+    incoming = states.withColumnRenamed(load_date, "last_loaded")
+    candidates = incoming.withColumn("_is_incoming", F.lit(True))
     if stored is not None:
-        candidates = candidates.unionByName(stored.drop(surrogate_key), allowMissingColumns=True)
-    current = latest(candidates, key, ["last_loaded", "_is_incoming"]).drop("_is_incoming")
-    return _with_stable_keys(current, stored, key, surrogate_key)
+        candidates = union_all([candidates, stored.select(incoming.columns)])
+    return latest(candidates, key, ["last_loaded", "_is_incoming"]).drop("_is_incoming")
 
 
-def merge_versions(
-    stored: DataFrame | None, states: DataFrame, key: Sequence[str], load_date: str, surrogate_key: str
-) -> DataFrame:
+def merge_versions(stored: DataFrame | None, states: DataFrame, key: Sequence[str], load_date: str) -> DataFrame:
     """Type 2: a change in any column closes the key's version and opens another. Absence from a load closes nothing."""
     tracked = [name for name in states.columns if name not in (*key, load_date)]
     if stored is not None:
         confirmed_on = F.explode(F.array("valid_from", "last_loaded")).alias(load_date)
         known = stored.select(*key, *tracked, confirmed_on)
-        both = states.withColumn("_is_incoming", F.lit(True)).unionByName(known, allowMissingColumns=True)
+        both = union_all([states.withColumn("_is_incoming", F.lit(True)), known])
         states = latest(both, [*key, load_date], ["_is_incoming"]).drop("_is_incoming")
-    versions = validity_periods(states, key, tracked, load_date).drop("load_days")
-    return _with_stable_keys(versions, stored, [*key, "valid_from"], surrogate_key)
+    return validity_periods(states, key, tracked, load_date).drop("load_days")
 
 
-def _with_stable_keys(rows: DataFrame, stored: DataFrame | None, identity: Sequence[str], name: str) -> DataFrame:
-    """Stored rows keep their surrogate key; new rows count on from the highest."""
+def with_stable_keys(rows: DataFrame, stored: DataFrame | None, identity: Sequence[str], name: str) -> DataFrame:
+    """Add the surrogate key `name`. Rows that are stored keep theirs; new rows count on from the highest."""
     if stored is None:
         return number_rows(rows, identity, name)
     highest = stored.agg(F.max(name)).first()[0] or 0

@@ -1,6 +1,7 @@
 """Upserting into a stored table by rewriting only the partitions that change."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -53,5 +54,6 @@ def upsert(
     winners, changed_dates = materialise_with_dates(winners, partition, "_stored_in")
 
     untouched = table.read_dates(changed_dates).join(winners, key, "left_anti")
-    merged = untouched.select(stored.columns).unionByName(winners.select(stored.columns))
-    return table.replace_partitions(merged, changed_dates)
+    # The untouched rows come from files that are clustered by partition already, so only the winners are shuffled.
+    merged = untouched.select(stored.columns).unionByName(winners.select(stored.columns).hint("rebalance", partition))
+    return replace(table, clustered=True).replace_partitions(merged, changed_dates)

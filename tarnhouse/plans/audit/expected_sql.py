@@ -43,7 +43,8 @@ WITH steps AS (
     QUALIFY arrival = min(arrival) OVER (PARTITION BY invoice_id, seq)),
 invoices AS (
     SELECT invoice_id, first({value_at("session")} ORDER BY seq) AS session,
-        first({value_at("source")} ORDER BY seq) AS source, first({value_at("destination")} ORDER BY seq) AS destination,
+        first({value_at("source")} ORDER BY seq) AS source,
+        first({value_at("destination")} ORDER BY seq) AS destination,
         coalesce(first({value_at("size_bytes", "BIGINT")} ORDER BY seq), 0) AS size_bytes,
         coalesce(first({value_at("max_retry", "INT")} ORDER BY seq), 3) AS max_retry,
         first(moment ORDER BY seq) AS created_at, last(moment ORDER BY seq) AS updated_at,

@@ -77,10 +77,10 @@ def archive_plan(files: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def copy_to_store(files: DataFrame, chosen: DataFrame, lake: Lake) -> DataFrame:
-    """Copy the chosen files into the store, noting the hash they were planned with, and read the copies back."""
-    planned = chosen.select(*_FILE, F.col("sha256").alias("stored_sha256"))
-    copies = files.select(*_FILE, "content").join(planned, _FILE).withColumn("run_id", F.lit(lake.run_id))
-    lake.table(COPIES).append(copies)
+    """Copy the chosen files into the store, each with the hash of what was copied, and read the copies back."""
+    copies = files.select(*_FILE, "content").join(chosen, _FILE, "left_semi")
+    notes = {"stored_sha256": F.sha2("content", 256), "run_id": F.lit(lake.run_id)}
+    lake.table(COPIES).append(copies.withColumns(notes))
     return lake.table(COPIES).read_last_append()
 
 

@@ -104,5 +104,5 @@ def work_session_analytics(spark: SparkSession, source_dir: str, lake_dir: str |
 
 
 def model_lineage_closure(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show for every registered model how far a rebuild reaches, whether it is circular, and if it has personal data."""
+    """Show for every registered model how far a rebuild reaches, and whether it is circular or personal."""
     return Run(spark, source_dir).rows(lineage.model_lineage)

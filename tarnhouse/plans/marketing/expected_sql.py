@@ -77,7 +77,8 @@ FROM email_sends LEFT JOIN brands USING (brand)"""
 MART_EMAIL_PERFORMANCE = f"""
 SELECT date_nk, year, month, brand, brand_tier, campaign_type, campaign_name, subject_line, {_EMAIL_MEASURES},
     delivery_rate, {ratio("unsubscribed", "delivered", 4, 100)} AS unsubscribe_rate,
-    {ratio("bounced", "list_size", 4, 100)} AS bounce_rate, {ratio("spam_complaints", "delivered", 4, 100)} AS spam_rate,
+    {ratio("bounced", "list_size", 4, 100)} AS bounce_rate,
+    {ratio("spam_complaints", "delivered", 4, 100)} AS spam_rate,
     {ratio("revenue", "converted")} AS avg_order_value, {ratio("revenue", "clicked")} AS revenue_per_click
 FROM ({FACT_EMAIL_ENGAGEMENT})"""
 
@@ -111,7 +112,8 @@ WITH lines(date_nk, brand, channel, channel_type, spend, impressions, clicks, re
     SELECT date_nk, brand, platform, {_PAID_TYPE}, spend, impressions, ad_clicks, IF(platform = 'Google Ads', 0, reach)
     FROM {_ADS}
     UNION ALL SELECT date_nk, brand, 'Email', 'Email', 0, 0, clicked, delivered FROM email_sends
-    UNION ALL SELECT date_nk, brand, 'Influencer', 'Influencer', cost, impressions, link_clicks, reach FROM creator_posts),
+    UNION ALL SELECT date_nk, brand, 'Influencer', 'Influencer', cost, impressions, link_clicks, reach
+    FROM creator_posts),
 totals AS (
     SELECT date_nk, brand, channel, {_YEAR_MONTH}, dayofweek(date_nk) AS day_of_week, brand_tier, channel_type,
         {_DELIVERY}
@@ -187,7 +189,8 @@ FROM ({_PAID_SIDES}) LEFT JOIN brands USING (brand)"""
 
 MART_FUNNEL_METRICS = f"""
 SELECT date_nk, brand, channel, kind AS channel_type, {_YEAR_MONTH}, coalesce(shown, 0) AS f1_impressions,
-    coalesce(clicks, 0) AS f2_ad_clicks, coalesce(visits, 0) AS f3_sessions, coalesce(engaged, 0) AS f4_engaged_sessions,
+    coalesce(clicks, 0) AS f2_ad_clicks, coalesce(visits, 0) AS f3_sessions,
+    coalesce(engaged, 0) AS f4_engaged_sessions,
     coalesce(carts, 0) AS f5_add_to_carts, coalesce(checkouts, 0) AS f6_checkouts,
     coalesce(purchases, 0) AS f7_purchases, coalesce(revenue, 0) AS f8_revenue, coalesce(cost, 0) AS spend,
     {ratio("f2_ad_clicks", "f1_impressions", 2, 100)} AS click_through_rate,

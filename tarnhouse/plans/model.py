@@ -68,7 +68,7 @@ class StoredModel(Model):
         """The stored rows, with the columns that the transformation gives. Any it must skip are counted in `tally`."""
         return self.table(lake).read()
 
-    def compute(self, inputs: list, lake: Lake, tally: Tally) -> DataFrame:
+    def rows_to_store(self, inputs: list, lake: Lake, tally: Tally) -> DataFrame:
         """The rows to store. Models that merge into their table also read it from the lake."""
         return self(*inputs)
 

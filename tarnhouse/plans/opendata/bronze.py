@@ -28,7 +28,7 @@ class TypedBronze(StoredModel):
     counts: Mapping[str, str] = field(default_factory=dict)
     count_scanned: bool = False
 
-    def compute(self, inputs: list, lake: Lake, tally: Tally) -> DataFrame:
+    def rows_to_store(self, inputs: list, lake: Lake, tally: Tally) -> DataFrame:
         landed, *settings = inputs
         return self(tally.watch(landed, scanned_records=F.count("*")) if self.count_scanned else landed, *settings)
 
@@ -79,8 +79,9 @@ class JsonBronze(TypedBronze):
             landed = table.read_dates(dates).select("ingest_date", origin).distinct()
             rows = rows.join(landed, landed.columns, "left_anti")
         record = F.struct(*[name for name in rows.columns if name != "ingest_date"])
-        # Typed rows are several times smaller than their JSON, so they are shuffled first and encoded after.
-        by_date = rows.hint("rebalance", "ingest_date")
+        # Landed files are clustered by date as they are, so ingestion needs no shuffle. Each task orders its rows while
+        # they are still typed, which is several times smaller than their JSON.
+        by_date = rows.sortWithinPartitions("ingest_date")
         return table.append(by_date.select("ingest_date", F.to_json(record, JSON_OUTPUT).alias("json")), **notes)
 
 

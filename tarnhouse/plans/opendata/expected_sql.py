@@ -111,7 +111,8 @@ _SECTORS = "coalesce(array_to_string(sic_codes, ','), '') AS sic_codes"
 DIM_COMPANY_SCD2 = _versions(
     f"""SELECT company_number, ingest_date, company_name, company_status, company_category AS company_type, {_SECTORS},
         {day_first_date("incorporation_date")} AS incorporation_date, postcode AS registered_postcode, has_charges
-    FROM ({bronze.COMPANY_BULK_INGEST}) QUALIFY line_no = max(line_no) OVER (PARTITION BY company_number, ingest_date)""",
+    FROM ({bronze.COMPANY_BULK_INGEST})
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY company_number, ingest_date)""",
     "company_number",
     "company_sk",
     "company_name, company_status, company_type, sic_codes, incorporation_date, registered_postcode, has_charges",
@@ -123,7 +124,8 @@ def _newest_hours(hours: str) -> str:
     SELECT *, {time_text("hour_text")} AS moment
     FROM ({hours}) JOIN (SELECT response_id, ingested_at FROM weather_responses) USING (response_id)
     WHERE moment IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY point_id, moment ORDER BY (ingested_at, response_id, hour_index) DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY point_id, moment ORDER BY (ingested_at, response_id, hour_index) DESC) = 1
+    """
 
 
 NEWEST_WEATHER_HOURS = _newest_hours(bronze.WEATHER_INGEST)

@@ -47,7 +47,7 @@ def bird_sightings(records: DataFrame) -> DataFrame:
 
 
 def _for_display(photo: Column) -> Column:
-    """The medium size of a photo, which is listed by its square thumbnail, with the credit that its licence asks for."""
+    """The medium size of a photo, which is listed by its square thumbnail, with the credit its licence asks for."""
     return F.struct(
         F.replace(or_blank(photo["url"]), F.lit("square"), F.lit("medium")).alias("url"),
         photo["license_code"].alias("license"),

@@ -1,4 +1,4 @@
-"""Ingestion jobs. Each appends what has newly landed to its bronze table, writes a manifest, and returns the table.
+"""Ingestion jobs. Each appends what has newly landed to its bronze table, writes a manifest, and returns typed rows.
 
 A retry appends nothing twice, and a load without new rows writes no data and reports EMPTY.
 """
@@ -7,11 +7,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.plans.opendata.bronze import JsonBronze
 from tarnhouse.plans.opendata.ingest import aircraft, birds, companies, forecasts, landscapes, places
 from tarnhouse.plans.run import DEFAULT_AS_OF, Run
 from tarnhouse.sources.raw import COMPANY_REGISTER
 
 
+def _land_as_json(run: Run, source: JsonBronze) -> DataFrame:
+    """Store a JSON source and return the rows of its landed input, which is cheaper than parsing them back."""
+    run.store(source)
+    return run.compute(source)
+
+
 def _led_by(rows: DataFrame, *identity: str) -> DataFrame:
     """Bronze rows as users see them: their identity first, and without the arrival time that orders them."""
     return rows.select(*identity, *[name for name in rows.columns if name not in (*identity, "ingested_at")])
@@ -19,24 +26,24 @@ def _led_by(rows: DataFrame, *identity: str) -> DataFrame:
 
 def weather_ingest(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land weather responses as one record per point and hour, overlaps and junk included."""
-    return _led_by(Run(spark, source_dir, lake_dir).publish(forecasts.weather), "response_id", "hour_index")
+    return _led_by(_land_as_json(Run(spark, source_dir, lake_dir), forecasts.weather), "response_id", "hour_index")
 
 
 def wind_ingest(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land wind responses as one record per point and hour, with the wind's power density at 80 m."""
-    return _led_by(Run(spark, source_dir, lake_dir).publish(forecasts.wind), "response_id", "hour_index")
+    return _led_by(_land_as_json(Run(spark, source_dir, lake_dir), forecasts.wind), "response_id", "hour_index")
 
 
 def postcode_ingest(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land postcode and district lookups as one source. Bronze keeps every field; the main ones are returned."""
-    records = Run(spark, source_dir, lake_dir).publish(places.postcodes)
+    records = _land_as_json(Run(spark, source_dir, lake_dir), places.postcodes)
     place = ["outcode", "prefix", "postcode", "latitude", "longitude", "admin_district", "admin_districts"]
     return records.select("record_id", "record_type", "ingest_date", *place)
 
 
 def airport_ingest(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land airports, runways and frequencies as one source. Bronze keeps every field; the main ones are returned."""
-    records = Run(spark, source_dir, lake_dir).publish(places.airports)
+    records = _land_as_json(Run(spark, source_dir, lake_dir), places.airports)
     airport = ["airport_ident", "latitude_deg", "longitude_deg", "in_nw_england", "is_key_nw"]
     return records.select("record_id", "record_type", "ingest_date", *airport, *places.SHARED_CELLS)
 
@@ -50,12 +57,13 @@ def company_bulk_ingest(
 ) -> DataFrame:
     """Land the region's companies from the national register, or from its published `csv_files` by snapshot date."""
     substitutes = {COMPANY_REGISTER: companies.read_register_files(spark, csv_files)} if csv_files else {}
-    return _led_by(Run(spark, source_dir, lake_dir, as_of, substitutes).publish(companies.companies), "line_no")
+    run = Run(spark, source_dir, lake_dir, as_of, substitutes)
+    return _led_by(_land_as_json(run, companies.companies), "line_no")
 
 
 def landscape_ingest(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land curated protected sites with their official status, and the official sites that nobody curated."""
-    sites = Run(spark, source_dir, lake_dir).publish(landscapes.landscapes)
+    sites = _land_as_json(Run(spark, source_dir, lake_dir), landscapes.landscapes)
     kind = ["designation", "biome", "landscape_type", "landscape_code", "habitat_category", "habitat_cat_code"]
     place = ["area_hectares", "lat", "lon", "in_nw_bbox", "public_access", "key_species"]
     return sites.select("ingest_date", "name", "origin", "habitat_id", *kind, *place, "ne_status", "ne_hectares")

@@ -55,7 +55,11 @@ def spec_driven_dimension(
     """Build the table `name` from nothing but its entry in a spec file; by default the packaged runway dimension."""
     tables = declared_tables(spec_path, "runways.toml")
     check_choice("the table to build", name, tables)
-    return Run(spark, source_dir, lake_dir).publish(tables[name])
+    run = Run(spark, source_dir, lake_dir)
+    for table in tables.values():
+        if table in tables[name].upstream():
+            run.ensure_stored(table)
+    return run.publish(tables[name])
 
 
 def dim_location(

@@ -155,7 +155,8 @@ sightings AS (
     FROM ({bronze.BIRD_SIGHTING_INGEST})),
 hotspots AS (
     SELECT scientific_name, list(location_name ORDER BY visits DESC, location_name)[:3] AS places
-    FROM (SELECT scientific_name, location_name, count(*) AS visits FROM sightings WHERE location_name <> '' GROUP BY ALL)
+    FROM (SELECT scientific_name, location_name, count(*) AS visits
+        FROM sightings WHERE location_name <> '' GROUP BY ALL)
     GROUP BY ALL),
 seasons AS (
     SELECT scientific_name, first(seen_in ORDER BY frequency DESC, seen_in) AS peak_month,
@@ -168,7 +169,8 @@ links AS (
     FROM ({_with_arrival(bronze.BIRD_PHOTO_INGEST)}) JOIN species ON listed_name = lower({trimmed("species_name")})),
 photos AS (
     SELECT scientific_name, list(url ORDER BY newest DESC, url)[:5] AS urls
-    FROM (SELECT scientific_name, url, max(ingested_at) AS newest FROM links WHERE url <> '' GROUP BY ALL) GROUP BY ALL),
+    FROM (SELECT scientific_name, url, max(ingested_at) AS newest FROM links WHERE url <> '' GROUP BY ALL)
+    GROUP BY ALL),
 protection AS (SELECT listed_name, count(*) AS sites FROM ({silver.LISTED_SPECIES}) GROUP BY ALL)
 SELECT scientific_name, species_code, common_name, total_sightings, coalesce(urls, []) AS cc_photo_urls,
     coalesce(places, []) AS hotspot_locations, seasonality_index, peak_month, coalesce(sites, 0) AS protected_sites,

@@ -62,7 +62,8 @@ def species_unified(sightings: DataFrame, observations: DataFrame) -> DataFrame:
 def _top_list(rows: DataFrame, value: str, order: list[Column], k: int, name: str) -> DataFrame:
     """Each species' best `k` values as an ordered list."""
     best = top_per_key(rows, ["scientific_name"], [*order, F.asc(value)], k, "place")
-    return best.groupBy("scientific_name").agg(F.sort_array(F.collect_list(F.struct("place", value)))[value].alias(name))
+    ranked = F.sort_array(F.collect_list(F.struct("place", value)))
+    return best.groupBy("scientific_name").agg(ranked[value].alias(name))
 
 
 def _hotspots(sightings: DataFrame) -> DataFrame:

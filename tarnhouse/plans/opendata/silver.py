@@ -34,6 +34,7 @@ class SilverTable(StoredModel):
     """A table that is built as its spec says."""
 
     spec: TableSpec
+    prepare: Transform
 
     @property
     def definition(self) -> str:
@@ -42,9 +43,9 @@ class SilverTable(StoredModel):
     def read(self, lake: Lake, tally: Tally | None = None) -> DataFrame:
         return super().read(lake).drop("last_loaded")
 
-    def compute(self, inputs: list, lake: Lake, tally: Tally) -> DataFrame:
+    def rows_to_store(self, inputs: list, lake: Lake, tally: Tally) -> DataFrame:
         table = self.table(lake)
-        return self.transform(*inputs, stored=table.read() if self.spec.merges and table.exists() else None)
+        return self.spec.build(self.prepare(*inputs), table.read() if self.spec.merges and table.exists() else None)
 
 
 def declared_tables(spec_path: str | None = None, packaged_name: str = "silver_tables.toml") -> dict[str, SilverTable]:
@@ -67,11 +68,13 @@ def _as_model(spec: TableSpec, known: dict[str, Input]) -> SilverTable:
         inputs = tuple(known[name] for name in spec.reads)
     prepare = _preparation(spec)
 
-    def transform(*frames, stored: DataFrame | None = None) -> DataFrame:
-        return spec.build(prepare(*frames), stored)
+    def unstored(*frames) -> DataFrame:
+        return spec.build_unstored(prepare(*frames))
 
     layer = f"odl/{spec.table_type}"
-    return SilverTable(spec.name, transform, inputs, layer, spec.partition_by, keep_if_empty=True, spec=spec)
+    return SilverTable(
+        spec.name, unstored, inputs, layer, spec.partition_by, keep_if_empty=True, spec=spec, prepare=prepare
+    )
 
 
 def _preparation(spec: TableSpec) -> Transform:

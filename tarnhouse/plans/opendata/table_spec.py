@@ -10,7 +10,7 @@ from tarnhouse.functions.parsing import is_filled, parse_as
 from tarnhouse.operators.numbering import number_rows
 from tarnhouse.operators.ranking import earliest, latest, latest_values
 from tarnhouse.operators.rollups import AGGREGATIONS
-from tarnhouse.operators.slowly_changing import merge_overwriting, merge_versions
+from tarnhouse.operators.slowly_changing import merge_overwriting, merge_versions, with_stable_keys
 from tarnhouse.sources.feeds import ARRIVAL
 from tarnhouse.specs import SpecError, check_choice, check_fields
 
@@ -132,24 +132,46 @@ class TableSpec:
         return rows
 
     def build(self, prepared: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """The table's rows from its input and, if it `merges`, from what is stored."""
-        rows = self.conform(prepared)
-        rows = self._merge(rows, stored) if self.merges else self._rebuild(rows)
-        leading = [*self.key, *(["valid_from"] if self.history == "versioned" else [])]
-        leading += [self.surrogate_key] if self.surrogate_key else []
-        helpers = set(self.order) - set(self.columns)
-        return rows.select(*leading, *[name for name in rows.columns if name not in (*leading, *helpers)])
+        """The rows to store, from the table's input and, if it `merges`, from what is stored already."""
+        rows = self._apply_history(self.conform(prepared), stored)
+        if self.merges:
+            rows = with_stable_keys(rows, stored, self._numbered_by, self.surrogate_key)
+        elif self.surrogate_key:
+            rows = number_rows(rows, self._numbered_by, self.surrogate_key)
+        return self._in_table_order(rows)
+
+    def build_unstored(self, prepared: DataFrame) -> DataFrame:
+        """The rows for a report that finds no stored table.
+
+        A surrogate key means nothing until it is stored, so the table is spared its sort: the key column holds the
+        values that the rows would be numbered by, which order them just the same.
+        """
+        rows = self._apply_history(self.conform(prepared), None)
+        if self.surrogate_key:
+            rows = rows.withColumn(self.surrogate_key, F.struct(*self._numbered_by))
+        return self._in_table_order(rows)
+
+    @property
+    def _identity(self) -> list[str]:
+        return [*self.key, "valid_from"] if self.history == "versioned" else self.key
+
+    @property
+    def _numbered_by(self) -> list[str]:
+        """Numbering by first arrival gives a row the same key in every rebuild. A merge keeps its keys anyway."""
+        return self._identity if self.merges else self.order
 
-    def _rebuild(self, rows: DataFrame) -> DataFrame:
+    def _apply_history(self, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
         if self.history == "keep_first":
-            rows = earliest(rows, self.key, self.order)
-        elif self.history == "overwrite":
-            rows = (latest_values if self.surrogate_key else latest)(rows, self.key, self.order)
-        # Numbering by first arrival gives a row the same key in every rebuild.
-        return number_rows(rows, self.order, self.surrogate_key) if self.surrogate_key else rows
-
-    def _merge(self, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-        load_date, *within_load = self.order
-        states = latest(rows, [*self.key, load_date], within_load) if within_load else rows
-        states = states.select(*self.columns, load_date)
-        return _MERGES[self.history](stored, states, self.key, load_date, self.surrogate_key)
+            return earliest(rows, self.key, self.order)
+        if self.history == "overwrite":
+            return (latest_values if self.surrogate_key else latest)(rows, self.key, self.order)
+        if self.merges:
+            load_date, *within_load = self.order
+            states = latest(rows, [*self.key, load_date], within_load) if within_load else rows
+            return _MERGES[self.history](stored, states.select(*self.columns, load_date), self.key, load_date)
+        return rows
+
+    def _in_table_order(self, rows: DataFrame) -> DataFrame:
+        leading = [*self._identity, *filter(None, [self.surrogate_key])]
+        helpers = set(self.order) - set(self.columns)
+        return rows.select(*leading, *[name for name in rows.columns if name not in (*leading, *helpers)])

@@ -16,7 +16,7 @@ from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.raw import HISTORY_TABLES, HistoryTable
 from tarnhouse.specs import check_choice, check_fields, load_spec
 
-LOAD_LOG_COLUMNS = ["record_id", "feed", "brand", "source_system", "ingest_date", "outcome", "natural_key", "record_hash"]
+LOG_COLUMNS = ["record_id", "feed", "brand", "source_system", "ingest_date", "outcome", "natural_key", "record_hash"]
 
 
 @dataclass(frozen=True)

@@ -153,7 +153,8 @@ _DATASETS = shop_datasets()
 def _drops(dataset: ShopDataset) -> str:
     cells, values, junk = [], [], ["false"]
     for name, data_type in dataset.history.fields:
-        by_platform = [f"WHEN '{one}' THEN {value_at(keys[name])}" for one, keys in dataset.payload_keys.items() if name in keys]
+        sent_as = {platform: keys[name] for platform, keys in dataset.payload_keys.items() if name in keys}
+        by_platform = [f"WHEN '{platform}' THEN {value_at(key)}" for platform, key in sent_as.items()]
         cells.append(f"CASE source_system {' '.join(by_platform)} END AS raw_{name}")
         typed = {"string": f"raw_{name}", "int": whole_number(f"raw_{name}")}
         values.append(f"{typed.get(data_type, number(f'raw_{name}', data_type))} AS {name}")

@@ -9,10 +9,13 @@ from tarnhouse.operators.combining import look_up
 from tarnhouse.operators.graphs import connected_components
 from tarnhouse.plans.model import view
 from tarnhouse.sources.raw import CUSTOMER_HISTORY
+from tarnhouse.sources.scratch import materialise
 
 # What the shops enter when a customer gives no address.
 PLACEHOLDER_EMAILS = ("none@shop.example",)
 
+_KEY_LENGTH = 32
+
 
 def _shared_contact_edges(versions: DataFrame) -> DataFrame:
     """Edges that join the accounts of each contact. They form a star, so n accounts need n - 1 edges, not all pairs."""
@@ -21,26 +24,28 @@ def _shared_contact_edges(versions: DataFrame) -> DataFrame:
         F.when(is_filled(email) & ~email.isin(*PLACEHOLDER_EMAILS), F.concat(F.lit("email:"), email)),
         F.when(is_filled(phone), F.concat(F.lit("phone:"), phone)),
     )
-    contacts = versions.select(F.col("customer_sk").alias("source"), F.explode(tagged).alias("contact"))
-    contacts = contacts.where(F.col("contact").isNotNull()).distinct()
-    shared = contacts.groupBy("contact").agg(F.min("source").alias("target"), F.count("*").alias("accounts"))
-    edges = look_up(contacts, shared.where("accounts > 1"), "contact", "inner")
-    return edges.where("source <> target").select("source", "target")
+    contacts = versions.select(F.col("node").alias("source"), F.explode(tagged).alias("contact")).dropna()
+    holders = contacts.groupBy("contact").agg(F.min("source").alias("target"), F.max("source").alias("last"))
+    return contacts.join(materialise(holders.where("target <> last").drop("last")), "contact")
 
 
 @view(CUSTOMER_HISTORY)
 def customer_identity_clusters(history: DataFrame) -> DataFrame:
     """Each account with its cluster: all accounts it reaches through any chain of emails or phones they ever shared."""
     versions = history.where(F.col("customer_id").isNotNull())
-    account_key = surrogate_key("customer_id", "brand")
-    roots = connected_components(_shared_contact_edges(versions.withColumn("customer_sk", account_key)))
-
-    accounts = versions.select("brand", "customer_id").distinct().withColumn("customer_sk", account_key)
-    members = accounts.join(roots.withColumnRenamed("node", "customer_sk"), "customer_sk", "left")
-    members = members.withColumn("cluster_sk", F.coalesce("root", "customer_sk"))
-    clusters = members.groupBy("cluster_sk").agg(
-        F.count("*").alias("cluster_accounts"), F.count_distinct("brand").alias("cluster_brands")
-    )
-    return look_up(members, clusters, "cluster_sk").select(
-        "brand", "customer_id", "customer_sk", "cluster_sk", "cluster_accounts", "cluster_brands"
+    # A node sorts like the account's key and also names its brand, so clusters can be counted from their links alone.
+    node = F.concat(surrogate_key("customer_id", "brand"), "brand")
+    stars = connected_components(_shared_contact_edges(versions.withColumn("node", node)))
+    linked = stars.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct()
+    brand = F.substr("node", F.lit(_KEY_LENGTH + 1))
+    clusters = linked.groupBy("root").agg(F.count("*").alias("accounts"), F.count_distinct(brand).alias("brands"))
+
+    accounts = versions.select("brand", "customer_id").distinct().withColumn("node", node)
+    return accounts.join(look_up(linked, clusters, "root"), "node", "left").select(
+        "brand",
+        "customer_id",
+        F.substring("node", 1, _KEY_LENGTH).alias("customer_sk"),
+        F.substring(F.coalesce("root", "node"), 1, _KEY_LENGTH).alias("cluster_sk"),
+        F.coalesce("accounts", F.lit(1)).alias("cluster_accounts"),
+        F.coalesce("brands", F.lit(1)).alias("cluster_brands"),
     )

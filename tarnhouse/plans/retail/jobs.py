@@ -31,10 +31,10 @@ def shop_drop_load(
     def load(dataset: drops.ShopDataset) -> DataFrame:
         conformed = materialise(drops.conform_drops(records, brands, dataset))
         run.loaded_drops(dataset.history).append_new(drops.loaded_rows(conformed), ["record_id"])
-        return conformed.select(*drops.LOAD_LOG_COLUMNS, "rejected_payload")
+        return conformed.select(*drops.LOG_COLUMNS, "rejected_payload")
 
     load_log.append(union_all(in_parallel(spark, load, drops.shop_datasets(spec_path).values())))
-    return load_log.read().select(drops.LOAD_LOG_COLUMNS)
+    return load_log.read().select(drops.LOG_COLUMNS)
 
 
 def shop_schema_drift(spark: SparkSession, source_dir: str, spec_path: str | None = None) -> DataFrame:

@@ -40,10 +40,10 @@ class Run:
     def rows(self, source: Input, tally: Tally | None = None) -> DataFrame:
         """The rows of a model, raw table or feed. Unreadable feed records are skipped, and counted in `tally`."""
         match source:
-            case StoredModel() if source.table(self.lake).exists():
+            case StoredModel() if self.is_stored(source):
                 return source.read(self.lake, tally)
             case Model():
-                return source(*self._inputs(source, tally))
+                return self.compute(source, tally)
             case Feeds():
                 return source.readable(self.rows(raw.FEED_RECORDS), tally)
             case raw.RawTable() if source in self._substitutes:
@@ -54,6 +54,14 @@ class Run:
             case _:
                 return source.read(self.spark, self.source_dir)
 
+    def is_stored(self, model: Model) -> bool:
+        """Whether the lake has a table of the model."""
+        return isinstance(model, StoredModel) and model.table(self.lake).exists()
+
+    def compute(self, model: Model, tally: Tally | None = None) -> DataFrame:
+        """The rows that a model's inputs give now, whatever the lake holds of the model itself."""
+        return model(*self._inputs(model, tally))
+
     def loaded_drops(self, history: raw.HistoryTable) -> Table:
         """The part of a history table that was loaded from shop drops. The raw table itself is never written to."""
         return self.lake.table(f"rdl/{history.name}")
@@ -61,7 +69,7 @@ class Run:
     def store(self, model: StoredModel, **notes) -> Snapshot:
         """Compute a model, write its table and leave a manifest of what was written and skipped."""
         tally = Tally()
-        rows = model.compute(self._inputs(model, tally), self.lake, tally)
+        rows = model.rows_to_store(self._inputs(model, tally), self.lake, tally)
         snapshot = model.write(rows, self.lake, **notes)
         self.lake.write_manifest(
             model.name,
@@ -75,7 +83,7 @@ class Run:
 
     def ensure_stored(self, *models: StoredModel) -> None:
         """Store those of the models that the lake does not have yet."""
-        in_parallel(self.spark, self.store, [model for model in models if not model.table(self.lake).exists()])
+        in_parallel(self.spark, self.store, [model for model in models if not self.is_stored(model)])
 
     def publish(self, model: StoredModel) -> DataFrame:
         """Store a model and return the stored rows."""

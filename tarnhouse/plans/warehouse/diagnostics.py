@@ -11,16 +11,26 @@ from tarnhouse.operators.gaps import date_gaps
 from tarnhouse.operators.versioning import latest_versions
 from tarnhouse.plans.model import Setting, view
 from tarnhouse.plans.retail.models import dim_customers, fact_orders
-from tarnhouse.sources.raw import AD_REPORTS, CUSTOMER_HISTORY, HISTORY_TABLES, ORDER_HISTORY, WEB_SESSIONS, HistoryTable
+from tarnhouse.sources.raw import (
+    AD_REPORTS,
+    CUSTOMER_HISTORY,
+    HISTORY_TABLES,
+    ORDER_HISTORY,
+    WEB_SESSIONS,
+    HistoryTable,
+)
+from tarnhouse.sources.scratch import materialise
 
 
 def _same_day_repeats(history: DataFrame, table: HistoryTable) -> DataFrame:
     delivery = ["brand", table.id, "ingest_date"]
-    contents = history.where(F.col(table.id).isNotNull()).groupBy(*delivery, *table.content[1:]).count()
+    # Repeats are rare, so they are found by key alone and only their content is shuffled.
+    repeated = materialise(history.groupBy(*delivery).count().where("count > 1"))
+    contents = history.join(repeated, delivery, "left_semi").groupBy(*delivery, *table.content[1:]).count()
     deliveries = contents.groupBy(*delivery).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_contents")
     )
-    return deliveries.where("row_count > 1").select(
+    return deliveries.select(
         F.lit(table.dataset).alias("dataset"),
         "brand",
         F.col(table.id).alias("natural_key"),

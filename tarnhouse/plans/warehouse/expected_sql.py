@@ -62,13 +62,15 @@ FROM (
 
 def _test_result(check: Check) -> str:
     rows, columns = f"({_MODELS[check.model]})", ", ".join(check.columns)
-    allowed = f"(SELECT {check.parent[1]} AS v FROM ({_MODELS[check.parent[0]]}) WHERE v NOTNULL)" if check.parent else ""
+    allowed = check.values
+    if check.parent:
+        allowed = f"(SELECT {check.parent[1]} AS listed FROM ({_MODELS[check.parent[0]]}) WHERE listed IS NOT NULL)"
     failures = {
         "unique": f"""SELECT count(*) FROM (SELECT {columns} FROM {rows}
             WHERE {" OR ".join(f"{name} IS NOT NULL" for name in check.columns)} GROUP BY ALL HAVING count(*) > 1)""",
         "not_null": f"SELECT count(*) FROM {rows} WHERE {columns} IS NULL",
         "accepted_range": f"SELECT count(*) FROM {rows} WHERE {columns} < {check.at_least}",
-        "accepted_values": f"SELECT count(*) FROM {rows} WHERE {columns} NOT IN {allowed or check.values}",
+        "accepted_values": f"SELECT count(*) FROM {rows} WHERE {columns} NOT IN {allowed}",
         "relationships": f"SELECT count({columns}) FROM {rows} WHERE {columns} NOT IN {allowed}",
         "no_gaps": f"SELECT coalesce(max({columns}) - min({columns}) + 1 - count(DISTINCT {columns}), 0) FROM {rows}",
         "coverage": f"SELECT greatest({check.at_least} - count(DISTINCT {columns}), 0) FROM {rows}",

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnhouse.operators.checks import RESULT_SCHEMA, Check, run_checks
+from tarnhouse.operators.checks import RESULT_SCHEMA, Check, run_checks, tested_columns
 from tarnhouse.plans.build import build, with_downstream
 from tarnhouse.plans.model import Model, StoredModel
 from tarnhouse.plans.run import Run
@@ -14,6 +14,7 @@ from tarnhouse.plans.warehouse.refresh import declared_checks, offer_view
 from tarnhouse.session import in_parallel
 from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.raw import BRANDS
+from tarnhouse.sources.scratch import materialise
 
 # The day on which exports and freshness are reported, unless the caller names one.
 DEFAULT_REPORT_DATE = date(2026, 7, 5)
@@ -68,9 +69,17 @@ def mart_test_report(
 
 
 def _store_test_results(run: Run, checks: Sequence[Check], name: str) -> DataFrame:
-    names = sorted({check.model for check in checks} | {check.parent[0] for check in checks if check.parent})
-    sources = [BRANDS if source == BRANDS.name else layers.model_named(source) for source in names]
-    results = run_checks(checks, dict(zip(names, in_parallel(run.spark, run.rows, sources), strict=True)))
+    columns = tested_columns(checks)
+
+    def tested_rows(model_name: str) -> DataFrame:
+        if model_name == BRANDS.name:
+            return run.rows(BRANDS)
+        model = layers.model_named(model_name)
+        rows = run.rows(model)
+        unused = set(rows.columns) - columns[model_name]
+        return rows if run.is_stored(model) else materialise(rows.drop(*unused))
+
+    results = run_checks(checks, dict(zip(columns, in_parallel(run.spark, tested_rows, columns), strict=True)))
     table = run.lake.table(f"quality/{name}")
     table.replace(literal_table(run.spark, results, RESULT_SCHEMA))
     return table.read()

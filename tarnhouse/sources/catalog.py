@@ -36,26 +36,34 @@ def point_view(spark: SparkSession, schema: str, name: str, location: str) -> No
 def register_table(spark: SparkSession, schema: str, name: str, location: str, comment: str = "") -> str:
     """Register Parquet files as an external table with their own typed, ordered columns, and return its full name.
 
-    Partition folders become columns. A table that is registered already is left alone, unless its data has moved.
+    Partition folders become columns. A table that is registered already is left alone, unless its data has moved:
+    then the catalog entry is made anew, which leaves the files at both places as they are.
     """
     table = _identifier(schema, name)
     location = files.qualified(spark, location)
     if not files.exists(spark, location):
         raise FileNotFoundError(f"there is no data at {location}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} USING parquet COMMENT {_literal(comment)} LOCATION {_literal(location)}"
-    )
-
-    registered = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0])
-    if registered["location"].replace(":///", ":/") != location:
-        log.warning("%s moves from %s to %s", table, registered["location"], location)
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
-    if registered.get("partition_columns"):
+    create = f"""CREATE TABLE IF NOT EXISTS {table} USING parquet
+        COMMENT {_literal(comment)} LOCATION {_literal(location)}"""
+    spark.sql(create)
+    entry = _describe(spark, table)
+    if files.qualified(spark, entry["location"]) != location:
+        if entry["type"] != "EXTERNAL":
+            raise FileExistsError(f"{table} is taken by a table that owns its data")
+        log.warning("%s moves from %s to %s", table, entry["location"], location)
+        spark.sql(f"DROP TABLE {table}")
+        spark.sql(create)
+        entry = _describe(spark, table)
+    if entry.get("partition_columns"):
         spark.sql(f"REPAIR TABLE {table} ADD PARTITIONS")
     spark.catalog.refreshTable(table)
     return table
 
 
+def _describe(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0])
+
+
 def register_views(spark: SparkSession, readers: Mapping[str, Callable[[], DataFrame]]) -> dict[str, str]:
     """Offer what each reader gives as a temporary view of its name. Returns the errors of those that failed."""
     errors = {}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _RFC_4180 = {"header": "true", "multiLine": "true", "escape": '"', "encoding": "UTF-8"}
+_PADDING = " \t\N{BYTE ORDER MARK}"
 
 
 def read_csv(spark: SparkSession, path: str, headers: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -16,7 +17,7 @@ def read_csv(spark: SparkSession, path: str, headers: Mapping[str, Sequence[str]
     read by one task; several files, which must have the same headers, are read in parallel.
     """
     cells = spark.read.options(**_RFC_4180).csv(path)
-    present = {header.strip("﻿ \t"): F.col("`" + header.replace("`", "``") + "`") for header in cells.columns}
+    present = {header.strip(_PADDING): F.col("`" + header.replace("`", "``") + "`") for header in cells.columns}
     absent = F.lit(None).cast("string")
     columns = [
         F.coalesce(*[present[spelling] for spelling in spellings if spelling in present], absent).alias(name)

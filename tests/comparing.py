@@ -41,3 +41,9 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
         expected = connection.sql(sql)
         assert result.columns == expected.columns, f"{result.columns} instead of {expected.columns}"
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The rows' values in the given columns, sorted with nulls first: tuples, or plain values for a single column."""
+    ordered = rows.select(*columns).orderBy(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in ordered]

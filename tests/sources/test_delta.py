@@ -1,0 +1,72 @@
+import json
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.types import StructType
+
+from tarnhouse.sources.delta import read_delta
+from tests.comparing import values
+
+
+def commit(table, version, *actions):
+    (table / "_delta_log" / f"{version:020d}.json").write_text("\n".join(map(json.dumps, actions)))
+
+
+def added(table, day, value):
+    (table / f"day={day}").mkdir(exist_ok=True)
+    pq.write_table(pa.table({"value": [value]}), table / f"day={day}" / f"part {value}.parquet")
+    return {"add": {"path": f"day={day}/part%20{value}.parquet"}}
+
+
+def removed(action):
+    return {"remove": action["add"]}
+
+
+@pytest.fixture
+def header(spark):
+    schema = StructType.fromDDL("day string, value string").json()
+    return [{"protocol": {"minReaderVersion": 1}}, {"metaData": {"schemaString": schema}}]
+
+
+@pytest.fixture
+def table(tmp_path, header):
+    """A table that was written, overwritten and appended to."""
+    (tmp_path / "_delta_log").mkdir()
+    retired = added(tmp_path, "mon", "retired")
+    commit(tmp_path, 0, *header, retired)
+    commit(tmp_path, 1, {"commitInfo": {}}, removed(retired), added(tmp_path, "mon", "rewritten"))
+    commit(tmp_path, 2, added(tmp_path, "tue", "appended"))
+    added(tmp_path, "tue", "uncommitted")
+    return tmp_path
+
+
+def test_only_live_files_are_read(spark, table):
+    assert values(read_delta(spark, str(table)), "day", "value") == [("mon", "rewritten"), ("tue", "appended")]
+
+
+def test_an_earlier_version_can_be_read(spark, table):
+    assert values(read_delta(spark, str(table), version=0), "value") == ["retired"]
+
+
+def test_a_checkpoint_stands_in_for_the_commits_before_it(spark, table, header):
+    kept, dropped = added(table, "wed", "kept"), added(table, "wed", "dropped")
+    blank = dict.fromkeys(["protocol", "metaData", "add"])
+    checkpoint = pa.Table.from_pylist([blank | action for action in (header[1], kept, dropped)]).drop(["protocol"])
+    versions = pa.array([{"minReaderVersion": 1}, None, None], pa.struct([("minReaderVersion", pa.int32())]))
+    pq.write_table(checkpoint.append_column("protocol", versions), table / f"_delta_log/{10:020d}.checkpoint.parquet")
+    assert values(read_delta(spark, str(table)), "value") == ["dropped", "kept"]
+    commit(table, 11, removed(dropped))
+    assert values(read_delta(spark, str(table)), "value") == ["kept"]
+
+
+def test_a_gap_in_the_log_is_refused(spark, table):
+    commit(table, 4, added(table, "wed", "late"))
+    with pytest.raises(FileNotFoundError):
+        read_delta(spark, str(table))
+
+
+def test_features_that_change_what_files_mean_are_refused(spark, table):
+    commit(table, 3, {"protocol": {"minReaderVersion": 3, "readerFeatures": ["deletionVectors"]}})
+    with pytest.raises(OSError, match="deletionVectors"):
+        read_delta(spark, str(table))
