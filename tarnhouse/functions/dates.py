@@ -1,5 +1,6 @@
 """Calendar attributes."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -14,6 +15,11 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def is_one_of(day: str, dates: Iterable[date]) -> Column:
+    """Whether a date column has one of the given values, in a form that prunes partitions and Parquet row groups."""
+    return F.col(day).isin([date_literal(each) for each in dates])
+
+
 def date_key(day: Column | str) -> Column:
     """The date as the number yyyyMMdd, the key of the date dimension."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

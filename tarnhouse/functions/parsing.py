@@ -6,8 +6,8 @@ Times are `timestamp_ntz` throughout, so no result depends on the session's time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME_TEXT = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?(?=(?:Z|\+\d\d:\d\d)?\z)"
-_DAY_FIRST_DATE = r"^\d\d/\d\d/\d{4}\z"
+_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?(?=(?:Z|\+\d\d:\d\d)?\z)"
+_DAY_FIRST_DATE = r"^\d\d/\d\d/(?!0000)\d{4}\z"
 _NUMBER = r"^-?\d+(?:\.\d+)?\z"
 _WHOLE_NUMBER = r"^-?\d+\z"
 

@@ -2,22 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.ranking import latest
-from tarnhouse.sources.scratch import materialise
+from tarnhouse.sources.scratch import materialise_with_dates
 from tarnhouse.sources.tables import Snapshot, Table
-from tarnhouse.sources.tally import Tally
-
-
-def materialise_with_dates(rows: DataFrame, *date_columns: str) -> tuple[DataFrame, list[date]]:
-    """The rows computed once, and the distinct dates in the given columns, of which the calendar allows few."""
-    tally = Tally()
-    stored = materialise(tally.watch(rows, **{name: F.collect_set(name) for name in date_columns}))
-    return stored, sorted({day for days in tally.totals().values() for day in days})
 
 
 def upsert(

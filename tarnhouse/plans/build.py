@@ -1,7 +1,7 @@
 """Building many stored models in dependency order, so that a stopped build can go on where it left off.
 
-Each table's snapshot notes a fingerprint of what it was built from. A model whose fingerprint still holds is skipped:
-that is how a restart resumes, and how only tables downstream of new data are rebuilt.
+Each table's snapshot notes a fingerprint of the inputs, spec and release it was built from. A model whose fingerprint
+still holds is skipped: that is how a restart resumes, and how only tables downstream of new data are rebuilt.
 """
 
 import hashlib
@@ -10,6 +10,7 @@ from collections.abc import Collection, Iterable, Sequence
 from enum import StrEnum
 from graphlib import TopologicalSorter
 
+from tarnhouse import __version__
 from tarnhouse.errors import SPARK_ERRORS, summary
 from tarnhouse.plans.model import Input, Model, Setting, StoredModel
 from tarnhouse.plans.run import Run
@@ -81,7 +82,7 @@ def _update(run: Run, model: StoredModel, force: bool) -> Outcome:
 
 
 def _fingerprint(run: Run, model: StoredModel) -> str:
-    state = [model.definition, *[_state(run, source) for source in model.inputs]]
+    state = [__version__, model.definition, *[_state(run, source) for source in model.inputs]]
     return hashlib.sha256(repr(state).encode()).hexdigest()
 
 

@@ -1,9 +1,10 @@
 """How likely a visit is to end in a purchase, judged only by what is known before the cart."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.parsing import or_false
@@ -20,7 +21,6 @@ _WEIGHTS = 4096
 _PRIOR_STRENGTH = 20.0
 # Amounts are taken on a log scale in steps of this size, so that many visits become alike.
 _LOG_STEP = 0.25
-_SCORE_BINS = 100_000
 
 _FEATURES = [*CATEGORIES, *[f"{kind}_{name}" for name in AMOUNTS for kind in ("log", "has")]]
 
@@ -64,14 +64,7 @@ def score(visits: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     return scored.select(*visits.columns, vector_to_array("probability")[1].alias("probability"))
 
 
-def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that a converting visit outscores another; None unless both outcomes occur.
-
-    Scores are counted into a fixed number of narrow bins, within which they tie, so the final sort is of bounded size.
-    """
-    bins = scored.groupBy(F.floor(F.col("probability") * _SCORE_BINS).alias("bin")).agg(
-        F.count_if("converted").cast("double").alias("hits"), F.count_if(~F.col("converted")).alias("misses")
-    )
-    misses_beaten = F.sum("misses").over(Window.orderBy("bin")) - F.col("misses") / 2
-    wins = bins.withColumn("wins", F.col("hits") * misses_beaten)
-    return wins.agg(F.try_divide(F.sum("wins"), F.sum("hits") * F.sum("misses"))).first()[0]
+def area_under_roc(scored: DataFrame) -> float:
+    """The chance that a converting visit outscores one that does not convert."""
+    labelled = scored.select("probability", F.col("converted").cast("double").alias("label"))
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(labelled)

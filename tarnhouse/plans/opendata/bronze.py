@@ -3,13 +3,14 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.dates import is_one_of
 from tarnhouse.functions.json_text import JSON_OUTPUT, parse_json_object
-from tarnhouse.operators.upsert import materialise_with_dates
 from tarnhouse.plans.model import Input, StoredModel, Transform
 from tarnhouse.sources.lake import Lake
+from tarnhouse.sources.scratch import materialise_with_dates
 from tarnhouse.sources.tables import Snapshot, Table
 from tarnhouse.sources.tally import Tally
 
@@ -33,7 +34,13 @@ class TypedBronze(StoredModel):
         return self(tally.watch(landed, scanned_records=F.count("*")) if self.count_scanned else landed, *settings)
 
     def write(self, rows: DataFrame, lake: Lake, **notes) -> Snapshot:
-        return self.table(lake).append_new(rows, [self.origin], **notes)
+        table = self.table(lake)
+        if table.exists():
+            rows, dates = materialise_with_dates(rows, "ingest_date")
+            same_days = table.read().where(is_one_of("ingest_date", dates))
+            landed = same_days.select("ingest_date", self.stored_origin().alias(self.origin)).distinct()
+            rows = rows.join(landed, landed.columns, "left_anti").select(rows.columns)
+        return table.append(self.encode(rows), **notes)
 
     def describe_write(self, lake: Lake) -> dict:
         if not self.counts:
@@ -41,6 +48,14 @@ class TypedBronze(StoredModel):
         added = self.decode(self.table(lake).read_last_append())
         return added.agg(*[F.expr(sql).alias(name) for name, sql in self.counts.items()]).first().asDict()
 
+    def stored_origin(self) -> Column:
+        """The `origin` of a stored row."""
+        return F.col(self.origin)
+
+    def encode(self, records: DataFrame) -> DataFrame:
+        """Typed records as rows to store."""
+        return records
+
     def decode(self, stored: DataFrame, tally: Tally | None = None) -> DataFrame:
         """Stored rows as typed records."""
         return stored
@@ -71,18 +86,15 @@ class JsonBronze(TypedBronze):
             parsed = tally.watch(parsed, **{f"unreadable_{self.name}": F.count_if(F.col("record").isNull())})
         return parsed.where(F.col("record").isNotNull()).select("ingest_date", "record.*")
 
-    def write(self, rows: DataFrame, lake: Lake, **notes) -> Snapshot:
-        table = self.table(lake)
-        if table.exists():
-            rows, dates = materialise_with_dates(rows, "ingest_date")
-            origin = F.get_json_object("json", f"$.{self.origin}").try_cast("bigint").alias(self.origin)
-            landed = table.read_dates(dates).select("ingest_date", origin).distinct()
-            rows = rows.join(landed, landed.columns, "left_anti")
-        record = F.struct(*[name for name in rows.columns if name != "ingest_date"])
+    def stored_origin(self) -> Column:
+        return F.get_json_object("json", f"$.{self.origin}").try_cast("bigint")
+
+    def encode(self, records: DataFrame) -> DataFrame:
+        record = F.struct(*[name for name in records.columns if name != "ingest_date"])
         # Landed files are clustered by date as they are, so ingestion needs no shuffle. Each task orders its rows while
         # they are still typed, which is several times smaller than their JSON.
-        by_date = rows.sortWithinPartitions("ingest_date")
-        return table.append(by_date.select("ingest_date", F.to_json(record, JSON_OUTPUT).alias("json")), **notes)
+        by_date = records.sortWithinPartitions("ingest_date")
+        return by_date.select("ingest_date", F.to_json(record, JSON_OUTPUT).alias("json"))
 
 
 def typed_bronze(*inputs: Input, **options) -> Callable[[Transform], TypedBronze]:

@@ -18,7 +18,9 @@ from tarnhouse.functions.expected_sql import (
     value_at,
     whole_number,
 )
+from tarnhouse.operators.expected_sql import check_results
 from tarnhouse.plans.opendata.ingest import expected_sql as bronze
+from tarnhouse.plans.opendata.silver import TABLES
 
 _PLACE_NAMES = ["admin_county", "admin_district", "admin_ward", "parish", "parliamentary_constituency", "lsoa", "msoa"]
 
@@ -221,7 +223,8 @@ FROM pairs WHERE 5 * shorter > 3 * longer
 QUALIFY row_number() OVER (PARTITION BY registered_owner ORDER BY shorter / longer DESC, first_line) = 1"""
 
 _TABLES = {
-    "dim_date": "SELECT * FROM range(DATE '2025-01-01', DATE '2028-01-01', INTERVAL 1 DAY)",
+    "dim_date": f"""SELECT {date_key("range")} AS date_key
+        FROM range(DATE '2025-01-01', DATE '2028-01-01', INTERVAL 1 DAY)""",
     "dim_location": DIM_LOCATION,
     "dim_weather_station": DIM_WEATHER_STATION,
     "dim_airport": DIM_AIRPORT,
@@ -246,3 +249,7 @@ SELECT table_name, split_part(table_name, '_', 1) AS table_type, record_count,
     IF(record_count > 0, 'odl/' || table_type || '/' || table_name, NULL) AS folder
 FROM ({" UNION ALL ".join(f"SELECT '{name}', count(*) FROM ({query})" for name, query in _TABLES.items())})
     AS built(table_name, record_count)"""
+
+LAKE_TEST_REPORT = check_results(
+    [check for name, table in TABLES.items() if name.startswith("fact_") for check in table.spec.checks], _TABLES
+)

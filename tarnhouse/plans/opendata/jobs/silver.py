@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnhouse.plans.build import build
 from tarnhouse.plans.opendata.reports import aviation, nature
 from tarnhouse.plans.opendata.silver import BRONZE_SOURCES, TABLES, SilverTable, declared_tables
+from tarnhouse.plans.quality import store_test_results
 from tarnhouse.plans.run import DEFAULT_AS_OF, Run
 from tarnhouse.sources import files
 from tarnhouse.sources.literals import literal_table
@@ -45,6 +46,15 @@ def lakehouse_build(
     return literal_table(spark, map(describe, tables), schema)
 
 
+def lake_test_report(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, spec_path: str | None = None
+) -> DataFrame:
+    """Test each fact's grain and count the rows that a join to its dimensions would lose, into `quality/lake`."""
+    tables = declared_tables(spec_path)
+    checks = [check for table in tables.values() if table.spec.table_type == "fact" for check in table.spec.checks]
+    return store_test_results(Run(spark, source_dir, lake_dir), checks, tables, "lake")
+
+
 def spec_driven_dimension(
     spark: SparkSession,
     source_dir: str,

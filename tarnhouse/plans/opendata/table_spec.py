@@ -1,12 +1,13 @@
 """A silver table's entry in a spec file, and the rows that it describes."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.parsing import is_filled, parse_as
+from tarnhouse.operators.checks import Check
 from tarnhouse.operators.numbering import number_rows
 from tarnhouse.operators.ranking import earliest, latest, latest_values
 from tarnhouse.operators.rollups import AGGREGATIONS
@@ -27,6 +28,7 @@ _OPTIONAL_FIELDS = {
     "order",
     "surrogate_key",
     "hierarchy",
+    "dimension_keys",
     "partition_by",
     "keep_nulls",
 }
@@ -75,7 +77,8 @@ class TableSpec:
     prepare: str | None = None
     where: str = "true"
     surrogate_key: str | None = None
-    hierarchy: list[str] | None = None
+    hierarchy: list[str] = field(default_factory=list)
+    dimension_keys: dict[str, str] = field(default_factory=dict)
     partition_by: str | None = None
     keep_nulls: bool = False
 
@@ -100,7 +103,7 @@ class TableSpec:
             raise SpecError(f"{self.name} has an empty key")
         if self.merges and not self.surrogate_key:
             raise SpecError(f"{self.name} has the history '{self.history}', so it needs surrogate_key")
-        for column in (*self.key, *(self.hierarchy or ()), *filter(None, [self.partition_by])):
+        for column in (*self.key, *self.hierarchy, *self.dimension_keys, *filter(None, [self.partition_by])):
             check_choice(f"a column that {self.name} names", column, self.columns)
 
     @property
@@ -113,6 +116,15 @@ class TableSpec:
         """The declared aggregation of each column that has one."""
         return {name: column.agg for name, column in self.columns.items() if column.agg}
 
+    @property
+    def checks(self) -> list[Check]:
+        """The data tests that the entry implies: its rows are unique, and should each find their dimension rows."""
+        links = [
+            Check(self.name, "relationships", (column,), "warning", parent=tuple(target.split(".")))
+            for column, target in self.dimension_keys.items()
+        ]
+        return [Check(self.name, "unique", tuple(self._identity)), *links]
+
     def conform(self, prepared: DataFrame) -> DataFrame:
         """Every input row that has a key, in the declared columns and those that order it."""
         input_types = dict(prepared.dtypes)

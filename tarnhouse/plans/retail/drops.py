@@ -107,6 +107,12 @@ def loaded_rows(conformed: DataFrame) -> DataFrame:
     return accepted.drop("feed", "outcome", "natural_key", "record_hash", "rejected_payload")
 
 
+def settled(load_log: DataFrame, brands: DataFrame) -> DataFrame:
+    """The logged outcomes that still stand: all but the rejections of brands that have been listed since."""
+    overruled = brands.select("brand", F.lit("unknown_brand").alias("outcome"))
+    return load_log.join(overruled, ["brand", "outcome"], "left_anti")
+
+
 def schema_drift(feed_records: DataFrame, brands: DataFrame, datasets: dict[str, ShopDataset]) -> DataFrame:
     """Per feed and brand, the payload keys that its platform should not send ('unexpected') or left out ('missing')."""
     expectations = literal_table(

@@ -20,13 +20,13 @@ def shop_drop_load(
     """Load new shop drops of all platforms into the history tables, and return the log of every drop's outcome.
 
     The log keeps the payload of rejected drops. It is written last, and each history table skips the drops it holds
-    already, so neither a rerun nor a restart loads a drop twice.
+    already, so neither a rerun nor a restart loads a drop twice. Drops of an unknown brand load once it is listed.
     """
     run = Run(spark, source_dir, lake_dir)
     load_log = run.lake.table("rdl/shop_drop_log")
     records, brands = run.rows(FEED_RECORDS), run.rows(BRANDS)
     if load_log.exists():
-        records = records.join(load_log.read().select("record_id"), "record_id", "left_anti")
+        records = records.join(drops.settled(load_log.read(), brands), "record_id", "left_anti")
 
     def load(dataset: drops.ShopDataset) -> DataFrame:
         conformed = materialise(drops.conform_drops(records, brands, dataset))
@@ -34,7 +34,7 @@ def shop_drop_load(
         return conformed.select(*drops.LOG_COLUMNS, "rejected_payload")
 
     load_log.append(union_all(in_parallel(spark, load, drops.shop_datasets(spec_path).values())))
-    return load_log.read().select(drops.LOG_COLUMNS)
+    return drops.settled(load_log.read(), brands).select(drops.LOG_COLUMNS)
 
 
 def shop_schema_drift(spark: SparkSession, source_dir: str, spec_path: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the warehouse jobs must return, as DuckDB SQL over the raw tables. The tests compare each job with it."""
 
-from tarnhouse.operators.checks import Check
+from tarnhouse.operators.expected_sql import check_results
 from tarnhouse.plans.marketing import expected_sql as marketing
 from tarnhouse.plans.retail import expected_sql as retail
 from tarnhouse.plans.warehouse.refresh import declared_checks
@@ -59,30 +59,9 @@ FROM (
     UNION ALL SELECT 'mart_daily_sales', 'adl', count(*), 12 FROM ({retail.MART_DAILY_SALES})
 ) AS exports(model, layer, row_count, column_count)"""
 
+WAREHOUSE_TEST_REPORT = check_results(declared_checks(["core"]), _MODELS)
 
-def _test_result(check: Check) -> str:
-    rows, columns = f"({_MODELS[check.model]})", ", ".join(check.columns)
-    allowed = check.values
-    if check.parent:
-        allowed = f"(SELECT {check.parent[1]} AS listed FROM ({_MODELS[check.parent[0]]}) WHERE listed IS NOT NULL)"
-    failures = {
-        "unique": f"""SELECT count(*) FROM (SELECT {columns} FROM {rows}
-            WHERE {" OR ".join(f"{name} IS NOT NULL" for name in check.columns)} GROUP BY ALL HAVING count(*) > 1)""",
-        "not_null": f"SELECT count(*) FROM {rows} WHERE {columns} IS NULL",
-        "accepted_range": f"SELECT count(*) FROM {rows} WHERE {columns} < {check.at_least}",
-        "accepted_values": f"SELECT count(*) FROM {rows} WHERE {columns} NOT IN {allowed}",
-        "relationships": f"SELECT count({columns}) FROM {rows} WHERE {columns} NOT IN {allowed}",
-        "no_gaps": f"SELECT coalesce(max({columns}) - min({columns}) + 1 - count(DISTINCT {columns}), 0) FROM {rows}",
-        "coverage": f"SELECT greatest({check.at_least} - count(DISTINCT {columns}), 0) FROM {rows}",
-    }[check.test]
-    return f"""SELECT '{check.model}' AS model, '{check.test}' AS test, '{columns}' AS column_name,
-        '{check.severity}' AS severity, failures, IF(failures = 0, 'pass', 'fail') AS status
-    FROM ({failures}) AS counted(failures)"""
-
-
-WAREHOUSE_TEST_REPORT = " UNION ALL ".join(map(_test_result, declared_checks(["core"])))
-
-MART_TEST_REPORT = " UNION ALL ".join(map(_test_result, declared_checks(["continuity", "marts"])))
+MART_TEST_REPORT = check_results(declared_checks(["continuity", "marts"]), _MODELS)
 
 _HISTORIES = " UNION ALL ".join(
     f"""SELECT '{table.dataset}' AS dataset, brand, {table.id} AS natural_key, ingest_date,

@@ -5,20 +5,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnhouse.operators.checks import RESULT_SCHEMA, Check, run_checks, tested_columns
-from tarnhouse.plans.build import build, with_downstream
+from tarnhouse.plans.build import Outcome, build, with_downstream
 from tarnhouse.plans.model import Model, StoredModel
+from tarnhouse.plans.quality import store_test_results
 from tarnhouse.plans.run import Run
 from tarnhouse.plans.warehouse import diagnostics, exports, layers
 from tarnhouse.plans.warehouse.refresh import declared_checks, offer_view
 from tarnhouse.session import in_parallel
 from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.raw import BRANDS
-from tarnhouse.sources.scratch import materialise
 
 # The day on which exports and freshness are reported, unless the caller names one.
 DEFAULT_REPORT_DATE = date(2026, 7, 5)
 
+_TESTABLE = layers.MODELS | {BRANDS.name: BRANDS}
+
 
 def warehouse_daily_build(
     spark: SparkSession,
@@ -40,14 +41,17 @@ def warehouse_daily_build(
         models = with_downstream(chosen, models) if downstream else chosen
 
     tables = [model for model in models if isinstance(model, StoredModel)]
-    build(run, "warehouse_daily_build", tables, force=bool(select))
-    built = {model.name for model in tables}
-    _store_test_results(run, [check for check in declared_checks() if check.model in built], "daily_build")
+    outcomes = build(run, "warehouse_daily_build", tables, force=bool(select))
+    checks = [check for check in declared_checks() if check.model in outcomes]
+    store_test_results(run, checks, _TESTABLE, "daily_build")
 
     def describe(model: Model) -> tuple:
-        if isinstance(model, StoredModel):
-            return model.name, model.layer, "table", model.table(run.lake).snapshot().rows_written
-        return model.name, "rdl", "view", offer_view(run, model).count()
+        if not isinstance(model, StoredModel):
+            return model.name, "rdl", "view", offer_view(run, model).count()
+        snapshot = model.table(run.lake).snapshot()
+        if outcomes[model.name] == Outcome.UP_TO_DATE:
+            run.lake.name_in_catalog(model.layer, model.name, snapshot)
+        return model.name, model.layer, "table", snapshot.rows_written
 
     summary = in_parallel(spark, describe, [model for model in models if model not in layers.RULE_TABLES])
     return literal_table(spark, summary, "model string, layer string, materialized string, row_count bigint")
@@ -57,7 +61,8 @@ def warehouse_test_report(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, spec_path: str | None = None
 ) -> DataFrame:
     """Test the keys, values and relationships of the dimensions and facts, into the table `quality/core`."""
-    return _store_test_results(Run(spark, source_dir, lake_dir), declared_checks(["core"], spec_path), "core")
+    checks = declared_checks(["core"], spec_path)
+    return store_test_results(Run(spark, source_dir, lake_dir), checks, _TESTABLE, "core")
 
 
 def mart_test_report(
@@ -65,24 +70,7 @@ def mart_test_report(
 ) -> DataFrame:
     """Test the grain, continuity and plausibility of the marts, into the table `quality/marts`."""
     checks = declared_checks(["continuity", "marts"], spec_path)
-    return _store_test_results(Run(spark, source_dir, lake_dir), checks, "marts")
-
-
-def _store_test_results(run: Run, checks: Sequence[Check], name: str) -> DataFrame:
-    columns = tested_columns(checks)
-
-    def tested_rows(model_name: str) -> DataFrame:
-        if model_name == BRANDS.name:
-            return run.rows(BRANDS)
-        model = layers.model_named(model_name)
-        rows = run.rows(model)
-        unused = set(rows.columns) - columns[model_name]
-        return rows if run.is_stored(model) else materialise(rows.drop(*unused))
-
-    results = run_checks(checks, dict(zip(columns, in_parallel(run.spark, tested_rows, columns), strict=True)))
-    table = run.lake.table(f"quality/{name}")
-    table.replace(literal_table(run.spark, results, RESULT_SCHEMA))
-    return table.read()
+    return store_test_results(Run(spark, source_dir, lake_dir), checks, _TESTABLE, "marts")
 
 
 def warehouse_export(

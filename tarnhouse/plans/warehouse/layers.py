@@ -38,10 +38,10 @@ TABLES = (
     marts.mart_influencer_roi,
 )
 
-_BY_NAME = {model.name: model for model in (*VIEWS, *RULE_TABLES, *TABLES)}
+MODELS = {model.name: model for model in (*VIEWS, *RULE_TABLES, *TABLES)}
 
 
 def model_named(name: str) -> Model:
     """The model that a spec or the command line names."""
-    check_choice("the model", name, _BY_NAME)
-    return _BY_NAME[name]
+    check_choice("the model", name, MODELS)
+    return MODELS[name]

@@ -6,8 +6,7 @@ folders appears, so a run that stops half way leaves the old table whole, and a
     fact_orders/write=w3f2a.../part-*.parquet
     fact_orders/_snapshots/00000007.json
 
-A table has one writer at a time. Nothing is ever removed: folders that the latest snapshot does not name are left to
-the retention rules of the store.
+A table has one writer at a time. Nothing is ever removed: `retired_folders` are left to the store's retention rules.
 """
 
 import posixpath
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnhouse.functions.dates import is_one_of
 from tarnhouse.sources import files
 from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.tally import Tally
@@ -77,7 +77,7 @@ class Table:
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
         """The current rows of the given partitions."""
-        return self.read().where(F.col(self.partition_by).cast("string").isin([str(day) for day in dates]))
+        return self.read().where(is_one_of(self.partition_by, dates))
 
     def replace(self, rows: DataFrame, keep_if_empty: bool = False, **notes) -> Snapshot:
         """Make `rows` the whole table. With `keep_if_empty`, a result without rows leaves the old ones in place."""
@@ -109,6 +109,13 @@ class Table:
         kept = [partition for partition in stored if not partition.endswith(replaced)]
         return self._commit(before, kept + self._partitions(folder), rows.schema.jsonValue(), written, notes)
 
+    def retired_folders(self) -> list[str]:
+        """The folders of earlier, failed or still running writes, of which the table now reads nothing."""
+        snapshot = self.snapshot()
+        in_force = {folder.partition("/")[0] for folder in (snapshot.folders if snapshot else [])}
+        written = files.matches(self.spark, f"{self.path}/write=*")
+        return [path for path in written if posixpath.basename(path) not in in_force]
+
     def _latest_snapshot_file(self) -> str | None:
         return files.last_match(self.spark, f"{self.path}/_snapshots/*.json")
 

@@ -1,8 +1,13 @@
 """Counting rows while they flow into a write, instead of in a pass of their own."""
 
+from contextlib import suppress
+from threading import Thread
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
+_PATIENCE_SECONDS = 120
+
 
 class Tally:
     """Named aggregates, each observed at some point of a plan."""
@@ -23,13 +28,19 @@ class Tally:
         """All aggregates by name. Call this after the action."""
         totals = {}
         for observation, rows, metrics in self._watched:
-            # Spark prunes the parts of a plan that turn out not to matter, and their observations with them.
             totals |= _observed(observation) or rows.agg(*metrics).first().asDict()
         return totals
 
 
 def _observed(observation: Observation) -> dict:
-    try:
-        return observation.get
-    except Py4JJavaError:
-        return {}
+    """The metrics, or nothing if Spark pruned that part of the plan or its event queue lost them under load."""
+    metrics = {}
+
+    def wait() -> None:
+        with suppress(Py4JJavaError):
+            metrics.update(observation.get)
+
+    waiter = Thread(target=wait, daemon=True)
+    waiter.start()
+    waiter.join(_PATIENCE_SECONDS)
+    return metrics

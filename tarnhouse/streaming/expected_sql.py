@@ -17,7 +17,7 @@ SELECT point_id AS station_point_id, moment::DATE AS observation_date, count(*)
     max(precipitation) AS max_hourly_precipitation_mm, max(wind_gusts_10m) AS max_gust_ms
 FROM (SELECT DISTINCT point_id, {time_text("hour_text")} AS moment, temperature_2m, precipitation, wind_gusts_10m
     FROM ({WEATHER_INGEST}))
-WHERE moment IS NOT NULL GROUP BY ALL"""
+WHERE moment > TIMESTAMP '1970-01-01' GROUP BY ALL"""
 
 STREAM_FLIGHT_DEDUP = f"""
 SELECT icao24, snapshot_timestamp, callsign, longitude, latitude, velocity_ms

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.parsing import from_epoch_seconds
 from tarnhouse.operators.ranking import earliest
-from tarnhouse.operators.upsert import materialise_with_dates
 from tarnhouse.plans.opendata.ingest.aircraft import AIR_STATES, air_traffic
 from tarnhouse.plans.opendata.silver import TABLES
 from tarnhouse.plans.opendata.staging import timed_positions
 from tarnhouse.sources.lake import Lake
 from tarnhouse.sources.raw import FEED_RECORDS, as_ddl
+from tarnhouse.sources.scratch import materialise_with_dates
 from tarnhouse.sources.tally import Tally
 from tarnhouse.streaming.runner import catch_up
 

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.sources.lake import Lake
 from tarnhouse.sources.tables import Table
@@ -11,7 +10,7 @@ from tarnhouse.sources.tables import Table
 ApplyBatch = Callable[[DataFrame, int, Lake], None]
 
 
-def catch_up(stream: DataFrame, lake: Lake, name: str, apply: ApplyBatch, mode: str = "append") -> StreamingQuery:
+def catch_up(stream: DataFrame, lake: Lake, name: str, apply: ApplyBatch, mode: str = "append") -> None:
     """Call `apply(batch, batch_id, lake)` for all that has landed since the last run of the stream `name`.
 
     After a stop, Spark delivers the unfinished batch again, so applying a batch twice must change nothing.
@@ -31,7 +30,6 @@ def catch_up(stream: DataFrame, lake: Lake, name: str, apply: ApplyBatch, mode:
         query.awaitTermination()
     finally:
         query.stop()
-    return query
 
 
 def has_batch(table: Table, batch_id: int) -> bool:

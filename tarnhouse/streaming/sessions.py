@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.parsing import or_zero
-from tarnhouse.operators.upsert import upsert
 from tarnhouse.sources.lake import Lake
 from tarnhouse.sources.raw import WEB_SESSIONS
+from tarnhouse.sources.tally import Tally
 from tarnhouse.streaming.runner import catch_up
 
 WINDOW_TOTALS = "adl/session_windows"
 
-WINDOW_LENGTH, WINDOW_STEP = "24 hours", "6 hours"
+WINDOW_HOURS, STEP_HOURS = 24, 6
 MAX_DELAY_DAYS = 4
 
 
@@ -20,36 +20,46 @@ def stream_session_windows(
 ) -> DataFrame:
     """Keep each brand's visits and revenue over sliding 24 hours, in windows that start every 6 hours.
 
-    Visits without a time, and those loaded more than 4 days after it, are left out and counted in the manifest. There
-    is no watermark, which would let one visit with a wrong clock expire everyone's windows; the price is four rows of
-    state per brand and day.
+    Visits without a time, and those loaded more than 4 days after it, are left out; the manifest counts them since the
+    start of the stream. There is no watermark, which would let one visit with a wrong clock expire everyone's windows.
+    The price is four rows of state per brand and day.
     """
-    is_untimed = F.col("session_timestamp").isNull()
-    is_late = F.datediff("ingest_date", F.col("session_timestamp").cast("date")) > MAX_DELAY_DAYS
-    left_out = {"skipped_rows": F.count_if(is_untimed), "late_rows": F.count_if(is_late)}
-    visits = WEB_SESSIONS.read_stream(spark, source_dir, files_per_batch)
-    watched = visits.observe("left_out", *[count.alias(name) for name, count in left_out.items()])
-    windows = _window_totals(watched.where(~is_untimed & ~is_late))
-
     lake = Lake(spark, lake_dir)
-    query = catch_up(windows, lake, "session_windows", _store_changed_windows, "update")
-    batches = [metrics for progress in query.recentProgress if (metrics := progress.observedMetrics.get("left_out"))]
-    lake.write_manifest("session_windows", **{name: sum(batch[name] for batch in batches) for name in left_out})
-    return lake.table(WINDOW_TOTALS).read(windows.schema).select(windows.columns)
+    steps = _step_totals(WEB_SESSIONS.read_stream(spark, source_dir, files_per_batch))
+    catch_up(steps, lake, "session_windows", _store_windows, "complete")
+    return lake.table(WINDOW_TOTALS).read(_window_totals(steps).schema)
 
 
-def _window_totals(visits: DataFrame) -> DataFrame:
-    totals = visits.groupBy("brand", F.window("session_timestamp", WINDOW_LENGTH, WINDOW_STEP)).agg(
+def _step_totals(visits: DataFrame) -> DataFrame:
+    """Totals per brand and step, so that a visit is added up once rather than for each of its windows."""
+    time = F.col("session_timestamp")
+    day = time.cast("date")
+    left_out = F.when(time.isNull(), "skipped").when(F.datediff("ingest_date", day) > MAX_DELAY_DAYS, "late")
+    step_start = day.cast("timestamp_ntz") + (F.hour(time) - F.hour(time) % STEP_HOURS).cast("interval hour")
+    return visits.groupBy("brand", left_out.alias("left_out"), F.when(left_out.isNull(), step_start).alias("step")).agg(
         F.count("*").alias("sessions"),
         F.count_if("is_engaged_session").alias("engaged_sessions"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("revenue").alias("revenue"),
+    )
+
+
+def _window_totals(steps: DataFrame) -> DataFrame:
+    totals = steps.groupBy("brand", F.window("step", f"{WINDOW_HOURS} hours", f"{STEP_HOURS} hours")).agg(
+        F.sum("sessions").alias("sessions"),
+        F.sum("engaged_sessions").alias("engaged_sessions"),
         or_zero(F.sum("transactions")).alias("transactions"),
-        or_zero(F.sum("revenue")).alias("revenue"),
+        or_zero(F.sum("revenue")).cast("decimal(22,2)").alias("revenue"),
     )
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
     return totals.select("brand", *bounds, "sessions", "engaged_sessions", "transactions", "revenue")
 
 
-def _store_changed_windows(windows: DataFrame, batch_id: int, lake: Lake) -> None:
-    month = F.trunc(F.col("window_start").cast("date"), "month")
-    stamped = windows.withColumns({"month_start": month, "batch_id": F.lit(batch_id)})
-    upsert(lake.table(WINDOW_TOTALS, "month_start"), stamped, ["brand", "window_start"], ["batch_id"])
+def _store_windows(steps: DataFrame, batch_id: int, lake: Lake) -> None:
+    left_out = {
+        f"{reason}_rows": or_zero(F.sum(F.when(F.col("left_out") == reason, F.col("sessions"))))
+        for reason in ("skipped", "late")
+    }
+    tally = Tally()
+    lake.table(WINDOW_TOTALS).replace(_window_totals(tally.watch(steps, **left_out)))
+    lake.write_manifest("session_windows", batch_id=batch_id, **tally.totals())

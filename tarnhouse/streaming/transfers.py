@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.operators.combining import look_up
 from tarnhouse.plans.audit.transfers import TRANSFERS, alerts, invoices_from, transfer_events
 from tarnhouse.sources.lake import Lake
 from tarnhouse.sources.raw import FEED_RECORDS
@@ -32,5 +33,5 @@ def _revise_alerts(events: DataFrame, batch_id: int, lake: Lake) -> None:
     if not has_batch(log, batch_id):
         log.append(events, batch_id=batch_id)
     touched = log.read_last_append().select("invoice_id").distinct()
-    revised = alerts(invoices_from(log.read().join(touched, "invoice_id", "left_semi")))
+    revised = alerts(invoices_from(look_up(log.read(), touched, "invoice_id", "left_semi")))
     standing.replace(standing.read(_ALERT).join(touched, "invoice_id", "left_anti").unionByName(revised))

@@ -49,7 +49,8 @@ def stream_weather_daily_windows(
     """Keep a provisional daily outlook per station over all distinct readings, in bounded state.
 
     A reading that is sent again counts once and a revised one counts as another, so the outlook shows the range that
-    forecasts have spanned. A reading is dropped if earlier batches have moved on by more than the revision period.
+    forecasts have spanned. A reading is dropped if earlier batches have moved on by more than the revision period,
+    or if it is dated before 1970, where the watermark starts.
     """
 
     def apply(changed_days: DataFrame, batch_id: int, lake: Lake) -> None:

@@ -32,13 +32,13 @@ def test_times_drop_their_offset_and_junk_is_null(check):
             "2026-03-08 02:30": datetime(2026, 3, 8, 2, 30),
             "2026-03-08T02:30:05.25+05:30": datetime(2026, 3, 8, 2, 30, 5, 250_000),
             "2026-03-08T02:30:05.1234567": None,
-            **dict.fromkeys([*junk, None]),
+            **dict.fromkeys([*junk, "0000-01-01", None]),
         },
     )
 
 
 def test_day_first_dates_are_strict(check):
-    junk = ["31/02/2020", "1/2/2020", "2020-02-01", "01/02/20200", "", None]
+    junk = ["31/02/2020", "1/2/2020", "2020-02-01", "01/02/20200", "01/01/0000", "", None]
     check(parsing.parse_day_first_date, {"29/02/2020": date(2020, 2, 29), **dict.fromkeys(junk)})
 
 

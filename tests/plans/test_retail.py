@@ -56,6 +56,13 @@ def test_neither_a_restart_nor_a_rerun_loads_a_drop_twice(spark, shops, lake, mo
     assert spark.table("rdl_order_versions").count() == 3
 
 
+def test_waiting_drops_are_loaded_once_their_brand_is_listed(spark, shops, lake):
+    shops.add_feed("shop_orders", {"order_id": "1"}, subject="Newcomer")
+    assert values(jobs.shop_drop_load(spark, shops.dir, lake.root), "outcome") == ["unknown_brand"]
+    shops.add(BRANDS, {"brand": "Newcomer", "source_system": "inhouse"})
+    assert values(jobs.shop_drop_load(spark, shops.dir, lake.root), "outcome") == ["loaded"]
+
+
 def test_a_new_platform_needs_only_a_registry_entry(spark, landing, tmp_path):
     registry = tmp_path / "platforms.toml"
     registry.write_text('[feeds]\norders = "shop_orders"\n[platforms.market.orders]\norder_id = "ref"\n')

@@ -28,6 +28,7 @@ def test_a_table_can_be_rebuilt_from_itself_while_it_is_being_read(spark, lake):
     before = table.read()
     table.replace(before.where("id > 0"))
     assert (values(before, "id"), values(table.read(), "id")) == ([0, 1, 2], [1, 2])
+    assert values(spark.read.parquet(*table.retired_folders()), "id") == [0, 1, 2]
 
 
 def test_an_empty_result_replaces_the_table_unless_told_to_keep_it(spark, lake):
