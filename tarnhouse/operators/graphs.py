@@ -11,8 +11,8 @@ from tarnhouse.operators.combining import look_up
 from tarnhouse.sources.scratch import materialise
 from tarnhouse.sources.tally import Tally
 
-# How many links one task holds in memory: about 50 MB if nodes are named by hashes.
-LINKS_PER_TASK = 250_000
+# How many links one task holds in memory: about 10 MB if nodes are named by hashes.
+LINKS_PER_TASK = 50_000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -39,26 +39,34 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """(`node`, `root`) for every node that edges (`source`, `target`) join to a smaller one; `root` is the smallest.
 
-    Links are rewired until each component is a star around its smallest node, by the alternating large-star and
-    small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Between passes each task
-    collapses what it can see on its own, which saves most of them.
+    Each pass sets the leaves aside, which disposes of any hub at once, and shortens what remains by the large-star and
+    small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Every task then collapses
+    what it can see on its own. Once the remaining links fit in one task that settles them, and the leaves are hung back
+    on in reverse order.
     """
     ends = F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root")
     links = materialise(edges.where("source <> target").select(*ends).distinct())
-    while True:
-        # The more links a task sees, the more it can collapse, so tasks are filled up to their limit.
+    set_aside, tasks = [], 0
+    while tasks != 1:
+        if links.count() >= links_per_task:
+            marked = materialise(_mark_leaves(links))
+            set_aside.append(marked.where("is_leaf").drop("is_leaf"))
+            links = marked.where("NOT is_leaf").drop("is_leaf")
         tasks = links.count() // links_per_task + 1
-        rewired = _small_star(_large_star(links)) if tasks > 1 else links
-        links = materialise(_collapse_within_tasks(rewired.repartition(tasks, "node", "root")).distinct())
-        if tasks == 1 or _are_stars(links):
-            return links
+        shortened = _small_star(_large_star(links)) if tasks > 1 else links
+        links = materialise(_collapse_within_tasks(shortened.repartition(tasks, "node", "root")).distinct())
+
+    for leaves in reversed(set_aside):
+        resolved = leaves.join(links.toDF("root", "final_root"), "root", "left")
+        links = materialise(links.union(resolved.select("node", F.coalesce("final_root", "root"))))
+    return links
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a root appears in no other link."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "id"))
-    uses = ends.groupBy("id").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
-    return uses.where("has_root = 1 AND links > 1").isEmpty()
+def _mark_leaves(links: DataFrame) -> DataFrame:
+    """Add `is_leaf`: whether the link's node appears in no other link, so that it joins nothing to anything."""
+    uses = links.select(F.explode(F.array("node", "root")).alias("node")).groupBy("node").count()
+    junctions = uses.where("count > 1")
+    return look_up(links, junctions, "node").select("node", "root", F.col("count").isNull().alias("is_leaf"))
 
 
 def _lowest_roots(links: DataFrame, named: str) -> DataFrame:

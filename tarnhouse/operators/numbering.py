@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.scratch import materialise
 
-HOT_GROUP_ROWS = 100_000
-
+# A smaller group is never worth sorting across tasks.
+_MIN_HOT_GROUP_ROWS = 10_000
 # A group outside the largest 1,000 holds under a thousandth of the rows, and is ranked like any other.
 _MAX_HOT_GROUPS = 1_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
@@ -45,12 +45,13 @@ def rank_in_groups(
     order: Sequence[Column],
     rank: str,
     size: str,
-    hot_group_rows: int = HOT_GROUP_ROWS,
+    hot_group_rows: int | None = None,
 ) -> DataFrame:
     """Add each row's place in its group, from 1, as `rank`, and the group's number of rows as `size`.
 
-    Ordinary groups are ranked by a window. Groups of about `hot_group_rows` rows or more are sorted across many tasks
-    instead. A sample decides which way a group takes; both ways give the same, exact result.
+    Ordinary groups are ranked by a window. Groups of about `hot_group_rows` or more, by default half of what a shuffle
+    gives each task, are sorted across many tasks instead. A sample decides which way a group takes; both ways give the
+    same, exact result.
     """
     hot_groups = _hot_group_hashes(rows, key, hot_group_rows)
     if not hot_groups:
@@ -60,7 +61,12 @@ def rank_in_groups(
     return ordinary.unionByName(_rank_across_tasks(rows.where(is_hot), key, order, rank, size))
 
 
-def _hot_group_hashes(rows: DataFrame, key: Sequence[str], hot_group_rows: int) -> list[int]:
+def _hot_group_hashes(rows: DataFrame, key: Sequence[str], hot_group_rows: int | None) -> list[int]:
+    total = rows.count()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_group_rows = hot_group_rows or max(_MIN_HOT_GROUP_ROWS, total // tasks // 2)
+    if total < hot_group_rows:
+        return []
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_group_rows)
     sizes = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
     largest = sizes.where(F.col("count") >= hot_group_rows * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)

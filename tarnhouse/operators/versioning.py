@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.keys import record_hash
 from tarnhouse.functions.parsing import parse_time
-from tarnhouse.operators.numbering import HOT_GROUP_ROWS, rank_in_groups
+from tarnhouse.operators.numbering import rank_in_groups
 from tarnhouse.operators.ranking import latest
 from tarnhouse.sources.raw import HistoryTable
 
@@ -27,10 +27,12 @@ def with_load_time(history: DataFrame) -> DataFrame:
 
 def latest_versions(history: DataFrame, table: HistoryTable) -> DataFrame:
     """The current state of each record. Much cheaper than numbering all versions and keeping the first."""
-    return latest(with_load_time(history), record_key(table), load_order(table))
+    key = record_key(table)
+    # Ids tend to start alike. Led by their hash, most comparisons of the sort are settled by its first eight bytes.
+    return latest(with_load_time(history), [F.xxhash64(*key), *key], load_order(table))
 
 
-def numbered_versions(history: DataFrame, table: HistoryTable, hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def numbered_versions(history: DataFrame, table: HistoryTable, hot_group_rows: int | None = None) -> DataFrame:
     """Every load, with `row_version` (1 for the newest), `is_latest`, `version_count` and `record_hash`."""
     newest_first = [F.desc_nulls_last(name) for name in load_order(table)]
     ranked = rank_in_groups(

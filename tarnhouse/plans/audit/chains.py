@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.json_text import canonical_sha256, parse_json_object
 from tarnhouse.functions.parsing import or_false
 from tarnhouse.functions.rules import first_match
-from tarnhouse.operators.numbering import HOT_GROUP_ROWS, rank_in_groups
+from tarnhouse.operators.numbering import rank_in_groups
 from tarnhouse.operators.ranking import top_per_key
 from tarnhouse.sources.drives import STORE_VOLUME
 from tarnhouse.sources.scratch import materialise
@@ -30,7 +30,7 @@ def _chain_lengths(objects: DataFrame) -> DataFrame:
     return objects.groupBy("chain").agg(F.count_if("is_block").alias("total_blocks"))
 
 
-def verify_chains(stored_files: DataFrame, long_chain_blocks: int = HOT_GROUP_ROWS) -> DataFrame:
+def verify_chains(stored_files: DataFrame, long_chain_blocks: int | None = None) -> DataFrame:
     """Each chain as 'VALID', 'EMPTY' or 'BROKEN', with its first bad block and the number of good ones before that.
 
     A block is good if it hashes to its own `block_hash` and names that of the block before it, in key order. All
