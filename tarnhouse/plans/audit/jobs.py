@@ -16,11 +16,15 @@ from tarnhouse.sources.tally import Tally
 
 
 def ingestion_manifests(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Account for every landed record in a manifest per feed and day, written as JSON by feed in order of date."""
+    """Account for every landed record in a manifest per feed and day.
+
+    They are filed as JSON under their feed and month, one line per date, rather than as a tiny file each.
+    """
     run = Run(spark, source_dir, lake_dir)
     manifests = materialise(loads.load_manifests(run.rows(FEED_RECORDS)))
-    by_feed = manifests.repartition("feed").sortWithinPartitions("feed", "ingest_date")
-    run.lake.write_documents("audit/load_manifests", by_feed, "feed")
+    filed = manifests.withColumn("month", F.trunc("ingest_date", "month")).repartition("feed", "month")
+    in_date_order = filed.sortWithinPartitions("feed", "month", "ingest_date")
+    run.lake.write_documents("audit/load_manifests", in_date_order, "feed", "month")
     return manifests
 
 

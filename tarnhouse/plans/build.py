@@ -11,7 +11,6 @@ from enum import StrEnum
 from graphlib import TopologicalSorter
 
 from tarnhouse import __version__
-from tarnhouse.errors import SPARK_ERRORS, summary
 from tarnhouse.plans.model import Input, Model, Setting, StoredModel
 from tarnhouse.plans.run import Run
 from tarnhouse.session import in_parallel
@@ -76,8 +75,8 @@ def _update(run: Run, model: StoredModel, force: bool) -> Outcome:
             return Outcome.UP_TO_DATE
         run.store(model, built_from=built_from)
         return Outcome.BUILT
-    except SPARK_ERRORS as error:
-        log.error("%s failed: %s", model.name, summary(error))
+    except Exception:
+        log.exception("%s failed", model.name)
         return Outcome.FAILED
 
 

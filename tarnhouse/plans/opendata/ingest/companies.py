@@ -20,6 +20,7 @@ from tarnhouse.operators.numbering import number_as_read
 from tarnhouse.plans.model import Setting
 from tarnhouse.plans.opendata.bronze import json_bronze
 from tarnhouse.plans.opendata.region import is_regional_postcode
+from tarnhouse.session import in_parallel
 from tarnhouse.sources.csv_files import read_csv
 from tarnhouse.sources.raw import COMPANY_REGISTER
 
@@ -49,12 +50,12 @@ FILE_ORDER = ("ingest_date", "line_no")
 def read_register_files(spark: SparkSession, snapshots: Mapping[date, str]) -> DataFrame:
     """Published CSV files, given as snapshot date: file or folder, in the shape of the raw register table."""
     headers = {name: [header] for name, header in CSV_HEADERS.items()}
-    return union_all(
-        number_as_read(read_csv(spark, path, headers), F.col("file"), "line_no").select(
-            "line_no", date_literal(snapshot_date).alias("snapshot_date"), *CSV_HEADERS
-        )
-        for snapshot_date, path in snapshots.items()
-    )
+
+    def read(snapshot_date: date) -> DataFrame:
+        lines = number_as_read(read_csv(spark, snapshots[snapshot_date], headers), F.col("block"), "line_no")
+        return lines.select("line_no", date_literal(snapshot_date).alias("snapshot_date"), *CSV_HEADERS)
+
+    return union_all(in_parallel(spark, read, snapshots))
 
 
 @json_bronze(

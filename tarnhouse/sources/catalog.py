@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ from tarnhouse.sources import files
 
 log = logging.getLogger(__name__)
 
+# Spark replaces a view by dropping and creating it, which fails if two threads do so at once.
+_VIEW_LOCK = Lock()
+
 
 def _identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -29,8 +33,10 @@ def create_schema(spark: SparkSession, schema: str, location: str, comment: str
 
 
 def point_view(spark: SparkSession, schema: str, name: str, location: str) -> None:
-    """Make `schema.name` a view of the Parquet files at a location, in one step."""
-    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(schema, name)} AS SELECT * FROM parquet.{_identifier(location)}")
+    """Make `schema.name` a view of the Parquet files at a location."""
+    view = _identifier(schema, name)
+    with _VIEW_LOCK:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_identifier(location)}")
 
 
 def register_table(spark: SparkSession, schema: str, name: str, location: str, comment: str = "") -> str:

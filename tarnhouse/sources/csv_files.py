@@ -5,22 +5,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_RFC_4180 = {"header": "true", "multiLine": "true", "escape": '"', "encoding": "UTF-8"}
 _PADDING = " \t\N{BYTE ORDER MARK}"
 
 
 def read_csv(spark: SparkSession, path: str, headers: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Every cell as text, in the columns that `headers` names, plus `file`, the path that a line came from.
+    """Every cell as text, in the columns that `headers` names, plus `block`, which orders the pieces that tasks read.
 
     A column is the first non-null of its header spellings that the files have, or null if they have none. Padding
-    around headers is ignored, and bytes that are no UTF-8 become U+FFFD. As cells may hold line breaks, each file is
-    read by one task; several files, which must have the same headers, are read in parallel.
+    around headers is ignored, and bytes that are no UTF-8 become U+FFFD. All files must have the same headers.
+
+    Large files are split among tasks, unless a quoted cell runs over a line break: then only whole files can be.
     """
-    cells = spark.read.options(**_RFC_4180).csv(path)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    has_line_breaks = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    cells = spark.read.csv(path, header=True, escape='"', encoding="UTF-8", multiLine=has_line_breaks)
     present = {header.strip(_PADDING): F.col("`" + header.replace("`", "``") + "`") for header in cells.columns}
     absent = F.lit(None).cast("string")
     columns = [
         F.coalesce(*[present[spelling] for spelling in spellings if spelling in present], absent).alias(name)
         for name, spellings in headers.items()
     ]
-    return cells.select(*columns, F.col("_metadata.file_path").alias("file"))
+    offset = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
+    return cells.select(*columns, F.concat_ws(" ", "_metadata.file_path", offset).alias("block"))

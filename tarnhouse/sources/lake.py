@@ -46,7 +46,7 @@ class Lake:
     def write_manifest(self, name: str, **facts) -> None:
         """Record what this run did for a source or table, under manifests/<name>/<date>/."""
         manifest = {"manifest_id": f"{name.upper()}-{self.run_id}", "source": name, "run_time": self.run_time, **facts}
-        path = f"{self.root}/manifests/{name}/{self.run_time:%Y-%m-%d}/{self.run_id}.json"
+        path = f"{self.root}/manifests/{name}/{datetime.now(UTC):%Y-%m-%d/%H%M%S%f}.json"
         files.write_json(self.spark, path, manifest)
         log.info("%s: %s", name, facts)
 

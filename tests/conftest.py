@@ -10,12 +10,17 @@ from pyspark.sql import SparkSession
 from tarnhouse.session import build_session
 from tarnhouse.sources.lake import Lake
 from tests.landing import Landing
+from tests.spoiling import spoil
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # The tests are too short to gain from the JVM's optimising compiler, and write many small files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the time zone, so the tests run in one that is far from UTC and has summer time.
@@ -48,6 +53,13 @@ def small_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def spoiled_tables(spark: SparkSession, small_tables: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    copy = Landing(tmp_path_factory.mktemp("spoiled"))
+    spoil(copy, small_tables)
+    return copy.dir
+
+
 @pytest.fixture
 def landing(spark: SparkSession, tmp_path: Path) -> Landing:
     return Landing(tmp_path / "source")

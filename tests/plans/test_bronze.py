@@ -2,13 +2,15 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarnhouse.plans.opendata.bronze import ENVELOPE, JsonBronze
-from tarnhouse.plans.opendata.ingest import forecasts, landscapes, places
+from tarnhouse.plans.opendata.ingest import companies, forecasts, landscapes, places
 from tarnhouse.plans.opendata.jobs import bronze as jobs
 from tarnhouse.plans.opendata.jobs.silver import fact_weather_observation
 from tarnhouse.plans.opendata.silver import BRONZE_SOURCES
 from tarnhouse.plans.run import Run
+from tarnhouse.sources.csv_files import read_csv
 from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.raw import WEATHER_RESPONSES
 from tests.comparing import assert_same_rows, values
@@ -96,6 +98,18 @@ def test_the_register_is_read_from_csv_as_published(spark, landing, lake, tmp_pa
     assert manifest(lake, "companies", "scanned_records", "total_records") == (3, 2)
 
 
+def test_a_large_register_file_is_split_and_keeps_its_line_numbers(spark, tmp_path):
+    # The companies are made up for the test, each with a byte that is no UTF-8.
+    published = tmp_path / "register.csv"
+    lines = [b'"CAF\xe9, ""%s""",%d' % (b"X" * 900, number) for number in range(1, 10_001)]
+    published.write_bytes(b"\n".join([b"\xef\xbb\xbfCompanyName, CompanyNumber", *lines]))
+    assert read_csv(spark, str(published), {}).distinct().count() > 1
+
+    register = companies.read_register_files(spark, {date(2026, 6, 1): str(published)})
+    assert values(register, "line_no", "company_number") == [(number, str(number)) for number in range(1, 10_001)]
+    assert register.select(F.hex(F.substring("company_name", 4, 1))).distinct().collect() == [("EFBFBD",)]
+
+
 def test_a_designation_that_lands_later_on_the_day_still_enriches_its_site(spark, landing, lake):
     landing.add_feed("sites", {"name": "Moss & Mere"})
     jobs.landscape_ingest(spark, landing.dir, lake.root)

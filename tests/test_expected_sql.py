@@ -1,4 +1,6 @@
-"""Every job that SQL can state is compared with that SQL."""
+"""Every job that SQL can state is compared with that SQL, on tables full of nulls, junk and repeats."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,9 +24,18 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_job_returns_what_its_sql_states(spark, small_tables, name):
-    assert_matches_sql(JOBS[name](spark, small_tables), EXPECTED[name], small_tables)
+@pytest.fixture(scope="module")
+def results(request, spark, spoiled_tables):
+    """The pending result of each selected job. On tables this small, jobs run faster side by side."""
+    selected = [item.callspec.params["job"] for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(JOBS[job], spark, spoiled_tables) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", EXPECTED)
+def test_job_returns_what_its_sql_states(results, spoiled_tables, job):
+    assert_matches_sql(results[job].result(), EXPECTED[job], spoiled_tables)
 
 
 def test_only_jobs_with_tests_of_their_own_lack_sql():
