@@ -1,14 +1,19 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.sources.lake import Lake
 from tarnhouse.sources.tables import Table
 
 ApplyBatch = Callable[[DataFrame, int, Lake], None]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = Lock()
+
 
 def catch_up(stream: DataFrame, lake: Lake, name: str, apply: ApplyBatch, mode: str = "append") -> None:
     """Call `apply(batch, batch_id, lake)` for all that has landed since the last run of the stream `name`.
@@ -19,19 +24,35 @@ def catch_up(stream: DataFrame, lake: Lake, name: str, apply: ApplyBatch, mode:
     def apply_in_batch_session(batch: DataFrame, batch_id: int) -> None:
         apply(batch, batch_id, Lake(batch.sparkSession, lake.root))
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(apply_in_batch_session)
         .outputMode(mode)
         .option("checkpointLocation", f"{lake.root}/_progress/{name}")
         .trigger(availableNow=True)
-        .start()
     )
+    with nullcontext() if mode == "append" else _one_state_partition_per_core(lake.spark):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """A stream takes its state partitions from the session as it starts, and commits files for each in every batch.
+
+    Adaptive execution cannot merge them, so the generous number that suits batch jobs would be all overhead.
+    """
+    with _SETTING_LOCK:
+        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the table was already written with this `batch_id` among its notes, before a stop."""
     snapshot = table.snapshot()

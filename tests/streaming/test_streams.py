@@ -21,6 +21,15 @@ STREAMS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every batch commits files for each partition of its state, and these tests run many batches."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def name_of(job):
     return job.__name__
 
