@@ -13,7 +13,8 @@ from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.scratch import materialise
 
 CATEGORIES = ["utm_source", "utm_medium", "device_category", "is_new_user", "brand"]
-AMOUNTS = ["page_views", "session_duration_seconds"]
+# Each amount with the most that a real visit can have. Values outside its range are faults, and count as unknown.
+AMOUNTS = {"page_views": 500, "session_duration_seconds": 86_400}
 
 # Categories are hashed into this many weights, so no vocabulary is gathered and unseen values need no special case.
 _WEIGHTS = 4096
@@ -27,9 +28,10 @@ _FEATURES = [*CATEGORIES, *[f"{kind}_{name}" for name in AMOUNTS for kind in ("l
 
 def _with_features(visits: DataFrame) -> DataFrame:
     features = {}
-    for name in AMOUNTS:
-        features[f"log_{name}"] = F.rint(F.log2(F.greatest(name, F.lit(0)) + 1.0) / _LOG_STEP) * _LOG_STEP
-        features[f"has_{name}"] = F.col(name).isNotNull()
+    for name, most in AMOUNTS.items():
+        is_known = or_false(F.col(name).between(0, most))
+        stepped = F.rint(F.log2(F.col(name) + 1.0) / _LOG_STEP) * _LOG_STEP
+        features |= {f"log_{name}": F.when(is_known, stepped).otherwise(0.0), f"has_{name}": is_known}
     return visits.withColumns(features)
 
 

@@ -18,7 +18,7 @@ ENVELOPE = "ingest_date date, json string"
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
-class TypedBronze(StoredModel):
+class BronzeTable(StoredModel):
     """A table that takes each landed record once, however often a load is retried.
 
     `origin` is the column that names the landed record behind a row. The manifest of a load gets the SQL aggregates in
@@ -62,7 +62,7 @@ class TypedBronze(StoredModel):
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
-class JsonBronze(TypedBronze):
+class JsonBronzeTable(BronzeTable):
     """A table of {ingest_date, json}, so that a source can gain fields without a migration.
 
     `fields` is the schema that it is read with. `unpack` turns records of other shapes into the current one.
@@ -97,11 +97,11 @@ class JsonBronze(TypedBronze):
         return by_date.select("ingest_date", F.to_json(record, JSON_OUTPUT).alias("json"))
 
 
-def typed_bronze(*inputs: Input, **options) -> Callable[[Transform], TypedBronze]:
+def typed_bronze(*inputs: Input, **options) -> Callable[[Transform], BronzeTable]:
     """Declare a function as the ingestion of a typed bronze table."""
-    return lambda transform: TypedBronze(transform.__name__, transform, inputs, "rdl", **options)
+    return lambda transform: BronzeTable(transform.__name__, transform, inputs, "rdl", **options)
 
 
-def json_bronze(*inputs: Input, **options) -> Callable[[Transform], JsonBronze]:
+def json_bronze(*inputs: Input, **options) -> Callable[[Transform], JsonBronzeTable]:
     """Declare a function as the ingestion of a JSON bronze source."""
-    return lambda transform: JsonBronze(transform.__name__, transform, inputs, "rdl", **options)
+    return lambda transform: JsonBronzeTable(transform.__name__, transform, inputs, "rdl", **options)

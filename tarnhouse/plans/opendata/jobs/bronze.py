@@ -7,13 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnhouse.plans.opendata.bronze import JsonBronze
+from tarnhouse.plans.opendata.bronze import JsonBronzeTable
 from tarnhouse.plans.opendata.ingest import aircraft, birds, companies, forecasts, landscapes, places
 from tarnhouse.plans.run import DEFAULT_AS_OF, Run
 from tarnhouse.sources.raw import COMPANY_REGISTER
 
 
-def _land_as_json(run: Run, source: JsonBronze) -> DataFrame:
+def _land_as_json(run: Run, source: JsonBronzeTable) -> DataFrame:
     """Store a JSON source and return the rows of its landed input, which is cheaper than parsing them back."""
     run.store(source)
     return run.compute(source)

@@ -4,7 +4,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.plans.opendata.bronze import ENVELOPE, JsonBronze
+from tarnhouse.plans.opendata.bronze import ENVELOPE, JsonBronzeTable
 from tarnhouse.plans.opendata.ingest import companies, forecasts, landscapes, places
 from tarnhouse.plans.opendata.jobs import bronze as jobs
 from tarnhouse.plans.opendata.jobs.silver import fact_weather_observation
@@ -15,7 +15,7 @@ from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.raw import WEATHER_RESPONSES
 from tests.comparing import assert_same_rows, values
 
-JSON_SOURCES = [source for source in BRONZE_SOURCES if isinstance(source, JsonBronze)]
+JSON_SOURCES = [source for source in BRONZE_SOURCES if isinstance(source, JsonBronzeTable)]
 
 
 def manifest(lake, source, *facts):

@@ -78,10 +78,13 @@ def test_an_audience_without_visits_or_ids_is_zero(spark, landing):
     assert {row[2:] for row in jobs.approx_monthly_audience(spark, landing.dir).collect()} == {(1, 0, 1, 0)}
 
 
-def test_the_conversion_model_holds_up_on_later_visits(spark, small_tables, lake):
-    scored = jobs.session_conversion_model(spark, small_tables, lake.root)
+def test_the_conversion_model_holds_up_on_later_visits_despite_faulty_ones(spark, small_tables, landing, lake):
+    landing.copy(small_tables, WEB_SESSIONS)
+    faulty = [{"page_views": 2**31, "session_duration_seconds": -1}] * 300
+    landing.add(WEB_SESSIONS, *faulty, brand="Acme", date_nk=APRIL)
+    scored = jobs.session_conversion_model(spark, landing.dir, lake.root)
     scores, outcomes = zip(*scored.select("probability", "converted").collect(), strict=True)
-    visits = conversion.with_outcome(WEB_SESSIONS.read(spark, small_tables))
+    visits = conversion.with_outcome(WEB_SESSIONS.read(spark, landing.dir))
     later = visits.where("date_nk >= '2026-05-01'").select(F.coalesce("page_views", F.lit(0)), "converted").collect()
     past_rate = visits.where("date_nk < '2026-05-01'").agg(F.avg(F.col("converted").cast("int"))).first()[0]
 
