@@ -60,6 +60,11 @@ class StoredModel(Model):
         """Text that changes when the model's declaration does, so that the next build does not skip it."""
         return self.folder
 
+    @property
+    def appends_from(self) -> RawTable | None:
+        """The raw table whose new files are all that the model needs to extend its table, if there is one."""
+        return None
+
     def table(self, lake: Lake) -> Table:
         """The table as stored."""
         return lake.table(self.folder, self.partition_by)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.dates import is_one_of
 from tarnhouse.functions.json_text import JSON_OUTPUT, parse_json_object
 from tarnhouse.plans.model import Input, StoredModel, Transform
+from tarnhouse.sources.feeds import Feeds
 from tarnhouse.sources.lake import Lake
+from tarnhouse.sources.raw import FEED_RECORDS, RawTable
 from tarnhouse.sources.scratch import materialise_with_dates
 from tarnhouse.sources.tables import Snapshot, Table
 from tarnhouse.sources.tally import Tally
@@ -22,12 +24,20 @@ class BronzeTable(StoredModel):
     """A table that takes each landed record once, however often a load is retried.
 
     `origin` is the column that names the landed record behind a row. The manifest of a load gets the SQL aggregates in
-    `counts` over the new rows and, with `count_scanned`, the number of records looked at.
+    `counts` over the new rows and, with `count_scanned`, the number of records looked at. A load reads only
+    the files that are new, unless the source `combines_records` and so needs the earlier ones too.
     """
 
     origin: str = "record_id"
     counts: Mapping[str, str] = field(default_factory=dict)
     count_scanned: bool = False
+    combines_records: bool = False
+
+    @property
+    def appends_from(self) -> RawTable | None:
+        if self.combines_records:
+            return None
+        return FEED_RECORDS if isinstance(self.inputs[0], Feeds) else self.inputs[0]
 
     def rows_to_store(self, inputs: list, lake: Lake, tally: Tally) -> DataFrame:
         landed, *settings = inputs

@@ -48,6 +48,7 @@ def _last_pairing(rows: DataFrame) -> DataFrame:
 
 @json_bronze(
     Feeds(sites=f"struct<{_SITE}>", designations=f"struct<{_DESIGNATION}>"),
+    combines_records=True,
     counts={"enriched_sites": "count_if(is_enriched)"},
     unpack=_last_pairing,
     fields=f"""{LANDING_FIELDS}, {_SITE}, origin string, is_enriched boolean, ne_status string, ne_hectares double,

@@ -1,6 +1,7 @@
 """One run of a job: finding the inputs of models, and publishing their results."""
 
 from collections.abc import Mapping
+from copy import copy
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnhouse.plans.model import Input, Model, Setting, StoredModel
 from tarnhouse.session import in_parallel
 from tarnhouse.sources import raw
+from tarnhouse.sources.bookmarks import read_since
 from tarnhouse.sources.feeds import Feeds
 from tarnhouse.sources.lake import Lake
 from tarnhouse.sources.tables import Snapshot, Table
@@ -69,8 +71,9 @@ class Run:
     def store(self, model: StoredModel, **notes) -> Snapshot:
         """Compute a model, write its table and leave a manifest of what was written and skipped."""
         tally = Tally()
-        rows = model.rows_to_store(self._inputs(model, tally), self.lake, tally)
-        snapshot = model.write(rows, self.lake, **notes)
+        reader, bookmark = self._on_new_files(model)
+        rows = model.rows_to_store(reader._inputs(model, tally), self.lake, tally)
+        snapshot = model.write(rows, self.lake, bookmark=bookmark, **notes)
         self.lake.write_manifest(
             model.name,
             folder=model.folder,
@@ -90,6 +93,17 @@ class Run:
         self.store(model)
         return model.read(self.lake)
 
+    def _on_new_files(self, model: StoredModel) -> tuple["Run", dict | None]:
+        """This run, narrowed to the files that an appending model has not read yet, and the bookmark to note after."""
+        landing = model.appends_from
+        if landing is None or landing in self._substitutes or self.lake.is_trial:
+            return self, None
+        stored = model.table(self.lake).snapshot()
+        rows, bookmark = read_since(self.spark, landing, self.source_dir, stored and stored.notes.get("bookmark"))
+        narrowed = copy(self)
+        narrowed._substitutes = {**self._substitutes, landing: rows}
+        return narrowed, bookmark
+
     def _inputs(self, model: Model, tally: Tally | None) -> list:
         settings = {Setting.SESSION: self.spark, Setting.AS_OF: self.as_of}
 

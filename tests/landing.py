@@ -42,11 +42,11 @@ class Landing:
         """Land shop records that were loaded on a day of June 2026."""
         self.add(table, *rows, brand="Acme", source_system="inhouse", ingest_date=date(2026, 6, day))
 
-    def add_feed(self, feed: str, *payloads: dict | str | None, day: int = 1, subject: str | None = None) -> None:
+    def add_feed(self, feed: str, *payloads: dict | str | None, day: int = 1, subject: str | None = None) -> Path:
         """Land feed records that arrived, in this order, at noon on a day of June 2026."""
         texts = [json.dumps(payload) if isinstance(payload, dict) else payload for payload in payloads]
         records = [{"record_id": next(self._numbers), "payload": text} for text in texts]
-        self.add(raw.FEED_RECORDS, *records, feed=feed, subject=subject, ingested_at=datetime(2026, 6, day, 12))
+        return self.add(raw.FEED_RECORDS, *records, feed=feed, subject=subject, ingested_at=datetime(2026, 6, day, 12))
 
     def copy(self, source_dir: str, *tables: raw.RawTable) -> None:
         """Land the given tables of another source folder, or all of them."""

@@ -1,6 +1,8 @@
 import json
+import os
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tarnhouse.plans.opendata.silver import BRONZE_SOURCES
 from tarnhouse.plans.run import Run
 from tarnhouse.sources.csv_files import read_csv
 from tarnhouse.sources.literals import literal_table
-from tarnhouse.sources.raw import WEATHER_RESPONSES
+from tarnhouse.sources.raw import FEED_RECORDS, WEATHER_RESPONSES
 from tests.comparing import assert_same_rows, values
 
 JSON_SOURCES = [source for source in BRONZE_SOURCES if isinstance(source, JsonBronzeTable)]
@@ -33,18 +35,30 @@ def test_json_sources_read_back_exactly_what_was_written(spark, tiny_tables, lak
 
 
 def test_a_retry_appends_nothing_twice_and_says_so(spark, landing, lake):
-    landing.add_feed("postcodes", {"postcode": "M1 1AA"}, {"postcode": "M1 1AA"}, "[]", None)
+    first_file = landing.add_feed("postcodes", {"postcode": "M1 1AA"}, {"postcode": "M1 1AA"}, "[]", None)
     jobs.postcode_ingest(spark, landing.dir, lake.root)
     assert manifest(lake, "postcodes", "status", "total_records", "unreadable_postcodes") == ("OK", 2, 2)
 
     jobs.postcode_ingest(spark, landing.dir, lake.root)
     assert manifest(lake, "postcodes", "status", "total_records") == ("EMPTY", 0)
 
+    landing.add_file(FEED_RECORDS, pq.read_table(first_file))
     landing.add_feed("postcodes", {"postcode": "M2 2BB"})
     jobs.postcode_ingest(spark, landing.dir, lake.root)
     assert values(places.postcodes.read(lake), "postcode") == ["M1 1AA", "M1 1AA", "M2 2BB"]
 
 
+def test_a_load_reads_only_new_files_unless_one_is_backdated(spark, landing, lake):
+    def load(backdated=False):
+        file = landing.add_feed("bird_sightings", {"speciesCode": "rob"}, None)
+        if backdated:
+            os.utime(file, (1, 1))
+        jobs.bird_sighting_ingest(spark, landing.dir, lake.root)
+        return manifest(lake, "bird_sightings", "total_records", "unreadable_bird_sightings")
+
+    assert [load(), load(), load(backdated=True), load()] == [(1, 1), (1, 1), (1, 3), (1, 1)]
+
+
 def test_a_typed_table_takes_each_record_once_and_counts_only_the_new(spark, landing, lake):
     photos = [{"license_code": "cc0", "url": "square/square.jpg"}, {"license_code": "CC-BY"}, None]
     for _ in range(2):

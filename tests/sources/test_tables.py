@@ -1,9 +1,11 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tarnhouse.errors import SPARK_ERRORS
+from tarnhouse.operators.numbering import number_as_read
 from tarnhouse.operators.upsert import upsert
 from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.tally import Tally
@@ -22,6 +24,19 @@ def test_a_write_that_fails_half_way_leaves_the_old_table_whole(spark, lake):
     assert values(table.read(), "id") == [0, 1, 2]
 
 
+def test_tasks_that_die_half_way_and_are_retried_leave_every_row_once(spark, lake):
+    def die_after_first_batch(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+
+    flaky = spark.range(60_000, numPartitions=2).mapInArrow(die_after_first_batch, "id bigint")
+    table = lake.table("odl/numbers")
+    assert table.replace(flaky).rows_written == table.read().count() == 60_000
+    assert number_as_read(flaky, F.spark_partition_id(), "n", start=0).where("n = id").count() == 60_000
+
+
 def test_a_table_can_be_rebuilt_from_itself_while_it_is_being_read(spark, lake):
     table = lake.table("odl/numbers")
     table.replace(spark.range(3))
