@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnhouse.plans.opendata.ingest import birds
 from tarnhouse.plans.opendata.reports import aviation, economy, nature, weather
 from tarnhouse.plans.run import DEFAULT_AS_OF, Run
+from tarnhouse.session import in_parallel
 
 
 def weather_daily_rollup(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -74,5 +75,5 @@ def bird_intelligence(
     """Publish a profile of every bird species: open photos, hotspots, season and protection."""
     run = Run(spark, source_dir, lake_dir, as_of)
     # The profile looks at both from several angles; from bronze, they are not parsed again for each.
-    run.ensure_stored(birds.bird_sightings, birds.bird_observations)
+    in_parallel(spark, run.store, [birds.bird_sightings, birds.bird_observations])
     return run.publish(nature.bird_intelligence)

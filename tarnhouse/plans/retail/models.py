@@ -95,6 +95,12 @@ def as_order_facts(orders: DataFrame, *also: str) -> DataFrame:
     )
 
 
+@conformed(BRANDS)
+def map_brand(brands: DataFrame) -> DataFrame:
+    """The brand registry, published so that SQL users can join to it like the models do."""
+    return brands
+
+
 @conformed(ORDER_HISTORY)
 def fact_orders(history: DataFrame) -> DataFrame:
     """One row per brand and order, from its latest version, whatever its status."""

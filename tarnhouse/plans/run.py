@@ -84,9 +84,10 @@ class Run:
         )
         return snapshot
 
-    def ensure_stored(self, *models: StoredModel) -> None:
-        """Store those of the models that the lake does not have yet."""
-        in_parallel(self.spark, self.store, [model for model in models if not self.is_stored(model)])
+    def ensure_stored(self, model: StoredModel) -> None:
+        """Store a model unless the lake has it."""
+        if not self.is_stored(model):
+            self.store(model)
 
     def publish(self, model: StoredModel) -> DataFrame:
         """Store a model and return the stored rows."""

@@ -9,7 +9,7 @@ from tarnhouse.specs import check_choice
 VIEWS = (retail.order_versions, retail.customer_versions, retail.product_versions)
 
 # Published for analysts along with the facts that apply them, but not models in their own right.
-RULE_TABLES = (lookups.map_utm_sources, lookups.map_channel_grouping)
+RULE_TABLES = (retail.map_brand, lookups.map_utm_sources, lookups.map_channel_grouping)
 
 TABLES = (
     retail.dim_customers,
