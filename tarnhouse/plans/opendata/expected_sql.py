@@ -195,6 +195,8 @@ MAP_AIRPORT_TO_LOCATION = _nearest_postcodes(
 
 MAP_STATION_TO_LOCATION = _nearest_postcodes(DIM_WEATHER_STATION, "point_id, label", "latitude", "longitude")
 
+MAP_HABITAT_TO_LOCATION = _nearest_postcodes(DIM_HABITAT, "habitat_id, habitat_name", "centroid_lat", "centroid_lon")
+
 LISTED_SPECIES = f"""
 SELECT DISTINCT habitat_id, habitat_name, lower({trimmed("piece")}) AS listed_name
 FROM (SELECT *, unnest(string_split(key_species, ',')) AS piece FROM ({DIM_HABITAT})) WHERE listed_name <> ''"""

@@ -47,6 +47,11 @@ def airport_daily_traffic(spark: SparkSession, source_dir: str, lake_dir: str |
     return Run(spark, source_dir, lake_dir).rows(aviation.airport_daily_traffic)
 
 
+def company_fleet_activity(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Follow movements through jets and their owners to the region's companies, and total them per company."""
+    return Run(spark, source_dir, lake_dir).rows(aviation.company_fleet_activity)
+
+
 def flight_daily_rollup(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Roll positions up to aircraft and day, each measure by its declared aggregation."""
     return Run(spark, source_dir, lake_dir).rows(aviation.flight_daily_rollup)

@@ -146,6 +146,11 @@ def map_station_to_location(spark: SparkSession, source_dir: str, lake_dir: str
     return Run(spark, source_dir, lake_dir).publish(TABLES["map_station_to_location"])
 
 
+def map_habitat_to_location(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Build the bridge from each protected site to the postcode nearest to its centre."""
+    return Run(spark, source_dir, lake_dir).publish(nature.map_habitat_to_location)
+
+
 def map_species_to_habitat(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the bridge from each sighted species to the sites that list it, or else to a default habitat."""
     return Run(spark, source_dir, lake_dir).publish(TABLES["map_species_to_habitat"])

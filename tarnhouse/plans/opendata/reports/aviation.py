@@ -82,6 +82,19 @@ def aging_fleet_report(jets: DataFrame, movements: DataFrame, as_of: date) -> Da
     )
 
 
+@view(fleet_enriched, TABLES["map_owner_to_company"])
+def company_fleet_activity(fleet: DataFrame, owners: DataFrame) -> DataFrame:
+    """The jets and movements of each company that owns any. `least_confidence` is its weakest match of names."""
+    return fleet.join(owners, "registered_owner").groupBy("company_number").agg(
+        F.min("company_name").alias("company_name"),
+        F.count("*").alias("jets"),
+        F.count_if("is_old_jet").alias("old_jets"),
+        F.sum("flight_count").alias("movements"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        F.min("match_confidence").alias("least_confidence"),
+    )
+
+
 @view(MOVEMENTS, AIRPORTS)
 def airport_daily_traffic(movements: DataFrame, airports: DataFrame) -> DataFrame:
     """Each airport's day, from all aircraft positions that are nearer to it than to any other."""

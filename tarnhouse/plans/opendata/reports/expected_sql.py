@@ -90,6 +90,11 @@ SELECT registration, first(icao24 ORDER BY snapshot_timestamp DESC, icao24) AS i
     count(snapshot_timestamp) AS flight_count
 FROM (SELECT *, {usable("latitude", "longitude")} AS is_located FROM {_FLEET_MOVEMENTS}) GROUP BY ALL"""
 
+COMPANY_FLEET_ACTIVITY = f"""
+SELECT company_number, min(company_name) AS company_name, count(*) AS jets, count(*) FILTER (is_old_jet) AS old_jets,
+    sum(flight_count)::BIGINT AS movements, max(last_seen_at) AS last_seen_at, min(match_confidence) AS least_confidence
+FROM ({FLEET_ENRICHED}) JOIN ({silver.MAP_OWNER_TO_COMPANY}) USING (registered_owner) GROUP BY ALL"""
+
 AGING_FLEET_REPORT = f"""
 SELECT *, 0.7 * age_years / (age_years + 15) + 0.3 * flight_count_30d / (flight_count_30d + 20) AS risk_score,
     DATE '2026-07-01' AS report_date

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.dates import date_literal
 from tarnhouse.functions.parsing import is_filled, or_blank, or_zero, parse_date, trimmed
 from tarnhouse.operators.combining import union_all
+from tarnhouse.operators.nearest import POSITION
 from tarnhouse.operators.ranking import latest, top_per_key
 from tarnhouse.operators.rollups import roll_up_hierarchy
 from tarnhouse.plans.model import Setting, gold, silver, view
 from tarnhouse.plans.opendata.ingest.birds import bird_observations, bird_photos, bird_sightings
 from tarnhouse.plans.opendata.silver import TABLES
-from tarnhouse.plans.opendata.staging import listed_species
+from tarnhouse.plans.opendata.staging import listed_species, with_nearest_postcode
 from tarnhouse.sources.feeds import ARRIVAL
 
 HOTSPOTS_SHOWN = 3
@@ -136,3 +137,11 @@ def habitat_hierarchy_rollup(habitats: DataFrame) -> DataFrame:
     """Sites, those open to the public, and their area at every level from the biome down."""
     totals = {"sites": F.lit(1), "open_sites": F.col("public_access").cast("int"), "hectares": F.col("area_hectares")}
     return roll_up_hierarchy(habitats.withColumns(totals), HABITATS.spec.hierarchy, list(totals))
+
+
+@silver(HABITATS, TABLES["dim_location"])
+def map_habitat_to_location(habitats: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each site of known position with the postcode nearest to its centre, which places it in the geography."""
+    centres = habitats.withColumnsRenamed({"centroid_lat": "latitude", "centroid_lon": "longitude"})
+    nearest = with_nearest_postcode(centres.select("habitat_id", "habitat_name", *POSITION), locations)
+    return nearest.select("habitat_id", "habitat_name", or_blank("postcode").alias("nearest_postcode"), "distance_km")

@@ -133,7 +133,8 @@ def positioned_airports(airports: DataFrame) -> DataFrame:
     return airports.withColumnsRenamed({"latitude_deg": "latitude", "longitude_deg": "longitude"})
 
 
-def _with_nearest_postcode(places: DataFrame, locations: DataFrame) -> DataFrame:
+def with_nearest_postcode(places: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each place of known position with the nearest `postcode` and its `distance_km`, to 2 decimals."""
     nearest = nearest_join(places, locations.select("postcode", "location_sk", *POSITION), "location_sk")
     return nearest.withColumn("distance_km", F.round("distance_km", 2))
 
@@ -142,13 +143,13 @@ def _with_nearest_postcode(places: DataFrame, locations: DataFrame) -> DataFrame
 def airport_postcodes(airports: DataFrame, locations: DataFrame) -> DataFrame:
     """Each airport of known position with its nearest postcode."""
     places = positioned_airports(airports).select("icao_code", "airport_name", *POSITION)
-    return _with_nearest_postcode(places, locations)
+    return with_nearest_postcode(places, locations)
 
 
 @step
 def station_postcodes(stations: DataFrame, locations: DataFrame) -> DataFrame:
     """Each weather station of known position with its nearest postcode."""
-    return _with_nearest_postcode(stations.select("point_id", "label", *POSITION), locations)
+    return with_nearest_postcode(stations.select("point_id", "label", *POSITION), locations)
 
 
 def listed_species(habitats: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import date_literal
+from tarnhouse.functions.parsing import or_zero
 from tarnhouse.operators.combining import union_all
 from tarnhouse.operators.gaps import date_gaps
 from tarnhouse.operators.versioning import latest_versions
@@ -102,3 +103,26 @@ def orphan_orders(order_history: DataFrame, customers: DataFrame, customer_histo
     return orphans.join(loaded, account, "left").select(
         *account, F.coalesce("cause", F.lit("never_loaded")).alias("cause"), "orphan_orders", "orphan_revenue"
     )
+
+
+@view(AD_REPORTS)
+def ad_restatement_report(ad_reports: DataFrame) -> DataFrame:
+    """Per month, brand and platform, the spend that the marts count twice because lines were repeated or restated.
+
+    A line's settled spend is that of its last load, and the highest if that load disagrees with itself.
+    """
+    line = ["date_nk", "brand", "platform", "account_id", "campaign_id", "ad_id", "publisher_platform", "device"]
+    lines = ad_reports.groupBy(*line).agg(
+        F.count("*").alias("deliveries"),
+        (F.min("spend") != F.max("spend")).alias("is_restated"),
+        F.sum("spend").alias("reported"),
+        F.max(F.struct("ingest_date", "spend"))["spend"].alias("settled"),
+    )
+    reported, settled = or_zero(F.sum("reported")), or_zero(F.sum("settled"))
+    return lines.groupBy(F.trunc("date_nk", "month").alias("month_start"), "brand", "platform").agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("deliveries") > 1).alias("repeated_lines"),
+        F.count_if("is_restated").alias("restated_lines"),
+        settled.alias("settled_spend"),
+        (reported - settled).cast("decimal(22,2)").alias("overcounted_spend"),
+    )

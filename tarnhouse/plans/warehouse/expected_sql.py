@@ -105,3 +105,16 @@ FROM ({retail.ORDER_VERSIONS}) o
 WHERE is_latest AND customer_id IS NOT NULL
     AND NOT EXISTS (FROM ({retail.DIM_CUSTOMERS}) c WHERE c.brand = o.brand AND c.customer_nk = o.customer_id)
 GROUP BY brand, customer_id"""
+
+AD_RESTATEMENT_REPORT = """
+WITH deliveries AS (
+    SELECT *, row_number() OVER (same_line ORDER BY ingest_date DESC, spend DESC) AS age,
+        count(DISTINCT spend) OVER same_line AS amounts
+    FROM ad_reports
+    WINDOW same_line AS (
+        PARTITION BY date_nk, brand, platform, account_id, campaign_id, ad_id, publisher_platform, device))
+SELECT date_trunc('month', date_nk)::DATE AS month_start, brand, platform, count(*) FILTER (age = 1) AS lines,
+    count(*) FILTER (age = 2) AS repeated_lines, count(*) FILTER (age = 1 AND amounts > 1) AS restated_lines,
+    coalesce(sum(spend) FILTER (age = 1), 0) AS settled_spend,
+    coalesce(sum(spend) FILTER (age > 1), 0) AS overcounted_spend
+FROM deliveries GROUP BY ALL"""

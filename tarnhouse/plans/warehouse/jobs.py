@@ -13,7 +13,7 @@ from tarnhouse.plans.warehouse import diagnostics, exports, layers
 from tarnhouse.plans.warehouse.refresh import declared_checks, offer_view
 from tarnhouse.session import in_parallel
 from tarnhouse.sources.literals import literal_table
-from tarnhouse.sources.raw import BRANDS
+from tarnhouse.sources.raw import AD_REPORTS, BRANDS
 
 # The day on which exports and freshness are reported, unless the caller names one.
 DEFAULT_REPORT_DATE = date(2026, 7, 5)
@@ -35,7 +35,7 @@ def warehouse_daily_build(
     `quality/daily_build`; they stop no model.
     """
     run = Run(spark, source_dir, lake_dir)
-    models = [*layers.VIEWS, *layers.RULE_TABLES, *layers.TABLES]
+    models = [*layers.VIEWS, *layers.LOOKUP_TABLES, *layers.TABLES]
     if select:
         chosen = [layers.model_named(name) for name in select]
         models = with_downstream(chosen, models) if downstream else chosen
@@ -53,7 +53,7 @@ def warehouse_daily_build(
             run.lake.name_in_catalog(model.layer, model.name, snapshot)
         return model.name, model.layer, "table", snapshot.rows_written
 
-    summary = in_parallel(spark, describe, [model for model in models if model not in layers.RULE_TABLES])
+    summary = in_parallel(spark, describe, [model for model in models if model not in layers.LOOKUP_TABLES])
     return literal_table(spark, summary, "model string, layer string, materialized string, row_count bigint")
 
 
@@ -118,3 +118,8 @@ def date_gap_report(spark: SparkSession, source_dir: str, lake_dir: str | None =
 def orphan_orders(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """List the buyers that the customer dimension lacks, with the cause and the revenue at stake."""
     return Run(spark, source_dir, lake_dir).rows(diagnostics.orphan_orders)
+
+
+def ad_restatement_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show by how much repeated and restated ad lines, which the facts all keep, inflate the reported spend."""
+    return diagnostics.ad_restatement_report(AD_REPORTS.read(spark, source_dir))

@@ -9,7 +9,7 @@ from tarnhouse.specs import check_choice
 VIEWS = (retail.order_versions, retail.customer_versions, retail.product_versions)
 
 # Published for analysts along with the facts that apply them, but not models in their own right.
-RULE_TABLES = (retail.map_brand, lookups.map_utm_sources, lookups.map_channel_grouping)
+LOOKUP_TABLES = (retail.map_brand, lookups.map_utm_sources, lookups.map_channel_grouping)
 
 TABLES = (
     retail.dim_customers,
@@ -38,7 +38,7 @@ TABLES = (
     marts.mart_influencer_roi,
 )
 
-MODELS = {model.name: model for model in (*VIEWS, *RULE_TABLES, *TABLES)}
+MODELS = {model.name: model for model in (*VIEWS, *LOOKUP_TABLES, *TABLES)}
 
 
 def model_named(name: str) -> Model:
