@@ -29,6 +29,11 @@ def test_a_preview_shows_text_in_order_with_the_full_count(spark, landing, lake)
     assert "order_items" in lake.latest_manifest("adhoc_sql")["failed_views"]
 
 
+def test_a_command_without_a_result_gives_an_empty_preview(spark, tiny_tables):
+    shown = jobs.adhoc_sql_preview(spark, tiny_tables, statement="CREATE OR REPLACE TEMP VIEW tiers AS FROM brands")
+    assert shown.isEmpty() and spark.table("tiers").count() == 7
+
+
 def test_a_failing_statement_is_reported_with_its_duration(spark, tiny_tables, lake):
     (row,) = jobs.adhoc_sql_preview(spark, tiny_tables, lake.root, "SELECT misspelt FROM brands").collect()
     report = lake.latest_manifest("adhoc_sql")
