@@ -24,13 +24,22 @@ def inventoried_files(stored_files: DataFrame) -> DataFrame:
 def scan_drives(spark: SparkSession, drives: Mapping[str, str], patterns: Sequence[str]) -> DataFrame:
     """The files that match glob patterns under the folder of each named drive.
 
-    Like every file source of Spark, it passes over empty files and names that start with '.' or '_'.
+    Like every file source of Spark, it passes over files with content whose name starts with '.' or '_'.
     """
     scans = [literal_table(spark, [], _SCHEMA)]
     for volume, folder in drives.items():
         root = files.qualified(spark, folder)
         if globs := [f"{root}/{pattern}" for pattern in patterns if files.last_match(spark, f"{root}/{pattern}")]:
-            found = spark.read.format("binaryFile").load(globs)
-            key = F.substr("path", F.lit(len(root) + 2))
-            scans.append(found.select(F.lit(volume), key, "content", F.col("modificationTime").cast("timestamp_ntz")))
+            key, modified_at = F.substr("path", F.lit(len(root) + 2)), F.col("modificationTime").cast("timestamp_ntz")
+            scans.append(_read_files(spark, globs).select(F.lit(volume), key, "content", modified_at))
     return reduce(DataFrame.union, scans)
+
+
+def _read_files(spark: SparkSession, globs: list[str]) -> DataFrame:
+    """Spark gives no row for an empty file, so those are added from the listing."""
+    with_content = spark.read.format("binaryFile").load(globs).where("length > 0")
+    listed = [file for pattern in globs for file in files.empty_files(spark, pattern)]
+    empty = literal_table(spark, listed, "path string, millis bigint")
+    return with_content.select("path", "modificationTime", "content").union(
+        empty.select("path", F.timestamp_millis("millis"), F.lit(b""))
+    )

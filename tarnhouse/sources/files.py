@@ -34,6 +34,13 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(target) or []]
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """The path and modification time, in epoch milliseconds, of each file without content that matches a pattern."""
+    file_system, target = _resolve(spark, pattern)
+    empty = [match for match in file_system.globStatus(target) or [] if match.getLen() == 0 and match.isFile()]
+    return [(match.getPath().toString(), match.getModificationTime()) for match in empty]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The alphabetically last path that matches a glob pattern."""
     file_system, target = _resolve(spark, pattern)

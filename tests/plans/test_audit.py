@@ -113,9 +113,10 @@ def test_real_folders_are_scanned_by_the_same_patterns(spark, landing, tmp_path)
     for key in ("governance/rule 1.md", "alerts/a.txt", "receipts/old/r.md", "receipts/r.MD"):
         (drive / key).parent.mkdir(parents=True, exist_ok=True)
         (drive / key).write_text(key)
+    (drive / "receipts/empty.md").touch()
     plan = jobs.drive_sync(spark, landing.dir, drives={"usb": str(drive)})
     expected = [("usb", key, sha256(key)) for key in ("alerts/a.txt", "governance/rule 1.md")]
-    assert values(plan, "volume", "object_key", "sha256") == expected
+    assert values(plan, "volume", "object_key", "sha256") == [*expected, ("usb", "receipts/empty.md", sha256(""))]
 
 
 def test_a_rerun_archives_no_receipt_twice(spark, landing, lake):
