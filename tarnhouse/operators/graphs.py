@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.operators.combining import look_up
 from tarnhouse.sources.scratch import materialise
+from tarnhouse.sources.shipping import ship_library
 from tarnhouse.sources.tally import Tally
 
 # How many links one task holds in memory: about 10 MB if nodes are named by hashes.
@@ -86,6 +87,17 @@ def _small_star(links: DataFrame) -> DataFrame:
     return with_lowest.select(attached.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
+def smallest_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the smallest node that each can reach by the links in `ends`, one pair per row."""
+    roots = np.arange(nodes)
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _collapse_within_tasks(links: DataFrame) -> DataFrame:
     """Replace the links of each partition by stars that join the same nodes."""
 
@@ -93,14 +105,9 @@ def _collapse_within_tasks(links: DataFrame) -> DataFrame:
         if not (frames := list(batches)):
             return
         codes, names = pd.factorize(pd.concat(frames).to_numpy().ravel(), sort=True)
-        ends = codes.reshape(-1, 2)
-        roots = np.arange(len(names))
-        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-            np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(roots, roots[roots]):
-                roots = roots[roots]
-            ends = roots[ends]
+        roots = smallest_reachable(codes.reshape(-1, 2), len(names))
         attached = roots != np.arange(len(names))
         yield pd.DataFrame({"node": names[attached], "root": names[roots[attached]]})
 
+    ship_library(links.sparkSession)
     return links.mapInPandas(collapse, links.schema)

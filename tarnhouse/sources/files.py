@@ -28,6 +28,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The absolute path as a URI, in which blanks and the like are escaped."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toUri().toString()
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in alphabetical order."""
     file_system, target = _resolve(spark, pattern)
@@ -85,18 +91,23 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new, small file. Readers see all of it or nothing."""
     draft = f"{path}.{unique_name()}.draft"
     file_system, target = _resolve(spark, draft)
     stream = file_system.create(target, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new, small text file."""
+    write_bytes(spark, path, text.encode())
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a new, small JSON document. Dates and times are written as text."""
     write_text(spark, path, json.dumps(document, indent=2, default=str))
