@@ -44,14 +44,25 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def medium_tables() -> str:
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
