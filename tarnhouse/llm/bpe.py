@@ -1,112 +1,53 @@
-"""Byte-pair encoding as a streaming transducer with bounded lookahead, and incremental decoding.
+"""Byte-pair encoding and decoding of documents, with byte-level vocabularies of the `tokenizers` library.
 
-Whether two symbols merge can depend on what follows them, but only through a chain of merges of rising rank, so a merge
-list has a lookahead beyond which no input can change a token (Berglund and van der Merwe, "Formalizing BPE Tokenization",
-2023). The encoder therefore needs a buffer of constant size, however long a word is.
-
-Vocabularies are byte-level BPE files of the `tokenizers` library, whose ids this module reproduces. That library is used
-for the file's normaliser and word splitter only, since those depend on its Unicode tables.
+The ids are that library's. The distinct pre-tokens of a slice of texts go through a streaming transducer once each, and
+ids become text again in a state machine that holds back unfinished characters. Nothing is shuffled.
 """
 
 import codecs
 import json
-import re
-import struct
-from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property, lru_cache
-from itertools import batched, pairwise
+from collections.abc import Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.llm.batches import per_text
+from tarnhouse.llm.batches import per_slice
+from tarnhouse.llm.bpe_transducer import MergeTransducer
+from tarnhouse.llm.pre_tokenizer import PreTokenizer
+from tarnhouse.llm.tokens import flat_bytes
 from tarnhouse.sources.shipping import ship_library
 
-# A worker remembers the ids of this many words of ordinary length: about 60 MB.
-CACHED_WORDS = 1 << 18
-_CACHED_WORD_LENGTH = 64
+# How much text shares the work on its distinct pre-tokens.
+SLICE_BYTES = 4 << 20
 _DECODED_AT_ONCE = 4096
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as the code points from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHER_BYTES = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-_BYTE_OF_LETTER = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
-    chr(256 + place): byte for place, byte in enumerate(_OTHER_BYTES)
-}
-
-# A word with the white space before it. No token spans a blank or line feed that directly follows a word.
-_WORD = re.compile(r"\s*+\S*+(?:[^\S \n]\s*+\S*+)*+")
-
-
-class MergeTransducer:
-    """Applies ranked merges (left, right, merged), lowest rank first and leftmost first, to a stream of symbols."""
-
-    def __init__(self, merges: Sequence[tuple[int, int, int]]) -> None:
-        self._rank_of = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        self._merged = [merged for _, _, merged in merges]
-        self._width: dict[int, int] = {}
-        composite = set(self._merged)
-        for left, right, merged in merges:
-            if merged in self._width or any(part in composite and part not in self._width for part in (left, right)):
-                raise ValueError("each token must be made by one merge, which ranks before the merges that use it")
-            self._width[merged] = self._width.get(left, 1) + self._width.get(right, 1)
-        self.lookahead = self._sufficient_lookahead(merges)
-
-    def _sufficient_lookahead(self, merges: Sequence[tuple[int, int, int]]) -> int:
-        """How many symbols from the end of a buffer the input after it can have an effect.
-
-        `depth` tells how far from the end a token may start and still be in doubt. At first only the unseen symbol is, at
-        depth 0. A merge whose right side is in doubt puts its left side in doubt, and all that grows from it.
-        """
-        depth: dict[int, int] = {}
-        for left, right, merged in merges:
-            depth[left] = depth[merged] = max(depth.get(left, 0), depth.get(right, 0) + self._width.get(left, 1))
-        return max(depth.values(), default=0)
-
-    def run(self, symbols: Iterable[int]) -> Iterator[int]:
-        """The tokens of one word. Each comes out at most twice the lookahead after its last symbol went in."""
-        buffer: list[int] = []
-        tokens: list[int] = []
-        for more in batched(symbols, self.lookahead + 1):
-            buffer += more
-            tokens = self._merge(buffer.copy())
-            while tokens and len(buffer) - (width := self._width.get(tokens[0], 1)) >= self.lookahead:
-                yield tokens.pop(0)
-                del buffer[:width]
-        yield from tokens
-
-    def _merge(self, tokens: list[int]) -> list[int]:
-        rank_of, never = self._rank_of.get, len(self._merged)
-        ranks = [rank_of(pair, never) for pair in pairwise(tokens)]
-        while ranks and (best := min(ranks)) < never:
-            at = ranks.index(best)
-            tokens[at] = merged = self._merged[best]
-            del tokens[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], merged), never)
-            if at < len(ranks):
-                ranks[at] = rank_of((merged, tokens[at + 1]), never)
-        return tokens
+_LETTERS = [chr(byte if byte in _PRINTABLE_BYTES else 256 + _OTHER_BYTES.index(byte)) for byte in range(256)]
+_BYTE_OF_LETTER = {letter: byte for byte, letter in enumerate(_LETTERS)}
 
 
 class IncrementalDecoder:
     """Turns ids into text piece by piece. Its state is the bytes of an unfinished character, and whether it has begun."""
 
-    def __init__(self, token_bytes: dict[int, bytes], separator: bytes) -> None:
-        self._token_bytes, self._separator = token_bytes, separator
+    def __init__(self, token_bytes: pa.Array, separator_length: int) -> None:
+        """`token_bytes` has each id's bytes behind a separator, and a last, empty entry for unknown ids."""
+        self._token_bytes = token_bytes
         self._utf8 = codecs.getincrementaldecoder("utf-8")("replace")
-        self._before_next = b""
+        self._skip = separator_length
 
-    def feed(self, ids: Iterable[int]) -> str:
+    def feed(self, ids: Sequence[int] | np.ndarray) -> str:
         """The text that these ids complete. Unknown ids are skipped, and impossible bytes become U+FFFD."""
-        if not (content := self._separator.join(filter(None, map(self._token_bytes.get, ids)))):
-            return ""
-        content, self._before_next = self._before_next + content, self._separator
-        return self._utf8.decode(content)
+        content, _ = flat_bytes(self._token_bytes.take(np.asarray(ids, np.int64).clip(max=len(self._token_bytes) - 1)))
+        if len(content):
+            content, self._skip = content[self._skip :], 0
+        return self._utf8.decode(content.tobytes())
 
     def finish(self) -> str:
         """U+FFFD if the ids ended within a character."""
@@ -119,24 +60,28 @@ class BpeTokenizer:
     def __init__(self, definition: str) -> None:
         self._definition = definition
         spec = json.loads(definition)
-        model = spec["model"]
-        options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")]
-        options += [token[name] for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
-        self._decodes_bytes = (spec["decoder"] or {}).get("type") == "ByteLevel"
-        if model["type"] != "BPE" or any(options) or (spec["decoder"] and not self._decodes_bytes):
-            raise ValueError("only plain byte-level BPE vocabularies are supported")
-
-        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(self._added, reverse=True))) or '(?!)'})")
-        self._ids: dict[str, int] = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
+        model, decodes_bytes = spec["model"], spec["decoder"] is not None
+        options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+        if model["type"] != "BPE" or any(map(model.get, options)):
+            raise ValueError("only plain BPE vocabularies are supported")
+        if decodes_bytes and spec["decoder"]["type"] != "ByteLevel":
+            raise ValueError("only the byte-level decoder is supported")
+
+        ids = model["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.transducer = MergeTransducer([(self._ids[a], self._ids[b], self._ids[a + b]) for a, b in pairs])
+        self.transducer = MergeTransducer([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        self._pre_tokenizer = PreTokenizer(spec)
+        self._symbols = np.array([ids[letter] for letter in _LETTERS], np.int32)
+        self._last_symbols = np.array([ids[letter + (model.get("end_of_word_suffix") or "")] for letter in _LETTERS])
+
+        added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self._added = pa.array(list(added), pa.string())
+        self._added_ids = pa.array([number.to_bytes(4, "little") for number in added.values()], pa.binary())
 
-        splitter = tokenizers.Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
-        self._normalise = splitter.normalizer.normalize_str if splitter.normalizer else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
-        self._encode_cached = lru_cache(CACHED_WORDS)(self._encode_word)
+        self._separator = b"" if decodes_bytes else b" "
+        contents = {number: _content(token, decodes_bytes) for token, number in (ids | added).items()}
+        listed = [self._separator + contents[n] if n in contents else b"" for n in range(max(contents) + 2)]
+        self._token_bytes = pa.array(listed, pa.large_binary())
 
     @classmethod
     def from_file(cls, path: str) -> "BpeTokenizer":
@@ -146,56 +91,42 @@ class BpeTokenizer:
     def __reduce__(self) -> tuple:
         return _load, (self._definition,)
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers. Special tokens in the text are recognised."""
-        packed = bytearray()
-        for word in map(re.Match.group, _WORD.finditer(text)):
-            packed += self._encode_cached(word) if len(word) <= _CACHED_WORD_LENGTH else self._encode_word(word)
-        return bytes(packed)
+    def encode(self, texts: Sequence[str]) -> pa.BinaryArray:
+        """Each text's ids as little-endian unsigned 32-bit integers. Special tokens in a text are recognised."""
+        pieces = pa.array(list(map(self._pre_tokenizer.split, texts)), pa.list_(pa.string()))
+        distinct = pieces.flatten().dictionary_encode()
+        content, bounds = flat_bytes(self._encode_pre_tokens(distinct.dictionary).take(distinct.indices))
+        return _cut_up(content, bounds[pieces.offsets.to_numpy()])
 
     def decoder(self) -> IncrementalDecoder:
         """A decoder as the file defines it. If it defines none, tokens are spelled out with blanks between them."""
-        return IncrementalDecoder(self._token_bytes, b"" if self._decodes_bytes else b" ")
+        return IncrementalDecoder(self._token_bytes, len(self._separator))
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids, special tokens included. Bytes short of a whole id at the end are ignored."""
         decoder, ids = self.decoder(), np.frombuffer(packed, "<u4", len(packed) // 4)
-        blocks = (ids[start : start + _DECODED_AT_ONCE].tolist() for start in range(0, len(ids), _DECODED_AT_ONCE))
+        blocks = (ids[start : start + _DECODED_AT_ONCE] for start in range(0, len(ids), _DECODED_AT_ONCE))
         return "".join(map(decoder.feed, blocks)) + decoder.finish()
 
-    @cached_property
-    def _token_bytes(self) -> dict[int, bytes]:
-        def content(token: str) -> bytes:
-            is_spelled = self._decodes_bytes and all(letter in _BYTE_OF_LETTER for letter in token)
-            return bytes(map(_BYTE_OF_LETTER.get, token)) if is_spelled else token.encode()
-
-        return {number: content(token) for token, number in (self._ids | self._added).items()}
-
-    def _encode_word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for part in self._added_pattern.split(word):
-            if part in self._added:
-                ids.append(self._added[part])
-                continue
-            for letters, _ in self._split(self._normalise(part)):
-                ids += self.transducer.run(self._symbols(letters))
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _symbols(self, letters: str) -> Iterator[int]:
-        yield from map(self._ids.__getitem__, letters[:-1])
-        yield self._ids[letters[-1] + self._word_end]
-
-
-@lru_cache(1)
-def _load(definition: str) -> BpeTokenizer:
-    """A worker keeps its tokenizer, and the words that it has seen, from task to task."""
-    return BpeTokenizer(definition)
+    def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.BinaryArray:
+        content, bounds = flat_bytes(pre_tokens)
+        symbols, lasts = self._symbols[content], bounds[1:] - 1
+        symbols[lasts] = self._last_symbols[content[lasts]]
+        token_at = np.full(len(symbols), -1, "<i4")
+        for positions, tokens in self.transducer.run(symbols, bounds):
+            token_at[positions] = tokens
+        starts = np.flatnonzero(token_at >= 0)
+        merged = _cut_up(token_at[starts], 4 * np.searchsorted(starts, bounds))
+        return pc.coalesce(self._added_ids.take(pc.index_in(pre_tokens, self._added)), merged)
 
 
 def encode_documents(documents: DataFrame, tokenizer: BpeTokenizer, text_column: str = "text") -> DataFrame:
-    """Add `token_ids`, packed as little-endian unsigned 32-bit integers, and `n_tokens`. Null texts have no tokens."""
+    """Add `token_ids`, packed as little-endian unsigned 32-bit integers, and `n_tokens`; null and empty texts have none.
+
+    Every row is encoded on its own and whole, however long it is.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    token_ids = per_text(lambda text: shared.value.encode(text), text_column, "binary")
+    token_ids = per_slice(lambda texts: shared.value.encode(texts.to_pylist()), text_column, "binary", SLICE_BYTES)
     return _with_count(documents.withColumn("token_ids", token_ids))
 
 
@@ -204,7 +135,7 @@ def decode_documents(rows: DataFrame, tokenizer: BpeTokenizer, ids_column: str =
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def decode(packed: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(ids.as_py() or b"") for ids in packed], pa.string())
+        return _decode_all(shared.value, packed)
 
     ship_library(rows.sparkSession)
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")(ids_column))
@@ -214,13 +145,32 @@ def round_trip_documents(documents: DataFrame, tokenizer: BpeTokenizer, text_col
     """`encode_documents` and then `decode_documents`, in one Python process per task instead of two."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def round_trip(text: str) -> tuple[bytes, str]:
-        packed = shared.value.encode(text)
-        return packed, shared.value.decode(packed)
+    def round_trip(texts: pa.Array) -> pa.Array:
+        packed = shared.value.encode(texts.to_pylist())
+        return pa.StructArray.from_arrays([packed, _decode_all(shared.value, packed)], ["token_ids", "decoded"])
 
-    both = per_text(round_trip, text_column, "token_ids binary, decoded string")
+    both = per_slice(round_trip, text_column, "token_ids binary, decoded string", SLICE_BYTES)
     return _with_count(documents.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]}))
 
 
+@lru_cache(1)
+def _load(definition: str) -> BpeTokenizer:
+    return BpeTokenizer(definition)
+
+
+def _content(token: str, decodes_bytes: bool) -> bytes:
+    is_spelled = decodes_bytes and all(letter in _BYTE_OF_LETTER for letter in token)
+    return bytes(map(_BYTE_OF_LETTER.get, token)) if is_spelled else token.encode()
+
+
+def _cut_up(content: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _decode_all(tokenizer: BpeTokenizer, packed: pa.Array) -> pa.Array:
+    return pa.array([tokenizer.decode(ids.as_py() or b"") for ids in packed], pa.string())
+
+
 def _with_count(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("n_tokens", F.expr("length(token_ids) DIV 4"))

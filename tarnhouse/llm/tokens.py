@@ -25,13 +25,18 @@ class Tokens(NamedTuple):
     last_bytes: np.ndarray
 
 
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts in one run, not copied, and the offsets in it at which the texts start and end."""
+    if texts.type != pa.large_binary():
+        texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def tokenize(texts: pa.Array, keep_punctuation: bool) -> Tokens:
     """The tokens of non-null texts. A word is a run of anything but ASCII spaces, controls and punctuation."""
-    texts = texts.cast(pa.large_binary())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-
+    data, offsets = flat_bytes(texts)
     kinds = _BYTE_KINDS[data]
     is_edge = np.ones(len(data) + 1, bool)
     is_edge[1:-1] = kinds[1:] != kinds[:-1]

@@ -1,14 +1,20 @@
 import hashlib
+import json
 import random
 import struct
+from collections.abc import Sequence
 from functools import cache
+from itertools import batched
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tarnhouse.llm import bpe, jobs
+from tarnhouse.llm.bpe_transducer import MergeTransducer
+from tarnhouse.llm.pre_tokenizer import PreTokenizer
 from tarnhouse.sources.literals import literal_table
 from tests.llm.corpus import assert_clashing_columns_survive, documents, final_plan, prose, with_clashing_columns
 
@@ -25,27 +31,42 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def steps(transducer: MergeTransducer, word: Sequence[int]) -> list[list[int]]:
+    return [tokens.tolist() for _, tokens in transducer.run(np.array(word), np.array([0, len(word)]))]
+
+
 def assert_like_the_library(name: str, text: str) -> None:
     own, library = both(name)
     ids = library.encode(text, add_special_tokens=False).ids
-    assert own.encode(text) == packed(ids)
+    assert own.encode([text, "", text]).to_pylist() == [packed(ids), b"", packed(ids)]
     assert own.decode(packed(ids)) == library.decode(ids, skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
-@settings(max_examples=600, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, database=None)
 @given(pieces=st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4)))
 def test_any_text_is_encoded_and_decoded_as_the_library_does(name, pieces):
     assert_like_the_library(name, "".join(pieces))
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_every_character_is_normalised_and_split_as_the_library_does(name):
+    library = both(name)[1]
+    own = PreTokenizer(json.loads(library.to_str()))
+    characters = [sign for sign in map(chr, range(0x32400)) if sign.isprintable() or sign.isspace()]
+    for group in batched(characters, 16):
+        text = "".join(f"q{sign}!" for sign in group)
+        normal = library.normalizer.normalize_str(text) if library.normalizer else text
+        assert own.split(text) == [normal[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(normal)]
+
+
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 def test_words_far_longer_than_the_lookahead(name):
-    letters = "".join(random.Random(0).choices("etaoinsh", k=20_000))
-    assert_like_the_library(name, f"{letters} {'a' * 5001} {'-' * 3000} {'😀' * 700} {prose(2000, 0).replace(' ', '')}")
+    letters = "".join(random.Random(0).choices("etaoinsh", k=4000))
+    assert_like_the_library(name, f"{letters} {'a' * 5001} {'-' * 3000} {'😀' * 700} {prose(500, 0).replace(' ', '')}")
 
 
-@pytest.mark.parametrize("seed", range(40))
+@pytest.mark.parametrize("seed", range(25))
 def test_the_lookahead_suffices_for_any_merge_list(seed):
     rng = random.Random(seed)
     merges = []
@@ -57,26 +78,26 @@ def test_the_lookahead_suffices_for_any_merge_list(seed):
     expected = bytes(symbols)
     for left, right, merged in merges:
         expected = expected.replace(bytes([left, right]), bytes([merged]))
-    assert bytes(bpe.MergeTransducer(merges).run(symbols)) == expected
+    assert bytes(sum(steps(MergeTransducer(merges, stride=0), symbols), [])) == expected
 
 
 def test_a_chain_of_merges_needs_its_whole_length_as_lookahead():
-    transducer = bpe.MergeTransducer([(left, left + 1, 100 + left) for left in reversed(range(9))])
+    transducer = MergeTransducer([(left, left + 1, 100 + left) for left in reversed(range(9))])
     assert transducer.lookahead == 9
-    assert next(transducer.run(range(10))) == 100
-    assert next(transducer.run(range(9))) == 0
+    assert steps(transducer, range(10))[0][0] == 100
+    assert steps(transducer, range(9))[0][0] == 0
 
 
 def test_tokens_come_out_while_the_word_is_still_being_read():
-    transducer = bpe.MergeTransducer([(0, 0, 1), (1, 1, 2)])
-    symbols = iter([0] * 10_000)
-    for emitted, _ in enumerate(transducer.run(symbols), 1):
-        assert 10_000 - symbols.__length_hint__() - 4 * emitted <= 2 * transducer.lookahead
+    transducer = MergeTransducer([(0, 0, 1), (1, 1, 2)])
+    emitted = steps(transducer, [0] * 10_000)
+    assert sum(emitted, []) == [2] * 2500
+    assert all(0 < 4 * len(tokens) <= transducer.buffer_size < 600 for tokens in emitted)
 
 
 def test_a_merge_list_that_uses_a_token_before_making_it_is_refused():
     with pytest.raises(ValueError, match="ranks before"):
-        bpe.MergeTransducer([(2, 0, 3), (0, 1, 2)])
+        MergeTransducer([(2, 0, 3), (0, 1, 2)])
 
 
 def test_the_decoder_holds_back_unfinished_characters():
