@@ -47,9 +47,9 @@ def main_text(html: str) -> str:
 def path_scores(outline: Outline) -> np.ndarray:
     """For each tag path, the geometric mean of its smoothed measures; 0 for page furniture and lists of links."""
     paths = outline.paths
+    described = [(1, len(text), links, len(_PUNCTUATION.findall(text))) for _, text, links in outline.blocks]
     totals = np.zeros((len(paths), 4))
-    for block in outline.blocks:
-        totals[block.path] += 1, len(block.text), block.link_length, len(_PUNCTUATION.findall(block.text))
+    np.add.at(totals, [block.path for block in outline.blocks], np.reshape(described, (-1, 4)))
     blocks, length, link_length, punctuation = totals.T
 
     # One more mark per path keeps a text without any punctuation in the running.

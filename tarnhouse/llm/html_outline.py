@@ -1,10 +1,12 @@
 """Reading a web page, however broken, as blocks of text that each hang on a root-to-leaf tag path."""
 
+import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
 from enum import Enum, auto
-from html.parser import HTMLParser
+from functools import lru_cache
+from itertools import batched
 from typing import NamedTuple
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -44,9 +46,18 @@ _MAIN_WORDS = {"content", "main"}
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# What the standard parser raises an error for: character numbers of thousands of digits, and unknown marked sections.
+# A comment, an element of raw text that is never shown, a tag, or a declaration. Each runs to the end if it is not closed.
+_MARKUP = re.compile(
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+        | (script|style|textarea|title)(?=[\s/>]) (?:[^>]*+(?<=/)>|.*?(?:</\1[^>]*+>|\Z))
+        | (/?)([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) (?:>|\Z)
+        | [!?/][^>]*+(?:>|\Z) )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|style)\s*=|hidden", re.IGNORECASE)
+# Python refuses to read a character number of thousands of digits, and eight are already too many for any character.
 _LONG_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
-_MARKED_SECTION = "<!["
 
 
 class Role(Enum):
@@ -84,12 +95,24 @@ class Outline:
     blocks: list[Block] = field(default_factory=list)
 
 
-def read_outline(html: str) -> Outline:
+def read_outline(page: str) -> Outline:
     """Parse a whole page, in time and memory proportional to its length."""
-    parser = _OutlineParser()
-    parser.feed(_LONG_CHARACTER_NUMBER.sub(r"&#\1", html).replace(_MARKED_SECTION, "<! ["))
-    parser.close()
-    return parser.outline
+    builder = _OutlineBuilder()
+    *pieces, last_text = _MARKUP.split(page)
+    for text, _, is_end, tag, attributes in batched(pieces, 5):
+        if text:
+            builder.add_text(text)
+        if is_end:
+            builder.end(tag.lower())
+        elif tag:
+            builder.start(tag.lower(), attributes)
+    builder.add_text(last_text)
+    return builder.finish()
+
+
+def parse_attributes(markup: str) -> dict[str, str]:
+    """The attributes within a tag, by lower-cased name. Of repeated ones the first counts."""
+    return {name.lower(): _decode("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(markup))}
 
 
 class _OpenElement(NamedTuple):
@@ -100,9 +123,8 @@ class _OpenElement(NamedTuple):
     is_shown: bool
 
 
-class _OutlineParser(HTMLParser):
+class _OutlineBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.outline = Outline()
         self._path_numbers: dict[TagPath, int] = {}
         self._open = [_OpenElement("", 0, 0, False, True)]
@@ -110,47 +132,47 @@ class _OutlineParser(HTMLParser):
         self._pieces: list[str] = []
         self._link_length = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         is_inline = tag in _INLINE or tag in _UNSHOWN
         if tag == "a" == self._open[-1].tag:
             self._pop()
         elif not is_inline:
             self._end_block()
-            self._end_implied(tag)
-        if tag in _VOID:
+            if tag not in _VOID:
+                self._end_implied(tag)
+        if tag in _VOID or (tag in _UNSHOWN and attributes.endswith("/")):
             return
 
-        attributes = {name: value or "" for name, value in attrs}
-        role = _role(tag, attributes)
+        names, role, is_hidden = _read_tag(tag, attributes if _TELLING_ATTRIBUTE.search(attributes) else "")
         _, path, block_depth, is_link, is_shown = self._open[-1]
         if not is_inline:
-            path = self._number(TagPath(path, tag, f"{attributes.get('class', '')} {attributes.get('id', '')}", role))
+            path = self._number(TagPath(path, tag, names, role))
         if tag not in _INLINE:
             block_depth = len(self._open)
         # In source code, a class such as "comment" only colours the text.
         is_aside = is_inline and role is Role.FURNITURE and not (self._open_tags["pre"] or self._open_tags["code"])
-        is_shown = is_shown and not (tag in _UNSHOWN or is_aside or _is_hidden(attributes))
-        is_link = is_link or (tag == "a" and "href" in attributes)
+        is_shown = is_shown and not (tag in _UNSHOWN or is_aside or is_hidden)
+        is_link = is_link or (tag == "a" and "href" in attributes.lower())
         self._open.append(_OpenElement(tag, path, block_depth, is_link, is_shown))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
         elif tag in ("p", "br"):
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if self._open[-1].is_shown:
-            self._pieces.append(data)
-            self._link_length += len(" ".join(data.split())) if self._open[-1].is_link else 0
+            self._pieces.append(text := _decode(text))
+            self._link_length += len(" ".join(text.split())) if self._open[-1].is_link else 0
 
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> Outline:
         while len(self._open) > 1:
             self._pop()
         self._end_block()
+        return self.outline
 
     def _number(self, path: TagPath) -> int:
         if path not in self._path_numbers:
@@ -161,7 +183,7 @@ class _OutlineParser(HTMLParser):
     def _end_implied(self, tag: str) -> None:
         ended = _IMPLIED_ENDS.get(tag, ())
         while (block := self._open[self._open[-1].block_depth].tag) == "p" or block in ended:
-            self.handle_endtag(block)
+            self.end(block)
 
     def _pop(self) -> str:
         tag = self._open[-1].tag
@@ -179,9 +201,17 @@ class _OutlineParser(HTMLParser):
         self._pieces, self._link_length = [], 0
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
+def _decode(text: str) -> str:
+    return html.unescape(_LONG_CHARACTER_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
+@lru_cache(4096)
+def _read_tag(tag: str, markup: str) -> tuple[str, Role, bool]:
+    """An element's class and id, its role, and whether it is hidden."""
+    attributes = parse_attributes(markup)
     is_marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return is_marked or _HIDING_STYLE.search(attributes.get("style", "")) is not None
+    is_hidden = is_marked or _HIDING_STYLE.search(attributes.get("style", "")) is not None
+    return f"{attributes.get('class', '')} {attributes.get('id', '')}", _role(tag, attributes), is_hidden
 
 
 def _role(tag: str, attributes: dict[str, str]) -> Role:

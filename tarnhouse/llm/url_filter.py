@@ -4,7 +4,6 @@ Rules judge addresses. Redirects and canonical links join addresses into classes
 those links, and a block on any address of a class passes to all others that no rule allows explicitly.
 """
 
-import html
 import re
 from collections.abc import Iterable
 from urllib.parse import urljoin
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.batches import valid_text
+from tarnhouse.llm.html_outline import parse_attributes
 from tarnhouse.llm.keys import unpack_rows
 from tarnhouse.operators.combining import look_up
 from tarnhouse.operators.graphs import connected_components
@@ -24,7 +24,6 @@ from tarnhouse.sources.shipping import ship_library
 _ADDRESS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts are matched only to be passed over.
 _HEAD_TAGS = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta|base)\s[^<>]*+>)"
-_ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _REFRESH_TARGET = re.compile(r"""[\d.\s]*[;,]\s*(?:url\s*=\s*)?["']?([^"']+)""", re.IGNORECASE)
 
 
@@ -119,7 +118,7 @@ def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
 def _alias_targets(url: str, tags: list[str]) -> list[str]:
     base, references = "", []
     for tag in tags:
-        attributes = {name.lower(): html.unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(tag)[::-1]}
+        attributes = parse_attributes(tag[1:-1])
         if "base" in attributes:
             base = base or attributes.get("href", "")
         elif "canonical" in attributes.get("rel", "").lower().split():
