@@ -20,6 +20,11 @@ def is_one_of(day: str, dates: Iterable[date]) -> Column:
     return F.col(day).isin([date_literal(each) for each in dates])
 
 
+def months_of(days: Iterable[date]) -> list[date]:
+    """The first days of the months that the days lie in."""
+    return sorted({day.replace(day=1) for day in days})
+
+
 def date_key(day: Column | str) -> Column:
     """The date as the number yyyyMMdd, the key of the date dimension."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
@@ -55,3 +60,13 @@ def fiscal_year_label(day: Column | str) -> Column:
     """The fiscal year from April to March, such as 'FY2026-27'."""
     first_year = F.year(F.add_months(day, -3))
     return F.concat(F.lit("FY"), first_year, F.format_string("-%02d", (first_year + 1) % 100))
+
+
+def easter_sunday(year: Column) -> Column:
+    """The date of Easter in the Gregorian calendar, by Gauss's formula in Lichtenberg's form."""
+    century, golden = F.floor(year / 100), year % 19
+    leap_skips = F.floor((3 * century + 3) / 4)
+    moon_age = F.pmod(19 * golden + 15 + leap_skips - F.floor((8 * century + 13) / 25), 30)
+    full_moon = F.date_add(F.make_date(year, F.lit(3), F.lit(21)), moon_age.cast("int"))
+    full_moon = F.date_sub(full_moon, F.floor((moon_age + F.floor(golden / 11)) / 29).cast("int"))
+    return F.next_day(full_moon, "Sunday")

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.operators.combining import union_all
 from tarnhouse.operators.ranking import latest
 from tarnhouse.sources.scratch import materialise_with_dates
 from tarnhouse.sources.tables import Snapshot, Table
@@ -16,35 +17,44 @@ def upsert(
     updates: DataFrame,
     key: Sequence[str],
     newness: Sequence[str],
-    insert_only: Sequence[str] = (),
+    ever_true: Sequence[str] = (),
     keys_move: bool = False,
+    **notes,
 ) -> Snapshot:
     """Keep for each key the row with the greatest `newness`, stored or incoming; a tie keeps the stored row.
 
-    Updates, which must not have null keys, can thus be applied twice or in any order. The columns in `insert_only`
-    keep their stored value. Unless `keys_move` between partitions, only the partitions of the updates are read.
+    Updates, which must not have null keys, can thus be applied twice or in any order. A flag in `ever_true` is set if
+    any row of the key had it. Only the partitions of the updates are read; if `keys_move` between partitions, so are
+    the key columns of the others.
     """
     key, partition = list(key), table.partition_by
-    updates = latest(updates, key, newness)
+    updates = _settle(updates, key, newness, ever_true)
     if not table.exists():
-        return table.replace(updates)
+        return table.replace(updates, **notes)
 
-    updates, update_dates = materialise_with_dates(updates, partition)
-    stored = table.read() if keys_move else table.read_dates(update_dates)
+    updates, dates = materialise_with_dates(updates, partition)
+    if keys_move:
+        dates = [row[0] for row in table.read().join(updates, key, "left_semi").select(partition).distinct().collect()]
     # Narrowing the table to the updated keys first spares it a shuffle whenever the updates are small.
-    rivals = stored.join(updates, key, "left_semi").select(
-        *key,
-        F.struct(*newness).alias("_stored_newness"),
-        F.col(partition).alias("_stored_in"),
-        *[F.col(name).alias(f"_stored_{name}") for name in insert_only],
-    )
-    is_insert = F.col("_stored_in").isNull()
-    winners = updates.join(rivals, key, "left").where(is_insert | (F.struct(*newness) > F.col("_stored_newness")))
-    for name in insert_only:
-        winners = winners.withColumn(name, F.when(is_insert, F.col(name)).otherwise(F.col(f"_stored_{name}")))
-    winners, changed_dates = materialise_with_dates(winners, partition, "_stored_in")
-
-    untouched = table.read_dates(changed_dates).join(winners, key, "left_anti")
-    # The untouched rows come from files that are clustered by partition already, so only the winners are shuffled.
-    merged = untouched.select(stored.columns).unionByName(winners.select(stored.columns).hint("rebalance", partition))
-    return replace(table, clustered=True).replace_partitions(merged, changed_dates)
+    rivals = table.read_dates(dates).join(updates, key, "left_semi")
+    both = union_all([updates, rivals.withColumn("_is_stored", F.lit(True))])
+    winners = _settle(both, key, [*newness, "_is_stored"], ever_true)
+
+    standing = F.struct(*newness, *ever_true)
+    before = rivals.select(*key, standing.alias("_standing"), F.col(partition).alias("_stored_in"))
+    changed = winners.join(before, key, "left").where(~standing.eqNullSafe(F.col("_standing")))
+    changed, changed_dates = materialise_with_dates(changed, partition, "_stored_in")
+
+    untouched = table.read_dates(changed_dates).join(changed, key, "left_anti").select(updates.columns)
+    # The untouched rows come from files that are clustered by partition already, so only the changes are shuffled.
+    merged = untouched.unionByName(changed.select(updates.columns).hint("rebalance", partition))
+    return replace(table, clustered=True).replace_partitions(merged, changed_dates, **notes)
+
+
+def _settle(rows: DataFrame, key: list[str], newness: Sequence[str], ever_true: Sequence[str]) -> DataFrame:
+    if not ever_true:
+        return latest(rows, key, newness)
+    values = F.struct(*[name for name in rows.columns if name not in (*key, *ever_true)])
+    flags = [F.bool_or(name).alias(name) for name in ever_true]
+    settled = rows.groupBy(*key).agg(F.max_by(values, F.struct(*newness)).alias("_newest"), *flags)
+    return settled.select(*key, "_newest.*", *ever_true)

@@ -40,13 +40,6 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(target) or []]
 
 
-def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
-    """The path and modification time, in epoch milliseconds, of each file without content that matches a pattern."""
-    file_system, target = _resolve(spark, pattern)
-    empty = [match for match in file_system.globStatus(target) or [] if match.getLen() == 0 and match.isFile()]
-    return [(match.getPath().toString(), match.getModificationTime()) for match in empty]
-
-
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The alphabetically last path that matches a glob pattern."""
     file_system, target = _resolve(spark, pattern)
@@ -54,11 +47,11 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
-def signature(spark: SparkSession, path: str) -> str:
-    """File count, size and modification time of a path: text that changes when data lands there."""
+def signature(spark: SparkSession, path: str) -> str | None:
+    """File count, size and modification time: text that changes when data lands there. None if there is nothing."""
     file_system, target = _resolve(spark, path)
     if not file_system.exists(target):
-        return "missing"
+        return None
     content = file_system.getContentSummary(target)
     return f"{content.getFileCount()}:{content.getLength()}:{file_system.getFileStatus(target).getModificationTime()}"
 
@@ -72,13 +65,19 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot move {path} to {new_path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    """Make a new folder under `parent` that lasts until the application ends."""
-    path = f"{parent}/{purpose}-{unique_name()}"
-    file_system, target = _resolve(spark, path)
-    file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
-    return path
+class TemporaryFolder:
+    """A new folder under `parent`, which lasts until the application ends unless it is removed before."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = f"{parent}/{purpose}-{unique_name()}"
+        self._file_system, self._folder = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._folder)
+        self._file_system.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._file_system.cancelDeleteOnExit(self._folder)
+        self._file_system.delete(self._folder, True)
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

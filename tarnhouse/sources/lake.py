@@ -4,6 +4,7 @@ import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse.functions.json_text import JSON_OUTPUT
 from tarnhouse.sources import catalog, files
@@ -56,6 +57,13 @@ class Lake:
         return files.read_json(self.spark, path) if path else None
 
     def write_documents(self, folder: str, documents: DataFrame, *partition_by: str) -> None:
-        """Write rows as JSON lines to <folder>/run=<run id>/, for people and tools that do not read Parquet."""
-        writer = documents.write.options(**JSON_OUTPUT).partitionBy(*partition_by)
-        writer.json(f"{self.root}/{folder}/run={self.run_id}")
+        """Write rows as JSON lines to <folder>/run=<run id>/, for people and tools that do not read Parquet.
+
+        A document's `document_id` is a hash of what it says. One that an earlier run filed is not filed again.
+        """
+        path = f"{self.root}/{folder}"
+        documents = documents.withColumn("document_id", F.md5(F.to_json(F.struct("*"), JSON_OUTPUT)))
+        if files.exists(self.spark, path):
+            filed = self.spark.read.json(path, "document_id string", recursiveFileLookup=True)
+            documents = documents.join(filed, "document_id", "left_anti")
+        documents.write.options(**JSON_OUTPUT).partitionBy(*partition_by).json(f"{path}/run={self.run_id}")

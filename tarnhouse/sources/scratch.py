@@ -1,7 +1,11 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +13,9 @@ from pyspark.sql import functions as F
 from tarnhouse.sources import files
 from tarnhouse.sources.tally import Tally
 
+_folder_of: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+_short_lived: ContextVar[list[DataFrame]] = ContextVar("short_lived")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,7 +29,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts until the application ends."""
-    return files.make_temporary_folder(spark, _shared_root(spark), purpose)
+    return files.TemporaryFolder(spark, _shared_root(spark), purpose).path
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -32,9 +39,30 @@ def materialise(rows: DataFrame) -> DataFrame:
     its threshold, and otherwise shuffles both sides, which lets it split hot keys.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.TemporaryFolder(spark, _shared_root(spark), "stage")
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folder_of[stored] = folder
+    _short_lived.get([]).append(stored)
+    return stored
+
+
+def release(rows: DataFrame) -> None:
+    """Remove the scratch table behind a result of `materialise` that is no longer needed. Other rows are left alone."""
+    if folder := _folder_of.pop(rows, None):
+        folder.remove()
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Release all that this thread materialises within the block, for repeated work such as a stream's batches."""
+    token = _short_lived.set([])
+    try:
+        yield
+    finally:
+        for rows in _short_lived.get():
+            release(rows)
+        _short_lived.reset(token)
 
 
 def materialise_with_dates(rows: DataFrame, *date_columns: str) -> tuple[DataFrame, list[date]]:

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,14 +58,18 @@ class Table:
         latest = self._latest_snapshot_file()
         return Snapshot(**files.read_json(self.spark, latest)) if latest else None
 
+    def notes(self) -> dict:
+        """What the last write noted; nothing if the table was never written."""
+        return snapshot.notes if (snapshot := self.snapshot()) else {}
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self._latest_snapshot_file() is not None
 
-    def read(self, schema_if_missing: StructType | str | None = None) -> DataFrame:
-        """The current rows. Given a schema, a table that was never written reads as empty."""
+    def read(self, schema_if_missing: StructType | str | None = None, folders: list[str] | None = None) -> DataFrame:
+        """The current rows, or those in some `folders`. Given a schema, a table that was never written is empty."""
         if snapshot := self.snapshot():
-            return self._read(snapshot.folders, snapshot.schema)
+            return self._read(snapshot.folders if folders is None else folders, snapshot.schema)
         if schema_if_missing is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return literal_table(self.spark, [], schema_if_missing)
@@ -94,10 +98,10 @@ class Table:
         folders = (before.folders if before else []) + ([folder] if written else [])
         return self._commit(before, folders, rows.schema.jsonValue(), written, notes)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], **notes) -> Snapshot:
-        """Add the rows whose key is not in the table yet, so that a retry adds nothing twice."""
+    def append_new(self, rows: DataFrame, key: Sequence[str], among: Column | str = "true", **notes) -> Snapshot:
+        """Add the rows whose key is not `among` the stored ones yet, so that a retry adds nothing twice."""
         if self.exists():
-            rows = rows.join(self.read().select(*key), list(key), "left_anti").select(rows.columns)
+            rows = rows.join(self.read().where(among).select(*key), list(key), "left_anti").select(rows.columns)
         return self.append(rows, **notes)
 
     def replace_partitions(self, rows: DataFrame, dates: Iterable[date], **notes) -> Snapshot:
@@ -105,10 +109,14 @@ class Table:
         before = self.snapshot()
         folder, written = self._write(rows)
         replaced = tuple(f"/{self.partition_by}={day}" for day in dates)
-        stored = [partition for old in (before.folders if before else []) for partition in self._partitions(old)]
-        kept = [partition for partition in stored if not partition.endswith(replaced)]
+        kept = [partition for partition in self.leaf_folders() if not partition.endswith(replaced)]
         return self._commit(before, kept + self._partitions(folder), rows.schema.jsonValue(), written, notes)
 
+    def leaf_folders(self) -> list[str]:
+        """The folders that directly hold the table's current files."""
+        folders = snapshot.folders if (snapshot := self.snapshot()) else []
+        return [leaf for folder in folders for leaf in self._partitions(folder)] if self.partition_by else folders
+
     def retired_folders(self) -> list[str]:
         """The folders of earlier, failed or still running writes, of which the table now reads nothing."""
         snapshot = self.snapshot()

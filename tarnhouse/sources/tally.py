@@ -1,12 +1,13 @@
 """Counting rows while they flow into a write, instead of in a pass of their own."""
 
+import time
 from contextlib import suppress
-from threading import Thread
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
-_PATIENCE_SECONDS = 120
+# Metrics arrive through Spark's event queue, normally within milliseconds of the action's end.
+_PATIENCE_SECONDS = 10
 
 
 class Tally:
@@ -34,13 +35,10 @@ class Tally:
 
 def _observed(observation: Observation) -> dict:
     """The metrics, or nothing if Spark pruned that part of the plan or its event queue lost them under load."""
-    metrics = {}
-
-    def wait() -> None:
-        with suppress(Py4JJavaError):
-            metrics.update(observation.get)
-
-    waiter = Thread(target=wait, daemon=True)
-    waiter.start()
-    waiter.join(_PATIENCE_SECONDS)
-    return metrics
+    deadline = time.monotonic() + _PATIENCE_SECONDS
+    with suppress(Py4JJavaError):
+        while time.monotonic() < deadline:
+            if observation._jo.future().isCompleted():
+                return observation.get
+            time.sleep(0.005)
+    return {}

@@ -2,9 +2,11 @@
 
 import json
 import os
+from collections.abc import Iterable
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,6 +18,16 @@ from tarnhouse.sources import raw
 RAW_TABLES = [table for table in vars(raw).values() if isinstance(table, raw.RawTable)]
 
 
+def damage(files: Iterable[str | Path]) -> None:
+    """Fill files, at least one, with junk of the same length and age, so that whoever reads them again fails."""
+    paths = [Path(unquote(urlparse(str(file)).path)) for file in files]
+    assert paths
+    for path in paths:
+        before = path.stat()
+        path.write_bytes(b"?" * before.st_size)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 class Landing:
     """Every raw table as an empty folder, to which files are added."""
 

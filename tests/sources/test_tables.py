@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from tarnhouse.errors import SPARK_ERRORS
 from tarnhouse.operators.numbering import number_as_read
 from tarnhouse.operators.upsert import upsert
+from tarnhouse.sources import files
+from tarnhouse.sources.lake import Lake
 from tarnhouse.sources.literals import literal_table
+from tarnhouse.sources.scratch import materialise, released_afterwards
 from tarnhouse.sources.tally import Tally
 from tests.comparing import values
 
@@ -69,19 +72,19 @@ def test_appending_new_keys_twice_adds_them_once(spark, lake):
 
 def test_an_upsert_moves_keys_and_rewrites_only_the_partitions_that_change(spark, lake):
     def apply(*rows):
-        updates = literal_table(spark, rows, "id string, version int, month date, origin string")
-        return upsert(table, updates, ["id"], ["version"], insert_only=["origin"], keys_move=True)
+        updates = literal_table(spark, rows, "id string, version int, month date, was_paid boolean")
+        return upsert(table, updates, ["id"], ["version"], ever_true=["was_paid"], keys_move=True)
 
     table = lake.table("odl/orders", "month")
-    apply(("stays", 5, MAY, "first"), ("moves", 1, JUNE, "first"))
+    apply(("stays", 5, MAY, True), ("moves", 1, JUNE, True))
     files_of_may = [path for path in table.read().inputFiles() if str(MAY) in path]
 
-    updates = [("moves", 2, JULY, "second"), ("stays", 4, JULY, "second"), ("new", 1, JULY, "second")]
+    updates = [("moves", 2, JULY, False), ("stays", 4, JULY, False), ("new", 1, JULY, False)]
     assert [apply(*updates).rows_written, apply(*updates).rows_written] == [2, 0]
-    assert values(table.read(), "id", "version", "month", "origin") == [
-        ("moves", 2, JULY, "first"),
-        ("new", 1, JULY, "second"),
-        ("stays", 5, MAY, "first"),
+    assert values(table.read(), "id", "version", "month", "was_paid") == [
+        ("moves", 2, JULY, True),
+        ("new", 1, JULY, False),
+        ("stays", 5, MAY, True),
     ]
     assert files_of_may and set(files_of_may) < set(table.read().inputFiles())
 
@@ -91,3 +94,16 @@ def test_a_tally_is_complete_even_if_spark_prunes_what_it_watches(spark, lake):
     watched = tally.watch(spark.range(10), seen=F.count("*"))
     lake.table("odl/nothing").replace(watched.where(F.lit(False)))
     assert tally.totals() == {"seen": 10}
+
+
+def test_a_block_releases_its_own_scratch_tables_only(spark):
+    lasting = materialise(spark.range(1)).inputFiles()[0]
+    with released_afterwards():
+        passing = materialise(spark.range(1)).inputFiles()[0]
+    assert files.exists(spark, lasting) and not files.exists(spark, passing)
+
+
+def test_a_document_is_filed_once_however_often_it_is_raised(spark, lake):
+    for count in (2, 2, 3):
+        Lake(spark, lake.root).write_documents("alerts/numbers", spark.range(count))
+    assert values(spark.read.json(f"{lake.root}/alerts/numbers"), "id") == [0, 1, 2]
