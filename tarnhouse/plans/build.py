@@ -4,18 +4,19 @@ Each table's snapshot notes a fingerprint of the inputs, spec and release it was
 still holds is skipped: that is how a restart resumes, and how only tables downstream of new data are rebuilt.
 """
 
-import hashlib
 import logging
 from collections.abc import Collection, Iterable, Sequence
 from enum import StrEnum
 from graphlib import TopologicalSorter
 
-from tarnhouse import __version__
-from tarnhouse.plans.model import Input, Model, Setting, StoredModel
+from pyspark.sql import DataFrame, SparkSession
+
+from tarnhouse.plans.model import Model, StoredModel
 from tarnhouse.plans.run import Run
 from tarnhouse.session import in_parallel
-from tarnhouse.sources import files, raw
-from tarnhouse.sources.feeds import Feeds
+from tarnhouse.sources import files
+from tarnhouse.sources.literals import literal_table
+from tarnhouse.sources.raw import RawTable
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,12 @@ class BuildError(RuntimeError):
     """Some models failed. They and their dependants kept their old tables; all others were built."""
 
 
+def empty_if_absent(spark: SparkSession, source_dir: str, *tables: RawTable) -> dict[RawTable, DataFrame]:
+    """Empty substitutes for those of the raw tables of which nothing has landed."""
+    absent = [table for table in tables if not files.exists(spark, table.path(source_dir))]
+    return {table: literal_table(spark, [], table.schema) for table in absent}
+
+
 def with_downstream(chosen: Collection[Model], models: Iterable[Model]) -> list[Model]:
     """Those of `models` that are chosen or read a chosen one, directly or not."""
     return [model for model in models if model in chosen or not model.upstream().isdisjoint(chosen)]
@@ -69,36 +76,10 @@ def build(run: Run, name: str, *stages: Sequence[StoredModel], force: bool = Fal
 
 def _update(run: Run, model: StoredModel, force: bool) -> Outcome:
     try:
-        built_from = _fingerprint(run, model)
-        stored = model.table(run.lake).snapshot()
-        if not force and stored and stored.notes.get("built_from") == built_from:
+        if not force and run.is_up_to_date(model):
             return Outcome.UP_TO_DATE
-        run.store(model, built_from=built_from)
+        run.store(model)
         return Outcome.BUILT
     except Exception:
         log.exception("%s failed", model.name)
         return Outcome.FAILED
-
-
-def _fingerprint(run: Run, model: StoredModel) -> str:
-    state = [__version__, model.definition, *[_state(run, source) for source in model.inputs]]
-    return hashlib.sha256(repr(state).encode()).hexdigest()
-
-
-def _state(run: Run, source: Input) -> object:
-    """A value that changes whenever `Run.rows` would give other rows for the source."""
-    match source:
-        case StoredModel() if snapshot := source.table(run.lake).snapshot():
-            return snapshot.folders
-        case Model():
-            return [_state(run, parent) for parent in source.inputs]
-        case Feeds():
-            return _state(run, raw.FEED_RECORDS)
-        case raw.HistoryTable() if drops := run.loaded_drops(source).snapshot():
-            return files.signature(run.spark, source.path(run.source_dir)), drops.folders
-        case raw.RawTable():
-            return files.signature(run.spark, source.path(run.source_dir))
-        case Setting.AS_OF:
-            return run.as_of
-        case _:
-            return None

@@ -55,23 +55,32 @@ class StoredModel(Model):
         """Where in the lake the table lies."""
         return f"{self.layer}/{self.name}"
 
+    @property
+    def summary(self) -> str:
+        """One line that tells users of the catalog what the table holds."""
+        return (self.transform.__doc__ or self.name).partition("\n")[0]
+
     @property
     def definition(self) -> str:
         """Text that changes when the model's declaration does, so that the next build does not skip it."""
         return self.folder
 
     @property
-    def appends_from(self) -> RawTable | None:
-        """The raw table whose new files are all that the model needs to extend its table, if there is one."""
+    def appends_from(self) -> "RawTable | StoredModel | None":
+        """The raw or append-only table whose new rows are all that the model needs to extend its own, if any."""
         return None
 
     def table(self, lake: Lake) -> Table:
         """The table as stored."""
         return lake.table(self.folder, self.partition_by)
 
-    def read(self, lake: Lake, tally: Tally | None = None) -> DataFrame:
-        """The stored rows, with the columns that the transformation gives. Any it must skip are counted in `tally`."""
-        return self.table(lake).read()
+    def read(self, lake: Lake, tally: Tally | None = None, folders: list[str] | None = None) -> DataFrame:
+        """The stored rows, or those in some of the table's `folders`. Any it must skip are counted in `tally`."""
+        return self.decode(self.table(lake).read(folders=folders), tally)
+
+    def decode(self, stored: DataFrame, tally: Tally | None = None) -> DataFrame:
+        """Stored rows with the columns that the transformation gives."""
+        return stored
 
     def rows_to_store(self, inputs: list, lake: Lake, tally: Tally) -> DataFrame:
         """The rows to store. Models that merge into their table also read it from the lake."""
@@ -81,9 +90,9 @@ class StoredModel(Model):
         """Store the rows."""
         return self.table(lake).replace(rows, self.keep_if_empty, **notes)
 
-    def describe_write(self, lake: Lake) -> dict:
-        """What the manifest says about the rows just written, besides their number."""
-        return {}
+    def describe_write(self, inputs: list, lake: Lake, counts: dict) -> dict:
+        """What the manifest says about a write, given what was counted on the way."""
+        return counts
 
 
 def view(*inputs: Input) -> Callable[[Transform], Model]:

@@ -1,14 +1,17 @@
-"""One run of a job: finding the inputs of models, and publishing their results."""
+"""One run of a job: finding the inputs of models, keeping stored ones current, and publishing results."""
 
+import hashlib
 from collections.abc import Mapping
 from copy import copy
 from datetime import date
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse import __version__
 from tarnhouse.plans.model import Input, Model, Setting, StoredModel
 from tarnhouse.session import in_parallel
-from tarnhouse.sources import raw
+from tarnhouse.sources import files, raw
 from tarnhouse.sources.bookmarks import read_since
 from tarnhouse.sources.feeds import Feeds
 from tarnhouse.sources.lake import Lake
@@ -22,6 +25,8 @@ DEFAULT_AS_OF = date(2026, 7, 1)
 class Run:
     """Reads a model from the lake if the lake has it, and otherwise computes it on the fly from its own inputs.
 
+    Every table notes a fingerprint of the data it was built from. One whose inputs have changed since, at any depth, is
+    stored anew before it is read, unless `refreshes` is off or a raw table that it needs is not in the source folder.
     `substitutes` stand in for raw tables, for data that lands in another form, such as CSV.
     """
 
@@ -30,36 +35,59 @@ class Run:
         spark: SparkSession,
         source_dir: str,
         lake_dir: str | None = None,
-        as_of: date = DEFAULT_AS_OF,
+        as_of: date | None = None,
         substitutes: Mapping[raw.RawTable, DataFrame] | None = None,
+        refreshes: bool = True,
     ) -> None:
         self.spark = spark
         self.source_dir = source_dir
         self.lake = Lake(spark, lake_dir)
-        self.as_of = as_of
-        self._substitutes = substitutes or {}
+        self._as_of = as_of
+        self._substitutes: Mapping[Input, DataFrame] = substitutes or {}
+        self._refreshes = refreshes
+        self._current: set[str] = set()
+        self._locks: dict[str, RLock] = {}
+        self._signatures: dict[str, str | None] = {}
+
+    @property
+    def as_of(self) -> date:
+        """The business date."""
+        return self._as_of or DEFAULT_AS_OF
 
     def rows(self, source: Input, tally: Tally | None = None) -> DataFrame:
         """The rows of a model, raw table or feed. Unreadable feed records are skipped, and counted in `tally`."""
         match source:
-            case StoredModel() if self.is_stored(source):
+            case _ if source in self._substitutes:
+                return self._substitutes[source]
+            case StoredModel() if self._bring_up_to_date(source):
                 return source.read(self.lake, tally)
             case Model():
                 return self.compute(source, tally)
             case Feeds():
                 return source.readable(self.rows(raw.FEED_RECORDS), tally)
-            case raw.RawTable() if source in self._substitutes:
-                return self._substitutes[source]
             case raw.HistoryTable() if self.loaded_drops(source).exists():
                 history = source.read(self.spark, self.source_dir)
                 return history.unionByName(self.loaded_drops(source).read().select(history.columns))
             case _:
                 return source.read(self.spark, self.source_dir)
 
+    def new_rows(self, table: raw.RawTable, bookmark: dict | None) -> tuple[DataFrame, dict | None]:
+        """The rows of the files that landed after the bookmark, and the bookmark to note once they are stored."""
+        if table in self._substitutes:
+            return self._substitutes[table], bookmark
+        if self.lake.is_trial:
+            return table.read(self.spark, self.source_dir), None
+        return read_since(self.spark, table, self.source_dir, bookmark)
+
     def is_stored(self, model: Model) -> bool:
         """Whether the lake has a table of the model."""
         return isinstance(model, StoredModel) and model.table(self.lake).exists()
 
+    def is_up_to_date(self, model: StoredModel) -> bool:
+        """Whether the stored table was built from today's data, by today's definition, and for this business date."""
+        stored = model.table(self.lake).snapshot()
+        return stored is not None and stored.notes.items() >= self._provenance(model).items()
+
     def compute(self, model: Model, tally: Tally | None = None) -> DataFrame:
         """The rows that a model's inputs give now, whatever the lake holds of the model itself."""
         return model(*self._inputs(model, tally))
@@ -68,41 +96,109 @@ class Run:
         """The part of a history table that was loaded from shop drops. The raw table itself is never written to."""
         return self.lake.table(f"rdl/{history.name}")
 
-    def store(self, model: StoredModel, **notes) -> Snapshot:
+    def signature(self, table: raw.RawTable) -> str | None:
+        """Text that changes when data lands in a raw table, as of its first use in this run; None if there is none."""
+        if table.name not in self._signatures:
+            self._signatures[table.name] = files.signature(self.spark, table.path(self.source_dir))
+        return self._signatures[table.name]
+
+    def store(self, model: StoredModel) -> Snapshot:
         """Compute a model, write its table and leave a manifest of what was written and skipped."""
-        tally = Tally()
-        reader, bookmark = self._on_new_files(model)
-        rows = model.rows_to_store(reader._inputs(model, tally), self.lake, tally)
-        snapshot = model.write(rows, self.lake, bookmark=bookmark, **notes)
-        self.lake.write_manifest(
-            model.name,
-            folder=model.folder,
-            status=snapshot.status,
-            total_records=snapshot.rows_written,
-            **tally.totals(),
-            **model.describe_write(self.lake),
-        )
-        return snapshot
-
-    def ensure_stored(self, model: StoredModel) -> None:
-        """Store a model unless the lake has it."""
-        if not self.is_stored(model):
-            self.store(model)
+        with self._lock(model):
+            tally = Tally()
+            reader, bookmark = self._on_new_data(model, tally)
+            provenance, inputs = self._provenance(model), reader._inputs(model, tally)
+            rows = model.rows_to_store(inputs, self.lake, tally)
+            snapshot = model.write(rows, self.lake, bookmark=bookmark, **provenance)
+            facts = {"folder": model.folder, "status": snapshot.status, "total_records": snapshot.rows_written}
+            self.lake.write_manifest(model.name, **facts, **model.describe_write(inputs, self.lake, tally.totals()))
+            self._current.add(model.folder)
+            return snapshot
+
+    def ensure_stored(self, model: StoredModel) -> Snapshot:
+        """Store a model unless the lake has a current table of it."""
+        with self._lock(model):
+            return self._bring_up_to_date(model) or self.store(model)
 
     def publish(self, model: StoredModel) -> DataFrame:
         """Store a model and return the stored rows."""
         self.store(model)
         return model.read(self.lake)
 
-    def _on_new_files(self, model: StoredModel) -> tuple["Run", dict | None]:
-        """This run, narrowed to the files that an appending model has not read yet, and the bookmark to note after."""
-        landing = model.appends_from
-        if landing is None or landing in self._substitutes or self.lake.is_trial:
+    def _lock(self, model: StoredModel) -> RLock:
+        return self._locks.setdefault(model.folder, RLock())
+
+    def _bring_up_to_date(self, model: StoredModel) -> Snapshot | None:
+        """The state of the model's table, which is stored anew first if it is stale; None if the lake has none."""
+        with self._lock(model):
+            stored = model.table(self.lake).snapshot()
+            if stored is None or model.folder in self._current or not self._refreshes:
+                return stored
+            if stored.notes.get("built_from") != self._fingerprint(model) and all(map(self._is_there, model.inputs)):
+                # A job without a business date of its own leaves a table at the date it was built for.
+                refresher = copy(self)
+                refresher._as_of = self._as_of or date.fromisoformat(stored.notes.get("as_of") or str(DEFAULT_AS_OF))
+                stored = refresher.store(model)
+            self._current.add(model.folder)
+            return stored
+
+    def _provenance(self, model: StoredModel) -> dict:
+        return {
+            "built_from": self._fingerprint(model),
+            "defined_as": _digest([__version__, model.definition]),
+            "as_of": str(self.as_of) if self._is_dated(model) else None,
+        }
+
+    def _is_dated(self, model: Model) -> bool:
+        computed = [source for source in model.inputs if isinstance(source, Model) and not self.is_stored(source)]
+        return Setting.AS_OF in model.inputs or any(map(self._is_dated, computed))
+
+    def _fingerprint(self, model: Model) -> str:
+        return _digest([self._state(source) for source in model.inputs])
+
+    def _state(self, source: Input) -> object:
+        """A value that changes whenever new data would give other rows for the source."""
+        match source:
+            case StoredModel() if stored := self._bring_up_to_date(source):
+                return stored.folders
+            case Model():
+                return self._fingerprint(source)
+            case Feeds():
+                return self._state(raw.FEED_RECORDS)
+            case raw.HistoryTable() if drops := self.loaded_drops(source).snapshot():
+                return self.signature(source), drops.folders
+            case raw.RawTable() if source not in self._substitutes:
+                return self.signature(source)
+            case _:
+                return None
+
+    def _is_there(self, source: Input) -> bool:
+        match source:
+            case Model():
+                return self.is_stored(source) or all(map(self._is_there, source.inputs))
+            case Feeds():
+                return self._is_there(raw.FEED_RECORDS)
+            case raw.RawTable():
+                return self.signature(source) is not None
+            case _:
+                return True
+
+    def _on_new_data(self, model: StoredModel, tally: Tally) -> tuple["Run", dict | None]:
+        """This run, narrowed to the data that a model has not taken in yet, and the bookmark to note after."""
+        source = model.appends_from
+        if source is None or self.lake.is_trial:
             return self, None
-        stored = model.table(self.lake).snapshot()
-        rows, bookmark = read_since(self.spark, landing, self.source_dir, stored and stored.notes.get("bookmark"))
+        bookmark = model.table(self.lake).notes().get("bookmark")
+        if isinstance(source, raw.RawTable):
+            # The signature is taken first, so that a file that lands meanwhile makes the table stale rather than wrong.
+            self.signature(source)
+            rows, bookmark = self.new_rows(source, bookmark)
+        else:
+            folders, last_read = self.ensure_stored(source).folders, (bookmark or {}).get("folder")
+            unread = folders[folders.index(last_read) + 1 :] if last_read in folders else folders
+            rows, bookmark = source.read(self.lake, tally, unread), {"folder": folders[-1] if folders else None}
         narrowed = copy(self)
-        narrowed._substitutes = {**self._substitutes, landing: rows}
+        narrowed._substitutes = {**self._substitutes, source: rows}
         return narrowed, bookmark
 
     def _inputs(self, model: Model, tally: Tally | None) -> list:
@@ -112,3 +208,7 @@ class Run:
             return settings[source] if isinstance(source, Setting) else self.rows(source, tally)
 
         return in_parallel(self.spark, resolve, model.inputs)
+
+
+def _digest(state: list) -> str:
+    return hashlib.sha256(repr(state).encode()).hexdigest()

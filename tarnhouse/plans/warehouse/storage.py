@@ -18,8 +18,8 @@ RUN_STAMP = "dwh_created_at"
 class WarehouseTable(StoredModel):
     """A table that SQL users find as `<layer>.<name>`. Conformed rows carry the time of the run that wrote them."""
 
-    def read(self, lake: Lake, tally: Tally | None = None) -> DataFrame:
-        return super().read(lake).drop(RUN_STAMP)
+    def decode(self, stored: DataFrame, tally: Tally | None = None) -> DataFrame:
+        return stored.drop(RUN_STAMP)
 
     def write(self, rows: DataFrame, lake: Lake, **notes) -> Snapshot:
         if self.layer == "odl":
