@@ -23,40 +23,61 @@ ENVELOPE = "ingest_date date, json string"
 class BronzeTable(StoredModel):
     """A table that takes each landed record once, however often a load is retried.
 
-    `origin` is the column that names the landed record behind a row. The manifest of a load gets the SQL aggregates in
-    `counts` over the new rows and, with `count_scanned`, the number of records looked at. A load reads only
-    the files that are new, unless the source `combines_records` and so needs the earlier ones too.
+    `origin` is the column that names the landed record behind a row. A load reads only the files that are new, unless
+    the source `combines_records` and so needs the earlier ones too.
+
+    The manifest of a load gets the SQL aggregates in `counts` over the new rows and, with `count_scanned`, the number
+    of records looked at. It also names the `licence`, and breaks the load down into items: `breakdown` has their SQL
+    aggregates over the new rows, and `landed_breakdown` those over the raw rows for which `landed_where` holds.
     """
 
     origin: str = "record_id"
+    combines_records: bool = False
     counts: Mapping[str, str] = field(default_factory=dict)
     count_scanned: bool = False
-    combines_records: bool = False
+    breakdown: Mapping[str, str] = field(default_factory=dict)
+    landed_breakdown: Mapping[str, str] = field(default_factory=dict)
+    landed_where: str = "true"
+    licence: str | None = None
 
     @property
-    def appends_from(self) -> RawTable | None:
-        if self.combines_records:
-            return None
+    def raw_table(self) -> RawTable:
+        """Where the source's records land."""
         return FEED_RECORDS if isinstance(self.inputs[0], Feeds) else self.inputs[0]
 
+    @property
+    def appends_from(self) -> RawTable | None:
+        return None if self.combines_records else self.raw_table
+
+    def landed(self, raw_rows: DataFrame) -> DataFrame:
+        """Those rows of the raw table that belong to this source, readable or not."""
+        if isinstance(self.inputs[0], Feeds):
+            return raw_rows.where(F.col("feed").isin(*self.inputs[0].payload_types))
+        return raw_rows.where(self.landed_where)
+
     def rows_to_store(self, inputs: list, lake: Lake, tally: Tally) -> DataFrame:
         landed, *settings = inputs
-        return self(tally.watch(landed, scanned_records=F.count("*")) if self.count_scanned else landed, *settings)
-
-    def write(self, rows: DataFrame, lake: Lake, **notes) -> Snapshot:
+        rows = self(tally.watch(landed, scanned_records=F.count("*")) if self.count_scanned else landed, *settings)
         table = self.table(lake)
         if table.exists():
             rows, dates = materialise_with_dates(rows, "ingest_date")
             same_days = table.read().where(is_one_of("ingest_date", dates))
-            landed = same_days.select("ingest_date", self.stored_origin().alias(self.origin)).distinct()
-            rows = rows.join(landed, landed.columns, "left_anti").select(rows.columns)
-        return table.append(self.encode(rows), **notes)
+            origin = self.stored_origin().try_cast(rows.schema[self.origin].dataType).alias(self.origin)
+            known = same_days.select("ingest_date", origin).distinct()
+            rows = rows.join(known, known.columns, "left_anti").select(rows.columns)
+        return tally.watch(rows, **{name: F.expr(sql) for name, sql in self.breakdown.items()})
 
-    def describe_write(self, lake: Lake) -> dict:
-        if not self.counts:
-            return {}
-        added = self.decode(self.table(lake).read_last_append())
-        return added.agg(*[F.expr(sql).alias(name) for name, sql in self.counts.items()]).first().asDict()
+    def write(self, rows: DataFrame, lake: Lake, **notes) -> Snapshot:
+        return self.table(lake).append(self.encode(rows), **notes)
+
+    def describe_write(self, inputs: list, lake: Lake, counts: dict) -> dict:
+        if self.counts:
+            added = self.decode(self.table(lake).read_last_append())
+            counts |= added.agg(*aggregates(self.counts)).collect()[0].asDict()
+        items = {name: counts.pop(name) for name in self.breakdown}
+        if self.landed_breakdown:
+            items |= self.landed(inputs[0]).agg(*aggregates(self.landed_breakdown)).collect()[0].asDict()
+        return counts | {"breakdown": items, "licence": self.licence}
 
     def stored_origin(self) -> Column:
         """The `origin` of a stored row."""
@@ -66,10 +87,6 @@ class BronzeTable(StoredModel):
         """Typed records as rows to store."""
         return records
 
-    def decode(self, stored: DataFrame, tally: Tally | None = None) -> DataFrame:
-        """Stored rows as typed records."""
-        return stored
-
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class JsonBronzeTable(BronzeTable):
@@ -84,8 +101,8 @@ class JsonBronzeTable(BronzeTable):
     def table(self, lake: Lake) -> Table:
         return lake.table(self.folder, "ingest_date", clustered=True)
 
-    def read(self, lake: Lake, tally: Tally | None = None) -> DataFrame:
-        records = self.decode(self.table(lake).read(ENVELOPE), tally)
+    def read(self, lake: Lake, tally: Tally | None = None, folders: list[str] | None = None) -> DataFrame:
+        records = self.decode(self.table(lake).read(ENVELOPE, folders), tally)
         return self.unpack(records) if self.unpack else records
 
     def decode(self, stored: DataFrame, tally: Tally | None = None) -> DataFrame:
@@ -97,7 +114,7 @@ class JsonBronzeTable(BronzeTable):
         return parsed.where(F.col("record").isNotNull()).select("ingest_date", "record.*")
 
     def stored_origin(self) -> Column:
-        return F.get_json_object("json", f"$.{self.origin}").try_cast("bigint")
+        return F.get_json_object("json", f"$.{self.origin}")
 
     def encode(self, records: DataFrame) -> DataFrame:
         record = F.struct(*[name for name in records.columns if name != "ingest_date"])
@@ -107,6 +124,21 @@ class JsonBronzeTable(BronzeTable):
         return by_date.select("ingest_date", F.to_json(record, JSON_OUTPUT).alias("json"))
 
 
+def aggregates(named_sql: Mapping[str, str]) -> list[Column]:
+    """Each SQL aggregate as a column of its name."""
+    return [F.expr(sql).alias(name) for name, sql in named_sql.items()]
+
+
+def bronze_copy(table: RawTable) -> BronzeTable:
+    """The bronze table of a raw table that is typed already."""
+
+    def dated(sendings: DataFrame) -> DataFrame:
+        """Every sending of every record, with the date on which it arrived."""
+        return sendings.withColumn("ingest_date", F.col("ingested_at").cast("date"))
+
+    return BronzeTable(table.name, dated, (table,), "rdl")
+
+
 def typed_bronze(*inputs: Input, **options) -> Callable[[Transform], BronzeTable]:
     """Declare a function as the ingestion of a typed bronze table."""
     return lambda transform: BronzeTable(transform.__name__, transform, inputs, "rdl", **options)

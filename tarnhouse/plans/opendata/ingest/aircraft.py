@@ -1,16 +1,20 @@
 """The aircraft register, and snapshots of the region's airspace."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.dates import date_literal
 from tarnhouse.functions.parsing import or_blank, or_false, or_zero, parse_whole_number, trimmed
 from tarnhouse.functions.rules import contains_any
+from tarnhouse.operators.combining import union_all
 from tarnhouse.operators.nested import name_slots
 from tarnhouse.plans.model import Setting
 from tarnhouse.plans.opendata.bronze import typed_bronze
 from tarnhouse.plans.opendata.region import AIRSPACE
+from tarnhouse.sources.csv_files import read_csv
 from tarnhouse.sources.feeds import LANDING, Feeds
 
 # The headers under which each field has been published, in order of preference.
@@ -61,6 +65,25 @@ STATE_SLOTS = {
 AIR_STATES = Feeds(air_states="struct<`time` bigint, states array<array<string>>>")
 
 
+def read_register_files(spark: SparkSession, downloads: Mapping[date, str]) -> DataFrame:
+    """CSV files of the register, given as date of download: file or folder, as records of its feed.
+
+    A record's id is made of its file and position, so it is the same in a retry, and is negative, unlike any landed id.
+    """
+    cells = F.struct(*[F.col(name).alias(spellings[0]) for name, spellings in REGISTER_HEADERS.items()])
+    first_id = F.shiftleft(F.shiftrightunsigned(F.xxhash64("file_id"), 33) - 2**31, 32)
+    return union_all(
+        read_csv(spark, path, REGISTER_HEADERS).select(
+            (first_id + F.col("position")).alias("record_id"),
+            F.lit("aircraft_register").alias("feed"),
+            F.col("file_id").alias("subject"),
+            date_literal(day).cast("timestamp_ntz").alias("ingested_at"),
+            F.to_json(cells).alias("payload"),
+        )
+        for day, path in downloads.items()
+    )
+
+
 # A map, because a struct cannot hold headers that differ only in case.
 @typed_bronze(Feeds(aircraft_register="map<string, string>"), Setting.AS_OF)
 def registered_jets(records: DataFrame, as_of: date) -> DataFrame:

@@ -16,7 +16,6 @@ from tarnhouse.functions.parsing import (
     trimmed,
 )
 from tarnhouse.operators.combining import union_all
-from tarnhouse.operators.numbering import number_as_read
 from tarnhouse.plans.model import Setting
 from tarnhouse.plans.opendata.bronze import json_bronze
 from tarnhouse.plans.opendata.region import is_regional_postcode
@@ -47,32 +46,49 @@ CSV_HEADERS = {
 FILE_ORDER = ("ingest_date", "line_no")
 
 
-def read_register_files(spark: SparkSession, snapshots: Mapping[date, str]) -> DataFrame:
-    """Published CSV files, given as snapshot date: file or folder, in the shape of the raw register table."""
+def read_register_files(spark: SparkSession, snapshots: Mapping[date, str], last_line_no: int = 0) -> DataFrame:
+    """Published CSV files, given as snapshot date: file or folder, in the shape of the raw register table.
+
+    Lines are numbered on from `last_line_no`. Their `line_id`, of file and position, is the same in every reading.
+    """
     headers = {name: [header] for name, header in CSV_HEADERS.items()}
 
-    def read(snapshot_date: date) -> DataFrame:
-        lines = number_as_read(read_csv(spark, snapshots[snapshot_date], headers), F.col("block"), "line_no")
-        return lines.select("line_no", date_literal(snapshot_date).alias("snapshot_date"), *CSV_HEADERS)
+    def read(snapshot_date: date) -> tuple[DataFrame, int]:
+        lines = read_csv(spark, snapshots[snapshot_date], headers)
+        return lines.withColumn("snapshot_date", date_literal(snapshot_date)), lines.agg(F.max("line_no")).first()[0]
+
+    numbered = []
+    for lines, highest in in_parallel(spark, read, sorted(snapshots)):
+        numbered.append(lines.withColumn("line_no", F.col("line_no") + last_line_no))
+        last_line_no += highest or 0
+    line_id = F.concat_ws(":", "file_id", "position").alias("line_id")
+    return union_all(numbered).select("line_no", "snapshot_date", *CSV_HEADERS, line_id)
 
-    return union_all(in_parallel(spark, read, snapshots))
+
+def trimmed_lines(register: DataFrame) -> DataFrame:
+    """Every line with its cells trimmed, '' for null, and its sectors as `sic_codes` and `sic_primary`."""
+    lines = register.withColumns({cell: or_blank(trimmed(cell)) for cell in CSV_HEADERS})
+    sectors = F.array_remove(F.array("sic_text_1", "sic_text_2", "sic_text_3", "sic_text_4"), "")
+    return lines.withColumns({"sic_codes": sectors, "sic_primary": or_blank(F.get(sectors, 0))})
 
 
 @json_bronze(
     COMPANY_REGISTER,
     Setting.AS_OF,
-    origin="line_no",
+    origin="line_id",
     count_scanned=True,
+    breakdown={"nw": "count(*)"},
+    landed_breakdown={"total": "count(*)"},
+    licence="OGL v3.0",
     fields="""line_no bigint, company_number string, company_name string, company_status string,
         company_category string, incorporation_date string, company_age_years int, postcode string, post_town string,
         county string, sic_codes array<string>, sic_primary string, account_category string, num_charges int,
-        has_charges boolean, uri string""",
+        has_charges boolean, uri string, line_id string""",
 )
 def companies(register: DataFrame, as_of: date) -> DataFrame:
     """The region's lines of every snapshot, trimmed, with the company's age on `as_of`, its sectors and its charges."""
-    lines = register.withColumns({cell: or_blank(trimmed(cell)) for cell in CSV_HEADERS})
+    lines = trimmed_lines(register)
     days_old = F.datediff(date_literal(as_of), parse_day_first_date("incorporation_date"))
-    sectors = F.array_remove(F.array("sic_text_1", "sic_text_2", "sic_text_3", "sic_text_4"), "")
     charges = parse_whole_number_or_zero("num_mort_charges")
     return lines.where(is_regional_postcode("postcode") & is_filled("company_number")).select(
         "line_no",
@@ -86,10 +102,11 @@ def companies(register: DataFrame, as_of: date) -> DataFrame:
         "postcode",
         "post_town",
         "county",
-        sectors.alias("sic_codes"),
-        or_blank(F.get(sectors, 0)).alias("sic_primary"),
+        "sic_codes",
+        "sic_primary",
         "account_category",
         charges.alias("num_charges"),
         or_false(charges > 0).alias("has_charges"),
         "uri",
+        F.col("line_id" if "line_id" in register.columns else "line_no").cast("string").alias("line_id"),
     )

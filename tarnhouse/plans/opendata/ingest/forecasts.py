@@ -81,6 +81,9 @@ def _one_row_per_hour(variables: Sequence[str], records: DataFrame) -> DataFrame
 @json_bronze(
     WEATHER_RESPONSES,
     origin="response_id",
+    breakdown={"hourly_observations": "count(*)"},
+    landed_breakdown={"grid_points": "count(DISTINCT point_id)"},
+    landed_where="feed = 'weather'",
     fields=f"{_CALL}, timezone string, {_hour_fields(_WEATHER)}",
     unpack=partial(_one_row_per_hour, WEATHER_VARIABLES),
 )
@@ -92,6 +95,9 @@ def weather(responses: DataFrame) -> DataFrame:
 @json_bronze(
     WEATHER_RESPONSES,
     origin="response_id",
+    breakdown={"hourly_measurements": "count(*)"},
+    landed_breakdown={"measurement_points": "count(DISTINCT point_id)"},
+    landed_where="feed = 'wind'",
     fields=f"{_CALL}, {_hour_fields(_WIND)}",
     unpack=partial(_one_row_per_hour, [*WIND_VARIABLES, "wind_power_density_80m"]),
 )

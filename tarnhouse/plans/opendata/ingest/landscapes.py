@@ -50,6 +50,7 @@ def _last_pairing(rows: DataFrame) -> DataFrame:
     Feeds(sites=f"struct<{_SITE}>", designations=f"struct<{_DESIGNATION}>"),
     combines_records=True,
     counts={"enriched_sites": "count_if(is_enriched)"},
+    breakdown={"total_sites": "count(*)", "api_enrichments": "count_if(is_enriched)"},
     unpack=_last_pairing,
     fields=f"""{LANDING_FIELDS}, {_SITE}, origin string, is_enriched boolean, ne_status string, ne_hectares double,
         habitat_id string, landscape_code string, habitat_cat_code string, in_nw_bbox boolean""",

@@ -1,4 +1,7 @@
-"""Postcode lookups and airport lists. Each is several feeds, landed as one source and told apart by `record_type`."""
+"""Postcode lookups and airport lists. Each is several feeds, landed as one source and told apart by `record_type`.
+
+A bronze record has the fields that the lake uses, typed, and in `payload` the whole record as it was sent.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +22,9 @@ _DISTRICT = """outcode string, latitude double, longitude double, admin_district
 
 @json_bronze(
     Feeds(postcodes=f"struct<{_POSTCODE}>", outcodes=f"struct<{_DISTRICT}>"),
+    breakdown={"outcodes": "count_if(record_type = 'outcode')", "postcodes": "count_if(record_type = 'postcode')"},
     fields=f"""{LANDING_FIELDS}, record_type string, {_POSTCODE}, prefix string, reported_outcode string,
-        admin_districts array<string>, admin_wards array<string>, countries array<string>""",
+        admin_districts array<string>, admin_wards array<string>, countries array<string>, payload string""",
 )
 def postcodes(lookups: DataFrame) -> DataFrame:
     """Every postcode lookup, and the lookups of the region's districts."""
@@ -73,7 +77,9 @@ _AIRPORT_FIELDS = {cell: "string" for cells in _AIRPORT_CELLS.values() for cell
 
 @json_bronze(
     Feeds(**{feed: text_struct(cells) for feed, cells in _AIRPORT_CELLS.items()}),
-    fields=f"{LANDING_FIELDS}, record_type string, {as_ddl(_AIRPORT_FIELDS)}, in_nw_england boolean, is_key_nw boolean",
+    breakdown={feed: f"count_if(record_type = '{record_type}')" for feed, record_type in _RECORD_TYPES.items()},
+    fields=f"""{LANDING_FIELDS}, record_type string, {as_ddl(_AIRPORT_FIELDS)}, in_nw_england boolean,
+        is_key_nw boolean, payload string""",
 )
 def airports(lists: DataFrame) -> DataFrame:
     """British airports, flagged if they are the region's, and all runways and radio frequencies."""
@@ -81,7 +87,7 @@ def airports(lists: DataFrame) -> DataFrame:
         F.coalesce(*[F.col(feed)[cell] for feed, own in _AIRPORT_CELLS.items() if cell in own]).alias(cell)
         for cell in _AIRPORT_FIELDS
     ]
-    records = lists.select(*LANDING, translate_code("feed", _RECORD_TYPES).alias("record_type"), *cells)
+    records = lists.select(*LANDING, translate_code("feed", _RECORD_TYPES).alias("record_type"), *cells, "payload")
 
     is_airport = F.col("record_type") == "airport"
     latitude, longitude = parse_number("latitude_deg"), parse_number("longitude_deg")

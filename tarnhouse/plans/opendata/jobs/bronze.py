@@ -1,4 +1,4 @@
-"""Ingestion jobs. Each appends what has newly landed to its bronze table, writes a manifest, and returns typed rows.
+"""Ingestion jobs. Each appends what has newly landed to its bronze table, writes a manifest, and returns the table.
 
 A retry appends nothing twice, and a load without new rows writes no data and reports EMPTY.
 """
@@ -6,17 +6,18 @@ A retry appends nothing twice, and a load without new rows writes no data and re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse.plans.opendata.bronze import JsonBronzeTable
 from tarnhouse.plans.opendata.ingest import aircraft, birds, companies, forecasts, landscapes, places
 from tarnhouse.plans.run import DEFAULT_AS_OF, Run
-from tarnhouse.sources.raw import COMPANY_REGISTER
+from tarnhouse.sources.lake import Lake
+from tarnhouse.sources.raw import COMPANY_REGISTER, FEED_RECORDS
 
 
 def _land_as_json(run: Run, source: JsonBronzeTable) -> DataFrame:
-    """Store a JSON source and return the rows of its landed input, which is cheaper than parsing them back."""
-    run.store(source)
-    return run.compute(source)
+    """Store a JSON source and read all of it back, in the columns that its ingestion writes."""
+    return run.publish(source).select(run.compute(source).columns)
 
 
 def _led_by(rows: DataFrame, *identity: str) -> DataFrame:
@@ -55,10 +56,16 @@ def company_bulk_ingest(
     as_of: date = DEFAULT_AS_OF,
     csv_files: dict[date, str] | None = None,
 ) -> DataFrame:
-    """Land the region's companies from the national register, or from its published `csv_files` by snapshot date."""
-    substitutes = {COMPANY_REGISTER: companies.read_register_files(spark, csv_files)} if csv_files else {}
+    """Land the region's companies from the national register, or from its published `csv_files` by snapshot date.
+
+    A snapshot may come in several files and runs. Their lines are numbered on from the highest stored number.
+    """
+    substitutes = {}
+    if csv_files:
+        highest = companies.companies.read(Lake(spark, lake_dir)).agg(F.max("line_no")).first()[0] if lake_dir else 0
+        substitutes[COMPANY_REGISTER] = companies.read_register_files(spark, csv_files, highest or 0)
     run = Run(spark, source_dir, lake_dir, as_of, substitutes)
-    return _led_by(_land_as_json(run, companies.companies), "line_no")
+    return _led_by(_land_as_json(run, companies.companies), "line_no").drop("line_id")
 
 
 def landscape_ingest(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -70,10 +77,15 @@ def landscape_ingest(spark: SparkSession, source_dir: str, lake_dir: str | None
 
 
 def jet_register_ingest(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    csv_files: dict[date, str] | None = None,
 ) -> DataFrame:
-    """Land the business jets of the aircraft register, whichever headers it came with, and flag the old ones."""
-    return _led_by(Run(spark, source_dir, lake_dir, as_of).publish(aircraft.registered_jets), "record_id")
+    """Land the business jets of the aircraft register, from its feed or from `csv_files` by date, and flag old ones."""
+    substitutes = {FEED_RECORDS: aircraft.read_register_files(spark, csv_files)} if csv_files else {}
+    return _led_by(Run(spark, source_dir, lake_dir, as_of, substitutes).publish(aircraft.registered_jets), "record_id")
 
 
 def air_traffic_ingest(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:

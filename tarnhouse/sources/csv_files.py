@@ -1,29 +1,134 @@
-"""Bulk CSV files as public bodies publish them: odd headers, quoted line breaks and stray bytes included."""
+"""Bulk CSV files as public bodies publish them: odd headers, quoted line breaks and stray bytes included.
 
-from collections.abc import Mapping, Sequence
+Spark's own reader gives a whole file to one task if cells may span lines. Here files are read as lines, in blocks. A first
+pass works out what each block does for both states in which it could start, inside a quoted cell or not. Chaining those
+summaries gives every block its true state and its first record number, and a second pass cuts out the records.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import posixpath
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import accumulate, groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.rules import first_match
+from tarnhouse.sources.literals import literal_table
+from tarnhouse.sources.scratch import materialise
+from tarnhouse.sources.shipping import ship_library
+
 _PADDING = " \t\N{BYTE ORDER MARK}"
+# A line whose last cell is quoted and still open. A quote that does not start a cell opens nothing.
+_ENDS_IN_CELL = r'^(?:(?:"(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*)?,)*"(?:[^"]|"")*$'
 
+# Each list has an entry for a block that starts outside a quoted cell, and one for a block that starts inside.
+_SUMMARY = "file string, block long, digest long, records array<long>, ends_inside array<boolean>"
+_PIECES = "file string, block long, piece long, position long, text binary, is_whole boolean"
 
-def read_csv(spark: SparkSession, path: str, headers: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Every cell as text, in the columns that `headers` names, plus `block`, which orders the pieces that tasks read.
+Block = tuple[str, int]
 
-    A column is the first non-null of its header spellings that the files have, or null if they have none. Padding
-    around headers is ignored, and bytes that are no UTF-8 become U+FFFD. All files must have the same headers.
 
-    Large files are split among tasks, unless a quoted cell runs over a line break: then only whole files can be.
+def read_csv(spark: SparkSession, path: str, headers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Every cell as text, in the columns that `headers` names, plus `file_id`, `position` and `line_no`.
+
+    A column is the first non-null of its header spellings that a file has, or null if it has none. Padding around
+    headers is ignored, bytes that are no UTF-8 become U+FFFD, and blank lines give no row. `file_id` is made of a file's
+    name and content, so it survives a move. `position` counts the records of a file from 1, and `line_no` those of all.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    has_line_breaks = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    cells = spark.read.csv(path, header=True, escape='"', encoding="UTF-8", multiLine=has_line_breaks)
-    present = {header.strip(_PADDING): F.col("`" + header.replace("`", "``") + "`") for header in cells.columns}
-    absent = F.lit(None).cast("string")
-    columns = [
-        F.coalesce(*[present[spelling] for spelling in spellings if spelling in present], absent).alias(name)
-        for name, spellings in headers.items()
-    ]
-    offset = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
-    return cells.select(*columns, F.concat_ws(" ", "_metadata.file_path", offset).alias("block"))
+    ship_library(spark)
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
+    lines = spark.read.text(path, lineSep="\n").select(*place, F.col("value").cast("binary").alias("line"))
+    summaries = lines.withColumn("digest", F.hash("line")).mapInArrow(_summarise, _SUMMARY).collect()
+
+    starts, listed, lines_before = {}, [], 0
+    for file, blocks in groupby(sorted(summaries), lambda summary: summary.file):
+        is_inside, records, digest = False, 0, 0
+        for block in blocks:
+            starts[file, block.block] = is_inside, records
+            is_inside, records = block.ends_inside[is_inside], records + block.records[is_inside]
+            digest += block.digest
+        listed.append((file, f"{posixpath.basename(file)}:{digest:x}", lines_before))
+        lines_before += records + is_inside - 1
+
+    pieces = materialise(lines.mapInArrow(partial(_cut, starts=spark.sparkContext.broadcast(starts)), _PIECES))
+    records = _assemble(pieces)
+    header_of = dict(records.where("position = 0").select("file", "text").collect())
+    layouts = sorted(set(header_of.values()))
+    described = [(*file, layouts.index(header_of[file[0]])) for file in listed]
+    known = literal_table(spark, described, "file string, file_id string, lines_before long, layout int")
+
+    readers = [(F.col("layout") == number, _cells(header, headers)) for number, header in enumerate(layouts or [""])]
+    cells = F.explode(first_match(readers)).alias("cells")
+    rows = records.where("position > 0 AND text <> ''").join(known, "file").select("*", cells)
+    columns = [F.col("cells")[number].alias(name) for number, name in enumerate(headers)]
+    return rows.select(*columns, "file_id", "position", (F.col("lines_before") + F.col("position")).alias("line_no"))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.RecordBatch]]:
+    """The batches, cut where one block ends and the next begins."""
+    for batch in batches:
+        ends = {end for name in ("file", "block") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        for start, stop in pairwise(sorted({0, *ends})):
+            yield (batch["file"][start].as_py(), batch["block"][start].as_py()), batch[start:stop]
+
+
+def _states(lines: pa.Array, starts_inside: Sequence[bool]) -> np.ndarray:
+    """For each given first state, whether each line starts inside a quoted cell, and last whether the next one does."""
+    reopened = pc.binary_replace_slice(lines, 0, 0, b'"')
+    outcomes = list(zip(*(pc.match_substring_regex(form, _ENDS_IN_CELL).to_pylist() for form in (lines, reopened))))
+    walks = (accumulate(outcomes, lambda state, ends: ends[state], initial=first) for first in starts_inside)
+    return np.array(list(map(list, walks)))
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (file, block), runs in groupby(_runs(batches), lambda run: run[0]):
+        digest, records, is_inside = 0, np.zeros(2, np.int64), [False, True]
+        for _, lines in runs:
+            states = _states(lines["line"], is_inside)
+            digest += pc.sum(lines["digest"]).as_py()
+            records, is_inside = records + (~states[:, 1:]).sum(axis=1), states[:, -1].tolist()
+        summary = {"file": file, "block": block, "digest": digest, "records": records, "ends_inside": is_inside}
+        yield pa.RecordBatch.from_pylist([summary])
+
+
+def _cut(batches: Iterator[pa.RecordBatch], starts: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The records of each batch. Its first and last may be mere pieces of one."""
+    for (file, block), runs in groupby(_runs(batches), lambda run: run[0]):
+        is_inside, position = starts.value[file, block]
+        for piece, (_, lines) in enumerate(runs):
+            (states,) = _states(lines["line"], [is_inside])
+            bounds = np.union1d(np.flatnonzero(~states), [0, len(lines)])
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["line"]), b"\n")
+            place = {"file": file, "block": block, "piece": piece}
+            columns = {name: pa.repeat(value, len(texts)) for name, value in place.items()}
+            columns |= {"position": position + np.arange(len(texts)), "text": texts}
+            yield pa.record_batch(columns | {"is_whole": ~(states[bounds[:-1]] | states[bounds[1:]])})
+            is_inside, position = bool(states[-1]), position + int((~states[1:]).sum())
+
+
+def _assemble(pieces: DataFrame) -> DataFrame:
+    """(`file`, `position`, `text`) of every record. Only those that were cut in pieces are shuffled."""
+    pieces = pieces.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "piece", "text")))["text"]
+    mended = pieces.where("NOT is_whole").groupBy("file", "position").agg(F.array_join(in_order, "\n"))
+    records = pieces.where("is_whole").select("file", "position", "text").union(mended)
+    return records.withColumn("text", F.rtrim("text", F.lit("\r")))
+
+
+def _cells(header: str, headers: Mapping[str, Sequence[str]]) -> Column:
+    """A list of one element: the wanted cells of a record under the given header line."""
+    names = [name.strip(_PADDING) for name in next(csv.reader([header]))] or [""]
+    parsed = F.from_csv("text", ", ".join(f"c{number} string" for number in range(len(names))), {"escape": '"'})
+
+    def wanted(record: Column) -> Column:
+        present = {name: record[f"c{number}"] for number, name in enumerate(names)}
+        choices = [[present[name] for name in spellings if name in present] for spellings in headers.values()]
+        return F.array(*[F.coalesce(*cells, F.lit(None)) for cells in choices]).cast("array<string>")
+
+    return F.transform(F.array(parsed), wanted)

@@ -43,6 +43,7 @@ class Feeds:
             "record_id",
             "feed",
             "subject",
+            "payload",
             "ingested_at",
             F.col("ingested_at").cast("date").alias("ingest_date"),
             # Behind a generator, the parsing is not copied into every later filter on a payload field.

@@ -1,5 +1,7 @@
+import csv
 import json
 import os
+import random
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -117,13 +119,64 @@ def test_a_large_register_file_is_split_and_keeps_its_line_numbers(spark, tmp_pa
     published = tmp_path / "register.csv"
     lines = [b'"CAF\xe9, ""%s""",%d' % (b"X" * 900, number) for number in range(1, 10_001)]
     published.write_bytes(b"\n".join([b"\xef\xbb\xbfCompanyName, CompanyNumber", *lines]))
-    assert read_csv(spark, str(published), {}).distinct().count() > 1
+    assert len(read_csv(spark, str(published), {}).inputFiles()) > 1
 
     register = companies.read_register_files(spark, {date(2026, 6, 1): str(published)})
     assert values(register, "line_no", "company_number") == [(number, str(number)) for number in range(1, 10_001)]
     assert register.select(F.hex(F.substring("company_name", 4, 1))).distinct().collect() == [("EFBFBD",)]
 
 
+def test_records_that_span_lines_and_blocks_are_read_whole_by_many_tasks(spark, tmp_path):
+    generator = random.Random(0)
+    pieces = ["a", "é", ",", '"', "\n", "\r\n", '","', "line\n" * 40]
+    rows = [tuple(f"<{''.join(generator.choices(pieces, k=3))}>" for _ in "xy") for _ in range(300)]
+    with open(tmp_path / "1.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("x", "y"), ("long\n" * 3000, '5" disk'), *rows])
+    (tmp_path / "2.csv").write_text('Y ,x\n5" disk,stray quote\n\nlast,"never\nclosed')
+
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    small_blocks.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    records = read_csv(small_blocks, str(tmp_path), {"x": ["x"], "y": ["y", "Y"]})
+    expected = [("long\n" * 3000, '5" disk'), *rows, ("stray quote", '5" disk'), ("never\nclosed", "last")]
+    assert [record[1:] for record in values(records, "line_no", "x", "y")] == expected
+    assert len(records.inputFiles()) > 10
+
+
+def test_parts_of_a_snapshot_are_all_stored_once_under_numbers_of_their_own(spark, landing, lake, tmp_path):
+    def part(name):
+        # The companies are made up for the test.
+        lines = [f"{name}{number},M1 1AA" for number in range(100)]
+        (tmp_path / f"{name}.csv").write_text("\n".join(["CompanyNumber,RegAddress.PostCode", *lines]))
+        return str(tmp_path / f"{name}.csv")
+
+    may, june = date(2026, 5, 1), date(2026, 6, 1)
+    jobs.company_bulk_ingest(spark, landing.dir, lake.root, csv_files={may: part("a"), june: part("a")})
+    stored = jobs.company_bulk_ingest(spark, landing.dir, lake.root, csv_files={may: part("b"), june: part("a")})
+    assert values(stored, "line_no") == list(range(1, 301))
+    assert manifest(lake, "companies", "breakdown", "licence") == ({"nw": 100, "total": 200}, "OGL v3.0")
+
+
+def test_the_aircraft_register_is_read_from_csv_under_any_headers(spark, landing, lake, tmp_path):
+    # The aircraft are made up for the test.
+    (tmp_path / "a.csv").write_text("Registration,Manufacturer,Year of Manufacture\nG-AAAA,Learjet,2000\nG-BBBB,Piper,")
+    (tmp_path / "b.csv").write_text("registration,Aircraft Type\nG-CCCC,HondaJet")
+    for _ in range(2):
+        jets = jobs.jet_register_ingest(spark, landing.dir, lake.root, csv_files={date(2026, 6, 1): f"{tmp_path}/*.csv"})
+    assert values(jets, "registration", "age_years") == [("G-AAAA", 26), ("G-CCCC", None)]
+
+
+def test_bronze_keeps_fields_that_nobody_declared_and_text_that_is_junk(spark, landing, lake):
+    postcode = {"postcode": "M1 1AA", "ccg": "new field"}
+    airport = {"ident": "A", "iso_country": "GB", "latitude_deg": "north", "home_link": "x"}
+    landing.add_feed("postcodes", postcode)
+    landing.add_feed("airports", airport)
+    run = Run(spark, landing.dir, lake.root)
+    stored = [json.loads(run.publish(source).first().payload) for source in (places.postcodes, places.airports)]
+    assert stored == [postcode, airport]
+    assert manifest(lake, "airports", "breakdown") == ({"airports": 1, "runways": 0, "frequencies": 0},)
+
+
 def test_a_designation_that_lands_later_on_the_day_still_enriches_its_site(spark, landing, lake):
     landing.add_feed("sites", {"name": "Moss & Mere"})
     jobs.landscape_ingest(spark, landing.dir, lake.root)
