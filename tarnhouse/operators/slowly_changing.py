@@ -1,7 +1,6 @@
 """Slowly changing dimensions: overwriting attributes (type 1) or keeping every version of them (type 2).
 
-Both merges take *states*, one row per key and load date. The stored rows remember in `last_loaded` which load last
-confirmed them, so a load that is applied twice or late does not undo a newer one.
+The stored rows remember which loads confirmed them, so a load that is applied twice or late does not undo a newer one.
 """
 
 from collections.abc import Sequence
@@ -47,31 +46,57 @@ def validity_periods(states: DataFrame, key: Sequence[str], tracked: Sequence[st
     )
 
 
-def merge_overwriting(stored: DataFrame | None, states: DataFrame, key: Sequence[str], load_date: str) -> DataFrame:
-    """Type 1: one row per key, replaced whole by its newest state. Keys that a load leaves out stay."""
-    incoming = states.withColumnRenamed(load_date, "last_loaded")
-    candidates = incoming.withColumn("_is_incoming", F.lit(True))
-    if stored is not None:
-        candidates = union_all([candidates, stored.select(incoming.columns)])
-    return latest(candidates, key, ["last_loaded", "_is_incoming"]).drop("_is_incoming")
+def merge_overwriting(
+    stored: DataFrame | None, rows: DataFrame, key: Sequence[str], order: Sequence[str], surrogate_key: str
+) -> DataFrame:
+    """Type 1: one row per key, replaced whole by its newest in `order`. The surrogate key of a new row is null."""
+    attributes = [name for name in rows.columns if name not in order]
+    incoming = rows.select(*attributes, F.struct(*order).alias("last_loaded"), F.lit(True).alias("_is_incoming"))
+    candidates = incoming if stored is None else union_all([incoming, stored.drop(surrogate_key)])
+    newest = latest(candidates, key, ["last_loaded", "_is_incoming"]).drop("_is_incoming")
+    if stored is None:
+        return newest.withColumn(surrogate_key, F.lit(None).cast("bigint"))
+    return newest.join(stored.select(*key, surrogate_key), list(key), "left")
+
 
+def merge_versions(
+    stored: DataFrame | None, rows: DataFrame, key: Sequence[str], order: Sequence[str], surrogate_key: str
+) -> DataFrame:
+    """Type 2: a change in any column closes the key's version and opens another. Absence from a load closes nothing.
 
-def merge_versions(stored: DataFrame | None, states: DataFrame, key: Sequence[str], load_date: str) -> DataFrame:
-    """Type 2: a change in any column closes the key's version and opens another. Absence from a load closes nothing."""
-    tracked = [name for name in states.columns if name not in (*key, load_date)]
+    `order` starts with the load date; a key's last row of a date is its state. Each version lists its `loads`, at most
+    one a day, so new rows merge exactly as if all had come at once. A version takes the surrogate key of the first
+    stored one that starts within it, also if a late load moves its start. That of a new version is null.
+    """
+    load_date = order[0]
+    tracked = [name for name in rows.columns if name not in (*key, *order)]
+    content, load = F.struct(*tracked).alias("content"), F.struct(*order).alias("load")
+    states = rows.select(*key, content, load, F.lit(None).cast("bigint").alias(surrogate_key))
     if stored is not None:
-        confirmed_on = F.explode(F.array("valid_from", "last_loaded")).alias(load_date)
-        known = stored.select(*key, *tracked, confirmed_on)
-        both = union_all([states.withColumn("_is_incoming", F.lit(True)), known])
-        states = latest(both, [*key, load_date], ["_is_incoming"]).drop("_is_incoming")
-    return validity_periods(states, key, tracked, load_date).drop("load_days")
+        confirmed = stored.select("*", F.explode("loads").alias("load"))
+        own_key = F.when(F.col("load")[load_date] == F.col("valid_from"), F.col(surrogate_key))
+        states = states.union(confirmed.select(*key, content, "load", own_key))
+    last = F.max(F.struct("load", "content")).alias("last")
+    days = states.groupBy(*key, F.col("load")[load_date].alias("day")).agg(last, F.max(surrogate_key).alias("kept_key"))
+
+    timeline = Window.partitionBy(*key).orderBy("day")
+    is_change = ~F.col("last.content").eqNullSafe(F.lag("last.content").over(timeline))
+    days = days.withColumn("start", F.when(is_change, F.col("day")))
+    versions = days.withColumn("valid_from", F.max("start").over(timeline)).groupBy(*key, "valid_from").agg(
+        F.first("last.content").alias("content"),
+        F.min_by("kept_key", F.when(F.col("kept_key").isNotNull(), F.col("day"))).alias(surrogate_key),
+        F.sort_array(F.collect_list("last.load")).alias("loads"),
+    )
+    next_start = F.lead("valid_from").over(Window.partitionBy(*key).orderBy("valid_from"))
+    ends = F.coalesce(next_start, date_literal(OPEN_END)).alias("valid_to"), next_start.isNull().alias("is_current")
+    return versions.select(*key, "content.*", "valid_from", *ends, "loads", surrogate_key)
 
 
-def with_stable_keys(rows: DataFrame, stored: DataFrame | None, identity: Sequence[str], name: str) -> DataFrame:
-    """Add the surrogate key `name`. Rows that are stored keep theirs; new rows count on from the highest."""
+def with_new_keys(rows: DataFrame, stored: DataFrame | None, identity: Sequence[str], name: str) -> DataFrame:
+    """Fill the surrogate key `name` where it is null, counting on from the highest stored one."""
     if stored is None:
-        return number_rows(rows, identity, name)
+        return number_rows(rows.drop(name), identity, name)
     highest = stored.agg(F.max(name)).first()[0] or 0
-    matched = materialise(rows.join(stored.select(*identity, name), list(identity), "left"))
-    new = number_rows(matched.where(F.col(name).isNull()).drop(name), identity, name, start=highest + 1)
-    return matched.where(F.col(name).isNotNull()).unionByName(new)
+    rows = materialise(rows)
+    new = number_rows(rows.where(F.col(name).isNull()).drop(name), identity, name, start=highest + 1)
+    return rows.where(F.col(name).isNotNull()).unionByName(new)

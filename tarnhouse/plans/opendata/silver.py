@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 
 from tarnhouse.plans.calendars import civil_calendar
 from tarnhouse.plans.model import Input, Setting, StoredModel, Transform
+from tarnhouse.plans.opendata.bronze import BronzeTable
 from tarnhouse.plans.opendata.ingest import aircraft, birds, companies, forecasts, landscapes, places
 from tarnhouse.plans.opendata.staging import STEPS
 from tarnhouse.plans.opendata.table_spec import TableSpec
 from tarnhouse.sources.feeds import LANDING, Feeds, text_struct
 from tarnhouse.sources.lake import Lake
+from tarnhouse.sources.raw import FEED_RECORDS, RawTable
 from tarnhouse.sources.tally import Tally
 from tarnhouse.specs import check_choice, load_spec
 
@@ -40,8 +42,21 @@ class SilverTable(StoredModel):
     def definition(self) -> str:
         return repr(self.spec)
 
-    def read(self, lake: Lake, tally: Tally | None = None) -> DataFrame:
-        return super().read(lake).drop("last_loaded")
+    @property
+    def summary(self) -> str:
+        return f"Silver {self.spec.table_type} table, keyed by {', '.join(self.spec.key)}."
+
+    @property
+    def appends_from(self) -> RawTable | BronzeTable | None:
+        source, *others = self.inputs
+        if not self.spec.merges or others:
+            return None
+        if isinstance(source, BronzeTable) and not source.combines_records:
+            return source
+        return FEED_RECORDS if isinstance(source, Feeds) else None
+
+    def decode(self, stored: DataFrame, tally: Tally | None = None) -> DataFrame:
+        return stored.drop("last_loaded", "loads") if self.spec.merges else stored
 
     def rows_to_store(self, inputs: list, lake: Lake, tally: Tally) -> DataFrame:
         table = self.table(lake)

@@ -11,8 +11,9 @@ from tarnhouse.operators.checks import Check
 from tarnhouse.operators.numbering import number_rows
 from tarnhouse.operators.ranking import earliest, latest, latest_values
 from tarnhouse.operators.rollups import AGGREGATIONS
-from tarnhouse.operators.slowly_changing import merge_overwriting, merge_versions, with_stable_keys
+from tarnhouse.operators.slowly_changing import merge_overwriting, merge_versions, with_new_keys
 from tarnhouse.sources.feeds import ARRIVAL
+from tarnhouse.sources.scratch import materialise
 from tarnhouse.specs import SpecError, check_choice, check_fields
 
 TABLE_TYPES = ("dim", "fact", "map")
@@ -145,11 +146,17 @@ class TableSpec:
 
     def build(self, prepared: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """The rows to store, from the table's input and, if it `merges`, from what is stored already."""
-        rows = self._apply_history(self.conform(prepared), stored)
-        if self.merges:
-            rows = with_stable_keys(rows, stored, self._numbered_by, self.surrogate_key)
-        elif self.surrogate_key:
-            rows = number_rows(rows, self._numbered_by, self.surrogate_key)
+        rows = self.conform(prepared)
+        if stored is not None:
+            # Only the keys that the new rows name are merged; all other rows are copied as they are.
+            rows = materialise(rows)
+            touched = materialise(rows.select(*self.key).distinct())
+            merged = self._apply_history(rows, stored.join(touched, self.key, "left_semi"))
+            merged = with_new_keys(merged, stored, self._numbered_by, self.surrogate_key)
+            return self._in_table_order(merged.unionByName(stored.join(touched, self.key, "left_anti")))
+        rows = self._apply_history(rows, None)
+        if self.surrogate_key:
+            rows = with_new_keys(rows, None, self._numbered_by, self.surrogate_key)
         return self._in_table_order(rows)
 
     def build_unstored(self, prepared: DataFrame) -> DataFrame:
@@ -178,9 +185,7 @@ class TableSpec:
         if self.history == "overwrite":
             return (latest_values if self.surrogate_key else latest)(rows, self.key, self.order)
         if self.merges:
-            load_date, *within_load = self.order
-            states = latest(rows, [*self.key, load_date], within_load) if within_load else rows
-            return _MERGES[self.history](stored, states.select(*self.columns, load_date), self.key, load_date)
+            return _MERGES[self.history](stored, rows, self.key, self.order, self.surrogate_key)
         return rows
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:

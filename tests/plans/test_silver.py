@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tarnhouse.plans.opendata import expected_sql
+from tarnhouse.plans.opendata.ingest import birds
 from tarnhouse.plans.opendata.jobs import gold
 from tarnhouse.plans.opendata.jobs import silver as jobs
 from tarnhouse.plans.opendata.reports.expected_sql import AIRPORT_DAILY_TRAFFIC
@@ -14,7 +15,7 @@ from tarnhouse.plans.run import Run
 from tarnhouse.sources.raw import COMPANY_REGISTER, WEATHER_RESPONSES
 from tarnhouse.specs import SpecError
 from tests.comparing import assert_matches_sql, values
-from tests.landing import Landing
+from tests.landing import Landing, damage
 
 SENSORS = """
 [dim.dim_sensor]
@@ -82,6 +83,23 @@ def test_a_late_load_adds_history_without_undoing_the_present(spark, lake, tmp_p
     ]
 
 
+def test_late_older_loads_leave_every_stored_key_in_place_and_only_they_are_read(spark, landing, lake):
+    def merged_after(*loads):
+        for day, name in loads:
+            landing.add_feed("bird_sightings", {"speciesCode": "rob", "comName": name}, day=day)
+        versions = jobs.dim_species_scd2(spark, landing.dir, lake.root)
+        return [(start.day, name, key) for start, name, key in values(versions, "valid_from", "common_name", "species_sk")]
+
+    assert merged_after((10, "A"), (15, "A"), (18, "A"), (25, "B")) == [(10, "A", 1), (25, "B", 2)]
+    # The bronze files that were merged already are damaged on purpose, so that reading them again would fail.
+    merged_files = birds.bird_sightings.read(lake).inputFiles()
+    for day, name in [(5, "A"), (12, "C"), (20, "B")]:
+        landing.add_feed("bird_sightings", {"speciesCode": "rob", "comName": name}, day=day)
+    Run(spark, landing.dir, lake.root).store(birds.bird_sightings)
+    damage(merged_files)
+    assert merged_after() == [(5, "A", 1), (12, "C", 3), (15, "A", 4), (20, "B", 2)]
+
+
 def test_habitats_are_overwritten_whole_but_never_by_older_loads_or_absence(spark, lake, tmp_path):
     loads = {
         10: [{"name": "Moss", "biome": "Bog"}, {"name": "Tarn", "biome": "Water"}],
@@ -119,7 +137,7 @@ def test_the_hour_that_summer_time_skips_is_an_hour_like_any_other(spark, landin
 
 def test_the_calendar_agrees_with_the_standard_library(spark, landing):
     days = Run(spark, landing.dir).rows(TABLES["dim_date"]).collect()
-    assert len(days) == 1095 and sum(day.is_bank_holiday for day in days) == 8
+    assert len(days) == 1095 and sum(day.is_bank_holiday for day in days) == 24
     for day in days:
         assert (day.week_of_year, day.day_of_week_num) == day.full_date.isocalendar()[1:]
         described = f"{day.date_key} {day.day_of_week} {day.month_name} {day.day_of_year:03d}"
