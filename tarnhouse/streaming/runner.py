@@ -1,18 +1,31 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tarnhouse.sources.lake import Lake
+from tarnhouse.sources.scratch import released_afterwards
 from tarnhouse.sources.tables import Table
 
 ApplyBatch = Callable[[DataFrame, int, Lake], None]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SETTING_LOCK = Lock()
+
+def with_state_partitions(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session to read a stateful stream in, so that its state is spread over the given number of partitions.
+
+    By default that is the session's number of shuffle partitions. The first run fixes it for good, so choose it for the
+    state that the stream will grow to. The caller's session is not changed.
+    """
+    if state_partitions is None:
+        return spark
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return own
 
 
 def catch_up(stream: DataFrame, lake: Lake, name: str, apply: ApplyBatch, mode: str = "append") -> None:
@@ -22,38 +35,21 @@ def catch_up(stream: DataFrame, lake: Lake, name: str, apply: ApplyBatch, mode:
     """
 
     def apply_in_batch_session(batch: DataFrame, batch_id: int) -> None:
-        apply(batch, batch_id, Lake(batch.sparkSession, lake.root))
-
-    writer = (
-        stream.writeStream.foreachBatch(apply_in_batch_session)
-        .outputMode(mode)
-        .option("checkpointLocation", f"{lake.root}/_progress/{name}")
-        .trigger(availableNow=True)
-    )
-    with nullcontext() if mode == "append" else _one_state_partition_per_core(lake.spark):
-        query = writer.start()
+        with released_afterwards():
+            apply(batch, batch_id, Lake(batch.sparkSession, lake.root))
+
+    run_until_caught_up(stream.writeStream.foreachBatch(apply_in_batch_session).outputMode(mode), lake, name)
+
+
+def run_until_caught_up(writer: DataStreamWriter, lake: Lake, name: str) -> None:
+    """Run a stream from where the last run of `name` left off, until it has written all that has landed."""
+    query = writer.option("checkpointLocation", f"{lake.root}/_progress/{name}").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """A stream takes its state partitions from the session as it starts, and commits files for each in every batch.
-
-    Adaptive execution cannot merge them, so the generous number that suits batch jobs would be all overhead.
-    """
-    with _SETTING_LOCK:
-        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
-
-
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the table was already written with this `batch_id` among its notes, before a stop."""
-    snapshot = table.snapshot()
-    return snapshot is not None and snapshot.notes.get("batch_id") == batch_id
+    return table.notes().get("batch_id") == batch_id

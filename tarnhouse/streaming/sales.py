@@ -1,86 +1,73 @@
 """Order versions as they land.
 
-A new version takes back what its order contributed before, which a streaming aggregation cannot do. Each batch
-therefore appends the versions that win to a log, along with what they replace, and then adds the difference to the
-totals. Neither the log nor unchanged orders are ever rewritten.
+The stream keeps each order's latest version in keyed state, along with the days on which any version placed it. A batch
+logs what each of its orders now contributes to each of those days, which is nothing for a day that it has left, and adds
+up those days again. Other orders are never looked up, and other days are never read.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.dates import OPEN_END, date_literal, is_one_of, months_of
 from tarnhouse.functions.parsing import parse_date
-from tarnhouse.operators.combining import union_all
 from tarnhouse.operators.ranking import latest
-from tarnhouse.operators.versioning import latest_versions, load_order, record_key
+from tarnhouse.operators.versioning import load_order, record_key, with_load_time
 from tarnhouse.plans.retail.models import net_revenue
 from tarnhouse.sources.lake import Lake
 from tarnhouse.sources.raw import ORDER_HISTORY
-from tarnhouse.sources.scratch import materialise
-from tarnhouse.sources.tables import Table
-from tarnhouse.streaming.runner import catch_up, has_batch
+from tarnhouse.sources.tally import Tally
+from tarnhouse.streaming.runner import catch_up, with_state_partitions
 
-ORDER_LOG = "odl/order_changes"
-DAILY_TOTALS = "adl/daily_sales_live"
+CONTRIBUTIONS = "odl/order_contributions"
+DAILY_TOTALS = "adl/daily_sales_totals"
 
-_TOTALS = """order_date date, brand string, order_count bigint, priced_orders bigint, daily_revenue decimal(22,2),
+_ORDER = record_key(ORDER_HISTORY)
+_TOTALS = """order_date date, brand string, order_count bigint, daily_revenue decimal(22,2),
     daily_net_revenue decimal(22,2)"""
 
 
 def stream_daily_sales(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep sales per day and brand current, each order counting once in its latest version, whenever that is read."""
     lake = Lake(spark, lake_dir)
-    catch_up(ORDER_HISTORY.read_stream(spark, source_dir, files_per_batch), lake, "daily_sales", apply_versions)
-    return lake.table(DAILY_TOTALS).read(_TOTALS).drop("priced_orders")
+    history = ORDER_HISTORY.read_stream(with_state_partitions(spark, state_partitions), source_dir, files_per_batch)
+    catch_up(_contributions(history), lake, "sales_by_order", _add_up_changed_days, "update")
+    return lake.table(DAILY_TOTALS).read(_TOTALS)
 
 
-def apply_versions(history: DataFrame, batch_id: int, lake: Lake) -> None:
-    """Log the orders that a batch changes and move the totals accordingly, each at most once per batch."""
-    log, totals = lake.table(ORDER_LOG), lake.table(DAILY_TOTALS)
-    if not has_batch(log, batch_id):
-        log.append(_changed_orders(history, log), batch_id=batch_id)
-    if not has_batch(totals, batch_id):
-        totals.replace(_moved_totals(totals.read(_TOTALS), log.read_last_append()), batch_id=batch_id)
+def _filed_under(order_date: Column | str) -> Column:
+    return F.coalesce(order_date, date_literal(OPEN_END))
 
 
-def _changed_orders(history: DataFrame, log: Table) -> DataFrame:
-    """The batch's versions that are newer than the logged ones, each with its `sale` and the one it `replaces`."""
-    sale = F.struct(parse_date("order_timestamp").alias("order_date"), "total_amount", net_revenue().alias("net"))
-    incoming = latest_versions(history, ORDER_HISTORY).select(
-        # As a struct, a null order id joins like any other.
-        F.struct(*record_key(ORDER_HISTORY)).alias("order"),
-        F.struct(*load_order(ORDER_HISTORY)).alias("version"),
-        sale.alias("sale"),
+def _contributions(history: DataFrame) -> DataFrame:
+    """Each order's `sale` on every `day` that it ever had, which is null but on the present one."""
+    versions = with_load_time(history).withColumn("day", _filed_under(parse_date("order_timestamp")))
+    sale = F.struct("day", "total_amount", net_revenue().alias("net"))
+    orders = versions.groupBy(*_ORDER).agg(
+        F.max_by(sale, F.struct(*load_order(ORDER_HISTORY))).alias("sale"), F.collect_set("day").alias("days")
     )
-    if not log.exists():
-        return incoming.withColumn("replaces", F.lit(None).cast(incoming.schema["sale"].dataType))
+    placed = orders.select(*_ORDER, "sale", F.explode("days").alias("day"))
+    present = F.when(F.col("day") == F.col("sale.day"), F.col("sale"))
+    return placed.withColumns({"sale": present, "month": F.trunc("day", "month")})
 
-    incoming = materialise(incoming)
-    logged = latest(log.read().join(incoming, "order", "left_semi"), ["order"], ["version"])
-    logged = logged.select("order", F.col("version").alias("logged_version"), F.col("sale").alias("replaces"))
-    is_newer = F.col("logged_version").isNull() | (F.col("version") > F.col("logged_version"))
-    return incoming.join(logged, "order", "left").where(is_newer).drop("logged_version")
 
+def _add_up_changed_days(contributions: DataFrame, batch_id: int, lake: Lake) -> None:
+    log, totals, tally = lake.table(CONTRIBUTIONS, "month", clustered=True), lake.table(DAILY_TOTALS), Tally()
+    by_day = tally.watch(contributions, days=F.collect_set("day")).hint("rebalance", "day")
+    log.append(by_day.sortWithinPartitions("month", "day").withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    days = tally.totals()["days"]
 
-def _moved_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    def contribution(sale: str, sign: int) -> DataFrame:
-        amount = F.col(sale)["total_amount"]
-        return changes.where(F.col(sale).isNotNull()).select(
-            F.col(sale)["order_date"].alias("order_date"),
-            "order.brand",
-            F.lit(sign).alias("order_count"),
-            (sign * amount.isNotNull().cast("int")).alias("priced_orders"),
-            (sign * amount).alias("daily_revenue"),
-            (sign * F.col(sale)["net"]).alias("daily_net_revenue"),
-        )
-
-    # A day whose priced orders have all been taken back has no revenue, rather than a revenue of 0.
-    priced_orders = F.sum("priced_orders")
-    revenues = [
-        F.when(priced_orders > 0, F.sum(name)).cast("decimal(22,2)").alias(name)
-        for name in ("daily_revenue", "daily_net_revenue")
-    ]
-    days = union_all([totals, contribution("sale", 1), contribution("replaces", -1)]).groupBy("order_date", "brand")
-    moved = days.agg(F.sum("order_count").alias("order_count"), priced_orders.alias("priced_orders"), *revenues)
-    return moved.where(F.col("order_count") > 0)
+    logged = log.read_dates(months_of(days)).where(is_one_of("day", days))
+    sales = latest(logged, [*_ORDER, "day"], ["batch_id"]).where("sale IS NOT NULL")
+    changed = sales.groupBy(F.nullif("day", date_literal(OPEN_END)).alias("order_date"), "brand").agg(
+        F.count("*").alias("order_count"),
+        F.sum("sale.total_amount").cast("decimal(22,2)").alias("daily_revenue"),
+        F.sum("sale.net").cast("decimal(22,2)").alias("daily_net_revenue"),
+    )
+    stored = totals.read(_TOTALS).withColumn("day", _filed_under("order_date"))
+    totals.replace(stored.where(~is_one_of("day", days)).drop("day").unionByName(changed))

@@ -1,19 +1,24 @@
 """Site visits as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.dates import is_one_of
 from tarnhouse.functions.parsing import or_zero
 from tarnhouse.sources.lake import Lake
 from tarnhouse.sources.raw import WEB_SESSIONS
+from tarnhouse.sources.scratch import materialise_with_dates
 from tarnhouse.sources.tally import Tally
-from tarnhouse.streaming.runner import catch_up
+from tarnhouse.streaming.runner import catch_up, has_batch
 
-WINDOW_TOTALS = "adl/session_windows"
+WINDOW_TOTALS = "adl/session_window_totals"
 
 WINDOW_HOURS, STEP_HOURS = 24, 6
 MAX_DELAY_DAYS = 4
 
+_WINDOWS = """brand string, window_start timestamp_ntz, window_end timestamp_ntz, month date, sessions bigint,
+    engaged_sessions bigint, transactions bigint, revenue decimal(22,2)"""
+
 
 def stream_session_windows(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
@@ -21,45 +26,39 @@ def stream_session_windows(
     """Keep each brand's visits and revenue over sliding 24 hours, in windows that start every 6 hours.
 
     Visits without a time, and those loaded more than 4 days after it, are left out; the manifest counts them since the
-    start of the stream. There is no watermark, which would let one visit with a wrong clock expire everyone's windows.
-    The price is four rows of state per brand and day.
+    start of the stream. There is no watermark, which would let one visit with a wrong clock expire everyone's windows,
+    and no state: a batch adds its totals to the stored windows, and rewrites only the months that it touches.
     """
     lake = Lake(spark, lake_dir)
-    steps = _step_totals(WEB_SESSIONS.read_stream(spark, source_dir, files_per_batch))
-    catch_up(steps, lake, "session_windows", _store_windows, "complete")
-    return lake.table(WINDOW_TOTALS).read(_window_totals(steps).schema)
+    catch_up(WEB_SESSIONS.read_stream(spark, source_dir, files_per_batch), lake, "session_window_totals", _add_visits)
+    return lake.table(WINDOW_TOTALS).read(_WINDOWS).drop("month")
 
 
-def _step_totals(visits: DataFrame) -> DataFrame:
-    """Totals per brand and step, so that a visit is added up once rather than for each of its windows."""
-    time = F.col("session_timestamp")
-    day = time.cast("date")
-    left_out = F.when(time.isNull(), "skipped").when(F.datediff("ingest_date", day) > MAX_DELAY_DAYS, "late")
-    step_start = day.cast("timestamp_ntz") + (F.hour(time) - F.hour(time) % STEP_HOURS).cast("interval hour")
-    return visits.groupBy("brand", left_out.alias("left_out"), F.when(left_out.isNull(), step_start).alias("step")).agg(
-        F.count("*").alias("sessions"),
-        F.count_if("is_engaged_session").alias("engaged_sessions"),
-        F.sum("transactions").alias("transactions"),
-        F.sum("revenue").alias("revenue"),
-    )
+def _add_visits(visits: DataFrame, batch_id: int, lake: Lake) -> None:
+    table, tally = lake.table(WINDOW_TOTALS, "month"), Tally()
+    if not has_batch(table, batch_id):
+        is_late = F.datediff("ingest_date", F.col("session_timestamp").cast("date")) > MAX_DELAY_DAYS
+        visits = tally.watch(visits, skipped_rows=F.count_if(is_late.isNull()), late_rows=F.count_if(is_late))
+        added, months = materialise_with_dates(_window_totals(visits.where(~is_late)), "month")
+        both = table.read(_WINDOWS).where(is_one_of("month", months)).unionByName(added)
+        summed = both.groupBy("brand", "window_start", "window_end", "month").agg(*_sums())
+        left_out = {name: table.notes().get(name, 0) + rows for name, rows in tally.totals().items()}
+        table.replace_partitions(summed, months, batch_id=batch_id, **left_out)
+    lake.write_manifest("session_windows", **table.notes())
 
 
-def _window_totals(steps: DataFrame) -> DataFrame:
-    totals = steps.groupBy("brand", F.window("step", f"{WINDOW_HOURS} hours", f"{STEP_HOURS} hours")).agg(
-        F.sum("sessions").alias("sessions"),
-        F.sum("engaged_sessions").alias("engaged_sessions"),
-        or_zero(F.sum("transactions")).alias("transactions"),
-        or_zero(F.sum("revenue")).cast("decimal(22,2)").alias("revenue"),
-    )
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return totals.select("brand", *bounds, "sessions", "engaged_sessions", "transactions", "revenue")
+def _window_totals(visits: DataFrame) -> DataFrame:
+    """Visits are totalled per step first, so that each is added up once rather than for each of its windows."""
+    time = F.col("session_timestamp")
+    hours = (F.hour(time) - F.hour(time) % STEP_HOURS).cast("interval hour")
+    counted = visits.withColumns({"sessions": F.lit(1), "engaged_sessions": F.col("is_engaged_session").cast("int")})
+    steps = counted.groupBy("brand", (time.cast("date").cast("timestamp_ntz") + hours).alias("step")).agg(*_sums())
+    windows = steps.groupBy("brand", F.window("step", f"{WINDOW_HOURS} hours", f"{STEP_HOURS} hours")).agg(*_sums())
+    start, end = F.col("window.start"), F.col("window.end")
+    bounds = {"window_start": start, "window_end": end, "month": F.trunc(start.cast("date"), "month")}
+    return windows.withColumns(bounds).drop("window")
 
 
-def _store_windows(steps: DataFrame, batch_id: int, lake: Lake) -> None:
-    left_out = {
-        f"{reason}_rows": or_zero(F.sum(F.when(F.col("left_out") == reason, F.col("sessions"))))
-        for reason in ("skipped", "late")
-    }
-    tally = Tally()
-    lake.table(WINDOW_TOTALS).replace(_window_totals(tally.watch(steps, **left_out)))
-    lake.write_manifest("session_windows", batch_id=batch_id, **tally.totals())
+def _sums() -> list[Column]:
+    counts = [or_zero(F.sum(name)).alias(name) for name in ("sessions", "engaged_sessions", "transactions")]
+    return [*counts, or_zero(F.sum("revenue")).cast("decimal(22,2)").alias("revenue")]

@@ -1,37 +1,59 @@
-"""Transfer events as they land."""
+"""Transfer events as they land.
+
+An event can arrive any time after its successors, so an invoice is judged from all its events. One stream files them in a
+log by their day of arrival. A second one follows that log and keeps, in keyed state, the days on which each invoice has
+events. A batch thus reads only the days of its own invoices, and rewrites only the alerts of those months.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tarnhouse.operators.combining import look_up
+from tarnhouse.functions.dates import is_one_of, months_of
 from tarnhouse.plans.audit.transfers import TRANSFERS, alerts, invoices_from, transfer_events
 from tarnhouse.sources.lake import Lake
 from tarnhouse.sources.raw import FEED_RECORDS
-from tarnhouse.streaming.runner import catch_up, has_batch
+from tarnhouse.sources.scratch import materialise
+from tarnhouse.streaming.runner import catch_up, run_until_caught_up, with_state_partitions
 
-EVENT_LOG = "audit/transfer_events"
-STANDING_ALERTS = "audit/transfer_alerts"
+EVENT_LOG = "audit/transfer_event_log"
+STANDING_ALERTS = "audit/standing_transfer_alerts"
 
-_ALERT = "invoice_id string, session string, attempts int, max_retry int, reason string, alerted_at timestamp_ntz"
+_ALERT = """invoice_id string, session string, attempts int, max_retry int, reason string, alerted_at timestamp_ntz,
+    month date"""
 
 
 def stream_transfer_alerts(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Keep one alert for each invoice that has used up its retries, and withdraw it if the invoice moves on.
-
-    An event can arrive any time after its successors, so an invoice's state is all its events, kept in a log. Each
-    batch folds only the invoices that it touches, with the same rules as the ledger.
-    """
+    """Keep one alert for each invoice that has used up its retries, and withdraw it if the invoice moves on."""
     lake = Lake(spark, lake_dir)
+    log = f"{lake.root}/{EVENT_LOG}"
     events = transfer_events(TRANSFERS.readable(FEED_RECORDS.read_stream(spark, source_dir, files_per_batch)))
-    catch_up(events, lake, "transfer_alerts", _revise_alerts)
-    return lake.table(STANDING_ALERTS).read(_ALERT)
-
-
-def _revise_alerts(events: DataFrame, batch_id: int, lake: Lake) -> None:
-    log, standing = lake.table(EVENT_LOG), lake.table(STANDING_ALERTS)
-    if not has_batch(log, batch_id):
-        log.append(events, batch_id=batch_id)
-    touched = log.read_last_append().select("invoice_id").distinct()
-    revised = alerts(invoices_from(look_up(log.read(), touched, "invoice_id", "left_semi")))
-    standing.replace(standing.read(_ALERT).join(touched, "invoice_id", "left_anti").unionByName(revised))
+    events = events.withColumn("day", F.col("ingested_at").cast("date")).withColumn("month", F.trunc("day", "month"))
+    to_log = events.writeStream.format("parquet").partitionBy("month").option("path", log)
+    run_until_caught_up(to_log, lake, "transfer_event_log")
+
+    logged = with_state_partitions(spark, state_partitions).readStream.schema(events.schema).parquet(log)
+    invoices = logged.groupBy("invoice_id").agg(F.collect_set("day").alias("days"), F.max("month").alias("month"))
+    catch_up(invoices, lake, "alerts_by_invoice", partial(_revise_alerts, log_schema=events.schema), "update")
+    return lake.table(STANDING_ALERTS).read(_ALERT).drop("month")
+
+
+def _revise_alerts(touched: DataFrame, _batch_id: int, lake: Lake, log_schema: StructType) -> None:
+    touched = materialise(touched)
+    days = [row[0] for row in touched.select(F.explode("days")).distinct().collect()]
+    in_months = is_one_of("month", months_of(days))
+    log = lake.spark.read.schema(log_schema).parquet(f"{lake.root}/{EVENT_LOG}")
+    events = log.where(in_months & is_one_of("day", days)).join(touched, "invoice_id", "left_semi")
+    revised = alerts(invoices_from(events)).join(touched.drop("days"), "invoice_id")
+
+    standing = lake.table(STANDING_ALERTS, "month")
+    untouched = standing.read(_ALERT).where(in_months).join(touched, "invoice_id", "left_anti")
+    standing.replace_partitions(untouched.unionByName(revised), months_of(days))

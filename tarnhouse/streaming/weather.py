@@ -9,15 +9,14 @@ from tarnhouse.plans.opendata.silver import TABLES
 from tarnhouse.plans.opendata.staging import timed_hours
 from tarnhouse.sources.lake import Lake
 from tarnhouse.sources.raw import WEATHER_RESPONSES
+from tarnhouse.sources.scratch import materialise_with_dates
 from tarnhouse.streaming.runner import catch_up
 
 FACT = TABLES["fact_weather_observation"].spec
 
 LIVE_FACT = "odl/fact/fact_weather_observation_live"
-DAILY_WINDOWS = "adl/weather_daily_windows"
-
-# A response covers three past days and the present one, so no later call revises an older hour.
-REVISION_PERIOD = "4 days"
+READINGS = "odl/weather_readings"
+DAILY_OUTLOOK = "adl/weather_daily_outlook"
 
 
 def _hours(responses: DataFrame) -> DataFrame:
@@ -46,36 +45,31 @@ def stream_weather_fact_upsert(
 def stream_weather_daily_windows(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep a provisional daily outlook per station over all distinct readings, in bounded state.
+    """Keep a provisional daily outlook per station over all distinct readings, in whatever order they land.
 
     A reading that is sent again counts once and a revised one counts as another, so the outlook shows the range that
-    forecasts have spanned. A reading is dropped if earlier batches have moved on by more than the revision period,
-    or if it is dated before 1970, where the watermark starts.
+    forecasts have spanned. The stream has no state and no watermark, and drops nothing: readings are stored by date,
+    and a batch adds up again just the dates that it has readings of.
     """
+    lake = Lake(spark, lake_dir)
+    hours = _hours(WEATHER_RESPONSES.read_stream(spark, source_dir, files_per_batch))
+    readings = hours.select(*FACT.key, "observation_date", "temperature_2m_c", "precipitation_mm", "wind_gusts_10m_ms")
+    catch_up(readings, lake, "weather_daily_outlook", _revise_outlook)
+    return lake.table(DAILY_OUTLOOK).read(_daily_outlook(readings).schema)
 
-    def apply(changed_days: DataFrame, batch_id: int, lake: Lake) -> None:
-        table = lake.table(DAILY_WINDOWS, "observation_date")
-        stamped = changed_days.withColumn("batch_id", F.lit(batch_id))
-        upsert(table, stamped, ["station_point_id", "observation_date"], ["batch_id"])
 
-    lake = Lake(spark, lake_dir)
-    days = _daily_outlook(_hours(WEATHER_RESPONSES.read_stream(spark, source_dir, files_per_batch)))
-    catch_up(days, lake, "weather_daily_windows", apply, "update")
-    return lake.table(DAILY_WINDOWS).read(days.schema).select(days.columns)
-
-
-def _daily_outlook(hours: DataFrame) -> DataFrame:
-    reading = [*FACT.key, "temperature_2m_c", "precipitation_mm", "wind_gusts_10m_ms"]
-    # A watermark needs an instant. Counting seconds from the epoch gives one without consulting any time zone.
-    seconds = F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), "observation_timestamp")
-    timed = hours.select(*reading, F.timestamp_seconds(seconds).alias("instant"))
-    readings = timed.withWatermark("instant", REVISION_PERIOD).dropDuplicatesWithinWatermark(reading)
-    days = readings.groupBy("station_point_id", F.window("instant", "1 day").alias("observation_date")).agg(
+def _revise_outlook(readings: DataFrame, _batch_id: int, lake: Lake) -> None:
+    stored, outlook = lake.table(READINGS, "observation_date"), lake.table(DAILY_OUTLOOK, "observation_date")
+    readings, dates = materialise_with_dates(readings.distinct(), "observation_date")
+    stored.append(readings.subtract(stored.read_dates(dates)) if stored.exists() else readings)
+    outlook.replace_partitions(_daily_outlook(stored.read_dates(dates)), dates)
+
+
+def _daily_outlook(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("station_point_id", "observation_date").agg(
         F.count("*").alias("readings"),
         F.min("temperature_2m_c").alias("min_temperature_c"),
         F.max("temperature_2m_c").alias("max_temperature_c"),
         F.max("precipitation_mm").alias("max_hourly_precipitation_mm"),
         F.max("wind_gusts_10m_ms").alias("max_gust_ms"),
     )
-    epoch_day = (F.unix_seconds("observation_date.start") / 86_400).cast("int")
-    return days.withColumn("observation_date", F.date_from_unix_date(epoch_day))

@@ -10,10 +10,12 @@ from tarnhouse.sources.raw import FEED_RECORDS, ORDER_HISTORY, WEATHER_RESPONSES
 from tarnhouse.sources.tables import Table
 from tarnhouse.streaming import expected_sql, flights, sales, sessions, transfers, weather
 from tests.comparing import assert_matches_sql, values
+from tests.landing import damage
 
 # Each stream with the table it reads and the columns whose values do not depend on the order of reading.
 STREAMS = {
     weather.stream_weather_fact_upsert: (WEATHER_RESPONSES, ["*"]),
+    weather.stream_weather_daily_windows: (WEATHER_RESPONSES, ["*"]),
     flights.stream_flight_dedup: (FEED_RECORDS, ["icao24", "snapshot_timestamp"]),
     sessions.stream_session_windows: (WEB_SESSIONS, ["*"]),
     sales.stream_daily_sales: (ORDER_HISTORY, ["*"]),
@@ -67,7 +69,7 @@ def test_a_shuffled_stream_that_is_stopped_mid_batch_loses_and_doubles_nothing(
     assert_matches_sql(result.select(*columns), sql, small_tables)
 
 
-@pytest.mark.parametrize("job", [*STREAMS, weather.stream_weather_daily_windows], ids=name_of)
+@pytest.mark.parametrize("job", STREAMS, ids=name_of)
 def test_a_stream_without_files_is_empty(spark, landing, job):
     assert job(spark, landing.dir).isEmpty()
 
@@ -82,16 +84,17 @@ def test_dates_without_newer_weather_keep_their_files(spark, landing, lake):
     assert "2026-06-08" in kept and values(fact, "response_id") == [10, 11]
 
 
-def test_the_daily_outlook_counts_revisions_but_not_repeats_or_stale_readings(spark, landing):
+def test_the_daily_outlook_counts_revisions_however_late_but_not_repeats(spark, landing):
     add_response(landing, 1, "2026-06-01T23:00")
     add_response(landing, 2, "2026-06-01T23:00")
     add_response(landing, 3, "2026-06-01T23:00", temperature=5.0)
     add_response(landing, 20, "2026-06-20T00:00")
     add_response(landing, 21, "2026-06-20T00:00")
-    add_response(landing, 22, "2026-06-01T23:00", temperature=99.0)
+    add_response(landing, 22, "2026-06-01T23:00", "1969-12-31T00:00", temperature=99.0)
     days = weather.stream_weather_daily_windows(spark, landing.dir, files_per_batch=1)
     assert values(days, "observation_date", "readings", "max_temperature_c") == [
-        (date(2026, 6, 1), 2, 5.0),
+        (date(1969, 12, 31), 1, 99.0),
+        (date(2026, 6, 1), 3, 99.0),
         (date(2026, 6, 20), 1, 1.0),
     ]
 
@@ -142,3 +145,35 @@ def test_an_alert_is_raised_by_a_late_first_event_and_withdrawn_by_a_later_one(s
     assert alerts_after(2, "FAILED") == 0
     assert alerts_after(1, "INVOICED", max_retry=1) == 1
     assert alerts_after(3, "COMPLETED") == 0
+
+
+def test_a_small_batch_of_orders_reads_no_other_months_and_keeps_its_own_partitions(spark, landing, lake, tmp_path):
+    landing.add_history(ORDER_HISTORY, {"order_id": "1", "order_timestamp": "2026-01-05"})
+    sales.stream_daily_sales(spark, landing.dir, lake.root, state_partitions=3)
+    damage(lake.table(sales.CONTRIBUTIONS).read().inputFiles())
+    landing.add_history(ORDER_HISTORY, {"order_id": "2", "order_timestamp": "2026-06-05"})
+    assert values(sales.stream_daily_sales(spark, landing.dir, lake.root), "order_count") == [1, 1]
+    assert len(list(tmp_path.rglob("state/0/[0-9]"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_a_small_batch_of_events_neither_reads_nor_rewrites_other_months(spark, landing, lake, tmp_path):
+    def alerts_after_failure_in(month):
+        failure = f'{{"invoice_id": "{month}", "seq": 1, "status": "FAILED", "max_retry": 1}}'
+        record = {"record_id": month, "payload": failure, "ingested_at": datetime(2026, month, 1)}
+        landing.add(FEED_RECORDS, record, feed="transfers")
+        return transfers.stream_transfer_alerts(spark, landing.dir, lake.root)
+
+    of_january = set(alerts_after_failure_in(1).inputFiles())
+    damage(tmp_path.rglob("transfer_event_log/month=*/*.parquet"))
+    standing = alerts_after_failure_in(6)
+    assert values(standing, "invoice_id") == ["1", "6"] and of_january < set(standing.inputFiles())
+
+
+def test_a_small_batch_of_visits_rewrites_no_other_months(spark, landing, lake):
+    def files_after_visit_in(month):
+        visit = {"session_timestamp": datetime(2026, month, 9), "ingest_date": date(2026, month, 9)}
+        landing.add(WEB_SESSIONS, visit, brand="Acme")
+        return set(sessions.stream_session_windows(spark, landing.dir, lake.root).inputFiles())
+
+    assert set() < files_after_visit_in(1) < files_after_visit_in(6)
