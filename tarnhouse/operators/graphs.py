@@ -8,35 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.combining import look_up
-from tarnhouse.sources.scratch import materialise
+from tarnhouse.sources.scratch import materialise, release
 from tarnhouse.sources.shipping import ship_library
-from tarnhouse.sources.tally import Tally
 
 # How many links one task holds in memory: about 10 MB if nodes are named by hashes.
 LINKS_PER_TASK = 50_000
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """(`source`, `target`, `hops`) for every pair joined by directed edges. A node on a cycle reaches itself.
-
-    Each pass doubles the distance covered. A shortest path longer than the distance so far starts with one of exactly
-    that length, so only those are extended, and the search ends when there are none.
-    """
-    paths = edges.select("source", "target").distinct().withColumn("hops", F.lit(1))
-    covered = 1
-    while True:
-        is_longest = F.col("hops") == covered
-        tally = Tally()
-        paths = materialise(tally.watch(paths, extensible=F.count_if(is_longest)))
-        if not tally.totals()["extensible"]:
-            return paths
-        heads = paths.where(is_longest).select("source", F.col("target").alias("via"))
-        tails = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + covered).alias("hops"))
-        longer = heads.join(tails, "via").drop("via")
-        paths = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        covered *= 2
-
-
 def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """(`node`, `root`) for every node that edges (`source`, `target`) join to a smaller one; `root` is the smallest.
 
@@ -49,6 +27,7 @@ def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK)
     links = materialise(edges.where("source <> target").select(*ends).distinct())
     set_aside, tasks = [], 0
     while tasks != 1:
+        outdated = links
         if links.count() >= links_per_task:
             marked = materialise(_mark_leaves(links))
             set_aside.append(marked.where("is_leaf").drop("is_leaf"))
@@ -56,10 +35,12 @@ def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK)
         tasks = links.count() // links_per_task + 1
         shortened = _small_star(_large_star(links)) if tasks > 1 else links
         links = materialise(_collapse_within_tasks(shortened.repartition(tasks, "node", "root")).distinct())
+        release(outdated)
 
     for leaves in reversed(set_aside):
         resolved = leaves.join(links.toDF("root", "final_root"), "root", "left")
-        links = materialise(links.union(resolved.select("node", F.coalesce("final_root", "root"))))
+        outdated, links = links, materialise(links.union(resolved.select("node", F.coalesce("final_root", "root"))))
+        release(outdated)
     return links
 
 

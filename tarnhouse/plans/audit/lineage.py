@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.parsing import is_filled, or_false, or_zero
-from tarnhouse.operators.graphs import shortest_paths
+from tarnhouse.operators.numbering import number_rows
 from tarnhouse.operators.ranking import latest
+from tarnhouse.operators.reach import summarise_ancestors
 from tarnhouse.plans.model import view
 from tarnhouse.sources.feeds import ARRIVAL, Feeds
 from tarnhouse.sources.scratch import materialise
@@ -15,25 +16,20 @@ from tarnhouse.sources.scratch import materialise
 def model_lineage(records: DataFrame) -> DataFrame:
     """Each registered model with how many others it depends on and feeds, at any depth. Unknown names lead nowhere."""
     entries = records.select(*ARRIVAL, "model_specs.*").where(is_filled("name"))
-    models = materialise(latest(entries, ["name"], ARRIVAL).drop(*ARRIVAL).withColumnRenamed("name", "model"))
-    targets = models.select(F.col("model").alias("target"), F.col("contains_pii").alias("target_has_pii"))
-    named = models.select(F.col("model").alias("source"), F.explode("depends_on").alias("target"))
-    paths = shortest_paths(named.join(targets, "target", "left_semi"))
+    # Models with personal data are numbered first, so a model inherits some if its lowest ancestor is one of them.
+    models = number_rows(latest(entries, ["name"], ARRIVAL), [F.desc("contains_pii"), "name"], "node", start=0)
+    total, personal = models.agg(F.count("*"), F.count_if("contains_pii")).first()
 
-    is_other = F.col("source") != F.col("target")
-    upstream = paths.join(targets, "target").groupBy(F.col("source").alias("model")).agg(
-        F.count_if(is_other).alias("upstream_count"),
-        F.max(F.when(is_other, F.col("hops"))).alias("max_hops"),
-        F.bool_or(~is_other).alias("in_cycle"),
-        F.bool_or("target_has_pii").alias("inherits_pii"),
-    )
-    downstream = paths.groupBy(F.col("target").alias("model")).agg(F.count_if(is_other).alias("downstream_count"))
-    return models.join(upstream, "model", "left").join(downstream, "model", "left").select(
-        "model",
+    wanted = models.select(F.col("node").alias("target"), F.explode("depends_on").alias("name"))
+    feeds = materialise(wanted.join(models, "name").select(F.col("node").alias("source"), "target"))
+    upstream = summarise_ancestors(feeds, total)
+    downstream = summarise_ancestors(feeds.toDF("target", "source"), total).selectExpr("node", "ancestors AS fed")
+    return models.join(upstream, "node", "left").join(downstream, "node", "left").select(
+        F.col("name").alias("model"),
         "layer",
-        or_zero("upstream_count").alias("upstream_count"),
-        or_zero("downstream_count").alias("downstream_count"),
+        or_zero("ancestors").alias("upstream_count"),
+        or_zero("fed").alias("downstream_count"),
         or_zero("max_hops").alias("max_hops"),
         or_false("in_cycle").alias("in_cycle"),
-        or_false(F.col("contains_pii") | F.col("inherits_pii")).alias("carries_pii"),
+        (F.least("node", "lowest_ancestor") < personal).alias("carries_pii"),
     )

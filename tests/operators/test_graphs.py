@@ -4,7 +4,8 @@ from itertools import pairwise
 
 import pytest
 
-from tarnhouse.operators.graphs import LINKS_PER_TASK, connected_components, shortest_paths
+from tarnhouse.operators.graphs import LINKS_PER_TASK, connected_components
+from tarnhouse.operators.reach import BROADCAST_SIZE, summarise_ancestors
 from tarnhouse.sources.literals import literal_table
 from tests.comparing import values
 
@@ -31,10 +32,33 @@ def awkward_graph():
     return [*pairwise(chain), *hub, *tangle, ("x", "y"), ("y", "x"), ("x", "y"), ("self", "self")]
 
 
-def test_shortest_paths_equal_a_breadth_first_search(spark):
-    edges = awkward_graph()
-    paths = shortest_paths(literal_table(spark, edges, EDGES))
-    assert values(paths, "source", "target", "hops") == sorted(breadth_first(edges))
+def assert_ancestors_equal_a_search(spark, edges, nodes, broadcast_size):
+    paths_to = defaultdict(dict)
+    for source, target, hops in breadth_first(edges):
+        paths_to[target][source] = hops
+    expected = []
+    for node, paths in sorted(paths_to.items()):
+        others = [hops for source, hops in paths.items() if source != node]
+        expected.append((node, len(others), max(others, default=0), node in paths, min(paths)))
+    summary = summarise_ancestors(literal_table(spark, edges, "source long, target long"), nodes, broadcast_size)
+    assert sorted(summary.collect()) == expected
+
+
+def test_ancestors_in_chains_hubs_and_cycles_equal_a_breadth_first_search(spark):
+    numbers = {name: number for number, name in enumerate(sorted({name for edge in awkward_graph() for name in edge}))}
+    edges = [(numbers[source], numbers[target]) for source, target in awkward_graph()]
+    assert_ancestors_equal_a_search(spark, edges, len(numbers), BROADCAST_SIZE)
+
+
+def test_a_graph_too_large_to_broadcast_has_the_same_ancestors(spark):
+    generator = random.Random(1)
+    layered = [(node, node // 50 * 50 + 50 + generator.randrange(50)) for node in range(150) for _ in range(2)]
+    assert_ancestors_equal_a_search(spark, [*layered, (63, 63), (200, 255), (255, 200)], 256, broadcast_size=0)
+
+
+def test_a_long_ring_is_followed_all_the_way_round(spark):
+    ring = spark.range(1500).selectExpr("id AS source", "(id + 1) % 1500 AS target")
+    assert summarise_ancestors(ring, 1500).drop("node").distinct().collect() == [(1499, 1499, True, 0)]
 
 
 @pytest.mark.parametrize("links_per_task", [20, LINKS_PER_TASK])
@@ -50,5 +74,6 @@ def test_components_equal_a_search_however_many_tasks_share_them(spark, links_pe
 
 def test_no_edges_give_no_rows(spark):
     nothing = literal_table(spark, [], EDGES)
-    assert shortest_paths(nothing).isEmpty()
+    assert_ancestors_equal_a_search(spark, [], 0, BROADCAST_SIZE)
+    assert_ancestors_equal_a_search(spark, [], 3, BROADCAST_SIZE)
     assert connected_components(nothing).isEmpty()
