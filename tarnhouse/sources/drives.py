@@ -1,18 +1,26 @@
 """Files as rows of `volume`, `object_key`, `content` and `modified_at`, from real folders or from their inventory."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+import posixpath
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
+from pathlib import Path
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.sources import files
+from tarnhouse.functions.rules import matches_any_glob
 from tarnhouse.sources.literals import literal_table
+from tarnhouse.sources.scratch import materialise
+from tarnhouse.sources.shipping import ship_library
 
 # The volume of the inventory that is the object store; all others are drives.
 STORE_VOLUME = "store"
 
-_SCHEMA = "volume string, object_key string, content binary, modified_at timestamp_ntz"
+_NAME = {"volume": pa.string(), "object_key": pa.string()}
+_LISTED = pa.schema(_NAME | {"root": pa.string(), "modified_at": pa.timestamp("us")})
+_READ = pa.schema(_NAME | {"content": pa.binary(), "modified_at": pa.timestamp("us")})
 
 
 def inventoried_files(stored_files: DataFrame) -> DataFrame:
@@ -22,24 +30,36 @@ def inventoried_files(stored_files: DataFrame) -> DataFrame:
 
 
 def scan_drives(spark: SparkSession, drives: Mapping[str, str], patterns: Sequence[str]) -> DataFrame:
-    """The files that match glob patterns under the folder of each named drive.
+    """The files that match patterns such as 'receipts/*.md' under the folder of each named drive.
 
-    Like every file source of Spark, it passes over files with content whose name starts with '.' or '_'.
+    A folder is one that all executors have mounted, or a URI that PyArrow opens. Executors both list and read the files,
+    since Spark's file sources would pass over empty ones and those whose names start with '.' or '_'.
     """
-    scans = [literal_table(spark, [], _SCHEMA)]
-    for volume, folder in drives.items():
-        root = files.qualified(spark, folder)
-        if globs := [f"{root}/{pattern}" for pattern in patterns if files.last_match(spark, f"{root}/{pattern}")]:
-            key, modified_at = F.substr("path", F.lit(len(root) + 2)), F.col("modificationTime").cast("timestamp_ntz")
-            scans.append(_read_files(spark, globs).select(F.lit(volume), key, "content", modified_at))
-    return reduce(DataFrame.union, scans)
-
-
-def _read_files(spark: SparkSession, globs: list[str]) -> DataFrame:
-    """Spark gives no row for an empty file, so those are added from the listing."""
-    with_content = spark.read.format("binaryFile").load(globs).where("length > 0")
-    listed = [file for pattern in globs for file in files.empty_files(spark, pattern)]
-    empty = literal_table(spark, listed, "path string, millis bigint")
-    return with_content.select("path", "modificationTime", "content").union(
-        empty.select("path", F.timestamp_millis("millis"), F.lit(b""))
-    )
+    roots = {volume: root if "://" in root else str(Path(root).absolute()) for volume, root in drives.items()}
+    places = {(volume, root, posixpath.dirname(pattern)) for volume, root in roots.items() for pattern in patterns}
+    folders = literal_table(spark, sorted(places), "volume string, root string, folder string")
+    ship_library(spark)
+    listed = folders.mapInArrow(_list, "volume string, object_key string, root string, modified_at timestamp_ntz")
+    wanted = materialise(listed.where(matches_any_glob("object_key", patterns)))
+    spread = wanted.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "volume", "object_key")
+    return spread.mapInArrow(_read, "volume string, object_key string, content binary, modified_at timestamp_ntz")
+
+
+def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for place in (row for batch in batches for row in batch.to_pylist()):
+        system, root = fs.FileSystem.from_uri(place["root"])
+        entries = system.get_file_info(fs.FileSelector(posixpath.join(root, place["folder"]), allow_not_found=True))
+        found = [
+            place | {"object_key": posixpath.join(place["folder"], entry.base_name), "modified_at": entry.mtime}
+            for entry in entries
+            if entry.is_file
+        ]
+        yield pa.RecordBatch.from_pylist(found, _LISTED)
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    connect = cache(fs.FileSystem.from_uri)
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        system, root = connect(file["root"])
+        with system.open_input_file(posixpath.join(root, file["object_key"])) as stream:
+            yield pa.RecordBatch.from_pylist([file | {"content": stream.read()}], _READ)
