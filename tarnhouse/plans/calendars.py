@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import date_key, day_of_week, fiscal_year_label, iso_week_label, season
+from tarnhouse.functions.dates import date_key, day_of_week, easter_sunday, fiscal_year_label, iso_week_label, season
 from tarnhouse.plans.model import Setting, view
 from tarnhouse.plans.warehouse.storage import conformed
 from tarnhouse.sources.literals import date_spine
@@ -16,24 +16,41 @@ CIVIL_YEARS = (date(2025, 1, 1), date(2027, 12, 31))
 # The months in which retail does most of its trade.
 PEAK_MONTHS = (11, 12, 1)
 
-# The bank holidays of England and Wales. Only those of 2026 are listed.
-BANK_HOLIDAYS = (
-    "2026-01-01",
-    "2026-04-03",
-    "2026-04-06",
-    "2026-05-04",
-    "2026-05-25",
-    "2026-08-31",
-    "2026-12-25",
-    "2026-12-28",
+# Holidays since 2000 that were proclaimed for an occasion, and the usual days that gave way to some of them.
+PROCLAIMED_HOLIDAYS = (
+    *("2002-06-03", "2002-06-04", "2011-04-29", "2012-06-04", "2012-06-05"),
+    *("2020-05-08", "2022-06-02", "2022-06-03", "2022-09-19", "2023-05-08"),
 )
+CANCELLED_HOLIDAYS = ("2002-05-27", "2012-05-28", "2020-05-04", "2022-05-30")
+
+
+def is_weekend(day: Column | str) -> Column:
+    """Whether the day is a Saturday or a Sunday."""
+    return F.weekday(day) >= 5
+
+
+def is_peak_season(day: Column | str) -> Column:
+    """Whether the day lies in one of the peak months."""
+    return F.month(day).isin(*PEAK_MONTHS)
+
+
+def is_bank_holiday(day: Column) -> Column:
+    """Whether banks close on this weekday in England and Wales. A holiday on a weekend moves to the next free day."""
+    month_day, weekday = F.month(day) * 100 + F.dayofmonth(day), F.weekday(day)
+    fixed = ~is_weekend(day) & month_day.isin(101, 1225, 1226)
+    moved = (weekday == 0) & month_day.isin(102, 103) | (weekday <= 1) & month_day.isin(1227, 1228)
+    # The first and last Monday of May, and the last of August.
+    mondays = (weekday == 0) & (month_day.between(501, 507) | month_day.between(525, 531) | month_day.between(825, 831))
+    at_easter = F.datediff(day, easter_sunday(F.year(day))).isin(-2, 1)
+    text = day.cast("string")
+    return (fixed | moved | mondays | at_easter | text.isin(*PROCLAIMED_HOLIDAYS)) & ~text.isin(*CANCELLED_HOLIDAYS)
 
 
 @conformed(Setting.SESSION)
-def dim_time(spark: SparkSession) -> DataFrame:
+def dim_time(spark: SparkSession, period: tuple[date, date] = TRADING_YEARS) -> DataFrame:
     """One row per trading day. Its weekdays count from 0 on Sunday, like those of the facts."""
     day = F.col("date_day")
-    return date_spine(spark, *TRADING_YEARS, "date_day").withColumns(
+    return date_spine(spark, *period, "date_day").withColumns(
         {
             "day_of_week": day_of_week(day),
             "day_name": F.date_format(day, "EEEE"),
@@ -43,17 +60,17 @@ def dim_time(spark: SparkSession) -> DataFrame:
             "quarter": F.quarter(day),
             "year": F.year(day),
             "iso_week": iso_week_label(day),
-            "is_weekend": F.weekday(day) >= 5,
-            "is_peak_season": F.month(day).isin(*PEAK_MONTHS),
+            "is_weekend": is_weekend(day),
+            "is_peak_season": is_peak_season(day),
         }
     )
 
 
 @view(Setting.SESSION)
-def civil_calendar(spark: SparkSession) -> DataFrame:
+def civil_calendar(spark: SparkSession, period: tuple[date, date] = CIVIL_YEARS) -> DataFrame:
     """One row per day with its ISO weekday and week, season, bank holiday and fiscal year."""
     day = F.col("full_date")
-    return date_spine(spark, *CIVIL_YEARS, "full_date").withColumns(
+    return date_spine(spark, *period, "full_date").withColumns(
         {
             "date_key": date_key(day),
             "day_of_week": F.date_format(day, "EEEE"),
@@ -66,8 +83,8 @@ def civil_calendar(spark: SparkSession) -> DataFrame:
             "quarter": F.quarter(day),
             "quarter_name": F.concat(F.lit("Q"), F.quarter(day)),
             "year": F.year(day),
-            "is_weekend": F.weekday(day) >= 5,
-            "is_bank_holiday": day.cast("string").isin(*BANK_HOLIDAYS),
+            "is_weekend": is_weekend(day),
+            "is_bank_holiday": is_bank_holiday(day),
             "season": season(day),
             "fiscal_year": fiscal_year_label(day),
         }

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.dates import day_of_week
+from tarnhouse.functions.dates import day_of_week, fiscal_year_label, iso_week_label
 from tarnhouse.functions.keys import record_hash, surrogate_key
 from tarnhouse.functions.parsing import or_false, or_zero, parse_date, parse_flag, parse_time
 from tarnhouse.functions.ratios import exact_mean, percentage
@@ -264,22 +264,20 @@ def product_change_history(history: DataFrame) -> DataFrame:
     )
 
 
-@view(fact_orders, calendars.dim_time, calendars.civil_calendar)
-def sales_by_trading_week(orders: DataFrame, trading_days: DataFrame, civil_days: DataFrame) -> DataFrame:
-    """Each brand's ISO week, split at the turn of the fiscal year. Orders outside the calendars share a null week."""
-    days = orders.groupBy(F.col("order_date").alias("date_day"), "brand").agg(
-        F.count("*").alias("orders"), F.sum("net_revenue").alias("net_revenue")
-    )
-    fiscal = civil_days.select(F.col("full_date").alias("date_day"), "fiscal_year", "is_bank_holiday")
-    dated = days.join(trading_days, "date_day", "left").join(fiscal, "date_day", "left")
+@view(fact_orders)
+def sales_by_trading_week(orders: DataFrame) -> DataFrame:
+    """Each brand's ISO week in any year, split at the turn of the fiscal year. Undated orders share a null week."""
+    day = F.col("order_date")
+    days = orders.groupBy(day, "brand").agg(F.count("*").alias("orders"), F.sum("net_revenue").alias("net_revenue"))
 
-    def orders_on(kind_of_day: str) -> Column:
-        return or_zero(F.sum(F.when(F.col(kind_of_day), F.col("orders"))))
+    def orders_on(is_such_a_day: Column) -> Column:
+        return or_zero(F.sum(F.when(is_such_a_day, F.col("orders"))))
 
-    return dated.groupBy("fiscal_year", "iso_week", "brand").agg(
+    week = fiscal_year_label(day).alias("fiscal_year"), F.when(day.isNotNull(), iso_week_label(day)).alias("iso_week")
+    return days.groupBy(*week, "brand").agg(
         F.sum("orders").alias("order_count"),
         F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue"),
-        orders_on("is_weekend").alias("weekend_orders"),
-        orders_on("is_bank_holiday").alias("bank_holiday_orders"),
-        orders_on("is_peak_season").alias("peak_season_orders"),
+        orders_on(calendars.is_weekend(day)).alias("weekend_orders"),
+        orders_on(calendars.is_bank_holiday(day)).alias("bank_holiday_orders"),
+        orders_on(calendars.is_peak_season(day)).alias("peak_season_orders"),
     )
