@@ -13,14 +13,15 @@ from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.scratch import materialise
 
 CATEGORIES = ["utm_source", "utm_medium", "device_category", "is_new_user", "brand"]
-# Each amount with the most that a real visit can have. Values outside its range are faults, and count as unknown.
-AMOUNTS = {"page_views": 500, "session_duration_seconds": 86_400}
+# An amount may be of any size. A negative one means nothing, and is unknown like a null.
+AMOUNTS = ["page_views", "session_duration_seconds"]
 
 # Categories are hashed into this many weights, so no vocabulary is gathered and unseen values need no special case.
 _WEIGHTS = 4096
 # The penalty on weights, in visits: it holds back rare categories and fades as the data grows.
 _PRIOR_STRENGTH = 20.0
-# Amounts are taken on a log scale in steps of this size, so that many visits become alike.
+# Amounts are taken on a log scale in steps of this size, so that many visits become alike. A second logarithm keeps
+# the order of all amounts, yet stops a few absurd ones from levering the fit.
 _LOG_STEP = 0.25
 
 _FEATURES = [*CATEGORIES, *[f"{kind}_{name}" for name in AMOUNTS for kind in ("log", "has")]]
@@ -28,10 +29,10 @@ _FEATURES = [*CATEGORIES, *[f"{kind}_{name}" for name in AMOUNTS for kind in ("l
 
 def _with_features(visits: DataFrame) -> DataFrame:
     features = {}
-    for name, most in AMOUNTS.items():
-        is_known = or_false(F.col(name).between(0, most))
+    for name in AMOUNTS:
+        is_known = or_false(F.col(name) >= 0)
         stepped = F.rint(F.log2(F.col(name) + 1.0) / _LOG_STEP) * _LOG_STEP
-        features |= {f"log_{name}": F.when(is_known, stepped).otherwise(0.0), f"has_{name}": is_known}
+        features |= {f"log_{name}": F.when(is_known, F.log2(stepped + 1)).otherwise(0.0), f"has_{name}": is_known}
     return visits.withColumns(features)
 
 
