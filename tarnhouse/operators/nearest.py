@@ -73,8 +73,12 @@ def _reachable_leaves(positions: DataFrame, points: DataFrame, broadcast_boxes:
     open_boxes = open_boxes.withColumn("box", top_boxes)
 
     may_hold_nearest = F.col("least") <= F.col("reach")
+    corners = [F.col(axis).alias(f"{part}_{axis}") for axis in _AXES for part in ("low", "high", "member")]
+    levels = [points.select(F.col("slot").alias("box"), F.shiftright("slot", _LEVEL_BITS).alias("parent"), *corners)]
+    for _ in range(top_level):
+        levels.append(_enclosing_boxes(levels[-1]))
     for level in range(top_level, 0, -1):
-        boxes = _boxes(points, level)
+        boxes = levels[level]
         if size >> (level * _LEVEL_BITS) < broadcast_boxes:
             boxes = F.broadcast(boxes)
         open_boxes = (
@@ -88,20 +92,15 @@ def _reachable_leaves(positions: DataFrame, points: DataFrame, broadcast_boxes:
     return open_boxes
 
 
-def _boxes(points: DataFrame, level: int) -> DataFrame:
-    """The bounds of each box of a level, and one member from the middle of its stretch of the curve."""
-    bits = level * _LEVEL_BITS
-    slots_per_box = 1 << bits
-    past_middle = (F.col("slot") + slots_per_box // 2) % slots_per_box
+def _enclosing_boxes(boxes: DataFrame) -> DataFrame:
+    """The level above: the bounds of each parent, and one member from the middle of its stretch of the curve."""
+    past_middle = (F.col("box") + _FAN_OUT // 2) % _FAN_OUT
     summary = []
     for axis in _AXES:
-        summary += [
-            F.min(axis).alias(f"low_{axis}"),
-            F.max(axis).alias(f"high_{axis}"),
-            F.min_by(axis, past_middle).alias(f"member_{axis}"),
-        ]
-    boxes = points.groupBy(F.shiftright("slot", bits).alias("box")).agg(*summary)
-    return boxes.withColumn("parent", F.shiftright("box", _LEVEL_BITS))
+        low, high, member = f"low_{axis}", f"high_{axis}", f"member_{axis}"
+        summary += [F.min(low).alias(low), F.max(high).alias(high), F.min_by(member, past_middle).alias(member)]
+    parents = boxes.groupBy("parent").agg(*summary).withColumnRenamed("parent", "box")
+    return parents.withColumn("parent", F.shiftright("box", _LEVEL_BITS))
 
 
 def _length(x: Column, y: Column, z: Column) -> Column:

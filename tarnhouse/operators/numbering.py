@@ -1,6 +1,6 @@
 """Numbering every row, of a table or of its groups, without sorting a table or a hot group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,19 +46,24 @@ def rank_in_groups(
     rank: str,
     size: str,
     hot_group_rows: int | None = None,
+    previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add each row's place in its group, from 1, as `rank`, and the group's number of rows as `size`.
 
+    `previous` names further columns to add, each with the column whose value it takes from the group's row before.
+
     Ordinary groups are ranked by a window. Groups of about `hot_group_rows` or more, by default half of what a shuffle
     gives each task, are sorted across many tasks instead. A sample decides which way a group takes; both ways give the
     same, exact result.
     """
     hot_groups = _hot_group_hashes(rows, key, hot_group_rows)
+    is_hot = F.xxhash64(*key).isin(hot_groups) if hot_groups else F.lit(False)
+    previous = previous or {}
+    lagged = {name: F.lag(source).over(Window.partitionBy(*key).orderBy(*order)) for name, source in previous.items()}
+    ordinary = _rank_by_window(rows.where(~is_hot), key, order, rank, size).withColumns(lagged)
     if not hot_groups:
-        return _rank_by_window(rows, key, order, rank, size)
-    is_hot = F.xxhash64(*key).isin(hot_groups)
-    ordinary = _rank_by_window(rows.where(~is_hot), key, order, rank, size)
-    return ordinary.unionByName(_rank_across_tasks(rows.where(is_hot), key, order, rank, size))
+        return ordinary
+    return ordinary.unionByName(_rank_across_tasks(rows.where(is_hot), key, order, rank, size, previous))
 
 
 def _hot_group_hashes(rows: DataFrame, key: Sequence[str], hot_group_rows: int | None) -> list[int]:
@@ -79,10 +84,16 @@ def _rank_by_window(rows: DataFrame, key: Sequence[str], order: Sequence[Column]
     return rows.withColumns({rank: F.row_number().over(group).cast("bigint"), size: F.count("*").over(whole_group)})
 
 
-def _rank_across_tasks(rows: DataFrame, key: Sequence[str], order: Sequence[Column], rank: str, size: str) -> DataFrame:
+def _rank_across_tasks(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column], rank: str, size: str, previous: Mapping[str, str]
+) -> DataFrame:
     # The task a row comes from breaks ties, so that even a mass of identical rows is cut into several ranges.
     tagged = rows.withColumns({"_group": F.struct(*key), "_origin": F.spark_partition_id()})
     numbered = number_rows(tagged, [*key, *order, "_origin"], "_number")
     groups = numbered.groupBy("_group").agg(F.min("_number").alias("_first"), F.count("*").alias(size))
     ranked = numbered.join(F.broadcast(groups), "_group").withColumn(rank, F.col("_number") - F.col("_first") + 1)
-    return ranked.select(*rows.columns, rank, size)
+    if previous:
+        values = [F.col(source).alias(name) for name, source in previous.items()]
+        before = numbered.select("_group", (F.col("_number") + 1).alias("_number"), *values)
+        ranked = ranked.join(before, ["_group", "_number"], "left")
+    return ranked.select(*rows.columns, rank, size, *previous)

@@ -34,7 +34,7 @@ def verify_chains(stored_files: DataFrame, long_chain_blocks: int | None = None)
     """Each chain as 'VALID', 'EMPTY' or 'BROKEN', with its first bad block and the number of good ones before that.
 
     A block is good if it hashes to its own `block_hash` and names that of the block before it, in key order. All
-    blocks are hashed independently and linked by a join on their position, so a long chain is never walked in one task.
+    blocks are hashed independently, and a long chain is linked across many tasks rather than walked in one.
     """
     objects = _chain_objects(stored_files)
     parsed = objects.where("is_block").withColumn("header", parse_json_object("body", _HEADER))
@@ -43,12 +43,11 @@ def verify_chains(stored_files: DataFrame, long_chain_blocks: int | None = None)
         parsed.select("chain", "object_key", "header.previous_hash", "header.block_hash", is_intact.alias("is_intact"))
     )
 
-    placed = rank_in_groups(blocks, ["chain"], [F.asc("object_key")], "position", "length", long_chain_blocks)
-    before = placed.select("chain", (F.col("position") + 1).alias("position"), F.col("block_hash").alias("link"))
+    in_order, link = [F.asc("object_key")], {"link": "block_hash"}
+    placed = rank_in_groups(blocks, ["chain"], in_order, "position", "length", long_chain_blocks, previous=link)
     expected_link = F.when(F.col("position") == 1, GENESIS_HASH).otherwise(F.col("link"))
     is_good = or_false(F.col("is_intact") & (F.col("previous_hash") == expected_link))
-    bad_blocks = placed.join(before, ["chain", "position"], "left").where(~is_good)
-    breaks = bad_blocks.groupBy("chain").agg(F.min(F.struct("position", "object_key")).alias("first_bad"))
+    breaks = placed.where(~is_good).groupBy("chain").agg(F.min(F.struct("position", "object_key")).alias("first_bad"))
 
     status = first_match([(F.col("total_blocks") == 0, "EMPTY"), (F.col("first_bad").isNull(), "VALID")], "BROKEN")
     return _chain_lengths(objects).join(breaks, "chain", "left").select(

@@ -46,15 +46,23 @@ def _daily(fact: DataFrame, channel: str, channel_type: str, *detail: str, **tot
 
 
 def _ads_daily(meta: DataFrame, google: DataFrame, tiktok: DataFrame, *detail: str) -> DataFrame:
-    bought = {"spend": F.sum("spend"), "impressions": F.sum("impressions"), "clicks": F.sum("ad_clicks")}
-    reach, conversions, revenue = F.sum("reach"), facts.whole(F.sum("conversions")), F.sum("conversions_value")
-    return union_all(
-        [
-            _daily(meta, META, "Paid Social", *detail, **bought, reach=reach),
-            _daily(google, GOOGLE, "Paid Search", *detail, **bought, conversions=conversions, revenue=revenue),
-            _daily(tiktok, TIKTOK, "Paid Social", *detail, **bought, reach=reach, conversions=conversions),
-        ]
-    )
+    """The three platforms in the common shape, by one aggregation."""
+    grain = ["date_nk", "brand", "brand_tier", *detail, "channel", "channel_type"]
+
+    def lines(fact: DataFrame, channel: str, channel_type: str, **reported: str) -> DataFrame:
+        reported |= {"spend": "spend", "impressions": "impressions", "clicks": "ad_clicks"}
+        measures = [(F.col(reported[name]) if name in reported else F.lit(0)).alias(name) for name in MEASURES]
+        labelled = fact.withColumns({"channel": F.lit(channel), "channel_type": F.lit(channel_type)})
+        return labelled.select(*grain, *measures)
+
+    platforms = [
+        lines(meta, META, "Paid Social", reach="reach"),
+        lines(google, GOOGLE, "Paid Search", conversions="conversions", revenue="conversions_value"),
+        lines(tiktok, TIKTOK, "Paid Social", reach="reach", conversions="conversions"),
+    ]
+    totals = {name: F.sum(name) for name in MEASURES} | {"conversions": facts.whole(F.sum("conversions"))}
+    days = union_all(platforms).groupBy(*grain)
+    return days.agg(*[totals[name].cast(data_type).alias(name) for name, data_type in MEASURES.items()])
 
 
 def _influencer_daily(posts: DataFrame, channel_type: str) -> DataFrame:
@@ -92,21 +100,25 @@ def _paid_visits(sessions: DataFrame) -> DataFrame:
     return paid.withColumnsRenamed({"traffic_source_l1": "channel_type", "traffic_source_l2": "channel"})
 
 
-def _site_outcomes(visits: DataFrame, grain: list[str]) -> DataFrame:
-    """Revenue, orders and distinct sessions, all and converting, per group.
+def _site_outcomes(visits: DataFrame, grain: list[str], **also_distinct: str) -> DataFrame:
+    """Revenue, orders and distinct sessions, all and converting, per group, and distinct counts of further columns.
 
-    Folding each session's rows first gives both distinct counts from one shuffle, and spreads a large group evenly.
+    Folding the rows of each session, and of each further value, first gives all distinct counts from one scan and one
+    large shuffle, and spreads a large group evenly.
     """
-    sessions = visits.groupBy(*grain, "session_nk").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("transactions").alias("orders"),
-        F.bool_or(F.col("transactions") > 0).alias("converted"),
+    counted = F.posexplode(F.array("session_nk", *also_distinct.values())).alias("kind", "value")
+    is_session, value = F.col("kind") == 0, F.col("value")
+    folded = visits.select("*", counted).groupBy(*grain, "kind", "value").agg(
+        F.sum(F.when(is_session, F.col("revenue"))).alias("revenue"),
+        F.sum(F.when(is_session, F.col("transactions"))).alias("orders"),
+        F.bool_or(is_session & (F.col("transactions") > 0)).alias("converted"),
     )
-    return sessions.groupBy(*grain).agg(
+    return folded.groupBy(*grain).agg(
         F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
         F.sum("orders").alias("orders"),
-        F.count("session_nk").alias("sessions"),
-        F.count_if(F.col("converted") & F.col("session_nk").isNotNull()).alias("converting_sessions"),
+        F.count(F.when(is_session, value)).alias("sessions"),
+        F.count(F.when(F.col("converted"), value)).alias("converting_sessions"),
+        *[F.count(F.when(F.col("kind") == kind, value)).alias(name) for kind, name in enumerate(also_distinct, 1)],
     )
 
 
@@ -251,16 +263,15 @@ def _monthly_totals(spend_days: DataFrame, sessions: DataFrame, mailings: DataFr
             for prefix, channel in _SUMMARY_CHANNELS.items()
         ],
     )
-    site = _site_outcomes(sessions, BRAND_MONTH).withColumnsRenamed(
+    site = _site_outcomes(sessions, BRAND_MONTH, unique_visitors="user_pseudo_id").withColumnsRenamed(
         {"revenue": "total_revenue", "orders": "total_orders", "sessions": "total_sessions"}
     )
-    visitors = sessions.groupBy(*BRAND_MONTH).agg(F.count_distinct("user_pseudo_id").alias("unique_visitors"))
     email = mailings.groupBy(*BRAND_MONTH).agg(
         F.sum("revenue").alias("email_revenue"), F.sum("delivered").alias("emails_delivered")
     )
 
-    months = spend.join(site, BRAND_MONTH, "left").join(visitors, BRAND_MONTH, "left").join(email, BRAND_MONTH, "left")
-    zero_if_absent = [name for side in (site, visitors, email) for name in side.columns if name not in BRAND_MONTH]
+    months = spend.join(site, BRAND_MONTH, "left").join(email, BRAND_MONTH, "left")
+    zero_if_absent = [name for side in (site, email) for name in side.columns if name not in BRAND_MONTH]
     zero_if_absent += [f"{prefix}_spend" for prefix in _SUMMARY_CHANNELS]
     return months.select(
         *BRAND_MONTH,

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from tarnhouse.plans.audit import chains
 from tarnhouse.plans.marketing import marts
 from tarnhouse.plans.opendata.silver import TABLES
 from tarnhouse.plans.retail import models as retail
 from tarnhouse.plans.run import Run
+from tarnhouse.sources.raw import STORED_FILES
 
 
 @pytest.fixture
@@ -40,3 +42,16 @@ def test_a_feed_is_filtered_in_the_scan_and_parsed_in_one_place(plan_of):
     plan = plan_of(TABLES["fact_flight_movement"])
     assert "EqualTo(feed,air_states)" in plan
     assert sum("from_json" in operator for operator in plan.split("\n\n")) == 1
+
+
+def test_the_monthly_summary_scans_the_visits_once(plan_of):
+    assert len(re.findall("Location: .*web_sessions", plan_of(marts.mart_marketing_summary))) == 1
+
+
+def test_the_ad_platforms_share_one_aggregation(plan_of):
+    assert plan_of(marts.paid_media_daily).count("partial_sum(spend") == 1
+
+
+def test_ordinary_chains_are_ranked_and_linked_in_one_window(spark, tiny_tables, capsys):
+    chains.verify_chains(STORED_FILES.read(spark, tiny_tables)).explain()
+    assert capsys.readouterr().out.count("row_number()") == 1
