@@ -9,7 +9,8 @@ from tarnhouse.functions.parsing import is_filled, parse_date, parse_number
 from tarnhouse.functions.rules import first_match
 from tarnhouse.operators.ranking import latest
 from tarnhouse.plans.model import silver
-from tarnhouse.sources.feeds import ARRIVAL, Feeds
+from tarnhouse.plans.opendata.bronze import typed_bronze
+from tarnhouse.sources.feeds import ARRIVAL, LANDING, Feeds
 
 MONTHLY_BUDGET_USD = Decimal(63)
 
@@ -20,6 +21,9 @@ BUDGET_LEVELS = {"CRITICAL": Decimal("0.95"), "ALERT": Decimal("0.80"), "WARNING
 PROJECTED_DAYS = 31
 
 CLOUD_COSTS = Feeds(cloud_costs="struct<`date` string, service string, amount_usd string>")
+WORK_SESSIONS = Feeds(
+    work_sessions="struct<session_id string, `date` string, tokens_spent bigint, value_generated bigint, status string>"
+)
 
 
 def budget_status(records: DataFrame, budget: Decimal) -> DataFrame:
@@ -48,10 +52,16 @@ def budget_status(records: DataFrame, budget: Decimal) -> DataFrame:
     )
 
 
-@silver(Feeds(work_sessions="struct<session_id string, `date` string, tokens_spent bigint, value_generated bigint>"))
-def work_session_analytics(records: DataFrame) -> DataFrame:
+@typed_bronze(WORK_SESSIONS)
+def work_sessions(records: DataFrame) -> DataFrame:
+    """Every readable report of a compute session."""
+    return records.select(*LANDING, "work_sessions.*")
+
+
+@silver(work_sessions)
+def work_session_analytics(sessions: DataFrame) -> DataFrame:
     """Each compute session as last reported, with the value it yielded per token."""
-    reports = records.select(*ARRIVAL, "work_sessions.*").where(is_filled("session_id"))
+    reports = sessions.where(is_filled("session_id"))
     return latest(reports, ["session_id"], ARRIVAL).select(
         "session_id",
         parse_date("date").alias("session_date"),

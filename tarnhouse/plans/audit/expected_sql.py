@@ -3,7 +3,18 @@
 SQL cannot write a block's canonical JSON, so the verification of chains is tested against a plain walk instead.
 """
 
-from tarnhouse.functions.expected_sql import date_text, json_object, number, ratio, readable, time_text, value_at
+from tarnhouse.functions.expected_sql import (
+    date_text,
+    json_object,
+    number,
+    ratio,
+    readable,
+    text_at,
+    time_text,
+    trimmed,
+    value_at,
+)
+from tarnhouse.plans.opendata.ingest import expected_sql as bronze
 
 INGESTION_MANIFESTS = f"""
 SELECT feed, ingested_at::DATE AS ingest_date,
@@ -112,3 +123,57 @@ SELECT model, layer, (SELECT count(*) FROM paths WHERE origin = m.model AND reac
     EXISTS (FROM paths WHERE origin = m.model AND reached = origin) AS in_cycle,
     pii OR EXISTS (FROM paths JOIN models up ON up.model = reached WHERE origin = m.model AND up.pii) AS carries_pii
 FROM models m"""
+
+
+def _load_items(source: str, loads: str, ingested: str, **items: str) -> str:
+    """`loads` has each load's date and a count of what landed, and `items` are aggregates over the ingested rows."""
+    lacks = " OR ".join(f"{name} = 0" for name in items) if source in ("airports", "postcodes") else "false"
+    return f"""SELECT '{source}' AS source, ingest_date, unnest({list(items)}) AS item,
+        unnest([{", ".join(items)}]) AS record_count, total_records, IF(total_records > 0, 'OK', 'EMPTY') AS status,
+        {lacks} AS lacks_record_type, IF('{source}' = 'companies', 'OGL v3.0', NULL) AS licence
+    FROM (SELECT ingest_date, count(kept) AS total_records, {", ".join(f"{n} AS {name}" for name, n in items.items())}
+        FROM ({loads}) AS loads(ingest_date, landed)
+        LEFT JOIN (SELECT *, true AS kept FROM ({ingested})) USING (ingest_date) GROUP BY ingest_date)"""
+
+
+def _feed_loads(*feeds: str) -> str:
+    return f"SELECT ingested_at::DATE, count(*) FROM feed_records WHERE feed IN {list(feeds)} GROUP BY ALL"
+
+
+def _forecast_items(feed: str, ingested: str, hours: str, points: str) -> str:
+    loads = f"SELECT ingested_at::DATE, count(DISTINCT point_id) FROM weather_responses WHERE feed = '{feed}' GROUP BY 1"
+    return _load_items(feed, loads, ingested, **{hours: "count(kept)", points: "max(landed)"})
+
+
+def _tagged_items(source: str, ingested: str, **record_types: str) -> str:
+    items = {feed: f"count(*) FILTER (record_type = '{name}')" for feed, name in record_types.items()}
+    return _load_items(source, _feed_loads(*record_types), ingested, **items)
+
+
+_DESIGNATED_SITES = f"""
+SELECT *, origin = 'curated' AND (ingest_date, lower(name)) IN (
+    SELECT (ingest_date, lower({trimmed(text_at("attributes.SSSI_NAME"))})) FROM {readable("designations")}) AS matched
+FROM ({bronze.LANDSCAPE_INGEST})"""
+
+BRONZE_LOAD_BREAKDOWN = " UNION ALL ".join(
+    [
+        _tagged_items("airports", bronze.AIRPORT_INGEST, airports="airport", runways="runway", frequencies="frequency"),
+        _tagged_items("postcodes", bronze.POSTCODE_INGEST, outcodes="outcode", postcodes="postcode"),
+        _forecast_items("weather", bronze.WEATHER_INGEST, "hourly_observations", "grid_points"),
+        _forecast_items("wind", bronze.WIND_INGEST, "hourly_measurements", "measurement_points"),
+        _load_items(
+            "companies",
+            "SELECT snapshot_date, count(*) FROM company_register GROUP BY ALL",
+            bronze.COMPANY_BULK_INGEST,
+            nw="count(kept)",
+            total="max(landed)",
+        ),
+        _load_items(
+            "landscapes",
+            _feed_loads("sites", "designations"),
+            _DESIGNATED_SITES,
+            total_sites="count(kept)",
+            api_enrichments="count(*) FILTER (matched)",
+        ),
+    ]
+)

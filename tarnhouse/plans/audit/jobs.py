@@ -6,8 +6,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.operators.combining import union_all
 from tarnhouse.operators.ranking import latest
 from tarnhouse.plans.audit import chains, costs, file_sync, lineage, loads, transfers
+from tarnhouse.plans.opendata.silver import BRONZE_SOURCES
 from tarnhouse.plans.run import Run
 from tarnhouse.sources.drives import inventoried_files, scan_drives
 from tarnhouse.sources.raw import FEED_RECORDS, STORED_FILES
@@ -28,6 +30,21 @@ def ingestion_manifests(spark: SparkSession, source_dir: str, lake_dir: str | No
     return manifests
 
 
+def bronze_load_breakdown(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Count every bronze load by kind of record, so that one without runways or postcodes shows, with its licence.
+
+    Each load's manifest is filed as JSON under its source and date.
+    """
+    run = Run(spark, source_dir, lake_dir)
+    sources = [source for source in BRONZE_SOURCES if source.breakdown]
+    manifests = materialise(
+        union_all(loads.load_breakdown(source, run.rows(source.raw_table), run.rows(source)) for source in sources)
+    )
+    run.lake.write_documents("audit/load_breakdowns", manifests, "source", "ingest_date")
+    items = F.explode("breakdown").alias("item", "record_count")
+    return manifests.select("source", "ingest_date", items, "total_records", "status", "lacks_record_type", "licence")
+
+
 def drive_sync(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, drives: dict[str, str] | None = None
 ) -> DataFrame:
@@ -62,11 +79,15 @@ def _drive_files(run: Run, drives: dict[str, str] | None, patterns: Sequence[str
 
 
 def transfer_ledger(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Rebuild and store every invoice from its out-of-order events, and raise alerts for those out of retries."""
+    """Rebuild and store every invoice from its out-of-order events, and raise alerts for those out of retries.
+
+    The time, status and detail of every event are stored as rows of their own, in `audit/transfer_histories`.
+    """
     run = Run(spark, source_dir, lake_dir)
+    run.ensure_stored(transfers.transfer_histories)
     invoices = run.publish(transfers.transfer_invoices)
     run.lake.write_documents("alerts/transfers", transfers.alerts(invoices))
-    return invoices.withColumn("history", F.col("events.status")).drop("events")
+    return invoices
 
 
 def transfer_batch_receipts(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:

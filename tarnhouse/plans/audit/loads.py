@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.json_text import is_json_object
+from tarnhouse.functions.parsing import or_zero
+from tarnhouse.plans.opendata.bronze import BronzeTable, aggregates
 
 
 def load_manifests(feed_records: DataFrame) -> DataFrame:
@@ -25,3 +27,26 @@ def load_manifests(feed_records: DataFrame) -> DataFrame:
         F.count_if(F.col("subject").isNotNull() & (F.col("readable") > 0)).alias("distinct_subjects"),
         F.when(readable > 0, "OK").otherwise("EMPTY").alias("status"),
     )
+
+
+def load_breakdown(source: BronzeTable, raw_rows: DataFrame, ingested: DataFrame) -> DataFrame:
+    """One row per day on which anything of a source landed, with its `breakdown`: the count of each item, also if 0.
+
+    A source of several types of record `lacks_record_type` on a day on which one of them is missing.
+    """
+    landed_on = F.col("snapshot_date" if "snapshot_date" in raw_rows.columns else "ingested_at").cast("date")
+    landed = source.landed(raw_rows).groupBy(landed_on.alias("ingest_date"))
+    loads = landed.agg(F.lit(source.name).alias("source"), *aggregates(source.landed_breakdown))
+    kept = ingested.groupBy("ingest_date").agg(F.count("*").alias("total_records"), *aggregates(source.breakdown))
+
+    items = [*source.breakdown, *source.landed_breakdown]
+    counts = F.array(*map(or_zero, items))
+    return loads.join(kept, "ingest_date", "left").select(
+        "source",
+        "ingest_date",
+        F.map_from_arrays(F.lit(items), counts).alias("breakdown"),
+        or_zero("total_records").alias("total_records"),
+        F.when(F.col("total_records") > 0, "OK").otherwise("EMPTY").alias("status"),
+        (F.array_contains(counts, 0) & F.lit("record_type" in ingested.columns)).alias("lacks_record_type"),
+        F.lit(source.licence).cast("string").alias("licence"),
+    )

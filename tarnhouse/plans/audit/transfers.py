@@ -26,12 +26,20 @@ def transfer_events(records: DataFrame) -> DataFrame:
     return records.select(*ARRIVAL, "transfers.*").dropna(subset=["invoice_id", "seq", "status"])
 
 
+def histories_from(events: DataFrame) -> DataFrame:
+    """One row per invoice and place in its history, with the event's `time`. The first copy of each event counts."""
+    return earliest(events, ["invoice_id", "seq"], ARRIVAL).withColumn("time", parse_time("timestamp"))
+
+
 def invoices_from(events: DataFrame) -> DataFrame:
-    """Each invoice's state and, in `events`, its history. `seq` alone orders events, and the first copy of each counts.
+    """Each invoice's state and, in `history`, its statuses. `seq` alone orders events.
 
     An invoice whose last event is a failure is 'ALERTED' once it has failed `max_retry` times.
     """
-    events = earliest(events, ["invoice_id", "seq"], ARRIVAL).withColumn("time", parse_time("timestamp"))
+    return _fold(histories_from(events))
+
+
+def _fold(events: DataFrame) -> DataFrame:
     failed = F.col("status") == "FAILED"
     terms = F.struct("session", "source", "destination", "size_bytes", "max_retry", "time")
     folded = events.groupBy("invoice_id").agg(
@@ -39,7 +47,7 @@ def invoices_from(events: DataFrame) -> DataFrame:
         F.max_by(F.struct("status", "time"), "seq").alias("last"),
         F.count_if(failed).cast("int").alias("attempts"),
         F.max_by("detail", F.when(failed, F.col("seq"))).alias("error"),
-        F.sort_array(F.collect_list(F.struct("seq", "time", "status", "detail"))).alias("events"),
+        F.sort_array(F.collect_list(F.struct("seq", "status")))["status"].alias("history"),
     )
 
     last_status, max_retry = F.col("last.status"), F.coalesce("first.max_retry", F.lit(DEFAULT_MAX_RETRY))
@@ -57,11 +65,12 @@ def invoices_from(events: DataFrame) -> DataFrame:
         "error",
         F.when(is_exhausted, "ALERTED").otherwise(last_status).alias("status"),
         F.when(last_status == "COMPLETED", F.concat(F.lit("RCPT-"), "invoice_id")).alias("receipt_id"),
-        "events",
+        "history",
     )
 
 
-transfer_invoices = StoredModel("transfer_invoices", invoices_from, (transfer_events,), "audit")
+transfer_histories = StoredModel("transfer_histories", histories_from, (transfer_events,), "audit")
+transfer_invoices = StoredModel("transfer_invoices", _fold, (transfer_histories,), "audit")
 
 
 def alerts(invoices: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def test_a_sync_copies_only_changes_and_never_repeats_a_completed_transfer(spark
     assert values(again, "volume", "reason") == [("a", "unchanged"), ("a", "unchanged"), ("b", "hash_mismatch")]
     assert values(lake.table(file_sync.COPIES).read(), "volume", "content") == [("a", "é".encode()), ("b", b"other")]
     invoices = transfers.invoices_from(lake.table(file_sync.SYNC_EVENTS).read())
-    assert [row[0] for row in invoices.select("events.status").collect()] == [["INVOICED", "COMPLETED"]] * 2
+    assert [row[0] for row in invoices.select("history").collect()] == [["INVOICED", "COMPLETED"]] * 2
     assert values(documents(lake, "receipts/drive_sync"), "completed", "total_bytes_transferred") == [(2, 7)]
 
 
@@ -105,17 +105,18 @@ def test_a_file_that_changes_under_way_fails_its_invoice_and_is_tried_again(spar
     jobs.drive_sync(spark, landing.dir, lake.root)
 
     (invoice,) = transfers.invoices_from(lake.table(file_sync.SYNC_EVENTS).read()).collect()
-    assert [event.status for event in invoice.events] == ["INVOICED", "FAILED", "INVOICED", "COMPLETED"]
+    assert invoice.history == ["INVOICED", "FAILED", "INVOICED", "COMPLETED"]
 
 
 def test_real_folders_are_scanned_by_the_same_patterns(spark, landing, tmp_path):
     drive = tmp_path / "my drive"
-    for key in ("governance/rule 1.md", "alerts/a.txt", "receipts/old/r.md", "receipts/r.MD"):
+    wanted = ("alerts/a.txt", "governance/rule 1.md", "receipts/.c.md", "receipts/_b.md")
+    for key in (*wanted, "receipts/old/r.md", "receipts/r.MD"):
         (drive / key).parent.mkdir(parents=True, exist_ok=True)
         (drive / key).write_text(key)
     (drive / "receipts/empty.md").touch()
     plan = jobs.drive_sync(spark, landing.dir, drives={"usb": str(drive)})
-    expected = [("usb", key, sha256(key)) for key in ("alerts/a.txt", "governance/rule 1.md")]
+    expected = [("usb", key, sha256(key)) for key in wanted]
     assert values(plan, "volume", "object_key", "sha256") == [*expected, ("usb", "receipts/empty.md", sha256(""))]
 
 
@@ -140,6 +141,7 @@ def test_an_invoice_is_alerted_when_its_last_failure_uses_up_its_retries(spark,
     assert dict(values(ledger, "invoice_id", "history")) == histories
     assert values(ledger, "status") == ["ALERTED", "COMPLETED", "FAILED"]
     assert values(documents(lake, "alerts/transfers"), "invoice_id") == ["spent"]
+    assert transfers.transfer_histories.read(lake).count() == 6
 
 
 def test_a_long_receipt_is_paged_without_losing_an_invoice(spark, landing, lake):
@@ -169,3 +171,32 @@ def test_manifests_are_filed_by_feed_and_named_in_utc(spark, landing, lake):
     assert values(documents(lake, "audit/load_manifests"), "feed", "manifest_id", "distinct_subjects", "status") == [
         ("odd/name", "ODD/NAME-20260308T023000Z", 0, "EMPTY")
     ]
+
+
+def test_a_load_without_runways_shows_and_one_of_unreadable_records_is_empty(spark, landing, lake):
+    landing.add_feed("airports", {"ident": "A", "iso_country": "GB"}, {"ident": "B", "iso_country": "FR"})
+    landing.add_feed("frequencies", {"id": "1"}, {"id": "1"})
+    landing.add_feed("sites", "[]", day=2)
+    items = jobs.bronze_load_breakdown(spark, landing.dir, lake.root)
+    assert values(items, "item", "record_count", "total_records", "status", "lacks_record_type") == [
+        ("airports", 1, 3, "OK", True),
+        ("api_enrichments", 0, 0, "EMPTY", False),
+        ("frequencies", 2, 3, "OK", True),
+        ("runways", 0, 3, "OK", True),
+        ("total_sites", 0, 0, "EMPTY", False),
+    ]
+    (filed,) = documents(lake, "audit/load_breakdowns/*/source=airports/ingest_date=2026-06-01").collect()
+    assert filed.breakdown.runways == 0
+
+
+def test_lineage_counts_each_model_once_and_passes_personal_data_downstream(spark, landing):
+    depends = {"raw": ["nowhere"], "clean": ["raw", "raw"], "a": ["clean", "b"], "b": ["a"], "alone": None}
+    specs = [{"name": name, "depends_on": names, "contains_pii": name == "clean"} for name, names in depends.items()]
+    landing.add_feed("model_specs", {"name": "alone", "depends_on": ["a"]}, *specs)
+    assert sorted(jobs.model_lineage_closure(spark, landing.dir).drop("layer").collect()) == [
+        ("a", 3, 1, 2, True, True),
+        ("alone", 0, 0, 0, False, False),
+        ("b", 3, 1, 3, True, True),
+        ("clean", 1, 2, 1, False, True),
+        ("raw", 0, 3, 0, False, False),
+    ]
