@@ -15,7 +15,6 @@ from tarnhouse.functions.expected_sql import (
     value_at,
     whole_number,
 )
-from tarnhouse.plans.calendars import BANK_HOLIDAYS
 from tarnhouse.plans.retail.drops import ShopDataset, shop_datasets
 from tarnhouse.sources.raw import CUSTOMER_HISTORY, ORDER_HISTORY, PRODUCT_HISTORY, HistoryTable
 
@@ -98,16 +97,18 @@ SELECT brand, category, subcategory, stock_status, ingest_date, brand_tier, coun
     count(*) FILTER (is_active) AS active_skus, count(*) FILTER (NOT is_active) AS inactive_skus
 FROM ({DIM_PRODUCTS}) LEFT JOIN brands USING (brand) GROUP BY ALL"""
 
+# The published bank holidays of England and Wales in the years of the sample tables.
+_BANK_HOLIDAYS = """('2025-01-01', '2025-04-18', '2025-04-21', '2025-05-05', '2025-05-26', '2025-08-25', '2025-12-25',
+    '2025-12-26', '2026-01-01', '2026-04-03', '2026-04-06', '2026-05-04', '2026-05-25', '2026-08-31', '2026-12-25',
+    '2026-12-28')"""
+
 SALES_BY_TRADING_WEEK = f"""
-WITH dated AS (
-    SELECT *, IF(order_year BETWEEN 2024 AND 2026, order_date, NULL) AS trading_day,
-        IF(order_year BETWEEN 2025 AND 2027, order_year - (order_month < 4)::INT, NULL) AS fiscal_start
-    FROM ({FACT_ORDERS}))
-SELECT 'FY' || fiscal_start || '-' || (fiscal_start - 1999) AS fiscal_year, strftime(trading_day, '%G-%V') AS iso_week,
-    brand, count(*) AS order_count, sum(net_revenue) AS net_revenue,
-    count(*) FILTER (isodow(trading_day) > 5) AS weekend_orders,
-    count(*) FILTER (order_date IN {BANK_HOLIDAYS}) AS bank_holiday_orders,
-    count(*) FILTER (month(trading_day) IN (11, 12, 1)) AS peak_season_orders
+WITH dated AS (SELECT *, order_year - (order_month < 4)::INT AS fiscal_start FROM ({FACT_ORDERS}))
+SELECT 'FY' || fiscal_start || '-' || right((fiscal_start + 1)::VARCHAR, 2) AS fiscal_year,
+    strftime(order_date, '%G-%V') AS iso_week, brand, count(*) AS order_count, sum(net_revenue) AS net_revenue,
+    count(*) FILTER (isodow(order_date) > 5) AS weekend_orders,
+    count(*) FILTER (order_date IN {_BANK_HOLIDAYS}) AS bank_holiday_orders,
+    count(*) FILTER (order_month IN (11, 12, 1)) AS peak_season_orders
 FROM dated GROUP BY ALL"""
 
 PRODUCT_CHANGE_HISTORY = f"""
@@ -210,24 +211,21 @@ FROM states
 QUALIFY row_number() OVER (PARTITION BY brand, order_id ORDER BY ingest_date DESC, ingest_ts DESC, record_id DESC) = 1
 """
 
+
+def _last_sent(table: str, own_id: str) -> str:
+    return f"""(SELECT * FROM {table} WHERE {own_id} IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY {own_id} ORDER BY ingested_at DESC, record_id DESC) = 1)"""
+
+
+_DELIVERY_TOTALS = f"""
+count(DISTINCT session_id) FILTER (session_id <> ''
+    AND session_id IN (SELECT {value_at("session_id")} FROM {readable("work_sessions")})) AS total_sessions,
+count(delivery_id) AS delivery_count, coalesce(sum(revenue_gbp), 0) AS total_revenue_gbp
+FROM {_last_sent("route_deliveries", "delivery_id")}"""
+
 MERCHANT_TRADE_REPORTS = f"""
-WITH drops AS ({_drops(_DATASETS["orders"])}),
-sold AS (
-    SELECT *, total_amount - coalesce(discount_amount, 0) AS net FROM drops WHERE outcome = 'loaded'
-    QUALIFY row_number() OVER (PARTITION BY brand, order_id ORDER BY ingested_at DESC, record_id DESC) = 1),
-routes AS (
-    SELECT brand AS merchant, fulfilment_centre, delivery_method, count(*) AS delivery_count,
-        coalesce(sum(item_count), 0)::BIGINT AS items, coalesce(sum(net), 0) AS revenue,
-        {mean("shipping_cost")} AS avg_shipping_cost
-    FROM sold GROUP BY ALL),
-senders AS (
-    SELECT brand AS merchant, count(*) AS drops,
-        {ratio("count(*) FILTER (outcome = 'loaded')", "count(*)", 1, 100)} AS trust_score,
-        max(ingest_date) AS last_drop_date
-    FROM drops WHERE brand IS NOT NULL GROUP BY ALL)
-SELECT senders.*, CASE WHEN trust_score >= 98 THEN 'healthy' WHEN trust_score >= 90 THEN 'watch' ELSE 'at_risk' END
-        AS health,
-    coalesce(sum(delivery_count) OVER own, 0)::BIGINT AS merchant_deliveries,
-    coalesce(sum(revenue) OVER own, 0) AS merchant_revenue, routes.* EXCLUDE (merchant),
-    {ratio("revenue", "sum(revenue) OVER own", 1, 100)} AS revenue_share_pct
-FROM senders LEFT JOIN routes USING (merchant) WINDOW own AS (PARTITION BY merchant)"""
+SELECT 'merchant_pulse' AS report, merchant_id AS entity_id, name, trust_score, NULL AS status,
+    NULL AS target_revenue_gbp, NULL AS actual_revenue_gbp, {_DELIVERY_TOTALS}
+FULL JOIN {_last_sent("merchant_profiles", "merchant_id")} USING (merchant_id) GROUP BY ALL
+UNION ALL SELECT 'trade_flow', route_id, name, NULL, status, target_revenue_gbp, actual_revenue_gbp, {_DELIVERY_TOTALS}
+FULL JOIN {_last_sent("trade_routes", "route_id")} USING (route_id) GROUP BY ALL"""

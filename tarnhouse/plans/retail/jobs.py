@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.functions.dates import is_one_of
 from tarnhouse.operators.combining import union_all
 from tarnhouse.operators.upsert import upsert
-from tarnhouse.operators.versioning import latest_versions, with_load_time
+from tarnhouse.operators.versioning import latest_versions, load_order, with_load_time
 from tarnhouse.plans.retail import drops, identity, models, trade
 from tarnhouse.plans.run import Run
 from tarnhouse.plans.warehouse.refresh import offer_view, refresh
 from tarnhouse.session import in_parallel
 from tarnhouse.sources.raw import BRANDS, FEED_RECORDS, ORDER_HISTORY
-from tarnhouse.sources.scratch import materialise
+from tarnhouse.sources.scratch import materialise, materialise_with_dates
+from tarnhouse.sources.tables import Table
 
 
 def shop_drop_load(
@@ -21,19 +23,25 @@ def shop_drop_load(
 
     The log keeps the payload of rejected drops. It is written last, and each history table skips the drops it holds
     already, so neither a rerun nor a restart loads a drop twice. Drops of an unknown brand load once it is listed.
+    Only the files that have landed since the last run are read, unless the brands or datasets have changed.
     """
     run = Run(spark, source_dir, lake_dir)
     load_log = run.lake.table("rdl/shop_drop_log")
-    records, brands = run.rows(FEED_RECORDS), run.rows(BRANDS)
+    datasets, brands = drops.shop_datasets(spec_path).values(), run.rows(BRANDS)
+    records, progress = _new_drops(run, load_log, [dataset.feed for dataset in datasets])
+    same_days = F.lit(True)
     if load_log.exists():
-        records = records.join(drops.settled(load_log.read(), brands), "record_id", "left_anti")
+        records, days = materialise_with_dates(records.withColumn("day", F.col("ingested_at").cast("date")), "day")
+        same_days = is_one_of("ingest_date", days)
+        settled = drops.settled(load_log.read().where(same_days), brands)
+        records = materialise(records.join(settled, "record_id", "left_anti"))
 
     def load(dataset: drops.ShopDataset) -> DataFrame:
         conformed = materialise(drops.conform_drops(records, brands, dataset))
-        run.loaded_drops(dataset.history).append_new(drops.loaded_rows(conformed), ["record_id"])
+        run.loaded_drops(dataset.history).append_new(drops.loaded_rows(conformed), ["record_id"], among=same_days)
         return conformed.select(*drops.LOG_COLUMNS, "rejected_payload")
 
-    load_log.append(union_all(in_parallel(spark, load, drops.shop_datasets(spec_path).values())))
+    load_log.append(union_all(in_parallel(spark, load, datasets)), **progress)
     return drops.settled(load_log.read(), brands).select(drops.LOG_COLUMNS)
 
 
@@ -111,38 +119,54 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str, lake_dir: s
 def orders_incremental_merge(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge order drops into a stored order fact between daily builds, and show what happened to each order.
 
-    The first run stores the fact from the history. Every row remembers when it was loaded, so a late, older drop never
-    overwrites a newer state, and only the months of load that change are rewritten.
+    The first run stores the fact from the history; later ones take in only the history and drops that landed since.
+    Every row remembers when it was loaded, so a late, older drop never overwrites a newer state, and only the months of
+    load that change are rewritten.
     """
     run = Run(spark, source_dir, lake_dir)
     target = run.lake.table("odl/fact_orders_live", partition_by="ingest_month")
-    load_month = F.trunc("ingest_date", "month")
-    key = ["brand", "order_nk"]
+    history, history_bookmark = run.new_rows(ORDER_HISTORY, target.notes().get("history_bookmark"))
+    orders = drops.shop_datasets()["orders"]
+    records, progress = _new_drops(run, target, [orders.feed])
 
-    if not target.exists():
-        start = models.as_order_facts(latest_versions(run.rows(ORDER_HISTORY), ORDER_HISTORY), "ingest_ts")
-        no_drop = F.lit(None).cast("bigint")
-        target.replace(start.withColumns({"record_id": no_drop, "ingest_month": load_month, "is_new": F.lit(False)}))
+    versions = latest_versions(history, ORDER_HISTORY).withColumn("record_id", F.lit(None).cast("bigint"))
+    updates = _as_live_facts(with_load_time(drops.loaded_rows(drops.conform_drops(records, run.rows(BRANDS), orders))))
+    if target.exists():
+        updates = updates.unionByName(_as_live_facts(versions))
+    else:
+        target.replace(_as_live_facts(versions), history_bookmark=history_bookmark)
+    progress["history_bookmark"] = history_bookmark
+    upsert(target, updates, ["order"], ["newness"], ever_true=["in_history"], keys_move=True, **progress)
 
-    incoming = with_load_time(drops.loaded_rows(_order_drops(run)))
-    updates = models.as_order_facts(incoming, "ingest_ts", "record_id")
-    updates = updates.withColumns({"ingest_month": load_month, "is_new": F.lit(True)})
-    upsert(target, updates, key, ["ingest_date", "ingest_ts", "record_id"], insert_only=["is_new"], keys_move=True)
-
-    action = F.when(F.col("is_new"), "inserted").when(F.col("record_id").isNotNull(), "updated").otherwise("kept")
-    shown = ["customer_sk", "order_date", "total_amount", "net_revenue", "status", "ingest_date"]
-    return target.read().select(*key, *shown, action.alias("merge_action"))
+    was_dropped = F.col("newness.record_id").isNotNull()
+    action = F.when(~F.col("in_history"), "inserted").when(was_dropped, "updated").otherwise("kept")
+    shown = ["brand", "order_nk", "customer_sk", "order_date", "total_amount", "net_revenue", "status", "ingest_date"]
+    return target.read().select(*shown, action.alias("merge_action"))
 
 
 def merchant_trade_reports(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Publish `adl/merchant_pulse` and `adl/trade_flow`, and return each merchant's health next to its routes."""
+    """Publish `adl/merchant_pulse` and `adl/trade_flow`: the same deliveries and revenue, by merchant and by route."""
     run = Run(spark, source_dir, lake_dir)
-    order_drops = materialise(_order_drops(run))
-    routes, pulse = run.lake.table("adl/trade_flow"), run.lake.table("adl/merchant_pulse")
-    routes.replace(trade.trade_flow(order_drops))
-    pulse.replace(trade.merchant_pulse(order_drops, routes.read()))
-    return trade.routes_with_pulse(routes.read(), pulse.read())
-
-
-def _order_drops(run: Run) -> DataFrame:
-    return drops.conform_drops(run.rows(FEED_RECORDS), run.rows(BRANDS), drops.shop_datasets()["orders"])
+    run.ensure_stored(trade.delivery_totals)
+    return trade.both_reports(*in_parallel(spark, run.publish, [trade.merchant_pulse, trade.trade_flow]))
+
+
+def _new_drops(run: Run, target: Table, feeds: list[str]) -> tuple[DataFrame, dict]:
+    """The feeds' records that a table has not taken in, and what it should note. A new brand may revive old ones."""
+    notes, registry = target.notes(), [run.signature(BRANDS), *feeds]
+    records, bookmark = run.new_rows(FEED_RECORDS, notes.get("bookmark") if notes.get("registry") == registry else None)
+    return records.where(F.col("feed").isin(feeds)), {"bookmark": bookmark, "registry": registry}
+
+
+def _as_live_facts(versions: DataFrame) -> DataFrame:
+    """Order facts that know how new they are. On a tie a drop, which has a `record_id`, beats the history."""
+    ingest_date, ingest_time, *content = load_order(ORDER_HISTORY)
+    ranked = versions.withColumn("newness", F.struct(ingest_date, ingest_time, "record_id", *content))
+    return models.as_order_facts(ranked, "newness").withColumns(
+        {
+            # As a struct, a null order id joins like any other.
+            "order": F.struct("brand", "order_nk"),
+            "in_history": F.col("newness.record_id").isNull(),
+            "ingest_month": F.trunc("ingest_date", "month"),
+        }
+    )

@@ -1,55 +1,70 @@
-"""Dashboards of who trades, and along which routes, straight from the order drops.
+"""Dashboards of who trades, and along which routes.
 
-A *merchant* is a brand that sends order drops. A *trade route* is the way its orders travel: from a fulfilment centre,
-by a delivery method.
+A *merchant* makes deliveries, each along a *trade route* and in a work session. Every record may be sent again, and the
+last sending replaces it whole.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.parsing import or_zero
-from tarnhouse.functions.ratios import exact_mean, percentage
-from tarnhouse.functions.rules import first_match
+from tarnhouse.operators.combining import look_up, union_all
 from tarnhouse.operators.ranking import latest
-from tarnhouse.operators.versioning import record_key, with_load_time
-from tarnhouse.plans.retail.drops import loaded_rows
-from tarnhouse.plans.retail.models import net_revenue
-from tarnhouse.sources.raw import ORDER_HISTORY
-
-# The least trust score of each grade of health.
-HEALTH_GRADES = {"healthy": 98, "watch": 90}
-
-
-def trade_flow(order_drops: DataFrame) -> DataFrame:
-    """Deliveries and revenue per merchant and route, each order counted once in its last state."""
-    orders = latest(with_load_time(loaded_rows(order_drops)), record_key(ORDER_HISTORY), ["ingest_ts", "record_id"])
-    return orders.groupBy(F.col("brand").alias("merchant"), "fulfilment_centre", "delivery_method").agg(
-        F.count("*").alias("delivery_count"),
-        or_zero(F.sum("item_count")).alias("items"),
-        or_zero(F.sum(net_revenue())).cast("decimal(22,2)").alias("revenue"),
-        exact_mean("shipping_cost").alias("avg_shipping_cost"),
-    )
+from tarnhouse.plans.audit.costs import work_session_analytics
+from tarnhouse.plans.model import StoredModel, gold
+from tarnhouse.plans.opendata.bronze import bronze_copy
+from tarnhouse.sources.feeds import ARRIVAL
+from tarnhouse.sources.raw import MERCHANT_PROFILES, ROUTE_DELIVERIES, TRADE_ROUTES
+
+merchant_profiles = bronze_copy(MERCHANT_PROFILES)
+trade_routes = bronze_copy(TRADE_ROUTES)
+route_deliveries = bronze_copy(ROUTE_DELIVERIES)
+
+_TOTALS = {"total_sessions": "bigint", "delivery_count": "bigint", "total_revenue_gbp": "decimal(22,2)"}
+_ROUTE_TERMS = ["status", "target_revenue_gbp", "actual_revenue_gbp"]
+
 
+def _last_sendings(records: DataFrame, own_id: str) -> DataFrame:
+    return latest(records.where(F.col(own_id).isNotNull()), [own_id], ARRIVAL)
 
-def merchant_pulse(order_drops: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each merchant's trade in total, and its `trust_score`: the percentage of its drops that could be loaded."""
-    senders = order_drops.where(F.col("brand").isNotNull()).groupBy(F.col("brand").alias("merchant"))
-    quality = senders.agg(
-        F.count("*").alias("drops"),
-        percentage(F.count_if(F.col("outcome") == "loaded"), F.count("*"), 1).alias("trust_score"),
-        F.max("ingest_date").alias("last_drop_date"),
+
+def _total_deliveries(deliveries: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Deliveries and revenue per merchant, route and session. A session that was never accounted for shows as null."""
+    totals = _last_sendings(deliveries, "delivery_id").groupBy("merchant_id", "route_id", "session_id").agg(
+        F.count("*").alias("deliveries"), F.sum("revenue_gbp").alias("revenue_gbp")
     )
-    trade = routes.groupBy("merchant").agg(F.sum("delivery_count").alias("orders"), F.sum("revenue").alias("revenue"))
-    health = first_match([(F.col("trust_score") >= least, grade) for grade, least in HEALTH_GRADES.items()], "at_risk")
-    return quality.join(trade, "merchant", "left").select(
-        *quality.columns,
-        health.alias("health"),
-        or_zero("orders").alias("merchant_deliveries"),
-        or_zero("revenue").cast("decimal(22,2)").alias("merchant_revenue"),
+    known = sessions.select("session_id", F.col("session_id").alias("known_session_id"))
+    return look_up(totals, known, "session_id").drop("session_id")
+
+
+delivery_totals = StoredModel("delivery_totals", _total_deliveries, (route_deliveries, work_session_analytics), "odl")
+
+
+def _with_trade(registered: DataFrame, deliveries: DataFrame, own_id: str, *described: str) -> DataFrame:
+    """Every id that is registered or delivered under. Deliveries without one share a row."""
+    trade = deliveries.groupBy(own_id).agg(
+        F.count_distinct("known_session_id").alias("total_sessions"),
+        F.sum("deliveries").alias("delivery_count"),
+        F.sum("revenue_gbp").alias("total_revenue_gbp"),
     )
+    totals = [or_zero(name).cast(data_type).alias(name) for name, data_type in _TOTALS.items()]
+    return _last_sendings(registered, own_id).join(trade, own_id, "full").select(own_id, *described, *totals)
+
+
+@gold(merchant_profiles, delivery_totals)
+def merchant_pulse(profiles: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every merchant, active or not, with its trust score and its sessions, deliveries and revenue."""
+    return _with_trade(profiles, deliveries, "merchant_id", "name", "trust_score")
+
+
+@gold(trade_routes, delivery_totals)
+def trade_flow(routes: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every route, with its target and hand-entered revenue beside what its deliveries add up to."""
+    return _with_trade(routes, deliveries, "route_id", "name", *_ROUTE_TERMS)
 
 
-def routes_with_pulse(routes: DataFrame, pulse: DataFrame) -> DataFrame:
-    """Both dashboards in one table, with each route's share of its merchant's revenue. Idle merchants keep a row."""
-    share = percentage("revenue", "merchant_revenue", 1)
-    return pulse.join(routes, "merchant", "left").withColumn("revenue_share_pct", share)
+def both_reports(pulse: DataFrame, flow: DataFrame) -> DataFrame:
+    """Both dashboards in one table, told apart by `report`."""
+    merchants = pulse.withColumnRenamed("merchant_id", "entity_id").withColumn("report", F.lit(merchant_pulse.name))
+    routes = flow.withColumnRenamed("route_id", "entity_id").withColumn("report", F.lit(trade_flow.name))
+    return union_all([merchants, routes]).select("report", "entity_id", "name", "trust_score", *_ROUTE_TERMS, *_TOTALS)

@@ -192,3 +192,25 @@ FEED_RECORDS = RawTable(
 STORED_FILES = RawTable(
     "stored_files", "object_key string, volume string, body string, stored_sha256 string, modified_at timestamp_ntz"
 )
+
+SPECIES_ASSESSMENTS = RawTable(
+    "species_assessments", "assessment_id bigint, scientific_name string, conservation_status string, assessed_on date"
+)
+
+MERCHANT_PROFILES = RawTable(
+    "merchant_profiles",
+    """record_id bigint, merchant_id string, name string, role string, trust_score int, is_active boolean,
+    ingested_at timestamp_ntz""",
+)
+
+TRADE_ROUTES = RawTable(
+    "trade_routes",
+    f"""record_id bigint, route_id string, name string, status string, target_revenue_gbp {MONEY},
+    actual_revenue_gbp {MONEY}, ingested_at timestamp_ntz""",
+)
+
+ROUTE_DELIVERIES = RawTable(
+    "route_deliveries",
+    f"""record_id bigint, delivery_id string, route_id string, merchant_id string, session_id string, delivered_on date,
+    revenue_gbp {MONEY}, ingested_at timestamp_ntz""",
+)

@@ -1,14 +1,16 @@
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from tarnhouse.operators.versioning import numbered_versions
 from tarnhouse.plans.retail import drops, jobs
+from tarnhouse.sources import raw
 from tarnhouse.sources.raw import BRANDS, CUSTOMER_HISTORY, ORDER_HISTORY, PRODUCT_HISTORY
 from tarnhouse.sources.tables import Table
 from tarnhouse.specs import SpecError
 from tests.comparing import assert_same_rows, values
+from tests.landing import damage
 
 
 @pytest.fixture
@@ -158,3 +160,54 @@ def test_a_refresh_names_stamps_and_tests_its_table(spark, landing, lake):
     assert spark.table("odl.fact_orders").where("dwh_created_at IS NOT NULL").count() == 2
     failures = {result["test"]: result["failures"] for result in lake.latest_manifest("fact_orders_tests")["results"]}
     assert failures == {"unique": 0, "not_null": 1, "accepted_range": 1}
+
+
+def test_a_second_load_reads_only_new_drops(spark, shops, lake):
+    loaded = shops.add_feed("shop_orders", {"order_id": "1"}, subject="Acme")
+    jobs.shop_drop_load(spark, shops.dir, lake.root)
+    damage([loaded])
+    shops.add_feed("shop_orders", {"order_id": "2"}, subject="Acme")
+    assert values(jobs.shop_drop_load(spark, shops.dir, lake.root), "natural_key") == ["1", "2"]
+
+
+def test_a_second_merge_takes_in_new_history_and_rereads_nothing(spark, shops, lake):
+    history = shops.add(ORDER_HISTORY, {"status": "first"}, brand="Acme", ingest_date=date(2026, 5, 1))
+    dropped = shops.add_feed("shop_orders", {"order_id": "a"}, {"order_id": "b"}, day=10, subject="Acme")
+    jobs.orders_incremental_merge(spark, shops.dir, lake.root)
+    damage([history, dropped])
+    shops.add_history(ORDER_HISTORY, {"order_id": "a", "status": "older"}, day=5)
+    shops.add_history(ORDER_HISTORY, {"order_id": "b", "status": "newer"}, {"status": "second"}, day=15)
+    merged = jobs.orders_incremental_merge(spark, shops.dir, lake.root)
+    expected = [(None, "second", "kept"), ("a", None, "updated"), ("b", "newer", "kept")]
+    assert values(merged, "order_nk", "status", "merge_action") == expected
+
+
+def test_orders_of_any_year_have_a_week_and_their_holidays(spark, landing):
+    days = ["1999-12-28", "2025-12-25", "2025-12-26", "2025-12-27", "2031-04-11", "junk"]
+    landing.add_history(ORDER_HISTORY, *[{"order_id": day, "order_timestamp": day} for day in days])
+    weeks = jobs.sales_by_trading_week(spark, landing.dir)
+    assert values(weeks, "iso_week", "fiscal_year", "order_count", "weekend_orders", "bank_holiday_orders") == [
+        (None, None, 1, 0, 0),
+        ("1999-52", "FY1999-00", 1, 0, 1),
+        ("2025-52", "FY2025-26", 3, 1, 2),
+        ("2031-15", "FY2031-32", 1, 0, 1),
+    ]
+
+
+def test_a_resent_delivery_counts_once_for_its_last_merchant_and_route(spark, landing):
+    sent = {"ingested_at": datetime(2026, 6, 1)}
+    landing.add(raw.MERCHANT_PROFILES, {"record_id": 1, "merchant_id": "m", "name": "Old", "trust_score": 5}, **sent)
+    landing.add(raw.MERCHANT_PROFILES, {"record_id": 2, "merchant_id": "m", "name": "New"}, {"record_id": 3}, **sent)
+    landing.add(raw.TRADE_ROUTES, {"record_id": 1, "route_id": "idle", "name": "Idle"}, **sent)
+    landing.add_feed("work_sessions", {"session_id": "s"})
+    columns = ("record_id", "delivery_id", "route_id", "merchant_id", "session_id", "revenue_gbp")
+    deliveries = [(1, "a", "idle", "m", "s", 99), (2, "a", "r", "m", "s", 10), (3, "b", "r", None, "unknown", -3)]
+    deliveries += [(4, "c", "r", "m", "s", None), (5, None, "r", "m", "s", 50)]
+    landing.add(raw.ROUTE_DELIVERIES, *[dict(zip(columns, delivery, strict=True)) for delivery in deliveries], **sent)
+    reports = jobs.merchant_trade_reports(spark, landing.dir)
+    assert values(reports, "entity_id", "name", "trust_score", "total_sessions", "delivery_count", "total_revenue_gbp") == [
+        (None, None, None, 0, 1, -3),
+        ("idle", "Idle", None, 0, 0, 0),
+        ("m", "New", None, 1, 2, 10),
+        ("r", None, None, 1, 3, 7),
+    ]

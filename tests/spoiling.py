@@ -14,8 +14,12 @@ from tests.landing import RAW_TABLES, Landing
 _RELIABLE_COLUMNS = {
     *("brand", "source_system", "platform", "feed", "point_id", "object_key", "volume"),
     *("ingest_date", "date_nk", "snapshot_date", "ingested_at", "modified_at", "record_id", "response_id", "line_no"),
+    "assessment_id",
 }
-_NEVER_REPEATED = (raw.BRANDS, raw.WEATHER_RESPONSES, raw.COMPANY_REGISTER, raw.FEED_RECORDS, raw.STORED_FILES)
+_NEVER_REPEATED = (
+    *(raw.BRANDS, raw.WEATHER_RESPONSES, raw.COMPANY_REGISTER, raw.FEED_RECORDS, raw.STORED_FILES),
+    *(raw.SPECIES_ASSESSMENTS, raw.MERCHANT_PROFILES, raw.TRADE_ROUTES, raw.ROUTE_DELIVERIES),
+)
 
 _ODD_VALUES = {
     str: ["", " ", "\t x\n", "é😀", "a|b", "0", "007", "1.005", "-2.5", "1e3", "TRUE", "2026-02-30", "2026-03-08T02:30"],
