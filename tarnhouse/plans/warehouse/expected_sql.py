@@ -118,3 +118,23 @@ SELECT date_trunc('month', date_nk)::DATE AS month_start, brand, platform, count
     coalesce(sum(spend) FILTER (age = 1), 0) AS settled_spend,
     coalesce(sum(spend) FILTER (age > 1), 0) AS overcounted_spend
 FROM deliveries GROUP BY ALL"""
+
+
+def _brand_tests(model: str, history: str, own_id: str) -> str:
+    loads = f"""(SELECT brand, {own_id}, ingest_date, count(*) AS copies FROM {history} GROUP BY ALL)
+        FULL JOIN brands USING (brand) GROUP BY ALL"""
+    return f"""
+    SELECT '{model}', brand, 'no_duplicate_{own_id}', 'error', sum(copies), count({own_id}) FILTER (copies > 1)
+    FROM {loads} UNION ALL SELECT '{model}', brand, 'no_missing_ingest_date', 'warning', sum(copies),
+        max(ingest_date) - min(ingest_date) + 1 - count(DISTINCT ingest_date) FROM {loads}"""
+
+
+RAW_LAYER_TEST_REPORT = f"""
+SELECT model, brand, test, severity, coalesce(tested, 0)::BIGINT AS rows_tested, coalesce(failed, 0) AS failures,
+    IF(failed > 0, 'fail', 'pass') AS status
+FROM ({_brand_tests("order_versions", "order_history", "order_id")}
+    UNION ALL {_brand_tests("customer_versions", "customer_history", "customer_id")}
+    UNION ALL {_brand_tests("product_versions", "product_history", "product_id")}
+    UNION ALL SELECT 'fact_orders', NULL, 'no_missing_order_date', 'warning', count(*),
+        max(order_date) - min(order_date) + 1 - count(DISTINCT order_date) FROM ({retail.FACT_ORDERS})
+) AS results(model, brand, test, severity, tested, failed)"""

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +11,7 @@ from tarnhouse.plans.build import Outcome, build, with_downstream
 from tarnhouse.plans.model import Model, StoredModel
 from tarnhouse.plans.quality import store_test_results
 from tarnhouse.plans.run import Run
-from tarnhouse.plans.warehouse import diagnostics, exports, layers
+from tarnhouse.plans.warehouse import diagnostics, exports, layers, raw_tests
 from tarnhouse.plans.warehouse.refresh import declared_checks, offer_view
 from tarnhouse.session import in_parallel
 from tarnhouse.sources.literals import literal_table
@@ -31,10 +33,10 @@ def warehouse_daily_build(
     """Bring the whole warehouse up to date, test it, and list each model with its size.
 
     Tables whose inputs have not changed are left alone, so a stopped build is resumed by running it again. `select`
-    names models to rebuild regardless, alone or with everything `downstream`. Test results go to
-    `quality/daily_build`; they stop no model.
+    names models to rebuild regardless, alone or with everything `downstream`; no other table is touched then. Test
+    results go to `quality/daily_build` and `quality/raw_layer`; they stop no model.
     """
-    run = Run(spark, source_dir, lake_dir)
+    run = Run(spark, source_dir, lake_dir, refreshes=not select)
     models = [*layers.VIEWS, *layers.LOOKUP_TABLES, *layers.TABLES]
     if select:
         chosen = [layers.model_named(name) for name in select]
@@ -43,7 +45,10 @@ def warehouse_daily_build(
     tables = [model for model in models if isinstance(model, StoredModel)]
     outcomes = build(run, "warehouse_daily_build", tables, force=bool(select))
     checks = [check for check in declared_checks() if check.model in outcomes]
-    store_test_results(run, checks, _TESTABLE, "daily_build")
+    suites = [partial(store_test_results, run, checks, _TESTABLE, "daily_build")]
+    if not select:
+        suites.append(partial(raw_tests.store_results, run, raw_tests.declared_tests()))
+    in_parallel(spark, call, suites)
 
     def describe(model: Model) -> tuple:
         if not isinstance(model, StoredModel):
@@ -65,6 +70,13 @@ def warehouse_test_report(
     return store_test_results(Run(spark, source_dir, lake_dir), checks, _TESTABLE, "core")
 
 
+def raw_layer_test_report(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, spec_path: str | None = None
+) -> DataFrame:
+    """Test every brand's loads for repeated records and missing days, into the table `quality/raw_layer`."""
+    return raw_tests.store_results(Run(spark, source_dir, lake_dir), raw_tests.declared_tests(spec_path))
+
+
 def mart_test_report(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, spec_path: str | None = None
 ) -> DataFrame:

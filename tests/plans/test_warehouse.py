@@ -6,9 +6,9 @@ from tarnhouse.plans.build import BuildError
 from tarnhouse.plans.marketing import expected_sql as marketing_sql
 from tarnhouse.plans.retail import expected_sql as retail_sql
 from tarnhouse.plans.warehouse import jobs, layers
-from tarnhouse.plans.warehouse.expected_sql import WAREHOUSE_DAILY_BUILD
+from tarnhouse.plans.warehouse.expected_sql import RAW_LAYER_TEST_REPORT, WAREHOUSE_DAILY_BUILD
 from tarnhouse.plans.warehouse.refresh import declared_checks
-from tarnhouse.sources.raw import CREATOR_POSTS, CUSTOMER_HISTORY, ORDER_HISTORY
+from tarnhouse.sources.raw import BRANDS, CREATOR_POSTS, CUSTOMER_HISTORY, ORDER_HISTORY
 from tarnhouse.specs import SpecError
 from tests.comparing import assert_matches_sql, values
 
@@ -38,6 +38,7 @@ def test_a_build_goes_on_past_a_failure_and_a_restart_does_only_the_rest(spark,
     assert models_that_were("built", lake) == skipped | {"fact_influencer_performance"}
     assert_matches_sql(resumed, WAREHOUSE_DAILY_BUILD, landing.dir)
     assert "error" not in values(lake.table("quality/daily_build").read(), "status")
+    assert_matches_sql(lake.table("quality/raw_layer").read(), RAW_LAYER_TEST_REPORT, landing.dir)
 
     for model in layers.TABLES:
         if sql := (vars(retail_sql) | vars(marketing_sql)).get(model.name.upper()):
@@ -92,3 +93,17 @@ def test_an_export_replaces_only_its_own_date_and_withholds_personal_columns(spa
     export(5)
     assert (values(customers(4), "customer_nk"), values(customers(5), "customer_nk")) == (["1"], ["1", "2"])
     assert {"email", "first_name", "last_name", "phone"}.isdisjoint(customers(5).columns)
+
+
+def test_raw_tests_count_repeats_and_missing_days_of_each_brand_also_one_without_rows(spark, landing):
+    landing.add(BRANDS, {"brand": "Silent"})
+    landing.add_history(ORDER_HISTORY, *[{"order_id": name} for name in ("a", "a", "a", "A", None, None)])
+    landing.add_history(ORDER_HISTORY, {"order_id": "a"}, day=4)
+    results = jobs.raw_layer_test_report(spark, landing.dir).where("model LIKE '%order%'")
+    assert values(results, "brand", "test", "rows_tested", "failures", "status") == [
+        (None, "no_missing_order_date", 3, 0, "pass"),
+        ("Acme", "no_duplicate_order_id", 7, 1, "fail"),
+        ("Acme", "no_missing_ingest_date", 7, 2, "fail"),
+        ("Silent", "no_duplicate_order_id", 0, 0, "pass"),
+        ("Silent", "no_missing_ingest_date", 0, 0, "pass"),
+    ]
