@@ -1,11 +1,12 @@
-"""Reports. They read the silver tables that the lake has, and compute the others from the raw tables."""
+"""Reports. They read the silver tables that the lake has, refreshed if stale, and compute the others on the fly."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnhouse.plans.opendata.ingest import birds
+from tarnhouse.plans.opendata.ingest import birds, forecasts
 from tarnhouse.plans.opendata.reports import aviation, economy, nature, weather
+from tarnhouse.plans.opendata.silver import TABLES
 from tarnhouse.plans.run import DEFAULT_AS_OF, Run
 from tarnhouse.session import in_parallel
 
@@ -37,6 +38,11 @@ def top_company_sectors(
     return Run(spark, source_dir, lake_dir, as_of).rows(economy.top_company_sectors)
 
 
+def company_register_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the companies that entered or left the region between snapshots, telling moves from new and closed ones."""
+    return Run(spark, source_dir).rows(economy.company_register_churn)
+
+
 def district_coverage(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Show for every possible postal district what the lake knows of it, and so which to look up next."""
     return Run(spark, source_dir, lake_dir).rows(economy.district_coverage)
@@ -47,6 +53,16 @@ def airport_daily_traffic(spark: SparkSession, source_dir: str, lake_dir: str |
     return Run(spark, source_dir, lake_dir).rows(aviation.airport_daily_traffic)
 
 
+def flight_weather_conditions(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, time_zone: str = aviation.WEATHER_TIME_ZONE
+) -> DataFrame:
+    """Give every aircraft position that hour's weather, and wind at three heights, from the nearest points."""
+    run = Run(spark, source_dir, lake_dir)
+    weather_inputs = TABLES["dim_weather_station"], TABLES["fact_weather_observation"]
+    inputs = aviation.MOVEMENTS, *weather_inputs, forecasts.wind, TABLES["fact_wind_measurement"]
+    return aviation.flight_weather_conditions(*in_parallel(spark, run.rows, inputs), time_zone)
+
+
 def company_fleet_activity(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Follow movements through jets and their owners to the region's companies, and total them per company."""
     return Run(spark, source_dir, lake_dir).rows(aviation.company_fleet_activity)
@@ -77,8 +93,12 @@ def aging_fleet_report(
 def bird_intelligence(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Publish a profile of every bird species: open photos, hotspots, season and protection."""
+    """Publish a profile of every bird species: open photos, hotspots, season and conservation status.
+
+    All photos and hotspots of each species are published beside it, ranked.
+    """
     run = Run(spark, source_dir, lake_dir, as_of)
     # The profile looks at both from several angles; from bronze, they are not parsed again for each.
-    in_parallel(spark, run.store, [birds.bird_sightings, birds.bird_observations])
+    in_parallel(spark, run.ensure_stored, [birds.bird_sightings, birds.bird_observations])
+    in_parallel(spark, run.ensure_stored, [nature.bird_hotspots, nature.bird_photo_links])
     return run.publish(nature.bird_intelligence)

@@ -4,12 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnhouse.plans.build import build
+from tarnhouse.plans.build import build, empty_if_absent
 from tarnhouse.plans.opendata.reports import aviation, nature
 from tarnhouse.plans.opendata.silver import BRONZE_SOURCES, TABLES, SilverTable, declared_tables
 from tarnhouse.plans.quality import store_test_results
 from tarnhouse.plans.run import DEFAULT_AS_OF, Run
-from tarnhouse.sources import files
 from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.raw import COMPANY_REGISTER, FEED_RECORDS, WEATHER_RESPONSES
 from tarnhouse.specs import check_choice
@@ -27,11 +26,7 @@ def lakehouse_build(
     Only tables downstream of new data are rebuilt, so a stopped build is resumed by running it again. A source of
     which nothing has landed counts as empty.
     """
-    absent = {
-        table: literal_table(spark, [], table.schema)
-        for table in (FEED_RECORDS, WEATHER_RESPONSES, COMPANY_REGISTER)
-        if not files.exists(spark, table.path(source_dir))
-    }
+    absent = empty_if_absent(spark, source_dir, FEED_RECORDS, WEATHER_RESPONSES, COMPANY_REGISTER)
     run = Run(spark, source_dir, lake_dir, as_of, absent)
     tables = list(declared_tables(spec_path).values())
     dimensions = [table for table in tables if table.spec.table_type == "dim"]
@@ -161,6 +156,11 @@ def map_owner_to_company(spark: SparkSession, source_dir: str, lake_dir: str | N
     return Run(spark, source_dir, lake_dir).publish(TABLES["map_owner_to_company"])
 
 
+def map_movement_links(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Build the bridge from every aircraft position to its nearest airport and to the company that operates the jet."""
+    return Run(spark, source_dir, lake_dir).publish(aviation.map_movement_links)
+
+
 def species_unified(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the table of bird species, with what sightings and photo observations know about each."""
     return Run(spark, source_dir, lake_dir).publish(nature.species_unified)

@@ -8,28 +8,45 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.dates import date_literal
 from tarnhouse.functions.geo import is_usable_position
 from tarnhouse.functions.parsing import is_filled, or_zero
+from tarnhouse.operators.combining import look_up
 from tarnhouse.operators.nearest import POSITION, nearest_join
-from tarnhouse.operators.ranking import latest
+from tarnhouse.operators.ranking import earliest, latest
 from tarnhouse.operators.rollups import roll_up, roll_up_hierarchy
 from tarnhouse.plans.model import Setting, gold, silver, view
 from tarnhouse.plans.opendata.ingest.aircraft import OLD_JET_YEARS, registered_jets
 from tarnhouse.plans.opendata.silver import TABLES
 from tarnhouse.plans.opendata.staging import positioned_airports
+from tarnhouse.session import in_parallel
 from tarnhouse.sources.feeds import ARRIVAL
+from tarnhouse.sources.scratch import materialise
 
 RECENT_DAYS = 30
 
+# Aircraft report in UTC, but the forecast service gives its hours in this zone's clock time.
+WEATHER_TIME_ZONE = "Europe/London"
+
 # The risk score weighs age against use. Each part is half used up at OLD_JET_YEARS and at BUSY_MOVEMENTS.
 AGE_WEIGHT = 0.7
 BUSY_MOVEMENTS = 20
 
 MOVEMENTS, AIRPORTS = TABLES["fact_flight_movement"], TABLES["dim_airport"]
 
+_WEATHER = ["temperature_2m_c", "precipitation_mm", "visibility_m", "weather_code"]
+_WIND = [
+    *("wind_speed_10m_ms", "wind_speed_80m_ms", "wind_speed_120m_ms"),
+    *("wind_direction_10m_deg", "wind_direction_80m_deg", "wind_direction_120m_deg"),
+    "wind_gusts_10m_ms",
+]
+
+
+def _callsign() -> Column:
+    return F.upper(F.replace("registration", F.lit("-")))
+
 
 def _with_activity(jets: DataFrame, movements: DataFrame, *aggregates: Column) -> DataFrame:
     """Each jet's last register entry with aggregates of its movements. A private jet's callsign is its registration."""
     entries = latest(jets.where(is_filled("registration")), ["registration"], ARRIVAL)
-    fleet = entries.withColumn("callsign", F.upper(F.replace("registration", F.lit("-"))))
+    fleet = entries.withColumn("callsign", _callsign())
     activity = movements.where(is_filled("callsign")).groupBy(F.upper("callsign").alias("callsign")).agg(*aggregates)
     return fleet.join(activity, "callsign", "left")
 
@@ -111,6 +128,65 @@ def airport_daily_traffic(movements: DataFrame, airports: DataFrame) -> DataFram
     )
 
 
+@silver(MOVEMENTS, AIRPORTS, fleet_enriched, TABLES["map_owner_to_company"], TABLES["dim_company_scd2"])
+def map_movement_links(
+    movements: DataFrame, airports: DataFrame, fleet: DataFrame, owners: DataFrame, companies: DataFrame
+) -> DataFrame:
+    """Every aircraft position with its nearest airport, and with the company that owns the jet as it was that day."""
+    movement = ["icao24", "snapshot_timestamp", "snapshot_date"]
+    positions = materialise(movements.select(*movement, F.upper("callsign").alias("callsign"), *POSITION))
+    candidates = positioned_airports(airports).select("icao_code", "airport_sk", *POSITION)
+    placed = look_up(positions, nearest_join(positions.select(*POSITION).distinct(), candidates, "airport_sk"), POSITION)
+
+    # The chain from callsign to company is followed once per jet. A company has at most one version a day.
+    called = fleet.withColumn("callsign", _callsign()).where(is_filled("callsign"))
+    jets = look_up(earliest(called, ["callsign"], ["registration"]), owners, "registered_owner")
+    versions = companies.groupBy("company_number").agg(F.collect_set("valid_from").alias("starts"))
+    operators = look_up(jets, versions, "company_number").drop("icao24")
+    return look_up(placed, operators, "callsign").select(
+        *movement,
+        F.col("icao_code").alias("nearest_airport_icao"),
+        "distance_km",
+        "registration",
+        F.col("company_number").alias("operator_company_number"),
+        "match_method",
+        F.array_max(F.filter("starts", lambda start: start <= F.col("snapshot_date"))).alias("company_valid_from"),
+    )
+
+
+def flight_weather_conditions(
+    movements: DataFrame,
+    stations: DataFrame,
+    observations: DataFrame,
+    wind_hours: DataFrame,
+    winds: DataFrame,
+    time_zone: str = WEATHER_TIME_ZONE,
+) -> DataFrame:
+    """Every known aircraft position with that hour's weather at the nearest station and wind at the nearest wind point.
+
+    A point that has no reading of that very hour gives nulls; no other point or hour stands in for it.
+    """
+    first_hours = wind_hours.where((F.col("hour_index") == 0) & is_filled("point_id"))
+    wind_points = earliest(first_hours, ["point_id"], ["ingested_at", "response_id"])
+    local_time = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), "snapshot_timestamp")
+    local_hour = local_time.cast("date").cast("timestamp_ntz") + F.hour(local_time).cast("interval hour")
+    located = movements.where(is_usable_position(*POSITION))
+    located = materialise(located.select("icao24", "snapshot_timestamp", local_hour.alias("local_hour"), *POSITION))
+    positions = located.select(*POSITION).distinct()
+
+    def nearest(points: DataFrame) -> DataFrame:
+        return nearest_join(positions, points.select("point_id", *POSITION), "point_id")
+
+    near_stations, near_wind = in_parallel(movements.sparkSession, nearest, [stations, wind_points])
+    weather = observations.selectExpr("station_point_id", "observation_timestamp AS local_hour", *_WEATHER)
+    wind = winds.selectExpr("point_id AS wind_point_id", "measurement_timestamp AS local_hour", *_WIND)
+    for kind, near, readings in (("station", near_stations, weather), ("wind", near_wind, wind)):
+        link = {name: f"{kind}_{name}" for name in ("point_id", "distance_km")}
+        linked = look_up(look_up(located, near.withColumnsRenamed(link), POSITION), readings, readings.columns[:2])
+        located = linked.select(*located.columns, *link.values(), *readings.columns[2:])
+    return located.drop(*POSITION)
+
+
 @view(MOVEMENTS)
 def flight_daily_rollup(movements: DataFrame) -> DataFrame:
     """Each aircraft's day, with every measure aggregated as the fact's spec declares."""

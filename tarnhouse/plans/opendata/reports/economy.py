@@ -1,9 +1,11 @@
 """Where the region's companies are, and what they do."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.parsing import or_zero
+from tarnhouse.functions.parsing import is_filled, or_zero
 from tarnhouse.operators.combining import union_all
 from tarnhouse.operators.ranking import earliest, numbered_head
 from tarnhouse.operators.rollups import roll_up_hierarchy
@@ -12,6 +14,7 @@ from tarnhouse.plans.opendata import region
 from tarnhouse.plans.opendata.ingest import companies, places
 from tarnhouse.plans.opendata.silver import TABLES
 from tarnhouse.sources.literals import literal_table
+from tarnhouse.sources.raw import COMPANY_REGISTER
 
 LARGEST_SECTORS = 20
 
@@ -40,6 +43,37 @@ def top_company_sectors(lines: DataFrame) -> DataFrame:
     return largest.select("sic_primary", "sector_rank", "company_count", "avg_age")
 
 
+@view(COMPANY_REGISTER)
+def company_register_churn(register: DataFrame) -> DataFrame:
+    """The companies that are regional in just one of two consecutive snapshots, described as they were in that one.
+
+    One that the other snapshot lists elsewhere has 'moved_in' or 'moved_out'; otherwise it was 'added' or 'removed'.
+    """
+    dates = sorted(row[0] for row in register.select("snapshot_date").distinct().collect())
+    # Every snapshot is the later side of one comparison and the earlier side of the next. The calendar bounds them.
+    roles = [(day, later, earlier) for earlier, later in pairwise(dates) for day in (earlier, later)]
+    schema = "day date, snapshot_date date, previous_snapshot_date date"
+
+    lines = companies.trimmed_lines(register).where(is_filled("company_number"))
+    profile = F.struct("line_no", "company_name", "company_status", "postcode", "sic_primary")
+    regional = F.when(region.is_regional_postcode("postcode"), profile).alias("regional")
+    listings = lines.select(F.col("snapshot_date").alias("day"), "company_number", regional)
+
+    is_later = F.col("day") == F.col("snapshot_date")
+    compared = listings.join(F.broadcast(literal_table(register.sparkSession, roles, schema)), "day")
+    sides = compared.groupBy("snapshot_date", "company_number", "previous_snapshot_date").agg(
+        F.max(F.when(~is_later, F.col("regional"))).alias("before"),
+        F.max(F.when(is_later, F.col("regional"))).alias("after"),
+        (F.min("day") < F.max("day")).alias("in_both"),
+    )
+    entry = F.when(F.col("in_both"), "moved_in").otherwise("added")
+    leaving = F.when(F.col("in_both"), "moved_out").otherwise("removed")
+    changed = sides.where(F.col("before").isNull() != F.col("after").isNull()).withColumns(
+        {"change": F.when(F.col("before").isNull(), entry).otherwise(leaving), "line": F.coalesce("before", "after")}
+    )
+    return changed.select(*sides.columns[:3], "change", "line.*").drop("line_no")
+
+
 @view(Setting.SESSION, places.postcodes, FILINGS)
 def district_coverage(spark: SparkSession, lookups: DataFrame, filings: DataFrame) -> DataFrame:
     """Every district that the region could have, with its lookups, its known postcodes and its companies.

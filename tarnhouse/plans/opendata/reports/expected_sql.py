@@ -159,7 +159,7 @@ sightings AS (
         month({date_text("observation_date")}) AS seen_in
     FROM ({bronze.BIRD_SIGHTING_INGEST})),
 hotspots AS (
-    SELECT scientific_name, list(location_name ORDER BY visits DESC, location_name)[:3] AS places
+    SELECT scientific_name, first(location_name ORDER BY visits DESC, location_name) AS place, count(*) AS places
     FROM (SELECT scientific_name, location_name, count(*) AS visits
         FROM sightings WHERE location_name <> '' GROUP BY ALL)
     GROUP BY ALL),
@@ -173,12 +173,79 @@ links AS (
     UNION ALL SELECT scientific_name, ingested_at, url_original
     FROM ({_with_arrival(bronze.BIRD_PHOTO_INGEST)}) JOIN species ON listed_name = lower({trimmed("species_name")})),
 photos AS (
-    SELECT scientific_name, list(url ORDER BY newest DESC, url)[:5] AS urls
+    SELECT scientific_name, first(url ORDER BY newest DESC, url) AS url, count(*) AS urls
     FROM (SELECT scientific_name, url, max(ingested_at) AS newest FROM links WHERE url <> '' GROUP BY ALL)
     GROUP BY ALL),
-protection AS (SELECT listed_name, count(*) AS sites FROM ({silver.LISTED_SPECIES}) GROUP BY ALL)
-SELECT scientific_name, species_code, common_name, total_sightings, coalesce(urls, []) AS cc_photo_urls,
-    coalesce(places, []) AS hotspot_locations, seasonality_index, peak_month, coalesce(sites, 0) AS protected_sites,
-    IF(sites > 0, 'key_species', 'not_listed') AS conservation_status, DATE '2026-07-01' AS report_date
+reviews AS (
+    SELECT lower({trimmed("scientific_name")}) AS reviewed, conservation_status, assessed_on FROM species_assessments
+    WHERE conservation_status <> '' AND assessed_on <= DATE '2026-07-01'
+    QUALIFY row_number() OVER (PARTITION BY reviewed ORDER BY assessed_on DESC, assessment_id DESC) = 1)
+SELECT scientific_name, species_code, common_name, total_sightings, coalesce(urls, 0) AS cc_photo_count,
+    url AS newest_cc_photo_url, coalesce(places, 0) AS hotspot_count, place AS top_hotspot, seasonality_index,
+    peak_month, conservation_status, assessed_on, DATE '2026-07-01' AS report_date
 FROM species LEFT JOIN photos USING (scientific_name) LEFT JOIN hotspots USING (scientific_name)
-LEFT JOIN seasons USING (scientific_name) LEFT JOIN protection USING (listed_name)"""
+LEFT JOIN seasons USING (scientific_name) LEFT JOIN reviews ON reviewed = lower({trimmed("scientific_name")})"""
+
+COMPANY_REGISTER_CHURN = f"""
+WITH steps AS (
+    SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_snapshot_date
+    FROM (SELECT DISTINCT snapshot_date FROM company_register) QUALIFY previous_snapshot_date IS NOT NULL),
+regional AS (
+    SELECT * FROM ({bronze.COMPANY_BULK_INGEST})
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY ingest_date, company_number)),
+listed AS (
+    SELECT DISTINCT snapshot_date AS other_date, {trimmed("company_number")} AS company_number, true AS is_listed
+    FROM company_register),
+sides AS (
+    SELECT *, ingest_date = snapshot_date AS enters, IF(enters, previous_snapshot_date, snapshot_date) AS other_date
+    FROM steps JOIN regional ON ingest_date IN (snapshot_date, previous_snapshot_date))
+SELECT snapshot_date, company_number, previous_snapshot_date,
+    IF(enters, IF(is_listed, 'moved_in', 'added'), IF(is_listed, 'moved_out', 'removed')) AS change,
+    company_name, company_status, postcode, sic_primary
+FROM sides LEFT JOIN listed USING (other_date, company_number)
+ANTI JOIN (SELECT ingest_date AS other_date, company_number FROM regional) USING (other_date, company_number)"""
+
+_LOCATED_MOVEMENTS = f"""(SELECT * FROM ({silver.FACT_FLIGHT_MOVEMENT}) WHERE {usable("latitude", "longitude")})"""
+
+
+def _nearest(candidates: str, name: str) -> str:
+    """Each movement's nearest candidate, of the columns lat, lon, tie and id, as a struct of km, tie and id."""
+    return f"""(SELECT icao24, snapshot_timestamp,
+            min({{km: {distance_km("latitude", "longitude", "lat", "lon")}, tie: tie, id: id}}) AS {name}
+        FROM {_LOCATED_MOVEMENTS}, ({candidates}) AS candidates(lat, lon, tie, id)
+        WHERE {usable("lat", "lon")} GROUP BY ALL) USING (icao24, snapshot_timestamp)"""
+
+
+def _first_points(feed: str) -> str:
+    return f"""SELECT latitude, longitude, point_id AS tie, point_id FROM weather_responses
+        WHERE feed = '{feed}' AND point_id <> '' AND len(hourly.time) > 0
+        QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY ingested_at, response_id) = 1"""
+
+
+_AIRPORTS = f"SELECT latitude_deg, longitude_deg, airport_sk, icao_code FROM ({silver.DIM_AIRPORT})"
+
+MAP_MOVEMENT_LINKS = f"""
+WITH jets AS (
+    SELECT lower(replace(registration, '-', '')) AS called, registration, registered_owner FROM ({FLEET_ENRICHED})
+    QUALIFY registration = min(registration) OVER (PARTITION BY called)),
+versions AS (SELECT company_number AS versioned, valid_from FROM ({silver.DIM_COMPANY_SCD2}))
+SELECT icao24, snapshot_timestamp, snapshot_date, airport.id AS nearest_airport_icao, airport.km AS distance_km,
+    registration, company_number AS operator_company_number, match_method, max(valid_from) AS company_valid_from
+FROM ({silver.FACT_FLIGHT_MOVEMENT}) LEFT JOIN {_nearest(_AIRPORTS, "airport")}
+LEFT JOIN jets ON called = nullif(lower(callsign), '')
+LEFT JOIN ({silver.MAP_OWNER_TO_COMPANY}) USING (registered_owner)
+LEFT JOIN versions ON versioned = company_number AND valid_from <= snapshot_date GROUP BY ALL"""
+
+FLIGHT_WEATHER_CONDITIONS = f"""
+WITH placed AS (
+    SELECT icao24, snapshot_timestamp, station, point,
+        date_trunc('hour', snapshot_timestamp AT TIME ZONE 'UTC' AT TIME ZONE 'Europe/London') AS local_hour
+    FROM {_LOCATED_MOVEMENTS} LEFT JOIN {_nearest(_first_points("weather"), "station")}
+    LEFT JOIN {_nearest(_first_points("wind"), "point")})
+SELECT icao24, snapshot_timestamp, local_hour, station.id AS station_point_id, station.km AS station_distance_km,
+    temperature_2m_c, precipitation_mm, visibility_m, weather_code, point.id AS wind_point_id,
+    point.km AS wind_distance_km, wind.wind_speed_10m_ms, wind_speed_80m_ms, wind_speed_120m_ms,
+    wind.wind_direction_10m_deg, wind_direction_80m_deg, wind_direction_120m_deg, wind.wind_gusts_10m_ms
+FROM placed
+LEFT JOIN ({silver.FACT_WEATHER_OBSERVATION}) ON station_point_id = station.id AND observation_timestamp = local_hour
+LEFT JOIN ({silver.FACT_WIND_MEASUREMENT}) AS wind ON point_id = point.id AND measurement_timestamp = local_hour"""

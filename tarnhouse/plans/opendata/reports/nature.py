@@ -3,23 +3,23 @@
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions.dates import date_literal
 from tarnhouse.functions.parsing import is_filled, or_blank, or_zero, parse_date, trimmed
 from tarnhouse.operators.combining import union_all
 from tarnhouse.operators.nearest import POSITION
-from tarnhouse.operators.ranking import latest, top_per_key
+from tarnhouse.operators.numbering import rank_in_groups
+from tarnhouse.operators.ranking import latest
 from tarnhouse.operators.rollups import roll_up_hierarchy
 from tarnhouse.plans.model import Setting, gold, silver, view
 from tarnhouse.plans.opendata.ingest.birds import bird_observations, bird_photos, bird_sightings
 from tarnhouse.plans.opendata.silver import TABLES
-from tarnhouse.plans.opendata.staging import listed_species, with_nearest_postcode
+from tarnhouse.plans.opendata.staging import with_nearest_postcode
 from tarnhouse.sources.feeds import ARRIVAL
-
-HOTSPOTS_SHOWN = 3
-PHOTOS_SHOWN = 5
+from tarnhouse.sources.raw import SPECIES_ASSESSMENTS
+from tarnhouse.sources.scratch import materialise
 
 HABITATS = TABLES["dim_habitat"]
 
@@ -60,16 +60,17 @@ def species_unified(sightings: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def _top_list(rows: DataFrame, value: str, order: list[Column], k: int, name: str) -> DataFrame:
-    """Each species' best `k` values as an ordered list."""
-    best = top_per_key(rows, ["scientific_name"], [*order, F.asc(value)], k, "place")
-    ranked = F.sort_array(F.collect_list(F.struct("place", value)))
-    return best.groupBy("scientific_name").agg(ranked[value].alias(name))
+def _ranked_per_species(rows: DataFrame, best_first: str, value: str) -> DataFrame:
+    """Add each row's `rank` within its species and the species' number of rows as `out_of`."""
+    return rank_in_groups(materialise(rows), ["scientific_name"], [F.desc(best_first), F.asc(value)], "rank", "out_of")
 
 
-def _hotspots(sightings: DataFrame) -> DataFrame:
-    places = sightings.where(is_filled("location_name")).groupBy("scientific_name", "location_name").count()
-    return _top_list(places, "location_name", [F.desc("count")], HOTSPOTS_SHOWN, "hotspot_locations")
+@gold(bird_sightings)
+def bird_hotspots(sightings: DataFrame) -> DataFrame:
+    """Every place at which a species was seen, ranked by its sightings there."""
+    distinct = sightings.where(is_filled("scientific_name") & is_filled("location_name")).select(*_SIGHTING).distinct()
+    places = distinct.groupBy("scientific_name", "location_name").agg(F.count("*").alias("sightings"))
+    return _ranked_per_species(places, "sightings", "location_name")
 
 
 def _seasons(sightings: DataFrame) -> DataFrame:
@@ -82,52 +83,54 @@ def _seasons(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _newest_photos(names: DataFrame, observations: DataFrame, searches: DataFrame) -> DataFrame:
+@gold(species_unified, bird_observations, bird_photos)
+def bird_photo_links(species: DataFrame, observations: DataFrame, searches: DataFrame) -> DataFrame:
+    """Every openly licensed photo of a species, from observations and from searches by its name, newest first."""
     observed = _current_observations(observations).select(
         F.col("species_scientific").alias("scientific_name"), "ingested_at", F.explode("cc_photo_urls").alias("url")
     )
-    found = searches.join(names, F.lower(trimmed("species_name")) == F.col("listed_name"))
+    searched_as = F.nullif(F.lower(trimmed("common_name")), F.lit(""))
+    found = searches.join(species, F.lower(trimmed("species_name")) == searched_as)
     found = found.select("scientific_name", "ingested_at", F.col("url_original").alias("url"))
-    links = union_all([observed, found]).where(is_filled("url")).groupBy("scientific_name", "url")
-    last_seen = links.agg(F.max("ingested_at").alias("ingested_at"))
-    return _top_list(last_seen, "url", [F.desc("ingested_at")], PHOTOS_SHOWN, "cc_photo_urls")
+    links = union_all([observed, found]).where(is_filled("scientific_name") & is_filled("url"))
+    last_seen = links.groupBy("scientific_name", "url").agg(F.max("ingested_at").alias("last_seen_at"))
+    return _ranked_per_species(last_seen, "last_seen_at", "url")
 
 
-@gold(species_unified, bird_sightings, bird_observations, bird_photos, HABITATS, Setting.AS_OF)
+@gold(species_unified, bird_sightings, bird_photo_links, bird_hotspots, SPECIES_ASSESSMENTS, Setting.AS_OF)
 def bird_intelligence(
-    species: DataFrame,
-    sightings: DataFrame,
-    observations: DataFrame,
-    searches: DataFrame,
-    habitats: DataFrame,
-    as_of: date,
+    species: DataFrame, sightings: DataFrame, photos: DataFrame, hotspots: DataFrame, reviews: DataFrame, as_of: date
 ) -> DataFrame:
-    """Each species with its newest open photos, its busiest places, its season and its protection.
+    """Each species with its open photos, its hotspots, its season and its conservation status.
 
-    No source assesses species, so `conservation_status` only says whether protected sites list it as a key species.
+    It has the number of photos and hotspots and the first of each; all are in `bird_photo_links` and `bird_hotspots`.
+    The status is that of the last review that gives one and applies on `as_of`; names match in any case and padding.
     """
-    species = species.withColumn("listed_name", F.nullif(F.lower(trimmed("common_name")), F.lit("")))
-    distinct_sightings = sightings.select(*_SIGHTING).distinct()
-    sites = listed_species(habitats).groupBy("listed_name").agg(F.count("*").alias("protected_sites"))
-    photos = _newest_photos(species.select("scientific_name", "listed_name"), observations, searches)
+    name = F.lower(trimmed("scientific_name")).alias("name")
+    reviews = reviews.where(is_filled("conservation_status") & (F.col("assessed_on") <= date_literal(as_of)))
+    reviews = reviews.select(name, "conservation_status", "assessed_on", "assessment_id")
+    first_photos = photos.where("rank = 1").selectExpr("scientific_name", "url", "out_of AS photos")
+    first_places = hotspots.where("rank = 1").selectExpr("scientific_name", "location_name", "out_of AS places")
     profiles = (
-        species.join(photos, "scientific_name", "left")
-        .join(_hotspots(distinct_sightings), "scientific_name", "left")
-        .join(_seasons(distinct_sightings), "scientific_name", "left")
-        .join(sites, "listed_name", "left")
+        species.select("*", name)
+        .join(first_photos, "scientific_name", "left")
+        .join(first_places, "scientific_name", "left")
+        .join(_seasons(sightings.select(*_SIGHTING).distinct()), "scientific_name", "left")
+        .join(latest(reviews, ["name"], ["assessed_on", "assessment_id"]), "name", "left")
     )
-    status = F.when(F.col("protected_sites") > 0, "key_species").otherwise("not_listed")
     return profiles.select(
         "scientific_name",
         "species_code",
         "common_name",
         "total_sightings",
-        F.coalesce("cc_photo_urls", F.array()).alias("cc_photo_urls"),
-        F.coalesce("hotspot_locations", F.array()).alias("hotspot_locations"),
+        or_zero("photos").alias("cc_photo_count"),
+        F.col("url").alias("newest_cc_photo_url"),
+        or_zero("places").alias("hotspot_count"),
+        F.col("location_name").alias("top_hotspot"),
         "seasonality_index",
         "peak_month",
-        or_zero("protected_sites").alias("protected_sites"),
-        status.alias("conservation_status"),
+        "conservation_status",
+        "assessed_on",
         date_literal(as_of).alias("report_date"),
     )
 
