@@ -1,17 +1,23 @@
 """Jobs for finding and querying data by name."""
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.errors import SPARK_ERRORS, summary
-from tarnhouse.plans.explore import console
+from tarnhouse.plans.build import build, empty_if_absent
+from tarnhouse.plans.explore import console, products
 from tarnhouse.plans.explore.registry import CatalogEntry, catalog_entries
+from tarnhouse.plans.opendata.jobs import bronze
+from tarnhouse.plans.run import DEFAULT_AS_OF, Run
 from tarnhouse.session import in_parallel
-from tarnhouse.sources import catalog, delta, files
+from tarnhouse.sources import catalog, files, raw
 from tarnhouse.sources.lake import Lake
 from tarnhouse.sources.literals import literal_table
+from tarnhouse.sources.tables import Table
+from tarnhouse.specs import check_choice
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +47,62 @@ def catalog_table_inventory(
     return literal_table(spark, in_parallel(spark, inspect, entries), schema)
 
 
+def gold_catalog_build(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    csv_files: dict[date, str] | None = None,
+) -> DataFrame:
+    """Build the fleet, bird and trade products from bronze to gold, publish them in the catalog, and list their sizes.
+
+    `csv_files` are downloads of the aircraft register by date, to land first. The lake's other bronze and silver tables
+    are published too, if it has them. A stopped build is resumed by running it again.
+    """
+    landed = raw.FEED_RECORDS, raw.SPECIES_ASSESSMENTS, raw.MERCHANT_PROFILES, raw.TRADE_ROUTES, raw.ROUTE_DELIVERIES
+    run = Run(spark, source_dir, lake_dir, as_of, empty_if_absent(spark, source_dir, *landed))
+    if csv_files:
+        bronze.jet_register_ingest(spark, source_dir, run.lake.root, as_of, csv_files)
+    built = [*products.PRODUCT_TABLES, *products.DETAIL_TABLES]
+    stages = [[listing.model for listing in built if listing.layer == layer] for layer in ("rdl", "odl", "adl")]
+    build(run, "gold_catalog_build", *stages)
+
+    listings = built + [listing for listing in products.LAKE_TABLES if run.is_stored(listing.model)]
+    for schema, comment in products.SCHEMA_COMMENTS.items():
+        catalog.create_schema(spark, schema, f"{run.lake.root}/{schema}", comment)
+
+    def publish(listing: products.Listing) -> tuple | None:
+        model = listing.model
+        name = catalog.register_lake_table(model.table(run.lake), listing.schema, listing.table_name, model.summary)
+        if listing in products.PRODUCT_TABLES:
+            return listing.schema, listing.table_name, listing.layer, spark.table(name).count()
+        return None
+
+    sizes = filter(None, in_parallel(spark, publish, listings))
+    return literal_table(spark, sizes, "schema_name string, table_name string, layer string, row_count bigint")
+
+
+def transactional_table_scan(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    name: str = "dim_airport",
+    location: str | None = None,
+) -> DataFrame:
+    """Read the current snapshot of a bronze or silver table, without the files that overwrites have retired.
+
+    The table is the lake's `name`, brought up to date first, or else whatever lies at `location`: a table of any lake,
+    or a Delta table if the cluster has that connector.
+    """
+    if location:
+        return _read_location(spark, location)
+    models = {listing.model.name: listing.model for listing in products.LAKE_TABLES}
+    check_choice("the table to read", name, models)
+    run = Run(spark, source_dir, lake_dir)
+    run.ensure_stored(models[name])
+    return run.rows(models[name])
+
+
 def adhoc_sql_preview(
     spark: SparkSession,
     source_dir: str,
@@ -52,7 +114,8 @@ def adhoc_sql_preview(
     """Run a statement and show its first rows as text with the full row count, or else its error.
 
     It can name the raw tables, the lake's tables as `<layer>_<name>`, and further `views`, given as name: location of
-    Parquet files or of a Delta table. The manifest keeps its duration and any view that was not available.
+    Parquet files, of a table of any lake, or of a Delta table if the cluster has that connector. The manifest keeps its
+    duration and any view that was not available.
     """
     lake = Lake(spark, lake_dir)
     locations = {entry.name: entry.location for entry in catalog_entries(source_dir)} | (views or {})
@@ -72,4 +135,7 @@ def adhoc_sql_preview(
 def _read_location(spark: SparkSession, location: str) -> DataFrame:
     if not files.exists(spark, location):
         raise FileNotFoundError(f"there is no data at {location}")
-    return delta.read_delta(spark, location) if delta.is_delta_table(spark, location) else spark.read.parquet(location)
+    if (table := Table(spark, files.qualified(spark, location))).exists():
+        return table.read()
+    # As plain Parquet, a Delta table would give back every row that was ever overwritten.
+    return spark.read.load(location, "delta" if files.exists(spark, f"{location}/_delta_log") else "parquet")

@@ -1,5 +1,6 @@
 """Giving existing Parquet data a name in Spark's catalog. Nothing here copies or changes data."""
 
+import hashlib
 import json
 import logging
 from collections.abc import Callable, Mapping
@@ -10,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnhouse.errors import SPARK_ERRORS, summary
 from tarnhouse.session import in_parallel
 from tarnhouse.sources import files
+from tarnhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 # Spark replaces a view by dropping and creating it, which fails if two threads do so at once.
 _VIEW_LOCK = Lock()
 
+# This table property marks the entries that the library made, and tells which data they point at.
+_MARK = "tarnhouse.points_at"
+
 
 def _identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -42,30 +47,59 @@ def point_view(spark: SparkSession, schema: str, name: str, location: str) -> No
 def register_table(spark: SparkSession, schema: str, name: str, location: str, comment: str = "") -> str:
     """Register Parquet files as an external table with their own typed, ordered columns, and return its full name.
 
-    Partition folders become columns. A table that is registered already is left alone, unless its data has moved:
-    then the catalog entry is made anew, which leaves the files at both places as they are.
+    Partition folders become columns. An entry that someone else made is left alone. One that this library made is made
+    anew if its data has moved, which leaves the files at both places as they are.
     """
-    table = _identifier(schema, name)
-    location = files.qualified(spark, location)
+    table, location = _identifier(schema, name), files.qualified(spark, location)
     if not files.exists(spark, location):
         raise FileNotFoundError(f"there is no data at {location}")
-    create = f"""CREATE TABLE IF NOT EXISTS {table} USING parquet
-        COMMENT {_literal(comment)} LOCATION {_literal(location)}"""
-    spark.sql(create)
-    entry = _describe(spark, table)
-    if files.qualified(spark, entry["location"]) != location:
-        if entry["type"] != "EXTERNAL":
-            raise FileExistsError(f"{table} is taken by a table that owns its data")
-        log.warning("%s moves from %s to %s", table, entry["location"], location)
-        spark.sql(f"DROP TABLE {table}")
-        spark.sql(create)
-        entry = _describe(spark, table)
-    if entry.get("partition_columns"):
+    is_own = _claim(spark, table, f"USING parquet COMMENT {_literal(comment)} LOCATION {_literal(location)}")
+    if is_own and _describe(spark, table).get("partition_columns"):
         spark.sql(f"REPAIR TABLE {table} ADD PARTITIONS")
     spark.catalog.refreshTable(table)
     return table
 
 
+def register_lake_table(stored: Table, schema: str, name: str, comment: str = "") -> str:
+    """Register a table of the lake as an external table where it lies, and return its full name.
+
+    Only the folders in force are listed as partitions, so a reader sees no retired or unfinished write. A table that
+    spans several writes shows theirs as a last column, `write`. An entry that someone else made is left alone.
+    """
+    spark, table = stored.spark, _identifier(schema, name)
+    location, leaves = stored.path, [leaf.split("/") for leaf in stored.leaf_folders()]
+    columns, partitioning = stored.read().schema.toNullable().toDDL(), list(filter(None, [stored.partition_by]))
+    if len(writes := {leaf[0] for leaf in leaves}) == 1:
+        location, leaves = f"{location}/{writes.pop()}", [leaf[1:] for leaf in leaves if leaf[1:]]
+    else:
+        columns, partitioning = f"{columns}, write string", [*partitioning, "write"]
+
+    def as_partition(leaf: list[str]) -> str:
+        values = (f"{_identifier(column)} = {_literal(value)}" for column, value in (part.split("=") for part in leaf))
+        return f"PARTITION ({', '.join(values)}) LOCATION {_literal('/'.join([location, *leaf]))}"
+
+    layout = f"PARTITIONED BY ({', '.join(map(_identifier, partitioning))})" if partitioning else ""
+    definition = f"({columns}) USING parquet {layout} COMMENT {_literal(comment)} LOCATION {_literal(location)}"
+    partitions = " ".join(map(as_partition, leaves))
+    if _claim(spark, table, definition, partitions) and partitions:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+    return table
+
+
+def _claim(spark: SparkSession, table: str, definition: str, partitions: str = "") -> bool:
+    """Make the entry of an external table, unless it is there already. False if the name is someone else's."""
+    mark = hashlib.sha256(f"{definition} {partitions}".encode()).hexdigest()
+    if spark.catalog.tableExists(table):
+        found = _describe(spark, table).get("table_properties", {}).get(_MARK)
+        if found is None:
+            log.warning("%s was made by someone else, and is left as it is", table)
+        if found in (None, mark):
+            return found == mark
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} {definition} TBLPROPERTIES ('{_MARK}' = '{mark}')")
+    return True
+
+
 def _describe(spark: SparkSession, table: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0])
 

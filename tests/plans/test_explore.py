@@ -1,7 +1,11 @@
+from datetime import date, datetime
+
 from pyspark.sql import functions as F
 
-from tarnhouse.plans.explore import jobs
-from tests.comparing import values
+from tarnhouse.plans.explore import expected_sql, jobs
+from tarnhouse.sources import catalog
+from tarnhouse.sources.raw import FEED_RECORDS
+from tests.comparing import assert_matches_sql, values
 
 
 def test_registering_again_finds_new_partitions_and_follows_moved_data(spark, tmp_path):
@@ -38,3 +42,44 @@ def test_a_failing_statement_is_reported_with_its_duration(spark, tiny_tables, l
     (row,) = jobs.adhoc_sql_preview(spark, tiny_tables, lake.root, "SELECT misspelt FROM brands").collect()
     report = lake.latest_manifest("adhoc_sql")
     assert "misspelt" in row.error and report["error"] == row.error and report["seconds"] > 0
+
+
+def test_someone_elses_entry_of_the_same_name_stays_as_it_is(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/theirs")
+    spark.range(2).write.parquet(f"{tmp_path}/visits.parquet")
+    spark.sql("CREATE SCHEMA shared")
+    spark.sql(f"CREATE TABLE shared.visits USING parquet LOCATION '{tmp_path}/theirs'")
+    registry = tmp_path / "catalog.toml"
+    registry.write_text('[shared]\ncomment = ""\ntables = { visits = "" }\n')
+    jobs.catalog_table_inventory(spark, str(tmp_path), spec_path=str(registry))
+    assert spark.table("shared.visits").count() == 5
+
+
+def test_the_catalog_and_a_scan_by_location_see_only_the_writes_in_force(spark, lake):
+    def rows(number, day):
+        return spark.sql(f"SELECT {number} AS number, DATE '2026-06-0{day}' AS day")
+
+    def registered():
+        return values(spark.table(catalog.register_lake_table(table, "default", "numbers")), "number")
+
+    table = lake.table("odl/numbers", "day")
+    table.append(rows(0, 1).limit(0))
+    assert registered() == []
+    table.append(rows(1, 1).union(rows(2, 2)))
+    assert registered() == [1, 2]
+    table.replace_partitions(rows(3, 2), [date(2026, 6, 2)])
+    assert registered() == registered() == [1, 3]
+    assert values(jobs.transactional_table_scan(spark, "nowhere", location=table.path), "number") == [1, 3]
+
+
+def test_products_that_land_in_two_runs_are_published_as_in_one(spark, landing, tiny_tables, lake):
+    landing.copy(tiny_tables)
+    jobs.gold_catalog_build(spark, landing.dir, lake.root)
+    sighting = {"record_id": 10**9, "feed": "bird_sightings", "payload": '{"sciName": "Avis nova", "locName": "Tarn"}'}
+    landing.add(FEED_RECORDS, sighting, ingested_at=datetime(2026, 6, 30))
+    assert_matches_sql(jobs.gold_catalog_build(spark, landing.dir, lake.root), expected_sql.GOLD_CATALOG_BUILD, landing.dir)
+
+    outcomes = lake.latest_manifest("gold_catalog_build")["models"]
+    assert (outcomes["bird_intelligence"], outcomes["trade_flow"]) == ("built", "up to date")
+    listed = spark.sql("SELECT sum(hotspot_count), sum(cc_photo_count) FROM nw_birds.adl_bird_intelligence").first()
+    assert listed == tuple(spark.table(f"nw_birds.adl_bird_{name}").count() for name in ("hotspots", "photo_links"))
