@@ -1,6 +1,7 @@
 """Comparing a job's result with its expected SQL."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -35,11 +36,21 @@ def assert_same_rows(rows: list[tuple], expected: list[tuple]) -> None:
         assert all(map(_same, row, wanted)), f"{tuple(row)} instead of {tuple(wanted)}"
 
 
+def _kind(data_type: object) -> str:
+    """A type of either engine without its width, which each engine chooses by rules of its own."""
+    name = str(data_type).lower()
+    kinds = {"list": r"^array|\[]$", "whole": "int", "text": "string|varchar", "time": "timestamp", "exact": "decimal"}
+    return next((kind for kind, pattern in kinds.items() if re.search(pattern, name)), name)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
-    """The result has the columns, in order, and the rows that the SQL gives on the raw tables."""
+    """The result has the columns, in order and of the same kinds, and the rows that the SQL gives on the raw tables."""
     with connect(source_dir) as connection:
         expected = connection.sql(sql)
         assert result.columns == expected.columns, f"{result.columns} instead of {expected.columns}"
+        kinds = {name: _kind(data_type) for name, data_type in zip(expected.columns, expected.types, strict=True)}
+        own_kinds = {name: _kind(data_type) for name, data_type in result.dtypes}
+        assert own_kinds == kinds, own_kinds.items() ^ kinds.items()
         assert_same_rows(result.collect(), expected.fetchall())
 
 
