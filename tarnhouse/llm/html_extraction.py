@@ -1,9 +1,9 @@
 """Extracting the main text of web pages by tag-path ratios (Wu et al., "Web News Extraction via Path Ratios", 2013).
 
-The blocks of an article hang on a few root-to-leaf tag paths, which carry much text and punctuation, in all and per block.
-Those four measures are aggregated per path, smoothed over the tree of paths so that an article's headings, lists and tables
-share the standing of its paragraphs, fused into one score, and held against a threshold. What the markup says of itself,
-such as `nav` or `class="comments"`, weighs the measures beforehand.
+The blocks of an article hang on a few root-to-leaf tag paths, which carry much text and punctuation, in all and per
+block. Those four measures are aggregated per path, smoothed over the tree of paths so that an article's headings, lists
+and tables share the standing of its paragraphs, fused into one score, and held against a threshold. What the markup
+says of itself, such as `nav` or `class="comments"`, weighs the measures beforehand.
 """
 
 import re
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.batches import per_text
-from tarnhouse.llm.html_outline import HEADINGS, Outline, Role, TagPath, read_outline
+from tarnhouse.llm.html_outline import HEADINGS, PIECES, Outline, Role, TagPath, read_outline
 
 # A path is content if its score is at least this share of the page's best.
 THRESHOLD = 0.5
@@ -22,8 +22,6 @@ DECAY = 0.25
 # The weight of text that is neither under a top heading nor marked as the article or the main part.
 UNMARKED_WEIGHT = 0.1
 
-# Elements that are a piece of a running text, as opposed to a container for one.
-_PIECES = HEADINGS | set("address blockquote dd dl dt figcaption figure li ol p pre ul".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 
 
@@ -61,12 +59,12 @@ def path_scores(outline: Outline) -> np.ndarray:
 
 
 def _smooth(paths: list[TagPath], measures: np.ndarray) -> np.ndarray:
-    """Pool the measures towards the root, fading with each container, and give every path the best pool that it is in."""
+    """Pool the measures towards the root, fading with each container, and give every path the best pool around it."""
     in_article = _inherited(paths, [path.role is Role.ARTICLE for path in paths])
     pooled = measures.copy()
     for number in range(len(paths) - 1, 0, -1):
         parent, tag = paths[number].parent, paths[number].tag
-        pooled[parent] += pooled[number] * (1 if tag in _PIECES or in_article[parent] else DECAY)
+        pooled[parent] += pooled[number] * (1 if tag in PIECES or in_article[parent] else DECAY)
     smoothed, best = pooled.copy(), pooled.max(axis=0)
     for number, path in enumerate(paths):
         smoothed[number] = np.maximum(pooled[number], smoothed[path.parent])

@@ -10,6 +10,8 @@ from itertools import batched
 from typing import NamedTuple
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that are a piece of a running text, as opposed to a container for one.
+PIECES = HEADINGS | set("address blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
 # Elements that flow within a block of text, and elements that have no content.
 _INLINE = set(
@@ -18,7 +20,7 @@ _INLINE = set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never shown as text of the page.
-_UNSHOWN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSHOWN = set("audio button canvas iframe noscript object select svg template video".split())
 # The open elements that a start tag ends by implication. Every block also ends a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -34,10 +36,10 @@ _IMPLIED_ENDS = {
 _HEADER_WORDS = {"header", "masthead"}
 _FURNITURE_WORDS = set(
     """ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot
-    footer form gdpr login menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus
+    foot footer form gdpr login menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo
+    recommended related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _MAIN_WORDS = {"content", "main"}
@@ -46,7 +48,7 @@ _MAIN_WORDS = {"content", "main"}
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A comment, an element of raw text that is never shown, a tag, or a declaration. Each runs to the end if it is not closed.
+# A comment, an element of raw text that is never shown, a tag, or a declaration. If unclosed, it runs to the end.
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
         | (script|style|textarea|title)(?=[\s/>]) (?:[^>]*+(?<=/)>|.*?(?:</\1[^>]*+>|\Z))
@@ -54,6 +56,7 @@ _MARKUP = re.compile(
         | [!?/][^>]*+(?:>|\Z) )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_PAGE_TITLE = re.compile(r"<title>([^<]*)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|style)\s*=|hidden", re.IGNORECASE)
 # Python refuses to read a character number of thousands of digits, and eight are already too many for any character.
@@ -71,7 +74,11 @@ class Role(Enum):
 
 
 class TagPath(NamedTuple):
-    """The last step of a tag path. Elements share a path if they and their ancestors agree in tag, class and id."""
+    """The last step of a tag path.
+
+    Elements share a path if they and their ancestors agree in tag, class and id. But the regions of a layout, such as
+    the bare divs or cells beside a menu, each have their own, or a page without classes would be all one path.
+    """
 
     parent: int
     tag: str
@@ -107,7 +114,10 @@ def read_outline(page: str) -> Outline:
         elif tag:
             builder.start(tag.lower(), attributes)
     builder.add_text(last_text)
-    return builder.finish()
+    elements = builder.finish()
+    if title := _PAGE_TITLE.search(page):
+        _promote_headline(elements, " ".join(_decode(title[1]).split()))
+    return _share_paths(elements)
 
 
 def parse_attributes(markup: str) -> dict[str, str]:
@@ -124,9 +134,10 @@ class _OpenElement(NamedTuple):
 
 
 class _OutlineBuilder:
+    """Gives every block element a path of its own."""
+
     def __init__(self) -> None:
         self.outline = Outline()
-        self._path_numbers: dict[TagPath, int] = {}
         self._open = [_OpenElement("", 0, 0, False, True)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -146,7 +157,8 @@ class _OutlineBuilder:
         names, role, is_hidden = _read_tag(tag, attributes if _TELLING_ATTRIBUTE.search(attributes) else "")
         _, path, block_depth, is_link, is_shown = self._open[-1]
         if not is_inline:
-            path = self._number(TagPath(path, tag, names, role))
+            self.outline.paths.append(TagPath(path, tag, names, role))
+            path = len(self.outline.paths) - 1
         if tag not in _INLINE:
             block_depth = len(self._open)
         # In source code, a class such as "comment" only colours the text.
@@ -174,12 +186,6 @@ class _OutlineBuilder:
         self._end_block()
         return self.outline
 
-    def _number(self, path: TagPath) -> int:
-        if path not in self._path_numbers:
-            self._path_numbers[path] = len(self.outline.paths)
-            self.outline.paths.append(path)
-        return self._path_numbers[path]
-
     def _end_implied(self, tag: str) -> None:
         ended = _IMPLIED_ENDS.get(tag, ())
         while (block := self._open[self._open[-1].block_depth].tag) == "p" or block in ended:
@@ -201,6 +207,41 @@ class _OutlineBuilder:
         self._pieces, self._link_length = [], 0
 
 
+def _promote_headline(elements: Outline, title: str) -> None:
+    """A heading that makes up much of the page's title counts as a top heading, whatever its level."""
+    for element, text, _ in elements.blocks:
+        if elements.paths[element].tag in HEADINGS and 3 * len(text) > len(title) and text in title:
+            elements.paths[element] = elements.paths[element]._replace(tag="h1")
+
+
+def _share_paths(elements: Outline) -> Outline:
+    layouts = _layouts(elements)
+    paths, path_of, numbers = elements.paths[:1], [0], {}
+    for number, (parent, tag, names, role) in enumerate(elements.paths[1:], 1):
+        identity = number if parent in layouts and tag not in PIECES else (path_of[parent], tag, names, role)
+        if identity not in numbers:
+            numbers[identity] = len(paths)
+            paths.append(TagPath(path_of[parent], tag, names, role))
+        path_of.append(numbers[identity])
+    return Outline(paths, [Block(path_of[element], text, links) for element, text, links in elements.blocks])
+
+
+def _layouts(elements: Outline) -> set[int]:
+    """The elements that arrange a page: those around a menu or around the title's container, but not that container."""
+    link_surplus = [0] * len(elements.paths)
+    for element, text, links in elements.blocks:
+        link_surplus[element] += 2 * links - len(text)
+    layouts, titled = set(), set()
+    for number in range(len(elements.paths) - 1, 0, -1):
+        parent, tag, _, _ = elements.paths[number]
+        link_surplus[parent] += link_surplus[number]
+        if tag == "h1":
+            titled.add(parent)
+        elif number in layouts or number in titled or (link_surplus[number] > 0 and tag not in ("p", "li")):
+            layouts.add(parent)
+    return layouts - titled
+
+
 def _decode(text: str) -> str:
     return html.unescape(_LONG_CHARACTER_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 

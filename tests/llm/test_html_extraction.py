@@ -36,15 +36,19 @@ def test_every_sample_page_gives_its_article(spark, small_tables):
 @pytest.mark.parametrize(
     "page",
     [
-        f"<div class=a1>{MENU}</div><div class=a2><p>Buy now, pay later.</div><div class=a3>{BODY}</div><div>© Us</div>",
+        f"<div class=a1>{MENU}</div><div class=a2><p>Buy, pay later.</div><div class=a3>{BODY}</div><div>© Us</div>",
+        f"<div>{MENU}</div><div><p>We use cookies.</div><div>{BODY}</div><div><p>© Us, since 1999.</div>",
+        f"<table><tr><td>Our site<tr><td><a href=a>One</a> <a href=b>Two</a><td>{BODY}<td><p>Weather: mild.</table>",
+        f"<div>{MENU}</div><div><div>{FIRST}</div><div>{SECOND}</div><div>End.</div></div><div>© Us</div>",
         f"<table><tr><td class=l>{MENU}<td class=m>{BODY}<td class=r>Weather: mild.</table>",
         f"<div>{MENU}</div><div id=x>{FIRST}<br><br>{SECOND}<br>End.</div><div id=y>All rights reserved.</div>",
         f"<main><article>{BODY}</article><section id=comments><article>{OPINION * 9}</article></section></main>",
         f"<div class='page has-sidebar'><div class=postBody>{BODY}</div><div class=sideBar>{OPINION * 9}</div></div>",
         f"<div id=cookie-notice>{OPINION}</div><article>{BODY}<form><label>Email</label></form></article>",
-        f"<article><p>{FIRST}<div class=ad-slot>{OPINION}</div><p>{SECOND}{MENU}<p>End.<footer>Filed</footer></article>",
+        f"<article><p>{FIRST}<div class=ad-slot>{OPINION}</div><p>{SECOND}{MENU}<p>End.<footer>Tag</footer></article>",
         f"<header><h1>Site</h1>{OPINION}</header>{BODY}<aside>{OPINION * 5}</aside><div hidden>{OPINION}</div>",
-        f"<title>T</title><script>a='<p>{FIRST}</p>'</script><style>p{{}}</style><!-- <p>x -->{BODY}<noscript>On!</noscript>",
+        f"<title>T</title><script>a='<p>{FIRST}</p>'</script><style>p{{}}</style>{BODY}",
+        f"<!-- <p>x -->{BODY}<noscript>On!</noscript><svg><title/><text>Logo</text></svg>",
     ],
 )
 def test_only_the_article_is_taken_with_or_without_telling_markup(page):
@@ -59,9 +63,12 @@ def test_only_the_article_is_taken_with_or_without_telling_markup(page):
             "<table><tr><td>3<td>4</table><blockquote><p>No</blockquote><pre>a\n  b</pre></article>",
             f"Flood {TEXT} Figures one two 3 4 No a b",
         ),
+        (f"<div>{OPINION}</div><div><h1>Flood</h1>{BODY}</div><div>{OPINION * 6}</div>", f"Flood {TEXT}"),
+        (f"<title>Flood | Us</title><div><h2>Flood</h2>{BODY}</div><div>{OPINION * 6}</div>", f"Flood {TEXT}"),
         (f"<form><div><h1>Flood</h1><div>{BODY}</div></div></form>", f"Flood {TEXT}"),
         (f"<div>{OPINION}</div><article><h1>Short title</h1><p>Yes, it is.</p></article>", "Short title Yes, it is."),
-        ("<p>un<b>bro</b>ken <a href=x>link</a>,&nbsp;&lt;p&gt; &amp;amp; &#233;&#x1F600;\n end", "unbroken link, <p> &amp; é😀 end"),
+        ("<p>un<b>bro</b>ken <a title='a>b' href=x>link</a>, 1 < 2", "unbroken link, 1 < 2"),
+        ("<p>a&nbsp;&lt;p&gt; &amp;amp; &#233;&#x1F600;\n end", "a <p> &amp; é😀 end"),
         ("<p>before <span class=ad>Buy!</span><button>Go</button> after</p>", "before after"),
         ("no markup at all", "no markup at all"),
         (f"<nav>{MENU}</nav><footer>{OPINION}</footer>", ""),
@@ -77,7 +84,7 @@ def test_hostile_markup_neither_fails_nor_loses_the_text():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <? -- [ ] & # ; ' = / p a li td svg script body h1 x . CDATA".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>[]&#;'=/. pax", *"</ <! <? -- li td svg script body h1 CDATA".split()])))
 def test_any_markup_gives_tidy_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
