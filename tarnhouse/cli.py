@@ -5,10 +5,10 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from tarnhouse.jobs import JOBS
+from tarnhouse.jobs import JOBS, Job
 from tarnhouse.session import build_session
 
 
@@ -40,15 +40,16 @@ def _option_settings(kind: type) -> dict:
     return {"action": "store_true"} if kind is bool else {"type": _reader(kind)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with a command for every job."""
-    parser = argparse.ArgumentParser(prog="tarnhouse", description="Run a job of the warehouse or the lake.")
+    parser = argparse.ArgumentParser(prog="tarnhouse", description="Run a job on the tables in a source folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("source_dir", help="the folder of the raw tables")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+        command.add_argument("--output", metavar="FOLDER", help="a new folder to write the result to, as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{parameter.name.replace('_', '-')}"
             hint = "default: %(default)s" if parameter.default else None
@@ -56,12 +57,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name and print the first rows of its result."""
-    options = vars(build_parser().parse_args(argv))
-    job, rows_to_show = JOBS[options.pop("job")], options.pop("show")
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, rows_to_show, output = jobs[options.pop("job")], options.pop("show"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tarnhouse").setLevel(logging.INFO)
     result = job(build_session(), **options)
+    if output:
+        result.write.parquet(output)
+        result = result.sparkSession.read.parquet(output)
     if rows_to_show:
         result.show(rows_to_show, truncate=60)

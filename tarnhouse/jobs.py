@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +20,15 @@ _BATCH = (retail, marketing, warehouse, bronze, silver, gold, audit, explore)
 _STREAMING = (weather, flights, sessions, sales, transfers)
 
 
-def _is_job(member: object) -> bool:
-    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "source_dir"]
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define and that take a session and a source folder, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+    }
 
 
-JOBS: dict[str, Job] = {
-    name: member for module in (*_BATCH, *_STREAMING) for name, member in vars(module).items() if _is_job(member)
-}
+JOBS = jobs_in(*_BATCH, *_STREAMING)
