@@ -1,8 +1,8 @@
 """How many nodes of a directed graph reach each node, and from how far, without a row for each reachable pair.
 
 It is a breadth-first search from every node, in blocks of 64 sources that share one bitset per node (Then et al., "The
-More the Merrier: Efficient Multi-Source Graph Traversal", 2014). Only counts and depths leave a block. A graph of bounded
-size is broadcast, and each task searches its blocks to any depth; a larger one is searched by one join per hop.
+More the Merrier: Efficient Multi-Source Graph Traversal", 2014). Only counts and depths leave a block. A graph of
+bounded size is broadcast, and each task searches its blocks to any depth; a larger one is searched by one join per hop.
 """
 
 from collections.abc import Iterator

@@ -141,7 +141,8 @@ def _feed_loads(*feeds: str) -> str:
 
 
 def _forecast_items(feed: str, ingested: str, hours: str, points: str) -> str:
-    loads = f"SELECT ingested_at::DATE, count(DISTINCT point_id) FROM weather_responses WHERE feed = '{feed}' GROUP BY 1"
+    loads = f"""SELECT ingested_at::DATE, count(DISTINCT point_id) FROM weather_responses
+        WHERE feed = '{feed}' GROUP BY ALL"""
     return _load_items(feed, loads, ingested, **{hours: "count(kept)", points: "max(landed)"})
 
 

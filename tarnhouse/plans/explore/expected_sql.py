@@ -56,7 +56,8 @@ _PRODUCTS = {
 }
 
 GOLD_CATALOG_BUILD = " UNION ALL ".join(
-    f"SELECT '{schema}' AS schema_name, '{name}' AS table_name, '{name[:3]}' AS layer, count(*) AS row_count FROM ({sql})"
+    f"""SELECT '{schema}' AS schema_name, '{name}' AS table_name, '{name[:3]}' AS layer, count(*) AS row_count
+    FROM ({sql})"""
     for schema, tables in _PRODUCTS.items()
     for name, sql in tables.items()
 )

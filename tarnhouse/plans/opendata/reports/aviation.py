@@ -136,7 +136,8 @@ def map_movement_links(
     movement = ["icao24", "snapshot_timestamp", "snapshot_date"]
     positions = materialise(movements.select(*movement, F.upper("callsign").alias("callsign"), *POSITION))
     candidates = positioned_airports(airports).select("icao_code", "airport_sk", *POSITION)
-    placed = look_up(positions, nearest_join(positions.select(*POSITION).distinct(), candidates, "airport_sk"), POSITION)
+    nearest = nearest_join(positions.select(*POSITION).distinct(), candidates, "airport_sk")
+    placed = look_up(positions, nearest, POSITION)
 
     # The chain from callsign to company is followed once per jet. A company has at most one version a day.
     called = fleet.withColumn("callsign", _callsign()).where(is_filled("callsign"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.parsing import is_filled, parse_as
 from tarnhouse.operators.checks import Check
-from tarnhouse.operators.numbering import number_rows
 from tarnhouse.operators.ranking import earliest, latest, latest_values
 from tarnhouse.operators.rollups import AGGREGATIONS
 from tarnhouse.operators.slowly_changing import merge_overwriting, merge_versions, with_new_keys

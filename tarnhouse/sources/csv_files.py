@@ -1,8 +1,8 @@
 """Bulk CSV files as public bodies publish them: odd headers, quoted line breaks and stray bytes included.
 
-Spark's own reader gives a whole file to one task if cells may span lines. Here files are read as lines, in blocks. A first
-pass works out what each block does for both states in which it could start, inside a quoted cell or not. Chaining those
-summaries gives every block its true state and its first record number, and a second pass cuts out the records.
+Spark's own reader gives a whole file to one task if cells may span lines. Here files are read as lines, in blocks. A
+first pass works out what each block does for both states in which it could start, inside a quoted cell or not. Chaining
+those summaries gives every block its true state and its first record number, and a second pass cuts out the records.
 """
 
 import csv
@@ -38,8 +38,9 @@ def read_csv(spark: SparkSession, path: str, headers: Mapping[str, Sequence[str]
     """Every cell as text, in the columns that `headers` names, plus `file_id`, `position` and `line_no`.
 
     A column is the first non-null of its header spellings that a file has, or null if it has none. Padding around
-    headers is ignored, bytes that are no UTF-8 become U+FFFD, and blank lines give no row. `file_id` is made of a file's
-    name and content, so it survives a move. `position` counts the records of a file from 1, and `line_no` those of all.
+    headers is ignored, bytes that are no UTF-8 become U+FFFD, and blank lines give no row. `file_id` is made of a
+    file's name and content, so it survives a move. `position` counts the records of a file from 1, and `line_no` those
+    of all.
     """
     ship_library(spark)
     place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")

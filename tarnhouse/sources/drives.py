@@ -32,8 +32,8 @@ def inventoried_files(stored_files: DataFrame) -> DataFrame:
 def scan_drives(spark: SparkSession, drives: Mapping[str, str], patterns: Sequence[str]) -> DataFrame:
     """The files that match patterns such as 'receipts/*.md' under the folder of each named drive.
 
-    A folder is one that all executors have mounted, or a URI that PyArrow opens. Executors both list and read the files,
-    since Spark's file sources would pass over empty ones and those whose names start with '.' or '_'.
+    A folder is one that all executors have mounted, or a URI that PyArrow opens. Executors both list and read the
+    files, since Spark's file sources would pass over empty ones and those whose names start with '.' or '_'.
     """
     roots = {volume: root if "://" in root else str(Path(root).absolute()) for volume, root in drives.items()}
     places = {(volume, root, posixpath.dirname(pattern)) for volume, root in roots.items() for pattern in patterns}

@@ -1,8 +1,8 @@
 """Order versions as they land.
 
 The stream keeps each order's latest version in keyed state, along with the days on which any version placed it. A batch
-logs what each of its orders now contributes to each of those days, which is nothing for a day that it has left, and adds
-up those days again. Other orders are never looked up, and other days are never read.
+logs what each of its orders now contributes to each of those days, which is nothing for a day that it has left, and
+adds up those days again. Other orders are never looked up, and other days are never read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -1,8 +1,8 @@
 """Transfer events as they land.
 
-An event can arrive any time after its successors, so an invoice is judged from all its events. One stream files them in a
-log by their day of arrival. A second one follows that log and keeps, in keyed state, the days on which each invoice has
-events. A batch thus reads only the days of its own invoices, and rewrites only the alerts of those months.
+An event can arrive any time after its successors, so an invoice is judged from all its events. One stream files them in
+a log by their day of arrival. A second one follows that log and keeps, in keyed state, the days on which each invoice
+has events. A batch thus reads only the days of its own invoices, and rewrites only the alerts of those months.
 """
 
 from functools import partial

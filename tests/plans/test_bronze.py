@@ -161,8 +161,9 @@ def test_the_aircraft_register_is_read_from_csv_under_any_headers(spark, landing
     # The aircraft are made up for the test.
     (tmp_path / "a.csv").write_text("Registration,Manufacturer,Year of Manufacture\nG-AAAA,Learjet,2000\nG-BBBB,Piper,")
     (tmp_path / "b.csv").write_text("registration,Aircraft Type\nG-CCCC,HondaJet")
+    downloads = {date(2026, 6, 1): f"{tmp_path}/*.csv"}
     for _ in range(2):
-        jets = jobs.jet_register_ingest(spark, landing.dir, lake.root, csv_files={date(2026, 6, 1): f"{tmp_path}/*.csv"})
+        jets = jobs.jet_register_ingest(spark, landing.dir, lake.root, csv_files=downloads)
     assert values(jets, "registration", "age_years") == [("G-AAAA", 26), ("G-CCCC", None)]
 
 

@@ -77,7 +77,8 @@ def test_products_that_land_in_two_runs_are_published_as_in_one(spark, landing,
     jobs.gold_catalog_build(spark, landing.dir, lake.root)
     sighting = {"record_id": 10**9, "feed": "bird_sightings", "payload": '{"sciName": "Avis nova", "locName": "Tarn"}'}
     landing.add(FEED_RECORDS, sighting, ingested_at=datetime(2026, 6, 30))
-    assert_matches_sql(jobs.gold_catalog_build(spark, landing.dir, lake.root), expected_sql.GOLD_CATALOG_BUILD, landing.dir)
+    sizes = jobs.gold_catalog_build(spark, landing.dir, lake.root)
+    assert_matches_sql(sizes, expected_sql.GOLD_CATALOG_BUILD, landing.dir)
 
     outcomes = lake.latest_manifest("gold_catalog_build")["models"]
     assert (outcomes["bird_intelligence"], outcomes["trade_flow"]) == ("built", "up to date")

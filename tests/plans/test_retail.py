@@ -205,7 +205,8 @@ def test_a_resent_delivery_counts_once_for_its_last_merchant_and_route(spark, la
     deliveries += [(4, "c", "r", "m", "s", None), (5, None, "r", "m", "s", 50)]
     landing.add(raw.ROUTE_DELIVERIES, *[dict(zip(columns, delivery, strict=True)) for delivery in deliveries], **sent)
     reports = jobs.merchant_trade_reports(spark, landing.dir)
-    assert values(reports, "entity_id", "name", "trust_score", "total_sessions", "delivery_count", "total_revenue_gbp") == [
+    totals = "total_sessions", "delivery_count", "total_revenue_gbp"
+    assert values(reports, "entity_id", "name", "trust_score", *totals) == [
         (None, None, None, 0, 1, -3),
         ("idle", "Idle", None, 0, 0, 0),
         ("m", "New", None, 1, 2, 10),

@@ -84,20 +84,21 @@ def test_a_late_load_adds_history_without_undoing_the_present(spark, lake, tmp_p
 
 
 def test_late_older_loads_leave_every_stored_key_in_place_and_only_they_are_read(spark, landing, lake):
-    def merged_after(*loads):
+    def land(*loads):
         for day, name in loads:
             landing.add_feed("bird_sightings", {"speciesCode": "rob", "comName": name}, day=day)
-        versions = jobs.dim_species_scd2(spark, landing.dir, lake.root)
-        return [(start.day, name, key) for start, name, key in values(versions, "valid_from", "common_name", "species_sk")]
 
-    assert merged_after((10, "A"), (15, "A"), (18, "A"), (25, "B")) == [(10, "A", 1), (25, "B", 2)]
-    # The bronze files that were merged already are damaged on purpose, so that reading them again would fail.
+    def merge():
+        versions = jobs.dim_species_scd2(spark, landing.dir, lake.root).collect()
+        return sorted((row.valid_from.day, row.common_name, row.species_sk) for row in versions)
+
+    land((10, "A"), (15, "A"), (18, "A"), (25, "B"))
+    assert merge() == [(10, "A", 1), (25, "B", 2)]
     merged_files = birds.bird_sightings.read(lake).inputFiles()
-    for day, name in [(5, "A"), (12, "C"), (20, "B")]:
-        landing.add_feed("bird_sightings", {"speciesCode": "rob", "comName": name}, day=day)
+    land((5, "A"), (12, "C"), (20, "B"))
     Run(spark, landing.dir, lake.root).store(birds.bird_sightings)
     damage(merged_files)
-    assert merged_after() == [(5, "A", 1), (12, "C", 3), (15, "A", 4), (20, "B", 2)]
+    assert merge() == [(5, "A", 1), (12, "C", 3), (15, "A", 4), (20, "B", 2)]
 
 
 def test_habitats_are_overwritten_whole_but_never_by_older_loads_or_absence(spark, lake, tmp_path):
