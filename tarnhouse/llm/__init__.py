@@ -1,8 +1,9 @@
 """Preparing a text corpus for training language models: extraction, filtering, deduplication and tokenization.
 
 Operators take DataFrames and the names of their input columns. Those that add columns keep all others; a column that
-already has the name of a result is replaced, and no other name is reserved. A null text is an empty one. Where rows must
-be told apart, a *document* is a pair of id and text: ids may be null or shared, and repeated rows get the same result.
+already has the name of a result is replaced, and no other name is reserved. A null text is an empty one. Where rows
+must be told apart, a *document* is a pair of id and text: ids may be null or shared, and repeated rows get the same
+result.
 
 Nothing else in the library depends on this package.
 """

@@ -2,8 +2,8 @@
 
 Whether two symbols merge can depend on what follows them, but only through a chain of merges of rising rank, so a merge
 list has a lookahead beyond which no input can change a token (Berglund and van der Merwe, "Formalizing BPE
-Tokenization", 2023). The transducer fills a buffer of constant size from a word, merges within it, emits the tokens that
-end at least the lookahead before the buffer does, and reads on. Many words go through it side by side.
+Tokenization", 2023). The transducer fills a buffer of constant size from a word, merges within it, emits the tokens
+that end at least the lookahead before the buffer does, and reads on. Many words go through it side by side.
 """
 
 from collections.abc import Iterator, Sequence
@@ -69,7 +69,7 @@ class MergeTransducer:
         return result
 
     def _ranks(self, tokens: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The rank of the merge of the token at each given place with the next; the number of merges if there is none."""
+        """The rank of merging the token at each given place with the next; the number of merges if none does."""
         after = np.minimum(at + 1, len(tokens) - 1)
         ranks = self._pairs.get_indexer(tokens[at].astype(np.int64) << 32 | tokens[after]).astype(np.int32)
         ranks[(ranks < 0) | (words[at] != words[after]) | (at == after)] = len(self._merged)

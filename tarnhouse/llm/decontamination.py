@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents, also with some words replaced, by spaced seeds (Ma et al., 2002).
 
-A *seed* is the hash of the words that a mask such as 111010011 picks from a run of words. Training and benchmark seeds are
-joined, and each hit is verified on the words around it. The masks are lossless: however the allowed substitutions fall in
-a window, some placement of some mask misses them all, so the result is that of comparing all windows.
+A *seed* is the hash of the words that a mask such as 111010011 picks from a run of words. Training and benchmark seeds
+are joined, and each hit is verified on the words around it. The masks are lossless: however the allowed substitutions
+fall in a window, some placement of some mask misses them all, so the result is that of comparing all windows.
 
 Only seeds that pass a Bloom filter of the benchmark's leave the scan of the documents. The filter has a fixed greatest
 size; a benchmark that overfills it lets more seeds into the join, and changes no result.
@@ -68,7 +68,7 @@ class SeedScheme:
         return self.window - min(map(len, self.masks))
 
     def seeds(self, texts: pa.Array, wanted: BloomFilter | None = None) -> pa.ListArray:
-        """Each text's seeds, with the hashes of the words of all windows that hold them: null beyond the text's ends."""
+        """Each text's seeds, with the word hashes of all windows that hold them: null beyond the text's ends."""
         words = tokenize(pc.replace_substring_regex(pc.utf8_lower(texts), _WORD_BREAKS, r" \1 "), False)
         seeds, starts = map(np.concatenate, zip(*self._hash_masks(words, wanted), strict=True))
         order = np.argsort(starts, kind="stable")

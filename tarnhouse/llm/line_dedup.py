@@ -1,8 +1,8 @@
 """Removing passages that repeat anywhere in a corpus, found as content-defined chunks of lines.
 
 A rolling hash over the hashes of the last lines picks where chunks end. That depends on nearby lines only, so a passage
-is cut alike wherever it stands, apart from its edges. Chunks are matched by hash across the corpus, the first occurrence
-of each stays, and a later one goes only after its bytes were compared with those of the first.
+is cut alike wherever it stands, apart from its edges. Chunks are matched by hash across the corpus, the first
+occurrence of each stays, and a later one goes only after its bytes were compared with those of the first.
 """
 
 from collections.abc import Iterator
@@ -27,8 +27,8 @@ class Chunker:
     """How texts are cut.
 
     A chunk ends at a line where the hash of the last `window_lines` lines is lower than at the `reach` lines before and
-    after it. Chunks thus have over `reach` lines, and 2 * `reach` + 1 on average. Blank lines play no part in this. A line
-    of over `passage_words` words is a passage by itself, and is matched alone as well as with its chunk.
+    after it. Chunks thus have over `reach` lines, and 2 * `reach` + 1 on average. Blank lines play no part in this. A
+    line of over `passage_words` words is a passage by itself, and is matched alone as well as with its chunk.
     """
 
     window_lines: int = 2
@@ -97,7 +97,8 @@ def remove_repeated_chunks(
     originals = owners.mapInArrow(_copy_out, "hash long, original string").distinct()
 
     repeats = chunks.join(firsts, "hash").where(place != F.col("first")).drop("first").distinct()
-    claims = repeats.join(originals, "hash").groupBy("document").agg(F.collect_list(F.struct("start", "stop", "original")))
+    claim = F.struct("start", "stop", "original")
+    claims = repeats.join(originals, "hash").groupBy("document").agg(F.collect_list(claim))
     claimed = rows.join(claims.toDF("document", "chunks").hint("rebalance"), "document", "left")
 
     counts = ("chunks_removed", "lines_removed")

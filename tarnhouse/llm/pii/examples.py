@@ -7,33 +7,38 @@ import random
 import re
 import string
 from collections.abc import Sequence
+from itertools import product
 
 from tarnhouse.llm.pii.patterns import KINDS, Span, luhn_sum
 from tarnhouse.llm.pii.segments import TITLES
 from tarnhouse.llm.pii.semi_crf import Example
 
-# In a form, # is a digit, ^ one from 2 to 9, % a number up to 255, ~ a hexadecimal digit, <w> a word and <W> a capitalised
-# one. The last digit of a card is set to match its checksum.
+# In a form, # is a digit, ^ one from 2 to 9, % a number up to 255, ~ a hexadecimal digit, <w> a word and <W> a
+# capitalised one. The last digit of a card is set to match its checksum.
 _STREETS = ("Street", "St", "Road", "Rd", "Avenue", "Ave", "Lane", "Drive", "Boulevard", "Way", "Court", "Place")
+_AT_AND_DOT = [
+    *(("@", "."), (" at ", " dot "), (" AT ", " DOT "), (" [at] ", " [dot] "), ("[at]", "[dot]")),
+    *((" (at) ", " (dot) "), ("(at)", "."), (" [at] ", "."), (" @ ", ".")),
+]
 _FORMS = {
     "email": [
-        f"{user}{at}{host}{dot}{ending}".replace(".", dot)
+        f"{user}{at}{host}.{ending}".replace(".", dot)
         for user in ("<w>", "<w>.<w>", "<w>##", "<w>.##", "<w>_<w>")
-        for at, dot in (("@", "."), (" at ", " dot "), (" AT ", " DOT "), (" [at] ", " [dot] "), ("[at]", "[dot]"))
-        + ((" (at) ", " (dot) "), ("(at)", "."), (" [at] ", "."), (" @ ", "."))
+        for at, dot in _AT_AND_DOT
         for host in ("<w>", "<w>#.<w>")
         for ending in ("com", "org", "net", "edu", "de", "fr", "es", "io")
     ],
     "ip": ["%.%.%.%"] * 3 + [":".join(["~~~~"] * 8), "2001:db8:~~~~::~~~~:~~~:~~~~", "fe80::~~~~:~~~~", "2001:db8::#"],
-    "card": ["^###############", "^### #### #### ####", "^###-####-####-####", "^###.####.####.####", "3### ###### #####"],
+    "card": [gap.join(["^###", "####", "####", "####"]) for gap in ("", " ", "-", ".")] + ["3### ###### #####"],
     "phone": [
-        *("+1 (###) ^##-####", "+1 (###) ^##-####", "+1-^##-^##-####", "+^# ^# #### ####", "+^# ^## ######", "+^##########"),
+        *("+1 (###) ^##-####", "+1 (###) ^##-####", "+1-^##-^##-####"),
+        *("+^# ^# #### ####", "+^# ^## ######", "+^##########"),
         *("(^##) ^##-####", "(^##) ^##-####", "^##-^##-####", "^##.^##.####", "^## ^## ####", "1-800-^##-####"),
         *("0^# #### ####", "0^### ######", "(0^#) #### ####", "0^ ## ## ## ##", "00^# ^## #######"),
     ],
     "ssn": ["###-##-####"],
     "name": ["<W> <W>", "<W> <W>", "<W>", "<W> <W>-<W>"],
-    "address": [f"{number} {name} {kind}" for number in ("^", "%", "^###") for name in ("<W>", "<W> <W>") for kind in _STREETS],
+    "address": list(map(" ".join, product(("^", "%", "^###"), ("<W>", "<W> <W>"), _STREETS))),
 }
 # What may stand directly before an entity. A name is only ever recognised after its cue.
 _CUES = {
@@ -47,15 +52,17 @@ _CUES = {
     "address": ["", "", "at ", "lives at ", "address: ", "to "],
 }
 _LOOK_ALIKES = [
-    *("version #.#", "Version #.#.#", "v#.##.#", "%.%.%.%.%", "^^^#.%.%.%", "%.9##.%.%", "%.%.%.3##", "%.%.%", "BY-SA #.#"),
+    *("version #.#", "Version #.#.#", "v#.##.#"),
+    *("%.%.%.%.%", "^^^#.%.%.%", "%.9##.%.%", "%.%.%.3##", "%.%.%", "BY-SA #.#"),
     *("20##-0#-##", "##/0#/20##", "##.0#.19##", "19##", "19##-20##", "19## 19## 20##", "##:##", "##:##:##", "at ##:##"),
     *("#", "##", "###", "#####", "#,###,###", "^ ### ###", "$##.##", "#.#######", "## <W>", "^ <W> <W>", "### <w>"),
-    *("<W> ##, 20##", "## <W> 20##", "pages ###-###", "##.####, -##.####", "order ^########", "id ^#########", "# # # #"),
+    *("<W> ##, 20##", "## <W> 20##"),
+    *("pages ###-###", "##.####, -##.####", "order ^########", "id ^#########", "# # # #"),
     *("ISBN 978-#-##-######-#", "~" * 40, "<w>=" + "~" * 18, '<w> = "' + "~" * 32 + '"', "~~~~~~~~-~~~~-~~~~-~~~~~~~~"),
     *("@<w>", "<w> at <w>", "the dot <w>", "the name of <W>", "name <w>", "Dear <w>", "<W> <W> #", "# @ $#.##"),
 ]
 _ENDINGS = ("", "", "", "", ".", ",", ";", ")", "!", "!!", "***", " |")
-_FALLBACK_WORDS = "Please see the note that was sent to all of them. We have it in the file, and it is kept with care.".split()
+_FALLBACK_WORDS = "Please see the note that was sent to all of them. We have it in the file with care.".split()
 
 
 def make_examples(passages: Sequence[Sequence[str]], count: int, seed: int = 0) -> list[Example]:

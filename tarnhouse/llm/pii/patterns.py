@@ -7,7 +7,7 @@ from typing import NamedTuple
 STRICT_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*STRICT_KINDS, "ssn", "name", "address")
 
-# The first two patterns also take a run that leads to no match, so that no later start within that run is tried in vain.
+# The first two patterns also take a run that leads to no match, so that no later start in it is tried in vain.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
 _IP = re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
@@ -33,7 +33,7 @@ def luhn_sum(digits: str) -> int:
 
 
 def strict_spans(text: str) -> list[Span]:
-    """The leftmost matches of each kind that pass its check. Different kinds may overlap; failed matches are not retried."""
+    """The leftmost matches of each kind that pass its check. Kinds may overlap; failed matches are not retried."""
     return in_order([Span(kind, *match.span()) for kind, match in _checked_matches(text)])
 
 

@@ -1,7 +1,8 @@
 """Candidate segments of lines of text, and their features.
 
-Most features describe a segment as a whole, such as its sequence of shapes, its number of digits or its checksum, which a
-model that labels token by token cannot see. Each is a difference of two running sums, so it costs the same at any length.
+Most features describe a segment as a whole, such as its sequence of shapes, its number of digits or its checksum, which
+a model that labels token by token cannot see. Each is a difference of two running sums, so it costs the same at any
+length.
 """
 
 import re

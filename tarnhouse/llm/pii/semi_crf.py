@@ -1,8 +1,8 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) that picks the boundaries and kinds of entities jointly.
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) that picks entities' bounds and kinds jointly.
 
-A labelling cuts a line into entities of bounded length and single ordinary tokens. Its score is the sum of its entities'
-feature weights and of a transition weight wherever one entity directly follows another. Ordinary tokens score 0, which loses
-no generality: what entering and leaving an entity is worth is part of that entity's weights.
+A labelling cuts a line into entities of bounded length and single ordinary tokens. Its score is the sum of its
+entities' feature weights and of a transition weight wherever one entity directly follows another. Ordinary tokens score
+0, which loses no generality: what entering and leaving an entity is worth is part of that entity's weights.
 """
 
 from bisect import bisect_right
@@ -75,7 +75,8 @@ class SemiCrf:
             starts, stops = tokens.candidates(first, first + _TOKENS_PER_BLOCK)
             scores = self.score(tokens.features(starts, stops))
             rows, kinds = np.nonzero(scores > least_useful)
-            segments += map(Segment, *(part.tolist() for part in (stops[rows], starts[rows], kinds, scores[rows, kinds])))
+            useful = stops[rows], starts[rows], kinds, scores[rows, kinds]
+            segments += map(Segment, *(column.tolist() for column in useful))
 
         spans: list[list[Span]] = [[] for _ in lines]
         for stop, start, kind, _ in best_labelling(segments, self.transitions):

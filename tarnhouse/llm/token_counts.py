@@ -1,8 +1,8 @@
 """Counting the tokens of a unigram language model (Kudo, 2018) without writing them out.
 
 A pre-token's count is the length of its best-scoring segmentation into vocabulary pieces. The forward score of a prefix
-does not depend on what follows it, so the distinct pre-tokens of a batch are inserted into a trie and every node is scored
-once, for all that share it. Both tries are arrays, and the one of the pre-tokens grows a whole level at a time.
+does not depend on what follows it, so the distinct pre-tokens of a batch are inserted into a trie and every node is
+scored once, for all that share it. Both tries are arrays, and the one of the pre-tokens grows a whole level at a time.
 """
 
 import math
@@ -34,7 +34,7 @@ class UnigramVocabulary:
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool = True) -> None:
         prefixes = sorted({piece[:end] for piece in scores for end in range(1, len(piece) + 1)})
         state_of = {prefix: state for state, prefix in enumerate(["", *prefixes], _ROOT)}
-        edges = sorted((state_of[prefix[:-1]] * _CODE_POINTS + ord(prefix[-1]), state_of[prefix]) for prefix in prefixes)
+        edges = sorted((state_of[text[:-1]] * _CODE_POINTS + ord(text[-1]), state_of[text]) for text in prefixes)
         self._edges, self._targets = np.array([*edges, (np.iinfo(np.int64).max, _NO_PIECE)]).T.copy()
         self._scores = np.array([-math.inf, -math.inf, *(scores.get(prefix, -math.inf) for prefix in prefixes)])
         self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
@@ -71,8 +71,8 @@ class UnigramVocabulary:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Go from trie nodes, one per row, to their children by the given characters.
 
-        A column stands for an ancestor at which the last piece may start, the node itself last. It holds the vocabulary's
-        state after the characters since then, and the ancestor's forward score and token count.
+        A column stands for an ancestor at which the last piece may start, the node itself last. It holds the
+        vocabulary's state after the characters since then, and the ancestor's forward score and token count.
         """
         is_open = states != _NO_PIECE
         wanted = (states * _CODE_POINTS + labels[:, None])[is_open]
@@ -97,8 +97,8 @@ class UnigramVocabulary:
 def read_sentencepiece(path: str) -> tuple[dict[str, float], bool]:
     """The log-probabilities of a model's ordinary pieces, and whether it falls back to bytes.
 
-    A BPE model holds merge ranks in place of probabilities. Its pieces are scored by Zipf's law from their rank, and the
-    counts are then those of a unigram model over its vocabulary: close to its own, but not equal to them.
+    A BPE model holds merge ranks in place of probabilities. Its pieces are scored by Zipf's law from their rank, and
+    the counts are then those of a unigram model over its vocabulary: close to its own, but not equal to them.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())

@@ -34,7 +34,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFra
 
 
 def alias_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """(`source`, `target`): the addresses that pages name as canonical or refresh to. Null and broken ones give none."""
+    """(`source`, `target`): what pages name as canonical or refresh to. Null and broken ones give none."""
 
     def find_targets(urls: pa.Array, tags: pa.Array) -> pa.Array:
         return pa.array(list(map(_alias_targets, urls.to_pylist(), tags.to_pylist())), pa.list_(pa.string()))
@@ -51,8 +51,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_column:
 
     A rule (`verdict`, `host`, `path`) fits its host and all subdomains if the address's path starts with its own. The
     longest rule wins, and of equally long ones an allowing one. Without a rule, a page is blocked if `links` (`source`,
-    `target`) join it to a blocked address, crawled or not; `blocked_alias` then names the first such address. A redirect
-    log can be united with `alias_links`. Addresses that differ only in scheme or fragment are the same alias.
+    `target`) join it to a blocked address, crawled or not; `blocked_alias` then names the first such address. A
+    redirect log can be united with `alias_links`. Addresses that differ only in scheme or fragment are the same alias.
 
     An address that is null or has no "://" has an empty host and path, is no one's alias, and is allowed. Rules without
     a host or with an unknown verdict are ignored, and a rule without a path fits every path.

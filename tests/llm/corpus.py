@@ -15,7 +15,8 @@ CLASHING_NAMES = ("row", "document", "hash", "count", "chunks", "seed", "cell",
 def words(count: int, seed: object) -> list[str]:
     """Random words that no other seed gives in the same order."""
     rng = random.Random(repr(seed))
-    return ["".join(rng.choices(["ka", "lo", "mi", "ne", "su", "ta", "ri", "bé"], k=rng.randint(2, 5))) for _ in range(count)]
+    syllables = ["ka", "lo", "mi", "ne", "su", "ta", "ri", "bé"]
+    return ["".join(rng.choices(syllables, k=rng.randint(2, 5))) for _ in range(count)]
 
 
 def prose(count: int, seed: object) -> str:

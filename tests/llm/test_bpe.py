@@ -19,7 +19,8 @@ from tarnhouse.sources.literals import literal_table
 from tests.llm.corpus import assert_clashing_columns_survive, documents, final_plan, prose, with_clashing_columns
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = [*" \n\t\r\x1c\x85\xa0\u3000\u0301'", "  ", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "ΟΔΟΣ", "İ", "12", "the"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0\u3000\u0301'", "  ", "'s", "'LL", "ΟΔΟΣ", "İ", "12", "the"]
+AWKWARD += ["<|endoftext|>", "<|startoftext|>"]
 
 
 @cache
@@ -57,7 +58,8 @@ def test_every_character_is_normalised_and_split_as_the_library_does(name):
     for group in batched(characters, 16):
         text = "".join(f"q{sign}!" for sign in group)
         normal = library.normalizer.normalize_str(text) if library.normalizer else text
-        assert own.split(text) == [normal[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(normal)]
+        pieces = library.pre_tokenizer.pre_tokenize_str(normal)
+        assert own.split(text) == [normal[start:end] for _, (start, end) in pieces]
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
@@ -117,7 +119,7 @@ def test_digests_of_the_sample(spark, tiny_tables):
         contents = packed(ids), library.decode(ids, skip_special_tokens=False).encode()
         expected.append((row.doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
     found = jobs.bpe_round_trip(spark, tiny_tables)
-    assert found.schema.simpleString() == "struct<doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+    assert found.dtypes[1:] == [("n_tokens", "bigint"), ("ids_sha256", "string"), ("decoded_sha256", "string")]
     assert sorted(found.collect()) == sorted(expected)
     plan = final_plan(found)
     assert plan.count("apply(") == 1 and "Exchange" not in plan

@@ -28,7 +28,8 @@ def test_seeds_find_exactly_what_comparing_all_windows_does(spark, like_a_cluste
     for _ in range(200):
         passage = rng.choice(items)[rng.choice((0, 0, 1, 6)) :]
         passage = ["x" if rng.random() < 0.12 else word for word in passage]
-        texts.append(rng.choices("abcdefgh", k=rng.randrange(4)) + passage + rng.choices("abcdefgh", k=rng.randrange(4)))
+        before, after = (rng.choices("abcdefgh", k=rng.randrange(4)) for _ in range(2))
+        texts.append(before + passage + after)
 
     expected = {}
     for doc_id, text in enumerate(texts):

@@ -50,7 +50,8 @@ def test_clustered_data_is_sent_to_its_own_queries_only(spark):
 
 def test_ties_repeats_and_odd_vectors(spark):
     data = [(number, [3, 4]) for number in range(10, 150)] + [(7, [9, 9])] * 8
-    data += [(0, [0, 0]), (1, []), (2, [1, 1, 50]), (3, [-5]), (4, [2**62, 1]), (5, [2**53 + 1, -3]), (6, [-(2**63), 0])]
+    data += [(0, [0, 0]), (1, []), (2, [1, 1, 50]), (3, [-5])]
+    data += [(4, [2**62, 1]), (5, [2**53 + 1, -3]), (6, [-(2**63), 0])]
     assert_exact(spark, [*data[-9:], data[0]], data, 3, block_rows=20)
 
 

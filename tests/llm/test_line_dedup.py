@@ -62,7 +62,8 @@ def test_equal_hashes_of_different_bytes_remove_nothing(spark):
 
 def test_odd_rows(spark):
     pair, long = "one\n\ntwo\n", "\n".join(lines(20_000, "long"))
-    rows = [(1, None), (2, ""), (3, "\n\n"), (4, "\n\n"), (5, pair), (5, pair), (6, pair), (6, pair), (7, long), (None, long)]
+    rows = [(1, None), (2, ""), (3, "\n\n"), (4, "\n\n"), (5, pair), (5, pair), (6, pair), (6, pair)]
+    rows += [(7, long), (None, long)]
     table = with_clashing_columns(documents(spark, rows))
     found = remove_repeated_chunks(table).orderBy("doc_id").collect()
     assert [row.text for row in found] == [long, None, "", "\n\n", "\n\n", pair, pair, "", "", ""]

@@ -37,7 +37,8 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         return kind == "email" or 9 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text)]
-    return sorted(((kind, *match.span()) for kind, match in matches if passes(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +64,7 @@ def test_dynamic_programming_agrees_with_trying_all_labellings(seed):
     rng = np.random.default_rng(seed)
     ranges = np.array([(start, stop) for start in range(6) for stop in range(start + 1, min(start + 4, 7))])
     scores, transitions = rng.normal(size=(len(ranges), 2)), rng.normal(size=(2, 2))
-    segments = [Segment(stop, start, kind, scores[row, kind]) for row, (start, stop) in enumerate(ranges) for kind in (0, 1)]
+    segments = [Segment(*ranges[row, ::-1], kind, score) for (row, kind), score in np.ndenumerate(scores)]
 
     def total(chosen: list[Segment]) -> float:
         joints = [transitions[a.kind, b.kind] for a, b in pairwise(chosen) if a.stop == b.start]
@@ -122,7 +123,8 @@ def test_the_report_on_the_sample(spark, small_tables):
 def test_odd_rows(spark, model):
     long = f"{prose(100_000, 0)} {'x' * 100_000} {'7' * 50_000} {' '.join(random.Random(0).choices('ab1', k=20_000))}"
     both = "😀\nso a@example.org or (415) 555-0132"
-    table = with_clashing_columns(documents(spark, [(1, None), (2, ""), (None, both), (None, both), (3, f"{long} a@b.c")]))
+    rows = [(1, None), (2, ""), (None, both), (None, both), (3, f"{long} a@b.c")]
+    table = with_clashing_columns(documents(spark, rows))
     found = detection.find_personal_data(table, model).orderBy("doc_id").collect()
     of_both = [("email", 5, 18, True), ("phone", 22, 36, False)]
     assert [row.spans for row in found] == [of_both, of_both, [], [], [("email", len(long) + 1, len(long) + 6, True)]]

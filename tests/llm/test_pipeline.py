@@ -18,7 +18,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     texts = [*(clean | spam | cases).items(), (1, clean[1]), (None, prose(70, "no id"))]
     write(spark, tmp_path, jobs.LABELS, [(number, int(number in clean), None) for number in range(90)])
     write(spark, tmp_path, jobs.BENCHMARK, [(0, item)])
-    docs = with_clashing_columns(literal_table(spark, [(*row, None, None, None) for row in texts], jobs.DOCUMENTS.schema))
+    rows = [(doc_id, text, None, None, None) for doc_id, text in texts]
+    docs = with_clashing_columns(literal_table(spark, rows, jobs.DOCUMENTS.schema))
 
     remaining = [doc_id for doc_id, _ in texts]
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, [[*spam, 100, 101], [102], [104, 1], [105]]):

@@ -46,7 +46,7 @@ def test_exactly_the_k_highest_keys_are_selected_in_any_layout(spark, like_a_clu
 
 
 def test_odd_rows(spark):
-    odd = [(200, None), (201, ""), (202, " \n"), (203, prose(60, "a")), (203, prose(60, "a")), (None, prose(20_000, "b"))]
+    odd = [(200, None), (201, ""), (202, " \n"), *[(203, prose(60, "a"))] * 2, (None, prose(20_000, "b"))]
     labels = [(number, number % 3 > 0) for number in range(100)] * 2 + [(None, True), (1, None), (3, True), (200, True)]
     table = with_clashing_columns(documents(spark, mixed_corpus() + odd))
     kept = select_documents(table, with_clashing_columns(literal_table(spark, labels, LABELS)))

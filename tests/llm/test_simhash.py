@@ -33,7 +33,8 @@ def plain_components(fingerprints: dict[int, int], radius: int) -> dict[int, int
 
 
 @pytest.mark.parametrize(
-    "text", ["", " \t\n", "One", "one  TWO", "a b c d", "É é\x0bX\x1cy\xa0z\x85 q", "la la la la la di da", prose(999, 0)]
+    "text",
+    ["", " \t\n", "One", "one  TWO", "a b c d", "É é\x0bX\x1cy\xa0z\x85 q", "la la la la la di da", prose(999, 0)],
 )
 def test_a_fingerprint_is_the_majority_of_the_shingle_hashes(text):
     assert simhash.text_fingerprint(text) % 2**64 == plain_fingerprint(text)
@@ -69,7 +70,8 @@ def test_a_dense_group_is_not_written_out_as_pairs(spark):
 
 def test_odd_rows_each_get_a_group_and_one_of_each_group_stays(spark):
     long = prose(200_000, "long")
-    rows = [(5, None), (3, ""), (7, "a b c"), (7, "a b c"), (8, "A  b\nc"), (None, "x y z"), (9, long), (2, f"{long} end")]
+    rows = [(5, None), (3, ""), (7, "a b c"), (7, "a b c"), (8, "A  b\nc"), (None, "x y z")]
+    rows += [(9, long), (2, f"{long} end")]
     table = with_clashing_columns(documents(spark, rows))
     groups = values(simhash.near_duplicate_groups(table), "doc_id", "component_id")
     assert groups == [(None, None), (2, 2), (3, 3), (5, 3), (7, 7), (7, 7), (8, 7), (9, 2)]

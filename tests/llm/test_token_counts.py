@@ -55,7 +55,8 @@ def test_the_sample_counts_as_in_another_unigram_tokenizer(spark, tiny_tables):
 
 def test_odd_rows(spark):
     vocabulary = UnigramVocabulary({"▁": -3.0, "a": -2.0, "b": -2.0, "▁ab": -1.0, "ab": -1.5})
-    rows = [(1, None), (2, ""), (3, " "), (4, "ab  ab▁b\n"), (4, "ab  ab▁b\n"), (5, "ab " * 300_000), (None, "ab" * 3000)]
+    rows = [(1, None), (2, ""), (3, " "), (4, "ab  ab▁b\n"), (4, "ab  ab▁b\n")]
+    rows += [(5, "ab " * 300_000), (None, "ab" * 3000)]
     table = with_clashing_columns(documents(spark, rows))
     found = count_tokens(table, vocabulary, trie_bytes=10).orderBy("doc_id").collect()
     assert [row.n_tokens for row in found] == [3000, 0, 0, 2, 6, 6, 300_001]

@@ -27,7 +27,8 @@ def test_the_longest_fitting_rule_wins_and_odd_addresses_are_allowed(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    rules = [("allow", "org/"), ("block", "example.org/en/1"), ("block", "test/a"), ("allow", "test/a"), ("block", "TEST")]
+    rules = [("allow", "org/"), ("block", "example.org/en/1")]
+    rules += [("block", "test/a"), ("allow", "test/a"), ("block", "TEST")]
     pages = literal_table(spark, [(url, "old") for url in expected] * 2, "url string, verdict string")
     judged = judge_urls(with_clashing_columns(pages), rule_table(spark, rules * 2), literal_table(spark, [], LINKS))
     rows = judged.collect()
@@ -68,7 +69,8 @@ def test_aliases_are_read_from_canonical_links_and_refreshes(spark):
         '<meta content="0; URL=\'//c.test/\'" http-equiv="Refresh">',
         "<base href=http://d.test/e/><link rel=canonical href=f>",
         "<!-- <link rel=canonical href=no> --><script>'<link rel=canonical href=no>'</script>",
-        '<meta http-equiv=refresh content=30><link rel=stylesheet href=canonical.css><link rel=canonical href="http://[">',
+        "<meta http-equiv=refresh content=30><link rel=stylesheet href=canonical.css>",
+        '<link rel=canonical href="http://[">',
         None,
     ]
     table = literal_table(spark, [("http://a.test/x/y/z", page) for page in pages], "url string, html string")
