@@ -1,7 +1,7 @@
 """From raw documents to training tokens: select by quality, remove repeats and leaks, and encode.
 
-Each stage takes (spark, docs, sf_dir), where `sf_dir` is the source folder, and works on all that the one before it kept.
-All but the last return the columns of their input.
+Each stage takes (spark, docs, sf_dir), where `sf_dir` is the source folder, and works on all that the one before it
+kept. All but the last return the columns of their input.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages and bring `n_chars` up to date. A document that loses all its text goes; null texts stay."""
+    """Cut repeated passages and bring `n_chars` up to date. A document that loses all text goes; null texts stay."""
     cut = line_dedup.remove_repeated_chunks(docs, with_counts=False, drop_emptied=True)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
