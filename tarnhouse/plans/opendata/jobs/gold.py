@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.plans.build import empty_if_absent
 from tarnhouse.plans.opendata.ingest import birds, forecasts
 from tarnhouse.plans.opendata.reports import aviation, economy, nature, weather
 from tarnhouse.plans.opendata.silver import TABLES
 from tarnhouse.plans.run import DEFAULT_AS_OF, Run
 from tarnhouse.session import in_parallel
+from tarnhouse.sources.raw import SPECIES_ASSESSMENTS
 
 
 def weather_daily_rollup(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -97,7 +99,7 @@ def bird_intelligence(
 
     All photos and hotspots of each species are published beside it, ranked.
     """
-    run = Run(spark, source_dir, lake_dir, as_of)
+    run = Run(spark, source_dir, lake_dir, as_of, empty_if_absent(spark, source_dir, SPECIES_ASSESSMENTS))
     # The profile looks at both from several angles; from bronze, they are not parsed again for each.
     in_parallel(spark, run.ensure_stored, [birds.bird_sightings, birds.bird_observations])
     in_parallel(spark, run.ensure_stored, [nature.bird_hotspots, nature.bird_photo_links])
