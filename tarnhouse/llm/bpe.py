@@ -22,8 +22,6 @@ from tarnhouse.llm.pre_tokenizer import PreTokenizer
 from tarnhouse.llm.tokens import flat_bytes
 from tarnhouse.sources.shipping import ship_library
 
-# How much text shares the work on its distinct pre-tokens.
-SLICE_BYTES = 4 << 20
 _DECODED_AT_ONCE = 4096
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as the code points from 256 on.
@@ -126,7 +124,7 @@ def encode_documents(documents: DataFrame, tokenizer: BpeTokenizer, text_column:
     Every row is encoded on its own and whole, however long it is.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    token_ids = per_slice(lambda texts: shared.value.encode(texts.to_pylist()), text_column, "binary", SLICE_BYTES)
+    token_ids = per_slice(lambda texts: shared.value.encode(texts.to_pylist()), text_column, "binary")
     return _with_count(documents.withColumn("token_ids", token_ids))
 
 
@@ -149,7 +147,7 @@ def round_trip_documents(documents: DataFrame, tokenizer: BpeTokenizer, text_col
         packed = shared.value.encode(texts.to_pylist())
         return pa.StructArray.from_arrays([packed, _decode_all(shared.value, packed)], ["token_ids", "decoded"])
 
-    both = per_slice(round_trip, text_column, "token_ids binary, decoded string", SLICE_BYTES)
+    both = per_slice(round_trip, text_column, "token_ids binary, decoded string")
     return _with_count(documents.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]}))
 
 
