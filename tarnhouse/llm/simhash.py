@@ -77,12 +77,14 @@ def drop_near_duplicates(
     """
     key = document_key(id_column, text_column).alias("document")
     prints = materialise(documents.select(key, _fingerprint(text_column, shingle_words)))
-    keepers = _with_smallest_linked(prints, "document", radius).where("document = component_id")
-    keepers = materialise(keepers.groupBy("document").agg((F.count("*") > 1).alias("is_repeated")))
+    copies = _with_smallest_linked(prints, "document", radius).groupBy("document", "component_id").count()
+    # Only the documents that lose rows are joined to the texts, which then need no shuffle if those are few.
+    losing = copies.selectExpr("document", "document = component_id AS keeps_one", "count")
+    losing = materialise(losing.where("NOT keeps_one OR count > 1").drop("count"))
 
     rows = keyed_rows(documents, id_column, text_column)
-    kept = rows.join(keepers.where("NOT is_repeated"), "document", "semi")
-    if not (repeated := keepers.where("is_repeated")).isEmpty():
+    kept = rows.join(losing, "document", "anti")
+    if not (repeated := losing.where("keeps_one")).isEmpty():
         rivals = rows.join(repeated, "document", "semi")
         kept = kept.union(first_per_key(rivals, ["document"], [F.xxhash64(F.col("row").cast("string"))]))
     return unpack_rows(kept)
