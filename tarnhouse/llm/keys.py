@@ -1,4 +1,4 @@
-"""Telling documents apart, and cutting groups of any size into parts that fit a task."""
+"""Hashes that tell documents apart, draw repeatable samples, and cut groups of any size into parts that fit a task."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,16 @@ def unpack_rows(packed: DataFrame, **results: Column) -> DataFrame:
     return packed.select(*(columns | {name.lower(): value.alias(name) for name, value in results.items()}).values())
 
 
+def sample_by_hash(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """At most `count` distinct rows: those with the lowest hashes of a column, whatever the layout of the input.
+
+    Each task sends on only its share of about twice that many, rather than its own lowest `count`.
+    """
+    position = F.xxhash64(column)
+    share = 2 * count / max(rows.count(), 1)
+    return rows.where(position / 2.0**64 + 0.5 <= share).distinct().orderBy(position).limit(count)
+
+
 def split_groups(rows: DataFrame, key: str, spread_by: str, part_rows: int) -> DataFrame:
     """Add `part`, from 0, and `parts`: a hash of `spread_by` deals each key's rows into parts of about `part_rows`."""
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / part_rows).alias("parts"))

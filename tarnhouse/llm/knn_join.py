@@ -1,12 +1,13 @@
 """Exact top-k search by inner product, as a Voronoi kNN join (Lu et al., VLDB 2012).
 
 Inner products obey no triangle inequality, so all bounds are taken on a sphere: a data vector is scaled by the longest
-one and gets one more component that brings it to length 1, and a query is scaled to length 1. The nearest points on that
-sphere are those of the highest inner product (Neyshabur and Srebro, 2015). Scores come from the original integers.
+one and gets one more component that brings it to length 1, and a query is scaled to length 1. The nearest points on
+that sphere are those of the highest inner product (Neyshabur and Srebro, 2015). Scores come from the original integers.
 
-Queries and data are grouped by their nearest pivot, and each group is cut into blocks. Summaries of the groups bound how
-far the k-th neighbour of any query in a block can be, and a data block is paired with it only if it reaches within that
-bound. Clustered data is pruned well. Evenly spread data of many dimensions is not, and is then compared block by block.
+Queries and data are grouped by their nearest pivot, and each group is cut into blocks. Summaries of the groups bound
+how far the k-th neighbour of any query in a block can be, and a data block is paired with it only if it reaches within
+that bound. Clustered data is pruned well. Evenly spread data of many dimensions is not, and is then compared block by
+block.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.llm.keys import split_groups
+from tarnhouse.llm.keys import sample_by_hash, split_groups
 from tarnhouse.operators.ranking import top_per_key
 from tarnhouse.sources.scratch import materialise
 from tarnhouse.sources.shipping import ship_library
@@ -55,7 +56,8 @@ def quantise(rows: DataFrame, id_column: str, vector_column: str, scale: int = 2
     vector = F.col(vector_column).cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     usable = rows.where(F.col(id_column).isNotNull() & is_finite)
-    return usable.select(F.col(id_column).alias("id"), F.transform(vector, lambda x: F.floor(x * scale)).alias("vector"))
+    integers = F.transform(vector, lambda x: F.floor(x * scale))
+    return usable.select(F.col(id_column).alias("id"), integers.alias("vector"))
 
 
 def top_k_join(
@@ -63,10 +65,10 @@ def top_k_join(
 ) -> DataFrame:
     """(`query_id`, `rank`, `vec_id`, `score`): for each query row, the `k` data rows of the highest inner product.
 
-    Both inputs are as `quantise` returns them, with whole numbers as ids. A query is not matched with rows of its own id;
-    if fewer than `k` others exist it gets them all. Ties go to the smaller id. Repeated rows each count, on both sides.
-    Vectors of different lengths are padded with zeros, and a score beyond 64 bits is held at the limit. `pivots` and
-    `block_rows` affect the speed only.
+    Both inputs are as `quantise` returns them, with whole numbers as ids. A query is not matched with rows of its own
+    id; if fewer than `k` others exist it gets them all. Ties go to the smaller id. Repeated rows each count, on both
+    sides. Vectors of different lengths are padded with zeros, and a score beyond 64 bits is held at the limit. `pivots`
+    and `block_rows` affect the speed only.
     """
     pairs = block_pairs(queries, data, k, pivots, block_rows)
     found = pairs.mapInArrow(partial(_solve, k=k), "query_row long, query_id long, vec_id long, score long")
@@ -112,7 +114,7 @@ def block_pairs(queries: DataFrame, data: DataFrame, k: int, pivots: int | None,
 def _place_pivots(data: DataFrame, count: int) -> Pivots:
     squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
     longest = data.agg(F.sqrt(F.max(squares))).first()[0] or 1.0
-    sample = data.orderBy(F.xxhash64("id")).limit(count * SAMPLED_ROWS_PER_PIVOT).toArrow()
+    sample = sample_by_hash(data.select("id", "vector"), "id", count * SAMPLED_ROWS_PER_PIVOT).toArrow()
     points = np.unique(_lift(_matrix(sample["vector"].combine_chunks()), longest), axis=0)
     if not len(points):
         return Pivots(np.ones((1, 1)), longest)

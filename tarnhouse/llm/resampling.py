@@ -1,22 +1,24 @@
 """Selecting documents that resemble a target, by importance resampling (Xie et al., "Data Selection for Language Models
 via Importance Resampling", 2023).
 
-Two generative models of hashed n-grams are counted in one pass: one of all documents, and one of those labelled as wanted.
-A document's importance weight is the ratio of its probabilities under the two. Taking the k highest log weights after
-adding Gumbel noise samples k documents without replacement, in proportion to their weights.
+Two generative models of hashed n-grams are counted in one pass: one of all documents, and one of those labelled as
+wanted. A document's importance weight is the ratio of its probabilities under the two. Taking the k highest log weights
+after adding Gumbel noise samples k documents without replacement, in proportion to their weights.
 
-The n-grams are words and runs of punctuation, and pairs of their shapes, which tell layout from content in any language.
+The n-grams are words and runs of punctuation, and pairs of their shapes, which tell layout from content in any
+language.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.batches import per_slice, slices, valid_text
+from tarnhouse.llm.keys import sample_by_hash
 from tarnhouse.llm.tokens import combine, tokenize
 from tarnhouse.operators.numbering import number_rows
 from tarnhouse.sources.scratch import materialise
@@ -33,7 +35,8 @@ FALSE_REJECTION_COST = 5
 PRIOR_NGRAMS = 20
 
 _STRIPE_BUCKETS = 1 << 14
-_STRIPE_SCHEMA = "stripe int, counts binary"
+_STRIPE_SCHEMA = "stripe int, share int, counts binary"
+_TASKS_PER_SHARE = 1000
 # The shape of a byte: itself, or one sign for all digits, all capitals, and all other letters.
 _SHAPES = np.arange(256)
 _SHAPES[ord("0") : ord("9") + 1] = ord("0")
@@ -52,10 +55,11 @@ def weigh_documents(
 ) -> DataFrame:
     """(`doc_id`, `log_weight`, `sampling_key`, `selected`) for every row; the `k` highest keys are selected.
 
-    `labels` has the columns `doc_id` and `is_wanted`. Null labels are ignored, and an id is wanted if all its labels say
-    so. By default `k` is the number of documents whose weight is at least 1, which estimates how many are wanted; with no
-    labels that is all of them. A text without words or punctuation has no weight and is never selected. The noise is a
-    hash of the seed and the document, so repeated rows tie, and rows that tie with the k-th are selected too.
+    `labels` has the columns `doc_id` and `is_wanted`. Null labels are ignored, and an id is wanted if all its labels
+    say so. By default `k` is the number of documents whose weight is at least 1, which estimates how many are wanted;
+    with no labels that is all of them. A text without words or punctuation has no weight and is never selected. The
+    noise is a hash of the seed and the document, so repeated rows tie, and rows that tie with the k-th are selected
+    too.
     """
     return _resample(documents, labels, k, seed, max_labels, id_column, text_column)[0]
 
@@ -115,12 +119,16 @@ def _resample(
 def _sample_labels(labels: DataFrame, max_labels: int) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL AND is_wanted IS NOT NULL")
     agreed = known.groupBy("doc_id").agg(F.bool_and("is_wanted").alias("is_wanted"))
-    sample = agreed.orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    sample = sample_by_hash(agreed, "doc_id", max_labels)
     return materialise(sample.withColumn("calibrates", F.pmod(F.hash("doc_id"), F.lit(CALIBRATION_ONE_IN)) == 0))
 
 
 def _count_ngrams(texts: DataFrame, target_ids: DataFrame) -> np.ndarray:
-    """The counts per bucket of all texts and of the target's. Tasks count their share, which is summed in stripes."""
+    """The counts per bucket of all texts and of the target's.
+
+    Each task counts its own texts. Its counts are cut into stripes of buckets, which are summed in two steps: within a
+    share of the tasks, and then over the shares.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)
@@ -130,17 +138,22 @@ def _count_ngrams(texts: DataFrame, target_ids: DataFrame) -> np.ndarray:
                 np.add.at(counts[0], buckets, 1)
                 np.add.at(counts[1], buckets[np.asarray(batch["is_target"][rows].is_valid())[owners]], 1)
         stripes = [stripe.tobytes() for stripe in np.hsplit(counts, BUCKETS // _STRIPE_BUCKETS)]
-        yield pa.record_batch({"stripe": np.arange(len(stripes), dtype=np.int32), "counts": stripes})
+        numbers = np.arange(len(stripes), dtype=np.int32)
+        share = np.full_like(numbers, TaskContext.get().partitionId() // _TASKS_PER_SHARE)
+        yield pa.record_batch({"stripe": numbers, "share": share, "counts": stripes})
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(np.frombuffer(part.as_buffer(), np.int64) for batch in batches for part in batch["counts"])
-        yield pa.record_batch({"stripe": pa.array(key), "counts": [total.tobytes()]})
+        stripe, share = pa.array(key[:1]), pa.nulls(1, pa.int32())
+        yield pa.record_batch({"stripe": stripe, "share": share, "counts": [total.tobytes()]})
 
     ship_library(texts.sparkSession)
     marked = texts.join(F.broadcast(target_ids.withColumn("is_target", F.lit(True))), "doc_id", "left")
-    stripes = marked.drop("doc_id").mapInArrow(count, _STRIPE_SCHEMA).groupBy("stripe")
+    stripes = marked.drop("doc_id").mapInArrow(count, _STRIPE_SCHEMA)
+    for grouping in (["stripe", "share"], ["stripe"]):
+        stripes = stripes.groupBy(*grouping).applyInArrow(add_up, _STRIPE_SCHEMA)
     totals = np.zeros((2, BUCKETS // _STRIPE_BUCKETS, _STRIPE_BUCKETS), np.int64)
-    for stripe, counts in stripes.applyInArrow(add_up, _STRIPE_SCHEMA).collect():
+    for stripe, _, counts in stripes.collect():
         totals[:, stripe] = np.frombuffer(counts, np.int64).reshape(2, -1)
     return totals.reshape(2, BUCKETS)
 
@@ -148,8 +161,8 @@ def _count_ngrams(texts: DataFrame, target_ids: DataFrame) -> np.ndarray:
 def _log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
     """log(target probability / raw probability) per bucket, up to a constant that calibration supplies.
 
-    The target is a part of the corpus and its sample is small, so its model backs off to the raw one, except where it has
-    clearly less than half of its share. Chance, and the mix of languages in the sample, then move no weight.
+    The target is a part of the corpus and its sample is small, so its model backs off to the raw one, except where it
+    has clearly less than half of its share. Chance, and the mix of languages in the sample, then move no weight.
     """
     expected = raw * (target.sum() / max(raw.sum(), 1))
     is_scarce = 2 * (target + 4) < expected
