@@ -32,7 +32,7 @@ _BYTE_OF_LETTER = {letter: byte for byte, letter in enumerate(_LETTERS)}
 
 
 class IncrementalDecoder:
-    """Turns ids into text piece by piece. Its state is the bytes of an unfinished character, and whether it has begun."""
+    """Turns ids into text piece by piece. Its state is an unfinished character, and whether it has begun."""
 
     def __init__(self, token_bytes: pa.Array, separator_length: int) -> None:
         """`token_bytes` has each id's bytes behind a separator, and a last, empty entry for unknown ids."""
@@ -119,9 +119,9 @@ class BpeTokenizer:
 
 
 def encode_documents(documents: DataFrame, tokenizer: BpeTokenizer, text_column: str = "text") -> DataFrame:
-    """Add `token_ids`, packed as little-endian unsigned 32-bit integers, and `n_tokens`; null and empty texts have none.
+    """Add `token_ids`, packed as little-endian unsigned 32-bit integers, and `n_tokens`.
 
-    Every row is encoded on its own and whole, however long it is.
+    Null and empty texts have no tokens. Every row is encoded on its own and whole, however long it is.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     token_ids = per_slice(lambda texts: shared.value.encode(texts.to_pylist()), text_column, "binary")

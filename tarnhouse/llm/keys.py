@@ -35,4 +35,6 @@ def sample_by_hash(rows: DataFrame, column: str, count: int) -> DataFrame:
 def split_groups(rows: DataFrame, key: str, spread_by: str, part_rows: int) -> DataFrame:
     """Add `part`, from 0, and `parts`: a hash of `spread_by` deals each key's rows into parts of about `part_rows`."""
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    return look_up(rows, sizes, key, "inner").withColumn("part", F.pmod(F.xxhash64(spread_by), F.col("parts")))
+    dealt = look_up(rows, sizes, key, "inner").withColumn("part", F.pmod(F.xxhash64(spread_by), F.col("parts")))
+    # Without this, grouping by key and part would leave all parts of a key in the task that joined them.
+    return dealt.repartition(key, "part")

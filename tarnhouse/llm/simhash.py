@@ -1,10 +1,10 @@
 """Near-duplicate detection by SimHash (Charikar, 2002), with an exact comparison of fingerprints in tiles.
 
-Flipping one bit changes a population count by one. So if a fingerprint is cut into segments, two fingerprints within the
-radius have counts that differ by at most the radius, summed over the segments. Distinct fingerprints with the same counts
-form a *cell*, a cell is cut into *tiles*, and only tiles of cells within the radius are ever brought together. A larger
-corpus is cut into more segments, which keeps cells small: the work per fingerprint grows with a power of the logarithm
-of the corpus, not with the corpus. The links found are the same for any cut.
+Flipping one bit changes a population count by one. So if a fingerprint is cut into segments, two fingerprints within
+the radius have counts that differ by at most the radius, summed over the segments. Distinct fingerprints with the same
+counts form a *cell*, a cell is cut into *tiles*, and only tiles of cells within the radius are ever brought together. A
+larger corpus is cut into more segments, which keeps cells small: the work per fingerprint grows with a power of the
+logarithm of the corpus, not with the corpus. The links found are the same for any cut.
 """
 
 import math
@@ -37,7 +37,8 @@ TILE_SIZE = 1024
 def text_fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits that are set in over half of the XXH64 hashes of the text's shingles, as a signed 64-bit number.
 
-    Words are split at ASCII white space, with A-Z lower-cased. Fewer words than a shingle make one shingle; none make 0.
+    Words are split at ASCII white space, with A-Z lower-cased. Fewer words than a shingle make one shingle; none make
+    0.
     """
     words = text.encode().lower().split()
     shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
