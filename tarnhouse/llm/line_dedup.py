@@ -16,6 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from tarnhouse.llm.batches import per_text, slices, valid_text
 from tarnhouse.llm.keys import document_key, unpack_rows
+from tarnhouse.operators.combining import look_up
 from tarnhouse.sources.scratch import materialise
 
 # A Mersenne prime and a base for the polynomial rolling hash.
@@ -96,9 +97,8 @@ def remove_repeated_chunks(
     owners = rows.join(owned.toDF("document", "chunks").hint("rebalance"), "document")
     originals = owners.mapInArrow(_copy_out, "hash long, original string").distinct()
 
-    repeats = chunks.join(firsts, "hash").where(place != F.col("first")).drop("first").distinct()
-    claim = F.struct("start", "stop", "original")
-    claims = repeats.join(originals, "hash").groupBy("document").agg(F.collect_list(claim))
+    repeats = look_up(chunks, originals.join(firsts, "hash"), "hash", "inner").where(place != F.col("first"))
+    claims = repeats.groupBy("document").agg(F.collect_set(F.struct("start", "stop", "original")))
     claimed = rows.join(claims.toDF("document", "chunks").hint("rebalance"), "document", "left")
 
     counts = ("chunks_removed", "lines_removed")
