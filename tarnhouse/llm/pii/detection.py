@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.batches import per_slice, valid_text
+from tarnhouse.llm.keys import sample_by_hash
 from tarnhouse.llm.pii.examples import make_examples
 from tarnhouse.llm.pii.patterns import Span, in_order, strict_spans
 from tarnhouse.llm.pii.segments import ANCHOR
@@ -21,7 +22,7 @@ _CONTEXT_CHARACTERS = 300
 _SLICE_BYTES = 1 << 18
 
 _SPANS = "array<struct<kind: string, start: long, end: long, is_strict: boolean>>"
-_SPANS_IN_ARROW = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_strict": pa.bool_()}))
+_SPAN_IN_ARROW = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_strict": pa.bool_()})
 
 
 def train_model(
@@ -30,11 +31,12 @@ def train_model(
     context_documents: int = CONTEXT_DOCUMENTS,
     text_column: str = "text",
 ) -> SemiCrf:
-    """Fit a model to made-up entities among the corpus's own words. The same corpus, even if empty, gives the same one."""
-    picked = documents.select(valid_text(text_column).alias("text")).orderBy(F.xxhash64("text")).limit(context_documents)
-    offset = F.pmod(F.hash("text"), F.greatest(F.length("text") - _CONTEXT_CHARACTERS, F.lit(1)))
-    passages = picked.select(F.substring("text", offset + 1, _CONTEXT_CHARACTERS)).collect()
-    words = [passage.split()[1:-1] for (passage,) in passages if not re.search(ANCHOR, passage)]
+    """Fit a model to made-up entities among the corpus's own words. A corpus, even if empty, always gives the same."""
+    digest, text = F.xxhash64(text_column), valid_text(text_column)
+    offset = F.pmod(digest, F.greatest(F.length(text) - _CONTEXT_CHARACTERS, F.lit(1))).cast("int")
+    passages = documents.select(digest.alias("digest"), F.substring(text, offset + 1, _CONTEXT_CHARACTERS))
+    picked = sample_by_hash(passages, "digest", context_documents).collect()
+    words = [passage.split()[1:-1] for _, passage in picked if not re.search(ANCHOR, passage)]
     return SemiCrf.fit(make_examples(words, training_lines))
 
 
@@ -51,7 +53,8 @@ def find_personal_data(documents: DataFrame, model: SemiCrf, text_column: str =
 
 def describe(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _find_spans(texts: pa.Array, model: SemiCrf) -> pa.Array:
@@ -70,7 +73,7 @@ def _find_spans(texts: pa.Array, model: SemiCrf) -> pa.Array:
         added = set(_clear_of(strict, entities, len(line)))
         for span in in_order([*strict, *added]):
             found[owner].append((span.kind, offset + span.start, offset + span.end, span not in added))
-    return pa.array(found, _SPANS_IN_ARROW)
+    return pa.array(found, pa.list_(_SPAN_IN_ARROW))
 
 
 def _clear_of(taken: list[Span], spans: list[Span], length: int) -> list[Span]:
