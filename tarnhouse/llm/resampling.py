@@ -6,7 +6,8 @@ wanted. A document's importance weight is the ratio of its probabilities under t
 after adding Gumbel noise samples k documents without replacement, in proportion to their weights.
 
 The n-grams are words and runs of punctuation, and pairs of their shapes, which tell layout from content in any
-language.
+language. Words come in bursts, so a document adds only the square root of each of its counts to the models: one page
+that repeats a harmless word a thousand times cannot make that word look foreign to the target.
 """
 
 from collections.abc import Iterator
@@ -42,6 +43,8 @@ _SHAPES = np.arange(256)
 _SHAPES[ord("0") : ord("9") + 1] = ord("0")
 _SHAPES[ord("A") : ord("Z") + 1] = ord("A")
 _SHAPES[ord("a") : ord("z") + 1] = _SHAPES[128:] = ord("a")
+# A token that follows this many of its own copies has a shape of its own. Prose has shorter runs.
+_STUTTER_COPIES, _STUTTER_SHAPE = 4, 0
 
 
 def weigh_documents(
@@ -81,8 +84,9 @@ def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each n-gram of the texts, the number of its text and its bucket."""
     tokens = tokenize(texts, keep_punctuation=True)
     is_pair = tokens.text_index[1:] == tokens.text_index[:-1]
-    shapes = _SHAPES[tokens.first_bytes] << 9 | _SHAPES[tokens.last_bytes] << 1
-    shapes[1:] |= is_pair & (tokens.hashes[1:] == tokens.hashes[:-1])
+    shapes = _SHAPES[tokens.first_bytes] << 8 | _SHAPES[tokens.last_bytes]
+    copies = np.cumsum(np.r_[False, is_pair & (tokens.hashes[1:] == tokens.hashes[:-1])])
+    shapes[_STUTTER_COPIES:][copies[_STUTTER_COPIES:] - copies[:-_STUTTER_COPIES] == _STUTTER_COPIES] = _STUTTER_SHAPE
     hashes = np.concatenate([tokens.hashes, combine(shapes[:-1], shapes[1:])[is_pair]])
     owners = np.concatenate([tokens.text_index, tokens.text_index[1:][is_pair]])
     return owners, hashes.view(np.int64) & BUCKETS - 1
@@ -124,7 +128,7 @@ def _sample_labels(labels: DataFrame, max_labels: int) -> DataFrame:
 
 
 def _count_ngrams(texts: DataFrame, target_ids: DataFrame) -> np.ndarray:
-    """The counts per bucket of all texts and of the target's.
+    """The damped counts per bucket of all texts and of the target's.
 
     Each task counts its own texts. Its counts are cut into stripes of buckets, which are summed in two steps: within a
     share of the tasks, and then over the shares.
@@ -135,8 +139,10 @@ def _count_ngrams(texts: DataFrame, target_ids: DataFrame) -> np.ndarray:
         for batch in batches:
             for rows in slices(batch["text"]):
                 owners, buckets = hashed_ngrams(batch["text"][rows])
-                np.add.at(counts[0], buckets, 1)
-                np.add.at(counts[1], buckets[np.asarray(batch["is_target"][rows].is_valid())[owners]], 1)
+                seen, times = np.unique(owners * BUCKETS + buckets, return_counts=True)
+                (owners, buckets), damped = np.divmod(seen, BUCKETS), np.sqrt(times).astype(np.int64)
+                np.add.at(counts[0], buckets, damped)
+                np.add.at(counts[1], buckets, damped * np.asarray(batch["is_target"][rows].is_valid())[owners])
         stripes = [stripe.tobytes() for stripe in np.hsplit(counts, BUCKETS // _STRIPE_BUCKETS)]
         numbers = np.arange(len(stripes), dtype=np.int32)
         share = np.full_like(numbers, TaskContext.get().partitionId() // _TASKS_PER_SHARE)
@@ -165,7 +171,7 @@ def _log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
     has clearly less than half of its share. Chance, and the mix of languages in the sample, then move no weight.
     """
     expected = raw * (target.sum() / max(raw.sum(), 1))
-    is_scarce = 2 * (target + 4) < expected
+    is_scarce = 2 * (target + 2) < expected
     return np.where(is_scarce, np.log((target + 1) / (expected + 1)), 0).astype(np.float32)
 
 

@@ -25,7 +25,7 @@ def test_held_out_documents_are_told_apart(spark, medium_tables):
     kept = {(quality, toxic): share for quality, toxic, share in shares}
     assert kept[1, 0] > 0.99
     assert kept[0, 0] < 0.02
-    assert kept[1, 1] < 0.5
+    assert kept[1, 1] < 0.35
 
 
 def test_the_highest_noisy_key_is_drawn_in_proportion_to_its_weight(spark):
@@ -45,6 +45,15 @@ def test_exactly_the_k_highest_keys_are_selected_in_any_layout(spark, like_a_clu
     assert values(kept, "doc_id") == sorted(row.doc_id for row in rows[:30])
 
 
+def test_a_word_that_one_page_repeats_is_not_held_against_other_documents(spark):
+    # Made-up keyword stuffing, and a clean text that happens to use the same word.
+    stuffed, clean = " ".join(["bargain"] * 100), " bargain ".join(prose(2, number) for number in range(20))
+    table = documents(spark, [*mixed_corpus(), (200, stuffed), (201, clean), (202, clean.replace("bargain", "offer"))])
+    labels = literal_table(spark, [(number, number % 3 > 0) for number in range(60)], LABELS)
+    weights = dict(values(weigh_documents(table, labels), "doc_id", "log_weight"))
+    assert weights[201] == weights[202] > 0
+
+
 def test_odd_rows(spark):
     odd = [(200, None), (201, ""), (202, " \n"), *[(203, prose(60, "a"))] * 2, (None, prose(20_000, "b"))]
     labels = [(number, number % 3 > 0) for number in range(100)] * 2 + [(None, True), (1, None), (3, True), (200, True)]
