@@ -2,12 +2,14 @@
 
 A rolling hash over the hashes of the last lines picks where chunks end. That depends on nearby lines only, so a passage
 is cut alike wherever it stands, apart from its edges. Chunks are matched by hash across the corpus, the first
-occurrence of each stays, and a later one goes only after its bytes were compared with those of the first.
+occurrence of each stays, and a later one goes only after its bytes were compared with those of the first. Lines are
+never cut, so words that repeat inside lines which differ are left alone.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 from tarnhouse.llm.batches import per_text, slices, valid_text
 from tarnhouse.llm.keys import document_key, unpack_rows
 from tarnhouse.operators.combining import look_up
-from tarnhouse.sources.scratch import materialise
+from tarnhouse.sources.scratch import materialise, release
 
 # A Mersenne prime and a base for the polynomial rolling hash.
 _MODULUS, _BASE = 2**61 - 1, 0x100000001B3
@@ -28,8 +30,10 @@ class Chunker:
     """How texts are cut.
 
     A chunk ends at a line where the hash of the last `window_lines` lines is lower than at the `reach` lines before and
-    after it. Chunks thus have over `reach` lines, and 2 * `reach` + 1 on average. Blank lines play no part in this. A
-    line of over `passage_words` words is a passage by itself, and is matched alone as well as with its chunk.
+    after it. Chunks thus have over `reach` lines, and 2 * `reach` + 1 on average. Blank lines play no part in this.
+
+    Those chunks miss the edges of a passage, and all of a short one. So the shortest run of over `passage_words` words
+    that starts or ends at any line is a chunk too, and a repeated run of lines with that many words goes entirely.
     """
 
     window_lines: int = 2
@@ -42,8 +46,10 @@ class Chunker:
         lines = text.encode().split(b"\n")
         filled = [number for number, line in enumerate(lines) if line.strip()]
         cuts = self._cuts([xxh3_64_intdigest(lines[number]) for number in filled])
-        spans = [(filled[start], filled[stop - 1] + 1) for start, stop in pairwise(cuts) if stop - start > 1]
-        spans += [(number, number + 1) for number in filled if self._is_passage(lines[number])]
+        runs = {(start, stop) for start, stop in pairwise(cuts) if stop - start > 1}
+        if self.passage_words is not None:
+            runs.update(self._passages([lines[number] for number in filled]))
+        spans = [(filled[start], filled[stop - 1] + 1) for start, stop in sorted(runs)]
         unused_bits = 64 - self.hash_bits
         return [(xxh3_64_intdigest(b"\n".join(lines[start:stop])) >> unused_bits, start, stop) for start, stop in spans]
 
@@ -62,8 +68,13 @@ class Chunker:
             state = (state * _BASE + entering - leaving * oldest_weight) % _MODULUS
             yield state
 
-    def _is_passage(self, line: bytes) -> bool:
-        return self.passage_words is not None and len(line.split(maxsplit=self.passage_words)) > self.passage_words
+    def _passages(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
+        words_before = [0, *accumulate(len(line.split(maxsplit=self.passage_words)) for line in lines)]
+        for edge, words in enumerate(words_before):
+            if (stop := bisect_right(words_before, words + self.passage_words)) <= len(lines):
+                yield edge, stop
+            if (start := bisect_left(words_before, words - self.passage_words) - 1) >= 0:
+                yield start, edge
 
 
 def remove_repeated_chunks(
@@ -77,9 +88,9 @@ def remove_repeated_chunks(
     """Every row, with repeated chunks cut from its text; `with_counts` adds `chunks_removed` and `lines_removed`.
 
     The first occurrence is that of the smallest id, a null one counting as lowest, and then the earliest line; repeats
-    within a document go too. Blank lines after a removed chunk go with it. A text that loses nothing stays as it is,
-    also if null. One that loses everything becomes empty, or with `drop_emptied` its row goes. Repeated rows are one
-    document and do not cut each other.
+    within a document go too, even where they overlap the first. Blank lines after a removed chunk go with it. A text
+    that loses nothing stays as it is, also if null. One that loses everything becomes empty, or with `drop_emptied` its
+    row goes. Repeated rows are one document and do not cut each other.
     """
     key = document_key(id_column, text_column).alias("document")
     found = per_text(chunker.chunks, text_column, "array<struct<hash: long, start: int, stop: int>>")
@@ -88,17 +99,20 @@ def remove_repeated_chunks(
     place = F.struct("document", "start", "stop")
     extremes = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     firsts = materialise(extremes.where("first <> last").select("hash", "first"))
+    repeats = materialise(_thinned(look_up(chunks, firsts, "hash", "inner").where(place != F.col("first"))))
+    release(chunks)
 
     # Both joins below read these same columns, so Spark shuffles the documents once for the two of them.
     text = F.when(F.col(text_column).isNotNull(), valid_text(text_column)).alias("text")
     rows = documents.select(key, text, F.struct("*").withField(text_column, F.lit("")).alias("row"))
 
-    owned = firsts.groupBy("first.document").agg(F.collect_list(F.struct("hash", "first.start", "first.stop")))
+    wanted = firsts.join(repeats.select("hash").distinct(), "hash")
+    owned = wanted.groupBy("first.document").agg(F.collect_list(F.struct("hash", "first.start", "first.stop")))
     owners = rows.join(owned.toDF("document", "chunks").hint("rebalance"), "document")
     originals = owners.mapInArrow(_copy_out, "hash long, original string").distinct()
 
-    repeats = look_up(chunks, originals.join(firsts, "hash"), "hash", "inner").where(place != F.col("first"))
-    claims = repeats.groupBy("document").agg(F.collect_set(F.struct("start", "stop", "original")))
+    paired = look_up(repeats, originals, "hash", "inner")
+    claims = paired.groupBy("document").agg(F.collect_set(F.struct("start", "stop", "original")))
     claimed = rows.join(claims.toDF("document", "chunks").hint("rebalance"), "document", "left")
 
     counts = ("chunks_removed", "lines_removed")
@@ -109,6 +123,29 @@ def remove_repeated_chunks(
     return unpack_rows(cut, **{text_column: F.col("text")}, **{name: F.col(name) for name in counts if with_counts})
 
 
+def _thinned(repeats: DataFrame) -> DataFrame:
+    """The fewest of each document's repeated chunks that cover the same lines: at most two for any line."""
+
+    def choose(lists: pa.Array) -> pa.Array:
+        return pa.array([_fewest_covering(chunks.as_py()) for chunks in lists], pa.list_(pa.int32()))
+
+    listed = repeats.groupBy("document").agg(F.collect_set(F.struct("hash", "start", "stop")).alias("chunks"))
+    chosen = listed.withColumn("places", F.arrow_udf(choose, "array<int>")("chunks"))
+    return chosen.select("document", F.inline(F.transform("places", lambda place: F.col("chunks")[place])))
+
+
+def _fewest_covering(chunks: list[dict]) -> list[int]:
+    chosen, stops = [], []
+    for place, chunk in sorted(enumerate(chunks), key=lambda entry: (entry[1]["start"], -entry[1]["stop"])):
+        if stops and chunk["stop"] <= stops[-1]:
+            continue
+        if len(stops) > 1 and chunk["start"] <= stops[-2]:
+            del chosen[-1], stops[-1]
+        chosen.append(place)
+        stops.append(chunk["stop"])
+    return chosen
+
+
 def _copy_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"hash": pa.int64(), "original": pa.string()})
     for batch in batches:
@@ -135,9 +172,9 @@ def _without_repeats(text: str | None, chunks: list[dict] | None) -> tuple[str |
         return text, 0, 0
     lines = text.split("\n")
     removed_lines, removed_chunks = set(), 0
-    for chunk in sorted(chunks, key=lambda chunk: (chunk["start"], -chunk["stop"])):
+    for chunk in chunks:
         start, stop = chunk["start"], chunk["stop"]
-        if start not in removed_lines and "\n".join(lines[start:stop]) == chunk["original"]:
+        if "\n".join(lines[start:stop]) == chunk["original"]:
             while stop < len(lines) and not lines[stop].encode().strip():
                 stop += 1
             removed_lines.update(range(start, stop))

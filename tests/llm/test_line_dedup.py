@@ -23,9 +23,9 @@ def without_repeats(texts: dict[int, str]) -> dict[int, str]:
     return results
 
 
-@pytest.mark.parametrize("chunker", [Chunker(), Chunker(window_lines=3, reach=2)])
-def test_chunks_cover_the_text_and_do_not_move_with_it(chunker):
-    passage = lines(300, "passage")
+@pytest.mark.parametrize(("window_lines", "reach"), [(2, 1), (3, 2)])
+def test_chunks_cover_the_text_and_do_not_move_with_it(window_lines, reach):
+    chunker, passage = Chunker(window_lines, reach, passage_words=None), lines(300, "passage")
     spans = [chunk[1:] for chunk in chunker.chunks("\n".join(passage))]
     assert [number for start, stop in spans for number in range(start, stop)] == list(range(300))
     assert min(stop - start for start, stop in spans) > chunker.reach
@@ -50,8 +50,24 @@ def test_shared_passages_go_but_their_first_copy_and_short_single_lines_stay(spa
     kept = {row.doc_id: row.text for row in remove_repeated_chunks(documents(spark, texts.items())).collect()}
     assert kept.pop(0) == texts[0]
     for doc_id, text in kept.items():
-        left = set(text.split("\n"))
-        assert left >= {*own[doc_id], "Thanks!"} and long_line not in left and len(left & set(passage)) <= 10
+        assert set(text.split("\n")) == {*own[doc_id], "Thanks!"}
+
+
+def test_a_run_of_lines_with_over_fifty_words_goes_entirely_whatever_surrounds_it(spark):
+    texts, expected = {}, {}
+    for case, sizes in enumerate([(1,) * 51, (4, 47), (30, 30, 10), (2, 200, 3), (17, 17, 17), (6,) * 25]):
+        passage = [prose(size, (case, line)) for line, size in enumerate(sizes)]
+        for copy in range(5):
+            before, after = lines(copy, f"before {case} {copy}"), lines(4 - copy, f"after {case} {copy}")
+            texts[10 * case + copy] = "\n".join(before + passage + after)
+            expected[10 * case + copy] = "\n".join(before + ([] if copy else passage) + after)
+    assert dict(values(remove_repeated_chunks(documents(spark, texts.items())), "doc_id", "text")) == expected
+
+
+def test_of_overlapping_chunks_only_enough_to_cover_the_lines_are_compared(spark):
+    text = "\n".join(f"word{number}" for number in range(510))
+    result = remove_repeated_chunks(documents(spark, [(1, text), (2, text)]))
+    assert values(result, "doc_id", "text", "chunks_removed") == [(1, text, 0), (2, "", 10)]
 
 
 def test_equal_hashes_of_different_bytes_remove_nothing(spark):
