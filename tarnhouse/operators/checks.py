@@ -1,7 +1,7 @@
 """Declared data tests. They count offending rows; they never remove any."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -50,11 +50,15 @@ def _missing_days(check: Check) -> Column:
     return F.datediff(F.max(check.column), F.min(check.column)) + 1 - F.count_distinct(check.column)
 
 
-# Tests that are a single aggregate, so that all of them share one pass over the model. Nulls fail only `not_null`.
-_AGGREGATE_TESTS: dict[str, Callable[[Check], Column]] = {
+# Tests that judge each row by itself. Nulls fail only `not_null`.
+_ROW_TESTS: dict[str, Callable[[Check], Column]] = {
     "not_null": lambda check: F.count_if(check.column.isNull()),
     "accepted_range": lambda check: F.count_if(check.column < check.at_least),
     "accepted_values": lambda check: F.count_if(~check.column.isin(*check.values)),
+}
+
+# Tests that are a single aggregate, so that all of them share one pass over the model.
+_AGGREGATE_TESTS = _ROW_TESTS | {
     "no_gaps": _missing_days,
     "coverage": lambda check: F.greatest(int(check.at_least) - F.count_distinct(check.column), F.lit(0)),
 }
@@ -72,17 +76,28 @@ def tested_columns(checks: Sequence[Check]) -> dict[str, set[str]]:
     return columns
 
 
-def run_checks(checks: Sequence[Check], models: dict[str, DataFrame]) -> list[CheckResult]:
-    """Run tests on the named DataFrames and log those that do not pass. No outcome stops the other tests."""
+def row_failures(checks: Sequence[Check]) -> dict[Check, Column]:
+    """The count of failures of each test that judges rows one by one, and so can be observed during a write."""
+    return {check: _ROW_TESTS[check.test](check) for check in checks if check.test in _ROW_TESTS and not check.parent}
+
+
+def run_checks(
+    checks: Sequence[Check], models: dict[str, DataFrame], counted: Mapping[Check, int] | None = None
+) -> list[CheckResult]:
+    """Run tests on the named DataFrames and log those that do not pass. No outcome stops the other tests.
+
+    Those whose failures are already `counted` are only reported.
+    """
     if not checks:
         return []
+    failures = dict(counted or {})
     passes: dict[object, list[Check]] = {}
     for check in checks:
-        shares_a_pass = check.test in _AGGREGATE_TESTS and check.parent is None
-        passes.setdefault(check.model if shares_a_pass else check, []).append(check)
+        if check not in failures:
+            shares_a_pass = check.test in _AGGREGATE_TESTS and check.parent is None
+            passes.setdefault(check.model if shares_a_pass else check, []).append(check)
 
     spark = models[checks[0].model].sparkSession
-    failures = {}
     for counts in in_parallel(spark, lambda group: _run_pass(group, models), passes.values()):
         failures |= counts
     return [_result(check, failures[check]) for check in checks]

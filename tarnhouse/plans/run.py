@@ -9,7 +9,7 @@ from threading import RLock
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse import __version__
-from tarnhouse.plans.model import Input, Model, Setting, StoredModel
+from tarnhouse.plans.model import Input, Model, Setting, StoredModel, Transform
 from tarnhouse.session import in_parallel
 from tarnhouse.sources import files, raw
 from tarnhouse.sources.bookmarks import read_since
@@ -102,13 +102,16 @@ class Run:
             self._signatures[table.name] = files.signature(self.spark, table.path(self.source_dir))
         return self._signatures[table.name]
 
-    def store(self, model: StoredModel) -> Snapshot:
-        """Compute a model, write its table and leave a manifest of what was written and skipped."""
+    def store(self, model: StoredModel, watch: Transform = lambda rows: rows) -> Snapshot:
+        """Compute a model, write its table and leave a manifest of what was written and skipped.
+
+        `watch` may observe the rows on their way into the table.
+        """
         with self._lock(model):
             tally = Tally()
             reader, bookmark = self._on_new_data(model, tally)
             provenance, inputs = self._provenance(model), reader._inputs(model, tally)
-            rows = model.rows_to_store(inputs, self.lake, tally)
+            rows = watch(model.rows_to_store(inputs, self.lake, tally))
             snapshot = model.write(rows, self.lake, bookmark=bookmark, **provenance)
             facts = {"folder": model.folder, "status": snapshot.status, "total_records": snapshot.rows_written}
             self.lake.write_manifest(model.name, **facts, **model.describe_write(inputs, self.lake, tally.totals()))

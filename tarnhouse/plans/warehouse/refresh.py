@@ -4,10 +4,11 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from tarnhouse.operators.checks import TESTS, Check, run_checks
+from tarnhouse.operators.checks import TESTS, Check, row_failures, run_checks
 from tarnhouse.plans.model import Model, StoredModel
 from tarnhouse.plans.run import Run
 from tarnhouse.sources import raw
+from tarnhouse.sources.tally import Tally
 from tarnhouse.specs import SpecError, check_choice, check_fields, load_spec
 
 _NEEDED_SETTINGS = {
@@ -61,16 +62,22 @@ def refresh(run: Run, model: StoredModel) -> DataFrame:
     """Replace a model's table, test it, and return it.
 
     Findings are logged and kept in the manifest `<model>_tests`. Tests that need another model, and those that only
-    confirm a mart's grain, are left to the daily build.
+    confirm a mart's grain, are left to the daily build. Tests of single rows are counted during the write.
     """
-    frames = {model.name: run.publish(model)}
     checks = [
         check
         for check in declared_checks(["core", "continuity"])
         if check.model == model.name and check.test != "relationships"
     ]
+    tally, observed = Tally(), row_failures(checks)
+    counts = {f"test_{number}": count for number, count in enumerate(observed.values())}
+    run.store(model, lambda rows: tally.watch(rows, **counts))
+    totals = tally.totals()
+    counted = {check: totals[name] for check, name in zip(observed, counts, strict=True)}
+
+    frames = {model.name: model.read(run.lake)}
     if any(check.parent for check in checks):
         frames[raw.BRANDS.name] = run.rows(raw.BRANDS)
-    if results := run_checks(checks, frames):
+    if results := run_checks(checks, frames, counted):
         run.lake.write_manifest(f"{model.name}_tests", results=[result._asdict() for result in results])
     return frames[model.name]

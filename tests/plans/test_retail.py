@@ -162,6 +162,14 @@ def test_a_refresh_names_stamps_and_tests_its_table(spark, landing, lake):
     assert failures == {"unique": 0, "not_null": 1, "accepted_range": 1}
 
 
+def test_a_refresh_counts_faulty_rows_without_reading_its_table_back(spark, landing, lake, monkeypatch):
+    landing.add_history(ORDER_HISTORY, {"order_id": "1", "total_amount": Decimal(-5)}, {"order_id": None})
+    monkeypatch.setattr("tarnhouse.plans.warehouse.storage.WarehouseTable.decode", lambda _, rows, tally: rows.limit(0))
+    jobs.fact_orders(spark, landing.dir, lake.root)
+    failures = {result["test"]: result["failures"] for result in lake.latest_manifest("fact_orders_tests")["results"]}
+    assert failures["not_null"] == failures["accepted_range"] == 1
+
+
 def test_a_second_load_reads_only_new_drops(spark, shops, lake):
     loaded = shops.add_feed("shop_orders", {"order_id": "1"}, subject="Acme")
     jobs.shop_drop_load(spark, shops.dir, lake.root)
