@@ -1,8 +1,14 @@
-"""Every job that SQL can state is compared with that SQL, on tables full of nulls, junk and repeats."""
+"""Every job that SQL can state is compared with that SQL, on tables full of nulls, junk and repeats.
 
+The same results are held against the types and keys that the jobs publish.
+"""
+
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tarnhouse.jobs import JOBS
 from tarnhouse.plans.audit import expected_sql as audit
@@ -22,6 +28,7 @@ EXPECTED = {
     for name in JOBS
     if hasattr(module, name.upper())
 }
+SHAPES = tomllib.loads(Path(__file__).with_name("published_shapes.toml").read_text())
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +36,7 @@ def results(request, spark, spoiled_tables):
     """The pending result of each selected job. On tables this small, jobs run faster side by side."""
     selected = [item.callspec.params["job"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(JOBS[job], spark, spoiled_tables) for job in selected}
+    yield {job: pool.submit(JOBS[job], spark, spoiled_tables) for job in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -38,5 +45,15 @@ def test_job_returns_what_its_sql_states(results, spoiled_tables, job):
     assert_matches_sql(results[job].result(), EXPECTED[job], spoiled_tables)
 
 
+@pytest.mark.parametrize("job", SHAPES)
+def test_job_keeps_its_published_types_and_key(results, job):
+    result, shape = results[job].result(), SHAPES[job]
+    published = StructType.fromDDL(shape["columns"])
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in published]
+    if "key" in shape:
+        keys = result.select(shape["key"]).collect()
+        assert len(set(keys)) == len(keys)
+
+
 def test_only_jobs_with_tests_of_their_own_lack_sql():
     assert JOBS.keys() - EXPECTED.keys() == {"approx_monthly_audience", "session_conversion_model", "hash_chain_verify"}
