@@ -29,6 +29,7 @@ class BronzeTable(StoredModel):
     The manifest of a load gets the SQL aggregates in `counts` over the new rows and, with `count_scanned`, the number
     of records looked at. It also names the `licence`, and breaks the load down into items: `breakdown` has their SQL
     aggregates over the new rows, and `landed_breakdown` those over the raw rows for which `landed_where` holds.
+    They are computed during the write, except distinct counts and those over only a part of the raw table.
     """
 
     origin: str = "record_id"
@@ -57,7 +58,10 @@ class BronzeTable(StoredModel):
 
     def rows_to_store(self, inputs: list, lake: Lake, tally: Tally) -> DataFrame:
         landed, *settings = inputs
-        rows = self(tally.watch(landed, scanned_records=F.count("*")) if self.count_scanned else landed, *settings)
+        of_landed = {"scanned_records": F.count("*")} if self.count_scanned else {}
+        if self.landed_where == "true":
+            of_landed |= _observable(self.landed_breakdown)
+        rows = self(tally.watch(landed, **of_landed), *settings)
         table = self.table(lake)
         if table.exists():
             rows, dates = materialise_with_dates(rows, "ingest_date")
@@ -65,17 +69,18 @@ class BronzeTable(StoredModel):
             origin = self.stored_origin().try_cast(rows.schema[self.origin].dataType).alias(self.origin)
             known = same_days.select("ingest_date", origin).distinct()
             rows = rows.join(known, known.columns, "left_anti").select(rows.columns)
-        return tally.watch(rows, **{name: F.expr(sql) for name, sql in self.breakdown.items()})
+        items = {name: F.expr(sql) for name, sql in self.breakdown.items()}
+        return tally.watch(rows, **items, **_observable(self.counts))
 
     def write(self, rows: DataFrame, lake: Lake, **notes) -> Snapshot:
         return self.table(lake).append(self.encode(rows), **notes)
 
     def describe_write(self, inputs: list, lake: Lake, counts: dict) -> dict:
-        if self.counts:
+        if self.counts.keys() - counts.keys():
             added = self.decode(self.table(lake).read_last_append())
             counts |= added.agg(*aggregates(self.counts)).collect()[0].asDict()
-        items = {name: counts.pop(name) for name in self.breakdown}
-        if self.landed_breakdown:
+        items = {name: counts.pop(name) for name in (*self.breakdown, *self.landed_breakdown) if name in counts}
+        if self.landed_breakdown.keys() - items.keys():
             items |= self.landed(inputs[0]).agg(*aggregates(self.landed_breakdown)).collect()[0].asDict()
         return counts | {"breakdown": items, "licence": self.licence}
 
@@ -129,6 +134,11 @@ def aggregates(named_sql: Mapping[str, str]) -> list[Column]:
     return [F.expr(sql).alias(name) for name, sql in named_sql.items()]
 
 
+def _observable(named_sql: Mapping[str, str]) -> dict[str, Column]:
+    """Those of the SQL aggregates that Spark can compute as rows flow by. A distinct count needs a shuffle."""
+    return {name: F.expr(sql) for name, sql in named_sql.items() if "DISTINCT" not in sql.upper()}
+
+
 def bronze_copy(table: RawTable) -> BronzeTable:
     """The bronze table of a raw table that is typed already."""
 

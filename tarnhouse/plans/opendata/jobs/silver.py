@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.plans.build import build, empty_if_absent
 from tarnhouse.plans.opendata.reports import aviation, nature
-from tarnhouse.plans.opendata.silver import BRONZE_SOURCES, TABLES, SilverTable, declared_tables
+from tarnhouse.plans.opendata.silver import BRONZE_SOURCES, SHARED_SOURCES, TABLES, SilverTable, declared_tables
 from tarnhouse.plans.quality import store_test_results
 from tarnhouse.plans.run import DEFAULT_AS_OF, Run
+from tarnhouse.plans.sharing import SharingRun
 from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.raw import COMPANY_REGISTER, FEED_RECORDS, WEATHER_RESPONSES
 from tarnhouse.specs import check_choice
@@ -27,10 +28,11 @@ def lakehouse_build(
     which nothing has landed counts as empty.
     """
     absent = empty_if_absent(spark, source_dir, FEED_RECORDS, WEATHER_RESPONSES, COMPANY_REGISTER)
-    run = Run(spark, source_dir, lake_dir, as_of, absent)
     tables = list(declared_tables(spec_path).values())
     dimensions = [table for table in tables if table.spec.table_type == "dim"]
-    build(run, "lakehouse_build", BRONZE_SOURCES, dimensions, [table for table in tables if table not in dimensions])
+    facts_and_bridges = [table for table in tables if table not in dimensions]
+    with SharingRun(spark, source_dir, lake_dir, as_of, absent, shared=SHARED_SOURCES) as run:
+        build(run, "lakehouse_build", BRONZE_SOURCES, dimensions, facts_and_bridges)
 
     def describe(table: SilverTable) -> tuple:
         built = table.table(run.lake).snapshot()

@@ -30,6 +30,9 @@ BRONZE_SOURCES = (
     birds.bird_photos,
 )
 
+# The JSON sources that the silver tables read more than once. A build parses each of them for all its readers.
+SHARED_SOURCES = (forecasts.weather, places.airports, companies.companies)
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class SilverTable(StoredModel):
