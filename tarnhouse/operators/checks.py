@@ -3,12 +3,16 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from tarnhouse.errors import SPARK_ERRORS, summary
+from tarnhouse.operators.combining import union_all
 from tarnhouse.session import in_parallel
 
 log = logging.getLogger(__name__)
@@ -57,6 +61,9 @@ _ROW_TESTS: dict[str, Callable[[Check], Column]] = {
     "accepted_values": lambda check: F.count_if(~check.column.isin(*check.values)),
 }
 
+# The type of column that each of them judges without a cast.
+_ROW_TEST_TYPES = {"not_null": DataType, "accepted_range": NumericType, "accepted_values": StringType}
+
 # Tests that are a single aggregate, so that all of them share one pass over the model.
 _AGGREGATE_TESTS = _ROW_TESTS | {
     "no_gaps": _missing_days,
@@ -76,9 +83,18 @@ def tested_columns(checks: Sequence[Check]) -> dict[str, set[str]]:
     return columns
 
 
-def row_failures(checks: Sequence[Check]) -> dict[Check, Column]:
-    """The count of failures of each test that judges rows one by one, and so can be observed during a write."""
-    return {check: _ROW_TESTS[check.test](check) for check in checks if check.test in _ROW_TESTS and not check.parent}
+def row_failures(checks: Sequence[Check], schema: StructType) -> dict[Check, Column]:
+    """The count of failures of each test that judges rows one by one, and so can be observed during a write.
+
+    A test whose column is missing from `schema` or would need a cast is left out, since it could stop that write.
+    """
+    types = {field.name: field.dataType for field in schema}
+    return {
+        check: _ROW_TESTS[check.test](check)
+        for check in checks
+        if check.test in _ROW_TESTS and not check.parent
+        if isinstance(types.get(check.columns[0]), _ROW_TEST_TYPES[check.test])
+    }
 
 
 def run_checks(
@@ -94,8 +110,7 @@ def run_checks(
     passes: dict[object, list[Check]] = {}
     for check in checks:
         if check not in failures:
-            shares_a_pass = check.test in _AGGREGATE_TESTS and check.parent is None
-            passes.setdefault(check.model if shares_a_pass else check, []).append(check)
+            passes.setdefault(_pass_of(check), []).append(check)
 
     spark = models[checks[0].model].sparkSession
     for counts in in_parallel(spark, lambda group: _run_pass(group, models), passes.values()):
@@ -103,6 +118,13 @@ def run_checks(
     return [_result(check, failures[check]) for check in checks]
 
 
+def _pass_of(check: Check) -> object:
+    """A value that is equal for tests that run as one query: all tests of uniqueness, or the aggregates of a model."""
+    if check.test == "unique":
+        return "unique"
+    return ("aggregates", check.model) if check.test in _AGGREGATE_TESTS and check.parent is None else check
+
+
 def _run_pass(checks: list[Check], models: dict[str, DataFrame]) -> dict[Check, int | None]:
     try:
         counts = _count_failures(checks, models).collect()[0]
@@ -119,9 +141,11 @@ def _count_failures(checks: list[Check], models: dict[str, DataFrame]) -> DataFr
     check = checks[0]
     rows = models[check.model]
     if check.test == "unique":
-        keys = rows.groupBy(*check.columns).agg(F.count("*").alias("_rows"))
-        has_value = F.coalesce(*[F.col(name).cast("string") for name in check.columns]).isNotNull()
-        return keys.agg(F.count_if((F.col("_rows") > 1) & has_value))
+        repeated = union_all(
+            _repeated_keys(models[each.model], each.columns).select(F.lit(number).alias("test"))
+            for number, each in enumerate(checks)
+        )
+        return repeated.agg(*[F.count_if(F.col("test") == number) for number in range(len(checks))])
     if check.parent:
         parent_model, parent_column = check.parent
         values = rows.groupBy(check.column.alias("value")).agg(F.count(check.column).alias("_rows"))
@@ -130,6 +154,12 @@ def _count_failures(checks: list[Check], models: dict[str, DataFrame]) -> DataFr
     return rows.agg(*[_AGGREGATE_TESTS[each.test](each) for each in checks])
 
 
+def _repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    keys = rows.groupBy(*columns).agg(F.count("*").alias("_rows"))
+    has_value = reduce(or_, [F.col(name).isNotNull() for name in columns])
+    return keys.where((F.col("_rows") > 1) & has_value)
+
+
 def _result(check: Check, failures: int | None) -> CheckResult:
     status = "error" if failures is None else "fail" if failures else "pass"
     result = CheckResult(check.model, check.test, ", ".join(check.columns), check.severity, failures, status)

@@ -5,7 +5,7 @@ still holds is skipped: that is how a restart resumes, and how only tables downs
 """
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from enum import StrEnum
 from graphlib import TopologicalSorter
 
@@ -20,6 +20,8 @@ from tarnhouse.sources.raw import RawTable
 
 log = logging.getLogger(__name__)
 
+Store = Callable[[StoredModel], object]
+
 
 class Outcome(StrEnum):
     """What a build did with a model."""
@@ -45,11 +47,13 @@ def with_downstream(chosen: Collection[Model], models: Iterable[Model]) -> list[
     return [model for model in models if model in chosen or not model.upstream().isdisjoint(chosen)]
 
 
-def build(run: Run, name: str, *stages: Sequence[StoredModel], force: bool = False) -> dict[str, Outcome]:
+def build(
+    run: Run, name: str, *stages: Sequence[StoredModel], force: bool = False, store: Store | None = None
+) -> dict[str, Outcome]:
     """Bring the models of each stage up to date, or rebuild them regardless if `force` is set.
 
     A model that fails keeps its old table and its dependants are skipped. `BuildError` is raised once everything else
-    is done. The outcomes are also kept in a manifest under `name`.
+    is done. The outcomes are also kept in a manifest under `name`. `store`, if given, takes the place of `run.store`.
     """
     outcomes: dict[str, Outcome] = {}
 
@@ -57,7 +61,7 @@ def build(run: Run, name: str, *stages: Sequence[StoredModel], force: bool = Fal
         if any(outcomes.get(parent.name) == Outcome.FAILED for parent in model.upstream()):
             outcomes[model.name] = Outcome.SKIPPED
         else:
-            outcomes[model.name] = _update(run, model, force)
+            outcomes[model.name] = _update(run, model, force, store or run.store)
 
     for stage in stages:
         order = TopologicalSorter({model: model.upstream().intersection(stage) for model in stage})
@@ -74,11 +78,11 @@ def build(run: Run, name: str, *stages: Sequence[StoredModel], force: bool = Fal
     return outcomes
 
 
-def _update(run: Run, model: StoredModel, force: bool) -> Outcome:
+def _update(run: Run, model: StoredModel, force: bool, store: Store) -> Outcome:
     try:
         if not force and run.is_up_to_date(model):
             return Outcome.UP_TO_DATE
-        run.store(model)
+        store(model)
         return Outcome.BUILT
     except Exception:
         log.exception("%s failed", model.name)

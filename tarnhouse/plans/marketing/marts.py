@@ -128,6 +128,18 @@ def paid_media_daily(meta: DataFrame, google: DataFrame, tiktok: DataFrame) -> D
     return _ads_daily(meta, google, tiktok)
 
 
+@view(facts.fact_web_sessions)
+def site_traffic_daily(sessions: DataFrame) -> DataFrame:
+    """What visits add up to per day, brand and paid traffic source. All other traffic shares a null source."""
+    is_paid = F.col("traffic_source_l1").isin(*PAID_TRAFFIC)
+    source = {name: F.when(is_paid, F.col(name)) for name in ("traffic_source_l1", "traffic_source_l2")}
+    return sessions.withColumns(source).groupBy("date_nk", "brand", "brand_tier", *source).agg(
+        F.count("*").alias("sessions"),
+        F.count_if("is_engaged_session").alias("engaged_sessions"),
+        *[F.sum(name).alias(name) for name in ("add_to_carts", "checkouts", "transactions", "revenue")],
+    )
+
+
 @mart(paid_media_daily, facts.fact_email_engagement, facts.fact_influencer_performance)
 def mart_marketing_spend_daily(paid_media: DataFrame, mailings: DataFrame, posts: DataFrame) -> DataFrame:
     """Spend and delivery of five channels per day and brand. The rolling means run over rows and skip missing days."""
@@ -146,9 +158,9 @@ def mart_marketing_spend_daily(paid_media: DataFrame, mailings: DataFrame, posts
     )
 
 
-@mart(paid_media_daily, facts.fact_email_engagement, facts.fact_influencer_performance, facts.fact_web_sessions)
+@mart(paid_media_daily, facts.fact_email_engagement, facts.fact_influencer_performance, site_traffic_daily)
 def mart_channel_performance(
-    paid_media: DataFrame, mailings: DataFrame, posts: DataFrame, sessions: DataFrame
+    paid_media: DataFrame, mailings: DataFrame, posts: DataFrame, traffic: DataFrame
 ) -> DataFrame:
     """Paid, owned and earned channels and the site itself, on the same measures per day and brand."""
     email = _daily(
@@ -162,12 +174,12 @@ def mart_channel_performance(
         revenue=F.sum("revenue"),
     )
     site = _daily(
-        sessions,
+        traffic,
         "Website (GA4)",
         "All Traffic",
         conversions=F.sum("transactions"),
         revenue=F.sum("revenue"),
-        sessions=F.count("*"),
+        sessions=F.sum("sessions"),
     )
     return union_all([paid_media, email, _influencer_daily(posts, "Earned"), site]).select(
         *CHANNEL_DAY, *year_and_month("date_nk"), "brand_tier", "channel_type", *MEASURES, *_unit_costs(), *_returns()
@@ -215,19 +227,19 @@ def mart_marketing_roas(paid_media: DataFrame, sessions: DataFrame) -> DataFrame
     )
 
 
-@mart(paid_media_daily, facts.fact_web_sessions)
-def mart_funnel_metrics(paid_media: DataFrame, sessions: DataFrame) -> DataFrame:
+@mart(paid_media_daily, site_traffic_daily)
+def mart_funnel_metrics(paid_media: DataFrame, traffic: DataFrame) -> DataFrame:
     """Paid traffic from impression to purchase in eight stages, with the percentage that takes each step."""
     ads = paid_media.withColumnsRenamed({"impressions": "f1_impressions", "clicks": "f2_ad_clicks"})
     site_stages = {
-        "f3_sessions": F.count("*"),
-        "f4_engaged_sessions": F.count_if("is_engaged_session"),
+        "f3_sessions": F.sum("sessions"),
+        "f4_engaged_sessions": F.sum("engaged_sessions"),
         "f5_add_to_carts": F.sum("add_to_carts"),
         "f6_checkouts": F.sum("checkouts"),
         "f7_purchases": F.sum("transactions"),
-        "f8_revenue": F.sum("revenue"),
+        "f8_revenue": F.sum("revenue").cast(MONEY_TOTAL),
     }
-    visits = _paid_visits(sessions).groupBy(*TYPED_CHANNEL_DAY)
+    visits = _paid_visits(traffic).groupBy(*TYPED_CHANNEL_DAY)
     site = visits.agg(*[total.alias(stage) for stage, total in site_stages.items()])
     stages = ads.join(site, TYPED_CHANNEL_DAY, "full").select(
         *TYPED_CHANNEL_DAY,

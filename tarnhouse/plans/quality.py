@@ -13,10 +13,17 @@ from tarnhouse.sources.scratch import materialise
 from tarnhouse.specs import check_choice
 
 
-def store_test_results(run: Run, checks: Sequence[Check], sources: Mapping[str, Input], name: str) -> DataFrame:
+def store_test_results(
+    run: Run,
+    checks: Sequence[Check],
+    sources: Mapping[str, Input],
+    name: str,
+    counted: Mapping[Check, int] | None = None,
+) -> DataFrame:
     """Run tests on the named sources, make the results the table `quality/<name>`, and return it.
 
     A model that the lake does not have is computed once for all its tests, in just the columns that they read.
+    Tests whose failures are already `counted` are only reported.
     """
     columns = tested_columns(checks)
 
@@ -29,7 +36,8 @@ def store_test_results(run: Run, checks: Sequence[Check], sources: Mapping[str,
             return materialise(rows.select(tested)) if tested else rows
         return rows
 
-    results = run_checks(checks, dict(zip(columns, in_parallel(run.spark, tested_rows, columns), strict=True)))
+    frames = dict(zip(columns, in_parallel(run.spark, tested_rows, columns), strict=True))
+    results = run_checks(checks, frames, counted)
     table = run.lake.table(f"quality/{name}")
     table.replace(literal_table(run.spark, results, RESULT_SCHEMA))
     return table.read()

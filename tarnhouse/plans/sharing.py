@@ -1,6 +1,7 @@
 """Computing a model once for all the tables of a build that read it."""
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterable
 from threading import Lock
 from typing import Self
 
@@ -8,16 +9,24 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.plans.model import Input, Model
+from tarnhouse.plans.model import Input, Model, StoredModel
 from tarnhouse.plans.run import Run
+from tarnhouse.sources.scratch import materialise, release
 from tarnhouse.sources.tally import Tally
 
 
+def common_views(tables: Iterable[Model]) -> list[Model]:
+    """The unstored models that more than one of the tables reads."""
+    readers = Counter(source for table in tables for source in table.inputs if isinstance(source, Model))
+    return [model for model, count in readers.items() if count > 1 and not isinstance(model, StoredModel)]
+
+
 class SharingRun(Run):
     """A run that works out each of the `shared` models once, when it is first read, for the length of a `with` block.
 
-    The rows are kept on the executors' disks, so they need not fit in memory, and Spark computes them again if an
-    executor is lost. That pays for rows that are parsed or aggregated, not for a table that is typed Parquet already.
+    That pays for rows that are parsed or aggregated, not for a table that is typed Parquet already. Nothing needs to
+    fit in memory: a view goes to a scratch table, and the parsed rows of a table stay on the executors' disks, where
+    Spark computes them again if an executor is lost.
     """
 
     def __init__(self, *settings, shared: Collection[Model], **options) -> None:
@@ -31,6 +40,8 @@ class SharingRun(Run):
     def __exit__(self, *failure) -> None:
         for rows, _ in self._kept.values():
             rows.unpersist()
+            release(rows)
+        self._shared.clear()
 
     def rows(self, source: Input, tally: Tally | None = None) -> DataFrame:
         if source not in self._shared or source in self._substitutes:
@@ -44,7 +55,11 @@ class SharingRun(Run):
     def _keep(self, model: Model) -> tuple[DataFrame, dict]:
         """The model's rows, and the counts of the unreadable records behind them, which every reader reports."""
         tally = Tally()
-        rows = super().rows(model, tally).persist(StorageLevel.DISK_ONLY)
+        rows = super().rows(model, tally)
+        if not isinstance(model, StoredModel):
+            # Spark does not merge the small partitions of a cached aggregate, so its readers would write tiny files.
+            return materialise(rows), tally.totals()
+        rows.persist(StorageLevel.DISK_ONLY)
         try:
             # Readers start side by side, and each would compute what it does not find yet.
             rows.select().write.format("noop").mode("append").save()

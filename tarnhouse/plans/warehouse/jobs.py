@@ -11,8 +11,9 @@ from tarnhouse.plans.build import Outcome, build, with_downstream
 from tarnhouse.plans.model import Model, StoredModel
 from tarnhouse.plans.quality import store_test_results
 from tarnhouse.plans.run import Run
+from tarnhouse.plans.sharing import SharingRun, common_views
 from tarnhouse.plans.warehouse import diagnostics, exports, layers, raw_tests
-from tarnhouse.plans.warehouse.refresh import declared_checks, offer_view
+from tarnhouse.plans.warehouse.refresh import declared_checks, offer_view, store_and_count
 from tarnhouse.session import in_parallel
 from tarnhouse.sources.literals import literal_table
 from tarnhouse.sources.raw import AD_REPORTS, BRANDS
@@ -36,23 +37,30 @@ def warehouse_daily_build(
     names models to rebuild regardless, alone or with everything `downstream`; no other table is touched then. Test
     results go to `quality/daily_build` and `quality/raw_layer`; they stop no model.
     """
-    run = Run(spark, source_dir, lake_dir, refreshes=not select)
     models = [*layers.VIEWS, *layers.LOOKUP_TABLES, *layers.TABLES]
     if select:
         chosen = [layers.model_named(name) for name in select]
         models = with_downstream(chosen, models) if downstream else chosen
 
     tables = [model for model in models if isinstance(model, StoredModel)]
-    outcomes = build(run, "warehouse_daily_build", tables, force=bool(select))
-    checks = [check for check in declared_checks() if check.model in outcomes]
-    suites = [partial(store_test_results, run, checks, _TESTABLE, "daily_build")]
+    checks = [check for check in declared_checks() if layers.MODELS.get(check.model) in tables]
+    counted = {}
+
+    def store(model: StoredModel) -> None:
+        counted.update(store_and_count(run, model, checks))
+
+    with SharingRun(spark, source_dir, lake_dir, refreshes=not select, shared=common_views(tables)) as run:
+        outcomes = build(run, "warehouse_daily_build", tables, force=bool(select), store=store)
+    suites = [partial(store_test_results, run, checks, _TESTABLE, "daily_build", counted)]
     if not select:
         suites.append(partial(raw_tests.store_results, run, raw_tests.declared_tests()))
     in_parallel(spark, call, suites)
+    tested = {} if select else raw_tests.rows_tested(run)
 
     def describe(model: Model) -> tuple:
         if not isinstance(model, StoredModel):
-            return model.name, "rdl", "view", offer_view(run, model).count()
+            rows = offer_view(run, model)
+            return model.name, "rdl", "view", tested[model.name] if model.name in tested else rows.count()
         snapshot = model.table(run.lake).snapshot()
         if outcomes[model.name] == Outcome.UP_TO_DATE:
             run.lake.name_in_catalog(model.layer, model.name, snapshot)

@@ -50,29 +50,58 @@ def store_results(run: Run, tests: Sequence[RawTest]) -> DataFrame:
             return history
         return run.rows(model)
 
-    table = run.lake.table(RESULTS)
-    table.replace(union_all(results_of(test, tested_rows(test), run.rows(BRANDS)) for test in tests))
+    table, brands = run.lake.table(RESULTS), run.rows(BRANDS)
+    table.replace(union_all(results_of(group, tested_rows(group[0]), brands) for group in _passes(tests)))
     return table.read()
 
 
-def results_of(test: RawTest, rows: DataFrame, brands: DataFrame) -> DataFrame:
-    """One row for each brand, or for all of them together, also if it has nothing to test."""
-    scope, value = ["brand"] if test.per_brand else [], F.col(test.on)
-    if test.test == "no_duplicate":
-        groups = rows.groupBy(*scope, test.on, "ingest_date").count()
-        failures = F.count_if((F.col("count") > 1) & value.isNotNull())
+def rows_tested(run: Run) -> dict[str, int]:
+    """The number of rows of each model in the stored results. Every test sees all rows of its model."""
+    totals = run.lake.table(RESULTS).read().dropDuplicates(["model", "brand"]).groupBy("model").sum("rows_tested")
+    return dict(totals.collect())
+
+
+def _passes(tests: Sequence[RawTest]) -> list[list[RawTest]]:
+    """The tests in groups that take one scan each. A search for repeats also finds the load dates that have rows."""
+    passes = [[test] for test in tests if test.test == "no_duplicate"]
+    by_days = {(group[0].model, group[0].per_brand, "ingest_date"): group for group in passes}
+    for test in tests:
+        if test.test == "no_missing":
+            if group := by_days.get((test.model, test.per_brand, test.on)):
+                group.append(test)
+            else:
+                passes.append([test])
+    return passes
+
+
+def results_of(tests: Sequence[RawTest], rows: DataFrame, brands: DataFrame) -> DataFrame:
+    """For each test of a pass, one row for each brand, or for all of them together, also if it has nothing to test."""
+    first = tests[0]
+    scope = ["brand"] if first.per_brand else []
+    if first.test == "no_duplicate":
+        day = "ingest_date"
+        records = rows.groupBy(*scope, first.on, day).count()
+        repeats = F.count_if((F.col("count") > 1) & F.col(first.on).isNotNull())
+        days = records.groupBy(*scope, day).agg(F.sum("count").alias("count"), repeats.alias("repeats"))
     else:
-        groups = rows.groupBy(*scope, test.on).count()
-        failures = or_zero(F.datediff(F.max(value), F.min(value)) + 1 - F.count(value))
-    if test.per_brand:
-        groups = union_all([groups, brands.select("brand")])
-    counted = groups.groupBy(*scope).agg(or_zero(F.sum("count")).alias("rows_tested"), failures.alias("failures"))
-    return counted.select(
-        F.lit(test.model).alias("model"),
-        F.col("brand") if test.per_brand else F.lit(None).cast("string").alias("brand"),
-        F.lit(f"{test.test}_{test.on}").alias("test"),
-        F.lit(test.severity).alias("severity"),
-        "rows_tested",
-        "failures",
-        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
+        day = first.on
+        days = rows.groupBy(*scope, day).count()
+    if first.per_brand:
+        days = union_all([days, brands.select("brand")])
+
+    failures = {"no_duplicate": F.sum("repeats"), "no_missing": F.datediff(F.max(day), F.min(day)) + 1 - F.count(day)}
+    outcomes = [
+        F.struct(
+            F.lit(f"{test.test}_{test.on}").alias("test"),
+            F.lit(test.severity).alias("severity"),
+            or_zero(F.sum("count")).alias("rows_tested"),
+            or_zero(failures[test.test]).alias("failures"),
+        )
+        for test in tests
+    ]
+    results = days.groupBy(*scope).agg(F.array(*outcomes).alias("outcomes")).select(
+        F.lit(first.model).alias("model"),
+        F.col("brand") if first.per_brand else F.lit(None).cast("string").alias("brand"),
+        F.inline("outcomes"),
     )
+    return results.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

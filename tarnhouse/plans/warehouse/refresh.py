@@ -1,6 +1,6 @@
 """Refreshing a single warehouse model, and the data tests that go with it."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -58,6 +58,19 @@ def offer_view(run: Run, model: Model) -> DataFrame:
     return rows
 
 
+def store_and_count(run: Run, model: StoredModel, checks: Sequence[Check]) -> dict[Check, int]:
+    """Store a model, and return the failures of those of its tests that could be counted during the write."""
+    tally, own = Tally(), [check for check in checks if check.model == model.name]
+    names = {check: f"test_{number}" for number, check in enumerate(own)}
+
+    def watch(rows: DataFrame) -> DataFrame:
+        return tally.watch(rows, **{names[check]: count for check, count in row_failures(own, rows.schema).items()})
+
+    run.store(model, watch)
+    totals = tally.totals()
+    return {check: totals[name] for check, name in names.items() if name in totals}
+
+
 def refresh(run: Run, model: StoredModel) -> DataFrame:
     """Replace a model's table, test it, and return it.
 
@@ -69,11 +82,7 @@ def refresh(run: Run, model: StoredModel) -> DataFrame:
         for check in declared_checks(["core", "continuity"])
         if check.model == model.name and check.test != "relationships"
     ]
-    tally, observed = Tally(), row_failures(checks)
-    counts = {f"test_{number}": count for number, count in enumerate(observed.values())}
-    run.store(model, lambda rows: tally.watch(rows, **counts))
-    totals = tally.totals()
-    counted = {check: totals[name] for check, name in zip(observed, counts, strict=True)}
+    counted = store_and_count(run, model, checks)
 
     frames = {model.name: model.read(run.lake)}
     if any(check.parent for check in checks):

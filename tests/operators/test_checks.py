@@ -38,3 +38,9 @@ def test_an_empty_model_fails_only_its_coverage(spark):
 def test_a_test_that_cannot_run_does_not_stop_those_that_share_its_pass(spark):
     checks = [Check("sales", "not_null", ("misspelt",)), Check("sales", "not_null", ("id",))]
     assert [result.status for result in run_checks(checks, models(spark))] == ["error", "fail"]
+
+
+def test_a_test_of_uniqueness_that_cannot_run_does_not_stop_those_of_other_models(spark):
+    keys = [("sales", "misspelt"), ("sales", "day"), ("known", "id")]
+    checks = [Check(model, "unique", (column,)) for model, column in keys]
+    assert [result.failures for result in run_checks(checks, models(spark))] == [None, 1, 1]
