Halve the shuffle of flight_weather_conditions

Symptom: flight_weather_conditions wrote and read 203 MB of shuffle for 0.03 GB of input.
Evidence: nearest_join shuffled every position after pairing it with up to 16 boxes (2,521,800 rows, 69 MB) and again to pick the winner, and the query joined each result back by position twice.
Fix: nearest_join partitions the distinct positions once, by their hash, before they fan out and picks the winner in place; the query passes it the flights themselves and joins the readings last; nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 747 -> 686 s, shuffle 2.14 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 2402 -> 2077 s, shuffle 13.39 -> 8.00 GB, spill 2.14 -> 0.00 GB, read 1.43 -> 1.52 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 908 -> 369 MB; with hot keys, at 1 GB of input CPU 694 -> 734 s, shuffle 2.09 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -4,6 +4,8 @@ The candidates are sorted along a Z-order curve and packed into a tree of boundi
 tree is balanced by count, so a crowded town costs no more than open country. Every position descends it level by
 level through equi-joins and drops each box that lies farther away than some candidate known to exist. No search radius
 is involved, so a position far from all candidates is answered as exactly as any other.
+
+Positions are dealt out to tasks before they descend, so the pairs of a position and a broadcast box are never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.geo import haversine_km, is_usable_position, unit_vector, z_order
 from tarnhouse.operators.combining import look_up
 from tarnhouse.operators.numbering import number_rows
-from tarnhouse.operators.ranking import earliest
+from tarnhouse.operators.ranking import earliest, first_per_key
 from tarnhouse.session import in_parallel
 from tarnhouse.sources.scratch import materialise
 
@@ -24,6 +26,8 @@ BROADCAST_BOXES = 100_000
 _LEVEL_BITS = 4
 _FAN_OUT = 1 << _LEVEL_BITS
 _AXES = ("x", "y", "z")
+# A window normalises doubles, so it cannot reuse a partitioning by the coordinates; it can reuse one by their hash.
+_POSITION_KEY = ["position_hash", *POSITION]
 # About 6 micrometres on the ground: rounding must not drop a box that holds an equally near candidate.
 _SLACK = 1e-12
 
@@ -49,12 +53,9 @@ def nearest_join(
     )
     distance = haversine_km(*POSITION, "candidate.latitude", "candidate.longitude").alias("distance_km")
     choice = F.struct(distance, *[F.col("candidate")[name].alias(name) for name in (tie_break, *details)])
-    nearest = (
-        leaves.join(in_leaf, "parent")
-        .where(_distance_to_member() <= F.col("reach"))
-        .groupBy(*POSITION)
-        .agg(F.min(choice).alias("nearest"))
-    )
+    in_reach = leaves.join(in_leaf, "parent").where(_distance_to_member() <= F.col("reach"))
+    choices = in_reach.select(*_POSITION_KEY, choice.alias("nearest"))
+    nearest = first_per_key(choices, _POSITION_KEY, [F.asc("nearest")]).drop("position_hash")
     return look_up(located, nearest, POSITION).select(*places.columns, "nearest.*")
 
 
@@ -69,7 +70,10 @@ def _reachable_leaves(positions: DataFrame, points: DataFrame, broadcast_boxes:
     size = points.count()
     top_level = max(1, ((size - 1).bit_length() - 1) // _LEVEL_BITS)
     top_boxes = F.explode(F.sequence(F.lit(0), F.lit(_FAN_OUT - 1)))
-    open_boxes = positions.withColumns(unit_vector(*POSITION) | {"reach": F.lit(float("inf"))})
+    # Left to itself, Spark would merge these partitions by their size, unaware that each row is about to fan out.
+    tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = positions.withColumn("position_hash", F.hash(*POSITION)).repartition(tasks, "position_hash")
+    open_boxes = dealt.withColumns(unit_vector(*POSITION) | {"reach": F.lit(float("inf"))})
     open_boxes = open_boxes.withColumn("box", top_boxes)
 
     may_hold_nearest = F.col("least") <= F.col("reach")
@@ -85,9 +89,11 @@ def _reachable_leaves(positions: DataFrame, points: DataFrame, broadcast_boxes:
             open_boxes.join(boxes, "box" if level == top_level else "parent")
             .withColumns({"least": _distance_to_box(), "known": _distance_to_member()})
             .where(may_hold_nearest)
-            .withColumn("reach", F.least("reach", F.min("known").over(Window.partitionBy(*POSITION)) + _SLACK))
+            .withColumn("reach", F.least("reach", F.min("known").over(Window.partitionBy(*_POSITION_KEY)) + _SLACK))
             .where(may_hold_nearest)
-            .select(*POSITION, *_AXES, "reach", F.col("box").alias("parent"))
+            .select(*_POSITION_KEY, "reach", F.col("box").alias("parent"))
+            # Computed again for the few boxes that stay open, the vector need not be sorted along with all the others.
+            .withColumns(unit_vector(*POSITION))
         )
     return open_boxes
 

@@ -16,7 +16,6 @@ from tarnhouse.plans.model import Setting, gold, silver, view
 from tarnhouse.plans.opendata.ingest.aircraft import OLD_JET_YEARS, registered_jets
 from tarnhouse.plans.opendata.silver import TABLES
 from tarnhouse.plans.opendata.staging import positioned_airports
-from tarnhouse.session import in_parallel
 from tarnhouse.sources.feeds import ARRIVAL
 from tarnhouse.sources.scratch import materialise
 
@@ -171,21 +170,21 @@ def flight_weather_conditions(
     wind_points = earliest(first_hours, ["point_id"], ["ingested_at", "response_id"])
     local_time = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), "snapshot_timestamp")
     local_hour = local_time.cast("date").cast("timestamp_ntz") + F.hour(local_time).cast("interval hour")
-    located = movements.where(is_usable_position(*POSITION))
-    located = materialise(located.select("icao24", "snapshot_timestamp", local_hour.alias("local_hour"), *POSITION))
-    positions = located.select(*POSITION).distinct()
-
-    def nearest(points: DataFrame) -> DataFrame:
-        return nearest_join(positions, points.select("point_id", *POSITION), "point_id")
+    flights = movements.select("icao24", "snapshot_timestamp", local_hour.alias("local_hour"), *POSITION)
+    for kind, points in (("station", stations), ("wind", wind_points)):
+        link = {name: f"{kind}_{name}" for name in ("point_id", "distance_km")}
+        flights = nearest_join(flights, points.select("point_id", *POSITION), "point_id").withColumnsRenamed(link)
 
-    near_stations, near_wind = in_parallel(movements.sparkSession, nearest, [stations, wind_points])
+    # The readings come last, so that the joins on position do not carry them.
     weather = observations.selectExpr("station_point_id", "observation_timestamp AS local_hour", *_WEATHER)
     wind = winds.selectExpr("point_id AS wind_point_id", "measurement_timestamp AS local_hour", *_WIND)
-    for kind, near, readings in (("station", near_stations, weather), ("wind", near_wind, wind)):
-        link = {name: f"{kind}_{name}" for name in ("point_id", "distance_km")}
-        linked = look_up(look_up(located, near.withColumnsRenamed(link), POSITION), readings, readings.columns[:2])
-        located = linked.select(*located.columns, *link.values(), *readings.columns[2:])
-    return located.drop(*POSITION)
+    for readings in (weather, wind):
+        flights = look_up(flights, readings, readings.columns[:2])
+    return flights.select(
+        *("icao24", "snapshot_timestamp", "local_hour"),
+        *("station_point_id", "station_distance_km", *_WEATHER),
+        *("wind_point_id", "wind_distance_km", *_WIND),
+    )
 
 
 @view(MOVEMENTS)

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 
 import pytest
 
@@ -82,3 +83,19 @@ def test_the_plan_has_no_cross_join(spark, capsys):
     join(spark, [(50.0, 10.0)], [(51.0, 11.0)]).explain()
     plan = capsys.readouterr().out
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_positions_are_not_shuffled_once_they_are_paired_with_boxes(spark, capsys):
+    join(spark, [(50.0, 10.0)], scatter(random.Random(3), 300, 50, 10, 5)).explain()
+    plan = capsys.readouterr().out
+    descent = plan[plan.index("Window [") : plan.index("Generate explode")]
+    assert descent.count("min(known") == 2
+    assert not re.search(r"\bExchange", descent)
+
+
+def test_repeated_places_all_stay_and_a_null_tie_break_comes_first(spark):
+    places = literal_table(spark, [(1, 50.0, 10.0), (1, 50.0, 10.0), (None, 50.0, 10.0), (2, None, None)], PLACES)
+    candidates = literal_table(spark, [("east", 0, 50.0, 11.0), ("west", None, 50.0, 9.0)] * 2, CANDIDATES)
+    joined = nearest_join(places, candidates, "priority")
+    assert values(joined, "place", "name") == [(None, "west"), (1, "west"), (1, "west")]
+    assert nearest_join(places.limit(0), candidates, "priority").collect() == []

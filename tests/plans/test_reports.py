@@ -72,6 +72,23 @@ def test_a_flight_gets_the_weather_of_its_local_hour_at_the_nearest_station_or_n
     ]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_flights_that_repeat_or_share_a_position_stay_once_each_and_are_not_joined_back(spark, landing, capsys):
+    hourly = {"time": ["2026-01-01T12:00"], "wind_speed_80m": [7.0]}
+    points = [("b", 53.0), ("a", 53.0), ("a", 54.0), (None, 54.0), ("", 54.0), ("unplaced", None)]
+    responses = [{"response_id": n, "point_id": point, "latitude": at} for n, (point, at) in enumerate(points)]
+    shared = {"feed": "wind", "longitude": -2.0, "hourly": hourly, "ingested_at": datetime(2026, 1, 2)}
+    landing.add(WEATHER_RESPONSES, *responses, **shared)
+    states = [("x", "", 54.0), ("x", "", 54.0), ("y", "", 54.0), (None, "", 54.0), ("zero", "", 0.0)]
+    add_snapshot(landing, datetime(2026, 1, 1, 12, 30), *states)
+    flights = gold.flight_weather_conditions(spark, landing.dir)
+    flights.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin [knownfloatingpointnormalized") == 1
+    assert values(flights, "icao24", "station_point_id", "wind_point_id", "wind_distance_km", "wind_speed_80m_ms") == [
+        (icao24, None, "a", pytest.approx(KM_PER_DEGREE), 7.0) for icao24 in "xy"
+    ]
+
+
 def test_a_species_has_all_its_hotspots_and_photos_and_its_last_review(spark, landing, lake):
     visits = [(place, "2026-06-01") for place in "abcde"] + [("e", "2026-06-02"), ("a", "2026-06-01")]
     landing.add_feed("bird_sightings", *[{"sciName": "Avis una", "locName": at, "obsDt": day} for at, day in visits])
